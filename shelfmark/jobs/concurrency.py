@@ -1,0 +1,19 @@
+"""Submitting independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_JOBS_AT_ONCE = 8
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `job` for each item, so that small jobs fill the cores a large one leaves idle."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        # Each wrapper carries its own copy of the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]
