@@ -150,7 +150,7 @@ def link_integrity(works: DataFrame, records: DataFrame) -> DataFrame:
     links = linked.selectExpr(f"stack({len(LINK_KINDS)}, {by_kind}) AS (link_kind, ids)").selectExpr(
         "link_kind", "explode(ids) AS id", "1 AS links", "false AS exists"
     )
-    every_kind = works.sparkSession.range(1).select(F.explode(F.lit(list(LINK_KINDS))), F.lit(""))
+    every_kind = works.sparkSession.range(1).select(F.explode(F.lit(list(LINK_KINDS))), F.lit(None))
     known = records.select("entity", "id").union(works.selectExpr("'works'", "id")).union(every_kind)
     # Links and records meet in an aggregate, not a join, so a much-linked id costs nothing extra.
     per_target = (

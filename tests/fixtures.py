@@ -1,0 +1,38 @@
+"""The Spark session and the catalogues that tests run on."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from shelfmark.session import build_session
+from tests.awkward import write_catalogue
+from tests.plain.tables import tables_in
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_data():
+    """The folder that holds the sample catalogues sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory, sample_data):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_catalogue(folder, tables_in(sample_data / "sf0.001").contracts)
+    return tables_in(folder)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "awkward"])
+def tables(request, sample_data):
+    """A realistic catalogue, and then one that is full of odd rows."""
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward")
+    return tables_in(sample_data / request.param)
