@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, SparkSession
 
-from shelfmark.functions.json_text import is_json_sql, members_sql, parsed_sql
+from shelfmark.functions.json_text import PARSED, is_json_sql, members_sql, parsed_sql
 from shelfmark.functions.templates import apply_to, let
 
 # An index with a position beyond this one is taken to be corrupt.
@@ -40,11 +40,9 @@ def _entries_sql(index: str) -> str:
     """(key, value) per distinct word, where value is null unless it is a list of integers."""
     one_by_one = f"""transform({members_sql(index)}, word ->
         struct(word.key AS key, {parsed_sql("word.json", "array<bigint>")} AS value))"""
-    all_at_once = parsed_sql(
-        index,
-        "map<string, array<bigint>>",
-        then="IF(size(array_distinct(map_keys(parsed))) = size(parsed), map_entries(parsed), NULL)",
-    )
+    no_word_twice = f"size(array_distinct(map_keys({PARSED}))) = size({PARSED})"
+    entries = f"IF({no_word_twice}, map_entries({PARSED}), NULL)"
+    all_at_once = parsed_sql(index, "map<string, array<bigint>>", then=entries)
     return f"coalesce({all_at_once}, {one_by_one})"
 
 
@@ -57,7 +55,8 @@ def _placed_sql(entries: str) -> str:
 def _abstract_sql(index: str) -> str:
     padded_words = """zip_with(placed, slice(placed, 2, size(placed)), (this, next) -> CASE
         WHEN next IS NULL THEN this.word
-        WHEN next.position > this.position THEN this.word || space(int(next.position - this.position))
+        WHEN next.position > this.position
+            THEN this.word || space(int(next.position - this.position))
         END)"""
     text = f"""CASE
         WHEN size(placed) = 0 THEN ''

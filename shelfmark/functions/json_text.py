@@ -8,6 +8,8 @@ from pyspark.sql import Column
 
 from shelfmark.functions.templates import apply_to, let
 
+PARSED = "envelope.content[0]"
+
 _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -29,8 +31,8 @@ VALUE_PATTERN = f"{STRING_PATTERN}|{LITERAL_PATTERN}|{_container_pattern(_VERBAT
 _MEMBER_PATTERN = rf"\G\s*[{{,]\s*{STRING_PATTERN}\s*:\s*({VALUE_PATTERN})\s*(?=,|\}}[ \t\r\n]*\z)"
 
 
-def parsed_sql(text: str, value_type: str, then: str = "parsed", otherwise: str = "NULL") -> str:
-    """`then`, with `parsed` bound, if `text` is exactly one JSON value of `value_type`.
+def parsed_sql(text: str, value_type: str, then: str = PARSED, otherwise: str = "NULL") -> str:
+    """`then` if `text` is exactly one JSON value of `value_type`, which `then` sees as `PARSED`.
 
     The text is parsed inside an envelope, so whatever follows the value is an error too.
     """
@@ -38,14 +40,8 @@ def parsed_sql(text: str, value_type: str, then: str = "parsed", otherwise: str
         concat('{{"content":[', {text}, '],"closed":true}}'),
         'content array<{value_type}>, closed boolean, fault string',
         {_STRICT_OPTIONS})"""
-    content = "envelope.content[0]"
-    return let(
-        "envelope",
-        envelope,
-        f"""IF(envelope.fault IS NULL AND envelope.closed AND size(envelope.content) = 1,
-               {content if then == "parsed" else let("parsed", content, then)},
-               {otherwise})""",
-    )
+    is_whole = "envelope.fault IS NULL AND envelope.closed AND size(envelope.content) = 1"
+    return let("envelope", envelope, f"IF({is_whole}, {then}, {otherwise})")
 
 
 def is_json_sql(text: str) -> str:
@@ -63,8 +59,8 @@ def members_sql(text: str) -> str:
         f"""CASE WHEN size(json) = size(key) AND size(key) > 0 THEN arrays_zip(key, json)
                  WHEN {is_json_sql(text)} THEN {respelled} END""",
     )
-    last_of_each_key = """IF(size(array_distinct(key)) = size(key), found,
-        filter(found, (member, i) -> NOT array_contains(slice(key, i + 2, size(key)), member.key)))"""
+    last_of_each_key = """IF(size(array_distinct(key)) = size(key), found, filter(
+        found, (member, i) -> NOT array_contains(slice(key, i + 2, size(key)), member.key)))"""
     return let(
         "key",
         f"json_object_keys({text})",

@@ -20,15 +20,11 @@ _ITEM_PATTERN = rf"\G(?:\A\[|\s*,)\s*(\[|{VALUE_PATTERN}|\{{)"
 _TOKEN_PATTERN = rf"{STRING_PATTERN}|{LITERAL_PATTERN}|[\[\]{{}}]"
 
 
-def json_kind(json: Column | str) -> Column:
-    """The kind of a member's JSON value: null, bool, int, float, str, list or dict."""
-    return apply_to(json, kind_sql)
-
-
 def type_label(json: Column | str) -> Column:
-    """Like `json_kind`, but a list is described by the labels of its first five items.
+    """The label of a member's JSON value: null, bool, int, float, str or dict.
 
-    That gives `list[empty]`, `list[str]` or `list[mixed:int,list[str]]`, to any depth.
+    A list is described by the labels of its first five items, to any depth, as in `list[empty]`,
+    `list[str]` or `list[mixed:int,list[str]]`.
     """
     return apply_to(json, _type_label_sql)
 

@@ -10,7 +10,7 @@ from shelfmark.operators.derived import work_title_abstracts
 from shelfmark.sources.files import Files, name_of
 from shelfmark.sources.partitioned import PartitionedTable, batches
 from shelfmark.sources.snapshot import PARTITION_COLUMN, PARTITION_PREFIX, Partition, dated_folders
-from shelfmark.sources.tables import MAX_ROWS_PER_FILE, read_table
+from shelfmark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +42,10 @@ def build_abstracts(
     leaves the partitions from that date on for later.
     """
     files = Files(spark)
-    inputs = [Partition(name_of(p), files.children(p)[1]) for p in dated_folders(spark, source)]
+    inputs = [Partition(name_of(p), files.listing(p).files) for p in dated_folders(spark, source)]
     if not inputs:
         raise FileNotFoundError(f"No dated partitions in {source}")
-    inputs = [partition for partition in inputs if not before or partition.date < before]
+    inputs = [partition for partition in inputs if partition.is_before(before)]
 
     table = PartitionedTable(spark, target)
     figures = table.finished()
@@ -59,10 +59,10 @@ def build_abstracts(
     for batch in batches(spark, [p for p in inputs if actions[p.name] != SKIPPED], batch_bytes):
         chosen = works.where(F.col(PARTITION_COLUMN).isin([partition.date for partition in batch]))
         rows = work_title_abstracts(chosen, carry=[PARTITION_COLUMN])
-        staging = table.stage(rows, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        staged = _measure(PartitionedTable(spark, staging.path).read(rows.schema))
-        entries = {partition.name: staged.get(partition.name, _NO_ROWS) for partition in batch}
-        table.publish(staging, entries)
+        staged = table.stage(rows)
+        written = _measure(staged.rows)
+        entries = {partition.name: written.get(partition.name, _NO_ROWS) for partition in batch}
+        staged.publish(list(entries))
         table.record(entries, rows.schema)
         figures |= entries
 

@@ -10,7 +10,8 @@ from shelfmark.contracts import Contract
 from shelfmark.jobs.concurrency import side_by_side
 from shelfmark.jobs.ingest import load_partitioned
 from shelfmark.operators import derived
-from shelfmark.sources.tables import MAX_ROWS_PER_FILE, WriteReport, read_table, write_table
+from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE
+from shelfmark.sources.tables import WriteReport, read_table, write_table
 
 log = logging.getLogger(__name__)
 

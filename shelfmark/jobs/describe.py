@@ -20,9 +20,10 @@ def describe_tables(spark: SparkSession, tables: Mapping[str, Contract]) -> Data
         table = read_table(session_for(spark, contract), path).select(*contract.names)
         counts = (f"count(`{name}`)" for name in table.columns)
         records, *filled = table.selectExpr("count(*)", *counts).first()
+        types = dict(table.dtypes)
         return [
-            (contract.entity, field.name, number + 1, field.type, column_type, records, filled[number])
-            for number, (field, (_, column_type)) in enumerate(zip(contract.fields, table.dtypes))
+            (contract.entity, name, place + 1, field_type, types[name], records, filled[place])
+            for place, (name, field_type) in enumerate(contract.fields)
         ]
 
     return local_frame(

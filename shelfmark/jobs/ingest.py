@@ -1,8 +1,4 @@
-"""Loading raw snapshots into typed Parquet tables under a field contract.
-
-Records go from the gzipped files to Parquet in one pass without a shuffle. That pass also notes
-which files had anything but good records, and only those are read again to locate the lines.
-"""
+"""Loading raw snapshots into typed Parquet tables under a field contract."""
 
 import logging
 import re
@@ -12,93 +8,37 @@ from dataclasses import asdict, dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.contracts import Contract, Field, schema_of
 from shelfmark.jobs.concurrency import side_by_side
-from shelfmark.operators import records
+from shelfmark.jobs.load_reports import (
+    FAILED,
+    LOADED,
+    SKIPPED,
+    BadLinesError,
+    LoadReport,
+    PartitionReport,
+)
+from shelfmark.jobs.scan import Scan, sum_up_rejected
+from shelfmark.operators.records import is_bad, is_good, parse_lines, quarantined, table_columns
 from shelfmark.session import sibling_session
 from shelfmark.sources.files import Files, StoredFile
-from shelfmark.sources.frames import frame_of
 from shelfmark.sources.partitioned import PartitionedTable, batches
 from shelfmark.sources.sampling import Quota, leading_records
 from shelfmark.sources.snapshot import (
     PARTITION_COLUMN,
-    PARTITION_PREFIX,
     Partition,
     find_partitions,
     find_raw_files,
     read_lines,
 )
-from shelfmark.sources.tables import MAX_ROWS_PER_FILE, WriteReport, write_table
+from shelfmark.sources.tables import WriteReport, write_table
 
 log = logging.getLogger(__name__)
 
-LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
-
-
-@dataclass(frozen=True)
-class PartitionReport:
-    """What one input folder gave. `seconds` is its share, by input size, of its batch's time."""
-
-    partition: str
-    status: str
-    files: int
-    records: int = 0
-    blank_lines: int = 0
-    bad_lines: int = 0
-    bad_file_name: str | None = None
-    bad_line_no: int | None = None
-    bytes: int = 0
-    seconds: float = 0.0
-    limit: int = 0
-
-
-@dataclass(frozen=True)
-class LoadReport:
-    """A partitioned load. The totals cover what this run loaded, not what it skipped."""
-
-    path: str
-    partitions: list[PartitionReport]
-    seconds: float
-
-    def with_status(self, status: str) -> list[PartitionReport]:
-        return [partition for partition in self.partitions if partition.status == status]
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per partition, with its `updated_date`."""
-        date = F.expr(f"nullif(regexp_extract(partition, '^{PARTITION_PREFIX}(.*)'), '')")
-        return frame_of(spark, PartitionReport, self.partitions).withColumn(PARTITION_COLUMN, date)
-
-    @property
-    def totals(self) -> dict[str, float]:
-        loaded = self.with_status(LOADED)
-        rows = sum(partition.records for partition in loaded)
-        return {
-            **{status: len(self.with_status(status)) for status in (LOADED, SKIPPED, FAILED)},
-            "records": rows,
-            "bytes": sum(partition.bytes for partition in loaded),
-            "seconds": self.seconds,
-            "records_per_second": rows / self.seconds,
-        }
-
-
-class BadLinesError(ValueError):
-    """A load without a quarantine met a bad line. A partitioned load attaches its `report`."""
-
-    def __init__(self, message: str, report: LoadReport | None = None):
-        super().__init__(message)
-        self.report = report
-
-
-def session_for(spark: SparkSession, contract: Contract) -> SparkSession:
-    """A session that can write and read a table with this contract's columns."""
-    if contract.has_case_twins:
-        return sibling_session(spark, {"spark.sql.caseSensitive": "true"})
-    return spark
-
 
 def load_table(
     spark: SparkSession,
@@ -116,16 +56,16 @@ def load_table(
     """
     spark = session_for(spark, contract)
     files = find_raw_files(spark, source)
-    columns = records.table_columns(contract.names)
+    columns = table_columns(contract.names)
     if limit:
         trial = _trial_records(spark, [Quota(files, limit)], contract)
         report = write_table(trial.selectExpr(*columns), target)
     elif quarantine:
         Files(spark).require_vacant(quarantine)
-        scan = _Scan(spark, files, contract)
+        scan = Scan(spark, files, contract)
         report = write_table(scan.good.selectExpr(*columns), target)
-        bad = scan.rejected().where(records.is_bad()).selectExpr(*records.quarantine_columns())
-        report = replace(report, measured={"bad_lines": write_table(bad, quarantine).rows})
+        set_aside = write_table(quarantined(scan.rejected()), quarantine)
+        report = replace(report, measured={"bad_lines": set_aside.rows})
     else:
         report = _write_strictly(spark, files, target, contract)
     log.info("Loaded %s: %s", contract.entity, report)
@@ -152,24 +92,24 @@ def load_partitioned(
     makes it a trial with that many good records per folder, which a full load later replaces.
     """
     started = time.monotonic()
-    spark = session_for(spark, contract)
-    table = PartitionedTable(spark, target)
+    table = PartitionedTable(session_for(spark, contract), target)
     if earlier := table.latest_note("fields"):
         contract.check_succeeds(Contract.of(contract.entity, **earlier))
-    partitions = [p for p in find_partitions(spark, source) if not before or (p.date or "") < before]
+    partitions = [p for p in find_partitions(spark, source) if p.is_before(before)]
 
-    reports = _finished_partitions(table, limit)
+    load = _PartitionedLoad(table, contract, quarantine, limit)
+    reports = load.finished()
     for batch in batches(spark, [p for p in partitions if p.name not in reports], batch_bytes):
-        for report in _load_batch(table, batch, contract, quarantine, limit):
+        for report in load.run(batch):
             log.info("%s", report)
             reports[report.partition] = report
 
-    load = LoadReport(target, [reports[p.name] for p in partitions], time.monotonic() - started)
-    log.info("Loaded %s: %s", contract.entity, load.totals)
-    if failed := load.with_status(FAILED):
+    outcome = LoadReport(target, [reports[p.name] for p in partitions], time.monotonic() - started)
+    log.info("Loaded %s: %s", contract.entity, outcome.totals)
+    if failed := outcome.with_status(FAILED):
         places = ", ".join(f"{p.partition}/{p.bad_file_name}:{p.bad_line_no}" for p in failed)
-        raise BadLinesError(f"Bad lines in {source}: {places}", load)
-    return load
+        raise BadLinesError(f"Bad lines in {source}: {places}", outcome)
+    return outcome
 
 
 def load_snapshot(
@@ -193,152 +133,118 @@ def load_snapshot(
         if files.exists(folder):
             aside = quarantine and f"{quarantine}/{entity}"
             return entity, load_partitioned(spark, folder, table, contract, aside)
-        _record(PartitionedTable(spark, table), [], contract, dated=True)
-        return entity, LoadReport(table, [], time.monotonic() - started)
+        if not files.exists(table):
+            _PartitionedLoad(PartitionedTable(spark, table), contract).record([], dated=True)
+        return entity, LoadReport(table, [], 0.0)
 
-    started = time.monotonic()
     return dict(side_by_side(spark, load, contracts))
 
 
-class _Scan:
-    """The good records of raw files and, once those have been written, all the other lines."""
-
-    def __init__(self, spark: SparkSession, files: Sequence[StoredFile], contract: Contract):
-        self._spark, self._contract = spark, contract
-        self._seen = Observation()
-        parsed = records.parse_lines(read_lines(spark, (file.path for file in files)), contract)
-        untidy = F.collect_set(F.when(~records.is_good(), F.col("file_path"))).alias("files")
-        self.good = parsed.observe(self._seen, untidy).where(records.is_good())
-
-    @property
-    def untidy_files(self) -> list[str]:
-        return self._seen.get["files"]
-
-    def rejected(self) -> DataFrame:
-        """Blank and bad lines with their `line_no`."""
-        lines = read_lines(self._spark, self.untidy_files)
-        judged = records.parse_lines(lines, self._contract, fields=[])
-        # Good lines only help to number the others, so their text stays out of the shuffle.
-        slim = judged.withColumn("line", F.when(~records.is_good(), F.col("line")))
-        start = F.min("position").over(Window.partitionBy("file_path"))
-        return slim.withColumn("line_no", F.col("position") - start + 1).where(~records.is_good())
+def session_for(spark: SparkSession, contract: Contract) -> SparkSession:
+    """A session that can write and read a table with this contract's columns."""
+    if contract.has_case_twins:
+        return sibling_session(spark, {"spark.sql.caseSensitive": "true"})
+    return spark
 
 
 def _trial_records(spark: SparkSession, quotas: Sequence[Quota], contract: Contract) -> DataFrame:
-    return leading_records(
-        spark, quotas, lambda lines: records.parse_lines(lines, contract).where(records.is_good())
-    )
+    return leading_records(spark, quotas, lambda raw: parse_lines(raw, contract).where(is_good()))
 
 
 def _write_strictly(
     spark: SparkSession, files: Sequence[StoredFile], target: str, contract: Contract
 ) -> WriteReport:
-    parsed = records.parse_lines(read_lines(spark, (file.path for file in files)), contract)
+    parsed = parse_lines(read_lines(spark, (file.path for file in files)), contract)
     fault = F.concat_ws(" in field ", "verdict", "misfit_field")
     stop = F.raise_error(F.format_string("Bad line (%s) in <%s>", fault, "file_path"))
-    good = parsed.where(F.when(records.is_bad(), stop).otherwise(records.is_good()))
+    good = parsed.where(F.when(is_bad(), stop).otherwise(is_good()))
     try:
-        return write_table(good.selectExpr(*records.table_columns(contract.names)), target)
+        return write_table(good.selectExpr(*table_columns(contract.names)), target)
     except (PySparkException, Py4JJavaError) as error:
         if raised := re.search(r"Bad line \(.*?\) in <.*?>", str(error)):
             raise BadLinesError(raised.group()) from error
         raise
 
 
-def _finished_partitions(table: PartitionedTable, limit: int) -> dict[str, PartitionReport]:
-    """Partitions that need no work: in the ledger, still there, and no trial of another size."""
-    published = table.published()
-    reports = (PartitionReport(**entry) for entry in table.finished().values())
-    return {
-        report.partition: replace(report, status=SKIPPED)
-        for report in reports
-        if report.limit in (0, limit) and (report.partition in published or not report.records)
-    }
+@dataclass(frozen=True)
+class _PartitionedLoad:
+    table: PartitionedTable
+    contract: Contract
+    quarantine: str | None = None
+    limit: int = 0
 
+    def finished(self) -> dict[str, PartitionReport]:
+        """Partitions that need no work: in the ledger, still there, and no other kind of trial."""
+        published = self.table.published()
+        reports = (PartitionReport(**entry) for entry in self.table.finished().values())
+        return {
+            report.partition: replace(report, status=SKIPPED)
+            for report in reports
+            if report.limit in (0, self.limit)
+            and (report.partition in published or not report.records)
+        }
 
-def _load_batch(
-    table: PartitionedTable,
-    batch: Sequence[Partition],
-    contract: Contract,
-    quarantine: str | None,
-    limit: int,
-) -> list[PartitionReport]:
-    started = time.monotonic()
-    spark, dated = table.spark, batch[0].date is not None
-    if limit:
-        good = _trial_records(spark, [Quota(p.files, limit) for p in batch], contract)
-    else:
-        scan = _Scan(spark, [file for partition in batch for file in partition.files], contract)
-        good = scan.good
-    columns = records.table_columns(contract.names)
-    if dated and PARTITION_COLUMN not in contract.names:
-        columns.append(f"folder_date AS {PARTITION_COLUMN}")
-    staging = table.stage(good.selectExpr(*columns), dated, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-
-    written = _count_rows(PartitionedTable(spark, staging.path), dated)
-    rejects = {} if limit or not scan.untidy_files else _set_aside(scan, batch, quarantine)
-    files, seconds = Files(spark), time.monotonic() - started
-    batch_size = sum(partition.size for partition in batch) or 1
-    reports = []
-    for partition in batch:
-        report = PartitionReport(
-            partition.name,
-            LOADED,
-            len(partition.files),
-            records=written.get(partition.date, 0),
-            bytes=files.size(f"{staging.path}/{partition.name}"),
-            seconds=seconds * partition.size / batch_size,
-            limit=limit,
-            **rejects.get(partition.date, {}),
-        )
-        failed = report.bad_lines and not quarantine
-        reports.append(replace(report, status=FAILED, records=0, bytes=0) if failed else report)
-
-    loaded = [report for report in reports if report.status == LOADED]
-    table.publish(staging, (report.partition for report in loaded))
-    _record(table, loaded, contract, dated)
-    return reports
-
-
-def _count_rows(staged: PartitionedTable, dated: bool) -> dict[str | None, int]:
-    """Rows per date, which Parquet answers from its footers."""
-    dates = staged.read(StructType().add(PARTITION_COLUMN, "string"))
-    return dict(dates.groupBy(PARTITION_COLUMN).count().collect()) if dated else {None: dates.count()}
-
-
-def _set_aside(
-    scan: _Scan, batch: Sequence[Partition], quarantine: str | None
-) -> dict[str | None, dict]:
-    """Quarantine a batch's bad lines, if asked to, and sum up its rejected lines by date."""
-    rejected = scan.rejected().drop("record").persist()
-    try:
-        if quarantine:
-            table = PartitionedTable(rejected.sparkSession, quarantine)
-            bad = rejected.where(records.is_bad()).selectExpr(
-                *records.quarantine_columns(), f"folder_date AS {PARTITION_COLUMN}"
-            )
-            table.publish(table.stage(bad, batch[0].date is not None), (p.name for p in batch))
-            table.record({}, bad.schema)
-        place = F.struct(F.col("file_name").alias("bad_file_name"), F.col("line_no").alias("bad_line_no"))
-        summary: list[Row] = (
-            rejected.groupBy("folder_date")
-            .agg(
-                F.count_if(~records.is_bad()).alias("blank_lines"),
-                F.count_if(records.is_bad()).alias("bad_lines"),
-                F.min(F.when(records.is_bad(), place)).alias("first_bad"),
+    def run(self, batch: Sequence[Partition]) -> list[PartitionReport]:
+        """Stage a batch of partitions in one Spark job, then publish those that passed."""
+        started = time.monotonic()
+        spark, dated = self.table.spark, batch[0].date is not None
+        if self.limit:
+            quotas = [Quota(partition.files, self.limit) for partition in batch]
+            trial = _trial_records(spark, quotas, self.contract)
+            staged, rejects = self.table.stage(self._rows(trial, dated), dated), {}
+        else:
+            scan = Scan(spark, (file for p in batch for file in p.files), self.contract)
+            staged = self.table.stage(self._rows(scan.good, dated), dated)
+            rejects = self._set_aside(scan, batch, dated)
+
+        row_counts = staged.row_counts()
+        seconds_per_byte = (time.monotonic() - started) / max(sum(p.size for p in batch), 1)
+        reports = []
+        for partition in batch:
+            rejected = rejects.get(partition.date, {})
+            passed = self.quarantine or not rejected.get("bad_lines")
+            reports.append(
+                PartitionReport(
+                    partition=partition.name,
+                    updated_date=partition.date,
+                    status=LOADED if passed else FAILED,
+                    files=len(partition.files),
+                    records=row_counts.get(partition.date, 0) if passed else 0,
+                    bytes=staged.size(partition.name) if passed else 0,
+                    seconds=partition.size * seconds_per_byte,
+                    limit=self.limit,
+                    **rejected,
+                )
             )
-            .select("folder_date", F.struct("blank_lines", "bad_lines", "first_bad.*"))
-            .collect()
-        )
-    finally:
-        rejected.unpersist()
-    return {date: figures.asDict() for date, figures in summary}
-
-
-def _record(
-    table: PartitionedTable, reports: Iterable[PartitionReport], contract: Contract, dated: bool
-) -> None:
-    columns = dict(contract.fields) | ({PARTITION_COLUMN: "str"} if dated else {})
-    schema = StructType.fromDDL(schema_of(Field(*column) for column in columns.items()))
-    entries = {report.partition: asdict(report) for report in reports}
-    table.record(entries, schema, fields=dict(contract.fields))
+        loaded = [report for report in reports if report.status == LOADED]
+        staged.publish([report.partition for report in loaded], replacing=[p.name for p in batch])
+        self.record(loaded, dated)
+        return reports
+
+    def record(self, reports: Iterable[PartitionReport], dated: bool) -> None:
+        declared = dict(self.contract.fields)
+        columns = declared | {PARTITION_COLUMN: "str"} if dated else declared
+        schema = StructType.fromDDL(schema_of(Field(*column) for column in columns.items()))
+        entries = {report.partition: asdict(report) for report in reports}
+        self.table.record(entries, schema, fields=declared)
+
+    def _rows(self, good: DataFrame, dated: bool) -> DataFrame:
+        columns = table_columns(self.contract.names)
+        if dated and PARTITION_COLUMN not in self.contract.names:
+            columns.append(f"folder_date AS {PARTITION_COLUMN}")
+        return good.selectExpr(*columns)
+
+    def _set_aside(self, scan: Scan, batch: Sequence[Partition], dated: bool) -> dict:
+        """Quarantine the batch's bad lines, if asked to, and sum up its rejected lines by date."""
+        if not scan.untidy_files:
+            return {}
+        rejected = scan.rejected().persist()
+        try:
+            if self.quarantine:
+                table = PartitionedTable(self.table.spark, self.quarantine)
+                bad = quarantined(rejected).withColumn(PARTITION_COLUMN, F.col("folder_date"))
+                table.stage(bad, dated).publish([partition.name for partition in batch])
+                table.record({}, bad.schema)
+            return sum_up_rejected(rejected)
+        finally:
+            rejected.unpersist()

@@ -23,7 +23,7 @@ def receive_download(
     no_id = records.is_good() & F.col("record.id").isNull()
     judged = records.parse_lines(lines, contract, ["id"])
     judged = judged.withColumn("verdict", F.when(no_id, "missing_id").otherwise(F.col("verdict")))
-    write_table(judged.where(records.is_bad()).selectExpr(*records.quarantine_columns()), rejects)
+    write_table(records.quarantined(judged), rejects)
     return materialize(records.latest_records(lines, contract, fields), "incoming")
 
 

@@ -4,6 +4,7 @@ Each job takes one entity's folder or several, and profiles several in the same
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -40,10 +41,13 @@ class Generated(NamedTuple):
 
 
 def detect_schema(
-    spark: SparkSession, folders: Folders, partition: str | None = None, size: int = SAMPLE_SIZE
+    spark: SparkSession,
+    folders: Folders,
+    partition: str | None = None,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
-    """Profile the first `size` records (0 for all) of the named or else the newest partition."""
-    return profile.detect_fields(_newest_records(spark, folders, partition, size))
+    """Profile the first `sample_size` records (0 for all) of the named or the newest partition."""
+    return profile.detect_fields(_newest_records(spark, folders, partition, sample_size))
 
 
 def compare_schema(
@@ -51,10 +55,10 @@ def compare_schema(
     folders: Folders,
     contracts: Iterable[Contract],
     partition: str | None = None,
-    size: int = SAMPLE_SIZE,
+    sample_size: int = SAMPLE_SIZE,
 ) -> Comparison:
     """Compare what `detect_schema` finds in each folder with the contract of the same name."""
-    sample = _newest_records(spark, folders, partition, size)
+    sample = _newest_records(spark, folders, partition, sample_size)
     declared = contracts_to_rows(spark, contracts)
     return Comparison(
         profile.compare_fields(profile.detect_fields(sample), declared),
@@ -63,14 +67,14 @@ def compare_schema(
 
 
 def generate_contracts(
-    spark: SparkSession, folders: Folders, target: str, size: int = SAMPLE_SIZE
+    spark: SparkSession, folders: Folders, target: str, sample_size: int = SAMPLE_SIZE
 ) -> Generated:
     """Write `<target>/<entity>.json` from a sample of each entity's earliest and newest records.
 
     Keys that cannot be column names are left out, and the contract lists them.
     """
-    quotas = {name_of(f): _share_out(spark, f, both_ends, size) for f in _as_list(folders)}
-    sample = _read_sample(spark, {path: n for shares in quotas.values() for path, n in shares.items()})
+    quotas = {name_of(f): _share_out(spark, f, both_ends, sample_size) for f in _as_list(folders)}
+    sample = _read_sample(spark, dict(ChainMap(*quotas.values())))
     fields = materialize(profile.infer_fields(sample), "inferred_fields")
 
     contracts = []
@@ -82,7 +86,8 @@ def generate_contracts(
         if left_out:
             log.warning("Keys of %s that cannot be columns were left out: %s", entity, left_out)
         if usable:
-            contracts.append(Contract(entity, usable, tuple(map(name_of, quotas[entity])), left_out))
+            sampled = tuple(map(name_of, quotas[entity]))
+            contracts.append(Contract(entity, usable, sampled, left_out))
     paths = write_contracts(spark, contracts, target)
     return Generated(fields, {contract.entity: path for contract, path in zip(contracts, paths)})
 

@@ -57,13 +57,7 @@ def predict_log_citations(works: DataFrame, held_out: Column) -> DataFrame:
         )
     )
     stored = Checkpoint(papers, "papers", examples=F.count_if(~held_out))
-    scored = stored.rows.withColumn("prediction", F.lit(0.0))
-    if examples := stored.measured["examples"]:
-        hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_TRAITS)
-        featured = hasher.transform(stored.rows)
-        ridge = LinearRegression(regParam=_PRIOR_WORKS / examples, standardization=False, solver="normal")
-        scored = ridge.fit(featured.where(~held_out)).transform(featured)
-
+    scored = _regressed(stored.rows, ~held_out, stored.measured["examples"])
     effects = scored.where(~held_out).groupBy("source_id").agg(
         F.expr(f"sum(label - prediction) / (count(*) + {_PRIOR_WORKS}) AS effect")
     )
@@ -76,3 +70,14 @@ def predict_log_citations(works: DataFrame, held_out: Column) -> DataFrame:
             "greatest(prediction + coalesce(effect, 0), 0) AS predicted_log_citations",
         )
     )
+
+
+def _regressed(papers: DataFrame, is_example: Column, examples: int) -> DataFrame:
+    """Add the `prediction` of a regression that is fitted to the examples."""
+    if not examples:
+        return papers.withColumn("prediction", F.lit(0.0))
+    hasher = FeatureHasher(inputCols=[*_TRAITS], outputCol="features", numFeatures=_HASHED_TRAITS)
+    featured = hasher.transform(papers)
+    penalty = _PRIOR_WORKS / examples
+    ridge = LinearRegression(regParam=penalty, standardization=False, solver="normal")
+    return ridge.fit(featured.where(is_example)).transform(featured)

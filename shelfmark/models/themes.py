@@ -54,7 +54,7 @@ def discover_themes(works: DataFrame, themes: int = 12, seed: int = 0) -> DataFr
 
 
 def _telling_words(corpus: DataFrame, size: int) -> list[str]:
-    spread = corpus.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    spread = corpus.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
     most = max(size * _MAX_DOCUMENT_SHARE, _MIN_DOCUMENTS)
     telling = spread.where(F.col("count").between(_MIN_DOCUMENTS, most))
     commonest = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE)

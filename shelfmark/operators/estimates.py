@@ -14,8 +14,8 @@ from shelfmark.operators.works import current_works, field_id
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 10_000
-# A word's count is off by at most 3.5 times the number of all words over this.
-_TRACKED_WORDS = 10_000
+# With this many words tracked per possible leader, a count is off by under a quarter of the bar.
+_TRACKED_PER_LEADER = 8
 
 
 def column_cardinality(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,16 +61,16 @@ def citation_quantiles(works: DataFrame) -> DataFrame:
         .dropna()
         .groupBy("publication_year")
         .agg(F.count("*").alias("works_count"), marks.alias("marks"))
-        .selectExpr(
-            "publication_year", "works_count", "marks[0] AS p50", "marks[1] AS p90", "marks[2] AS p99"
-        )
+        .selectExpr("*", "marks[0] AS p50", "marks[1] AS p90", "marks[2] AS p99")
+        .drop("marks")
     )
 
 
 def frequent_words(works: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """Per research field: the words that make up about `min_share` of its abstracts or more."""
     abstract = rebuild_abstract("abstract_inverted_index")
-    leaders = f"approx_top_k(word, {int(2 / min_share)}, {max(_TRACKED_WORDS, int(15 / min_share))})"
+    most_leaders = int(2 / min_share)
+    leaders = f"approx_top_k(word, {most_leaders}, {most_leaders * _TRACKED_PER_LEADER})"
     return (
         current_works(works, field_id=field_id(), abstract=abstract)
         .dropna()

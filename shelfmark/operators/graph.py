@@ -15,41 +15,67 @@ from pyspark.sql import functions as F
 
 from shelfmark.sources.scratch import Checkpoint, materialize
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 5
+_LEVELS_PER_UNION = 16
 _EDGES_PER_MERGE = 1_000_000
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
-) -> DataFrame:
+def pagerank(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """The PageRank `score` of each `node`, each within the relative error `tolerance`.
 
-    Every node starts with one unit, and each step hands what last arrived on along the edges,
-    damped. A score is the node's share of everything that ever arrived: spreading the rank of
-    dead ends evenly would only scale all totals alike. Once no node receives more than
-    `tolerance`, all later steps together add less than that fraction to any total.
+    `adjacency` has one row per node with the list of its `targets`; unknown targets do not count.
+
+    A node's mass is 1 plus the damped mass that its in-edges bring, and its score is its share of
+    all mass: spreading the rank of dead ends evenly would only scale every mass alike. Masses grow
+    with each step. Once none grows by more than `tolerance`, all later steps together add less
+    than that fraction to any of them.
     """
-    # The out-edges of a node are the list of a single record, and so is each group here.
-    targets = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("targets"))
-    links = materialize(targets, "links")
-    arrived = nodes.selectExpr("node", "1D AS amount")
-    totals = [arrived]
-    while True:
-        handed_on = arrived.join(links, "node").selectExpr(
-            "explode(targets) AS node", f"{damping}D * amount / size(targets) AS amount"
-        )
-        step = Checkpoint(
-            handed_on.groupBy("node").agg(F.sum("amount").alias("amount")),
-            "pagerank",
-            largest=F.max("amount"),
+    spark = adjacency.sparkSession
+    nodes = materialize(adjacency.withColumn("number", F.monotonically_increasing_id()), "nodes")
+    edges = nodes.selectExpr("number", "explode(targets) AS node").join(
+        nodes.selectExpr("node", "number AS target"), "node"
+    )
+    # A group is one input row's list again. Kept by node, the links never move after this.
+    links = (
+        edges.drop("node")
+        .unionByName(nodes.select("number"), allowMissingColumns=True)
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "number")
+        .groupBy("number")
+        .agg(F.collect_list("target").alias("targets"))
+        .sortWithinPartitions("number")
+        .persist()
+    )
+    try:
+        masses, stored = links.selectExpr("number", "1D AS mass"), None
+        while stored is None or (stored.measured["growth"] or 0) > tolerance:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                masses = _passed_on(masses, links, damping)
+            earlier = stored
+            stored = Checkpoint(masses, "masses", growth=F.max("growth"), total=F.sum("mass"))
+            masses = stored.rows
+            if earlier:
+                earlier.discard()
+    finally:
+        links.unpersist()
+    score = F.col("mass") / stored.measured["total"]
+    return nodes.join(masses, "number").select("node", score.alias("score"))
+
+
+def _passed_on(masses: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """One step in one shuffle. A node's first message goes to itself and carries its old mass."""
+    messages = (
+        links.hint("merge")
+        .join(masses, "number")
+        .selectExpr(
+            "mass",
+            f"{damping}D * mass / greatest(size(targets), 1) AS share",
+            "posexplode(concat(array(number), targets)) AS (place, number)",
         )
-        arrived = step.rows
-        totals.append(arrived)
-        if (step.measured["largest"] or 0) <= tolerance:
-            break
-    summed = reduce(DataFrame.union, totals).groupBy("node").agg(F.sum("amount").alias("amount"))
-    result = Checkpoint(summed, "pagerank", total=F.sum("amount"))
-    return result.rows.select("node", (F.col("amount") / result.measured["total"]).alias("score"))
+    )
+    return messages.groupBy("number").agg(
+        F.expr("sum(IF(place = 0, 1, share)) AS mass"),
+        F.expr("sum(IF(place = 0, 1 - mass, share)) AS growth"),
+    )
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -63,6 +89,8 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
         reached = reduce(DataFrame.union, levels)
         if not level.measured["size"]:
             return reached
+        if len(levels) == _LEVELS_PER_UNION:
+            levels = [materialize(reached.hint("rebalance"), "reached")]
         frontier = (
             edges.join(level.rows.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -89,12 +117,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = _renamed(_renamed(graph.rows, "src", merges[-1]), "dst", merges[-1]).distinct()
 
     # Later passes are smaller, so the chains of merges are followed from the last one back.
-    roots = nodes.selectExpr("node", "node AS root")
-    later = None
-    for merged in [*reversed(merges), roots]:
-        later = merged if later is None else materialize(_renamed(merged, "root", later), "roots")
-    summary = later.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return later.join(materialize(summary, "components"), "root").drop("root")
+    roots, *earlier = *reversed(merges), nodes.selectExpr("node", "node AS root")
+    for merged in earlier:
+        roots = materialize(_renamed(merged, "root", roots), "roots")
+    components = roots.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return roots.join(materialize(components, "components"), "root").drop("root")
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from shelfmark.sources.scratch import materialize
 def top_cited_works(works: DataFrame, count: int = 5) -> DataFrame:
     """The `count` most cited works of each field and year; ties go to the least id."""
     group = ["field_id", "publication_year"]
-    papers = current_works(works, "publication_year", "title", "cited_by_count", field_id=field_id())
+    shown = ("publication_year", "title", "cited_by_count")
+    papers = current_works(works, *shown, field_id=field_id())
     ranked = first_per_group(
         papers.dropna(subset=[*group, "cited_by_count"]),
         group,
@@ -95,8 +96,9 @@ def source_two_year_citedness(works: DataFrame) -> DataFrame:
     following = "array(try_add(publication_year, 1), try_add(publication_year, 2))"
     items = network.works.dropna().selectExpr("*", f"explode({following}) AS citing_year")
     years = network.works.selectExpr("publication_year AS citing_year").distinct()
+    received = network.received("publication_year AS citing_year")
     return (
-        items.join(network.received("publication_year AS citing_year"), ["work_id", "citing_year"], "left")
+        items.join(received, ["work_id", "citing_year"], "left")
         .groupBy("source_id", "citing_year")
         .agg(F.count("*").alias("item_count"), F.expr("coalesce(sum(citations), 0) AS citations"))
         .join(years, "citing_year", "left_semi")

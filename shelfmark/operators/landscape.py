@@ -18,8 +18,9 @@ def open_access_trend(works: DataFrame) -> DataFrame:
 
     The change is null if the year before has no works at all.
     """
+    status = F.coalesce(oa_status(), F.lit("unknown"))
     counts = (
-        current_works(works, "publication_year", oa_status=F.coalesce(oa_status(), F.lit("unknown")))
+        current_works(works, "publication_year", oa_status=status)
         .where("publication_year IS NOT NULL")
         .groupBy("publication_year", "oa_status")
         .agg(F.count("*").alias("works_count"))
@@ -27,13 +28,13 @@ def open_access_trend(works: DataFrame) -> DataFrame:
     of_year = F.sum("works_count").over(Window.partitionBy("publication_year"))
     shares = materialize(counts.withColumn("year_share", F.col("works_count") / of_year), "shares")
     before = shares.selectExpr(
-        "try_add(publication_year, 1) AS publication_year", "oa_status", "year_share AS share_before"
+        "try_add(publication_year, 1) AS publication_year", "oa_status", "year_share AS before"
     )
     years_before = before.select("publication_year", F.lit(0.0).alias("no_share")).distinct()
     return (
         shares.join(before, ["publication_year", "oa_status"], "left")
         .join(years_before, "publication_year", "left")
-        .selectExpr(*shares.columns, "year_share - coalesce(share_before, no_share) AS share_change")
+        .selectExpr(*shares.columns, "year_share - coalesce(before, no_share) AS share_change")
     )
 
 
@@ -127,6 +128,6 @@ def phrase_extract(works: DataFrame, phrase: Sequence[str]) -> DataFrame:
             phrase_hits(abstract, phrase).alias("abstract_hits"),
         ),
     )
-    # A version without a hit still has to outvote older ones, but its text stays out of the shuffle.
+    # A version without a hit must still outvote older ones, but its text stays out of the shuffle.
     hits = F.filter(searched, lambda paper: paper["title_hits"] + paper["abstract_hits"] > 0)
     return current_works(works, hits=hits).select("work_id", F.inline("hits"))

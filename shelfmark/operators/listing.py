@@ -64,7 +64,8 @@ def restart_plan(listing: DataFrame) -> DataFrame:
         .agg(F.expr("max(IF(is_raw AND depth = 1, modified_at, NULL)) AS input_modified_at"))
         .withColumn("rel_path", F.concat("partition_name", F.lit(_OUTPUT_SUFFIX)))
     )
-    return inputs.join(listing.where("side = 'output'"), ["root_id", "rel_path"], "left").selectExpr(
+    outputs = listing.where("side = 'output'")
+    return inputs.join(outputs, ["root_id", "rel_path"], "left").selectExpr(
         "root_id",
         "partition_name",
         "IF(side IS NULL, 'pending', 'done') AS state",

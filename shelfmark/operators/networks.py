@@ -11,6 +11,7 @@ from shelfmark.operators.works import (
     author_ids,
     current_works,
     distinct_nested_items,
+    listed_works,
 )
 from shelfmark.sources.scratch import materialize
 
@@ -84,7 +85,8 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
         candidates.join(citations, ["citing", "cited"], "left")
         .withColumn("cocitations", F.expr("count + IF(length IS NULL, 0, 1)"))
         .where("cocitations >= 2")
-        .selectExpr("a AS work_a", "b AS work_b", "cocitations", "cocitations / scale AS similarity")
+        .withColumn("similarity", F.expr("cocitations / scale"))
+        .selectExpr("a AS work_a", "b AS work_b", "cocitations", "similarity")
     )
 
 
@@ -148,9 +150,8 @@ def cited_by_records(works: DataFrame) -> DataFrame:
 
 def citation_pagerank(works: DataFrame) -> DataFrame:
     """Each work's PageRank in the citation network. The scores add up to 1."""
-    network = CitationGraph(works)
-    edges = network.citations().selectExpr("citing AS src", "cited AS dst")
-    return graph.pagerank(network.works.toDF("node"), edges).withColumnRenamed("node", "work_id")
+    adjacency = current_works(works, targets=listed_works()).withColumnRenamed("work_id", "node")
+    return graph.pagerank(adjacency).withColumnRenamed("node", "work_id")
 
 
 def retraction_reach(works: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ object is a record here, whether or not it fits a contract; other lines do not c
 are rows of (entity, field_no, field_name, field_type). Names are always case-sensitive.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.contracts import Contract
 from shelfmark.functions.coercion import fit_sql
-from shelfmark.functions.json_text import members, members_sql
-from shelfmark.functions.templates import let
-from shelfmark.functions.type_labels import example_text, implied_type, json_kind, type_label
+from shelfmark.functions.json_text import kind_sql, members
+from shelfmark.functions.type_labels import example_text, implied_type, type_label
 from shelfmark.operators.records import LINE_ORDER
+from shelfmark.sources.frames import local_frame, lookup_frame
 from shelfmark.sources.scratch import materialize
 
 # The sections of a generated contract, in order.
@@ -31,7 +34,7 @@ def field_values(lines: DataFrame, mark_records: bool = False) -> DataFrame:
     """
     found = members("line")
     if mark_records:
-        found = F.expr(let("text", "line", f"concat({members_sql('text')}, array(NULL))"))
+        found = F.concat(found, F.expr("array(NULL)"))
     return lines.select("*", F.inline(found).alias("field_name", "json")).drop("line")
 
 
@@ -160,11 +163,12 @@ def field_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def coercion_counts(lines: DataFrame, declared: DataFrame) -> DataFrame:
+def coercion_counts(lines: DataFrame, contracts: Iterable[Contract]) -> DataFrame:
     """Per declared scalar field: values that are missing, null, native, coerced or misfits."""
-    scalars = declared.where("field_type <> 'json'").select(*_FIELD, "field_type")
-    # The declared fields are table columns, so their number does not grow with the data.
-    values = field_values(lines, mark_records=True).join(F.broadcast(scalars), _FIELD, "left")
+    rows = [(c.entity, *field) for c in contracts for field in c.fields if field.type != "json"]
+    columns = {"entity": str, "field_name": str, "field_type": str}
+    types = lookup_frame(lines.sparkSession, rows, **columns)
+    values = field_values(lines, mark_records=True).join(types, _FIELD, "left")
     fits = ("null", "native", "coerced", "misfit")
     counts = materialize(
         values.where("field_name IS NULL OR field_type IS NOT NULL")
@@ -178,7 +182,8 @@ def coercion_counts(lines: DataFrame, declared: DataFrame) -> DataFrame:
     )
     totals = counts.where("field_name IS NULL").selectExpr("entity", "present AS records")
     return (
-        scalars.join(counts, _FIELD, "left")
+        local_frame(lines.sparkSession, rows, **columns)
+        .join(counts, _FIELD, "left")
         .join(totals, "entity", "left")
         .fillna(0)
         .selectExpr(
@@ -201,7 +206,7 @@ def undeclared_fields(lines: DataFrame, declared_names: list[str]) -> DataFrame:
 
 
 def _with_kind(values: DataFrame) -> DataFrame:
-    return values.withColumn("kind", json_kind("json"))
+    return values.withColumn("kind", F.expr(kind_sql("json")))
 
 
 def _kinds() -> Column:

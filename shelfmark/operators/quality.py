@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.contracts import COLUMN_TYPES, FIELD_NAME_PATTERN
-from shelfmark.functions.abstracts import audit_index
+from shelfmark.functions.abstracts import audit_index, rebuild_abstract
 from shelfmark.functions.nested import decode
 from shelfmark.operators.works import (
     CitationGraph,
@@ -14,6 +14,7 @@ from shelfmark.operators.works import (
     distinct_items,
     distinct_nested_items,
 )
+from shelfmark.sources.frames import local_frame
 
 LINK_KINDS = ("works", "authors", "institutions", "sources", "topics")
 
@@ -92,12 +93,23 @@ def abstract_index_audit(works: DataFrame) -> DataFrame:
     return audited.select("work_id", "audit.*")
 
 
+def abstract_coverage(works: DataFrame) -> DataFrame:
+    """Per publication year and language: current works, and how many have a readable abstract."""
+    has_abstract = rebuild_abstract("abstract_inverted_index").isNotNull()
+    return (
+        current_works(works, "publication_year", "language", readable=has_abstract)
+        .groupBy("publication_year", "language")
+        .agg(F.count("*").alias("works_count"), F.count_if("readable").alias("with_abstract"))
+        .withColumn("abstract_pct", F.expr("100 * with_abstract / works_count"))
+    )
+
+
 def declared_counts_audit(works: DataFrame) -> DataFrame:
     """Each declared count of a current work that disagrees with the work's own readable list."""
     team = decode("authorships", [{"institutions": [{"id": str}], "countries": [str]}])
     counted = {
         "authors_count": F.col("team"),
-        "institutions_distinct_count": distinct_items(distinct_nested_items("team.institutions")["id"]),
+        "institutions_distinct_count": _institution_ids("team"),
         "countries_distinct_count": distinct_nested_items("team.countries"),
         "referenced_works_count": decode("referenced_works", [str]),
         "locations_count": decode("locations", [{}]),
@@ -142,16 +154,16 @@ def link_integrity(works: DataFrame, records: DataFrame) -> DataFrame:
         works.withColumn("team", team),
         to_works=distinct_items(decode("referenced_works", [str])),
         to_authors=distinct_items("team.author.id"),
-        to_institutions=distinct_items(distinct_nested_items("team.institutions")["id"]),
+        to_institutions=_institution_ids("team"),
         to_sources=distinct_items(decode("locations", [{"source": {"id": str}}])["source"]["id"]),
         to_topics=distinct_items(decode("topics", [{"id": str}])["id"]),
     )
     by_kind = ", ".join(f"'{kind}', to_{kind}" for kind in LINK_KINDS)
-    links = linked.selectExpr(f"stack({len(LINK_KINDS)}, {by_kind}) AS (link_kind, ids)").selectExpr(
-        "link_kind", "explode(ids) AS id", "1 AS links", "false AS exists"
-    )
-    every_kind = works.sparkSession.range(1).select(F.explode(F.lit(list(LINK_KINDS))), F.lit(None))
-    known = records.select("entity", "id").union(works.selectExpr("'works'", "id")).union(every_kind)
+    lists = linked.selectExpr(f"stack({len(LINK_KINDS)}, {by_kind}) AS (link_kind, ids)")
+    links = lists.selectExpr("link_kind", "explode(ids) AS id", "1 AS links", "false AS exists")
+    # One record without an id per kind keeps kinds that have no links at all in the result.
+    kinds = local_frame(works.sparkSession, ([kind] for kind in LINK_KINDS), entity=str, id=str)
+    known = records.select("entity", "id").union(works.selectExpr("'works'", "id")).union(kinds)
     # Links and records meet in an aggregate, not a join, so a much-linked id costs nothing extra.
     per_target = (
         links.union(known.selectExpr("*", "0", "true"))
@@ -164,3 +176,7 @@ def link_integrity(works: DataFrame, records: DataFrame) -> DataFrame:
         F.expr("sum(IF(exists, 0, links)) AS dangling_links"),
         F.expr("count_if(NOT exists) AS dangling_targets"),
     )
+
+
+def _institution_ids(authorships: str) -> Column:
+    return distinct_items(distinct_nested_items(f"{authorships}.institutions")["id"])

@@ -13,14 +13,14 @@ Only a line where that pass fails, or may have lost a value's type or spelling,
 by member.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.contracts import Contract, Field, schema_of
 from shelfmark.functions.coercion import coerced_sql
-from shelfmark.functions.json_text import is_json_sql, members_sql, parsed_sql
+from shelfmark.functions.json_text import PARSED, is_json_sql, members_sql, parsed_sql
 from shelfmark.functions.templates import let, string_literal
 from shelfmark.operators.ranking import last_per_key
 
@@ -30,11 +30,14 @@ BLANK = "blank"
 # The columns that give a line its place in an entity's download.
 LINE_ORDER = ("folder_date", "file_name", "line_no")
 
-# A string that opens with a bracket comes out of the typed parser like a list or an object.
-# The substring searches spare most lines the slower regular expression.
-_HAS_BRACKET_STRING = r"""
-    (contains(line, '"[') OR contains(line, '"{') OR contains(line, r'"\u00'))
+# A string in brackets comes out of the typed parser just like a list or an object. The substring
+# searches spare most lines the slower regular expression.
+_HAS_BRACKETED_STRING = r"""
+    (contains(line, ']"') OR contains(line, '}"') OR contains(line, r'\u00'))
     AND line RLIKE r':\s*"([\[{]|\\u00[57][bB])'"""
+_IS_BRACKETED = """
+    startswith(value, '[') AND endswith(value, ']')
+    OR startswith(value, '{') AND endswith(value, '}')"""
 # Text that the typed parser may have produced by spelling a container or a number anew.
 _RESPELLED_PATTERN = r'\A([\[{"]|-?0\z|-?\d+\.\d+(E-?\d+)?\z)'
 
@@ -60,9 +63,10 @@ def parse_mixed_lines(
     """
     checked = {string_literal(c.entity): _checked_fields(c) for c in contracts}
 
-    def by_entity(sql_for) -> str:
+    def by_entity(sql_for: Callable[[Sequence[Field]], str]) -> str:
         branches = (f"WHEN {entity} THEN {sql_for(fields)}" for entity, fields in checked.items())
-        return f"CASE entity {' '.join(branches)} ELSE {sql_for([])} END" if checked else sql_for([])
+        unknown = sql_for([])
+        return f"CASE entity {' '.join(branches)} ELSE {unknown} END" if checked else unknown
 
     typed_pass = by_entity(lambda fields: _typed_pass_sql(fields, kept))
     return _with_outcome(lines, typed_pass, by_entity(_fields_sql), kept)
@@ -78,7 +82,7 @@ def is_bad() -> Column:
 
 def is_object() -> Column:
     """Whether `line` is exactly one JSON object, whatever it holds."""
-    return F.expr(parsed_sql("line", "struct<>", then="parsed IS NOT NULL", otherwise="false"))
+    return F.expr(parsed_sql("line", "struct<>", then=f"{PARSED} IS NOT NULL", otherwise="false"))
 
 
 def table_columns(names: Iterable[str]) -> list[str]:
@@ -104,9 +108,11 @@ def latest_records(
     return last_per_key(placed.where("id IS NOT NULL"), ["id"], LINE_ORDER).drop(*LINE_ORDER)
 
 
-def quarantine_columns() -> list[str]:
-    """Select expressions for a rejected line: its place, what is wrong and its text."""
-    return [*LINE_ORDER, "verdict AS reason", "misfit_field AS field_name", "line"]
+def quarantined(parsed: DataFrame, *leading: str) -> DataFrame:
+    """The bad lines, each with its place, the `reason`, any misfit `field_name` and its text."""
+    return parsed.where(is_bad()).selectExpr(
+        *leading, *LINE_ORDER, "verdict AS reason", "misfit_field AS field_name", "line"
+    )
 
 
 def _checked_fields(contract: Contract) -> list[Field]:
@@ -143,21 +149,20 @@ def _typed_pass_sql(checked: Sequence[Field], kept: Sequence[Field]) -> str:
     if len(dict(read)) < len(read):
         return "NULL"
 
-    def values_of(field_type: str) -> str:
-        return ", ".join(f"parsed.`{field.name}`" for field in kept if field.type == field_type)
-
-    doubts = ["parsed IS NULL"]
-    if texts := values_of("str"):
-        doubts.append(f"exists(array({texts}), value -> value RLIKE r'{_RESPELLED_PATTERN}')")
-    if nested := values_of("json"):
-        doubts.append(f"exists(array({nested}), value -> substr(value, 1, 1) NOT IN ('[', '{{'))")
-        doubts.append(_HAS_BRACKET_STRING)
-    whole = len(read) == len(kept)
-    record = "parsed" if whole else _record_sql(kept, (f"parsed.`{f.name}`" for f in kept))
-    outcome = _outcome_sql(f"'{GOOD}'", "string(NULL)", record)
-    return parsed_sql(
-        "line", f"struct<{schema_of(read)}>", then=f"IF({' OR '.join(doubts)}, NULL, {outcome})"
-    )
+    def any_of(field_type: str, test: str) -> str:
+        values = [f"{PARSED}.`{field.name}`" for field in kept if field.type == field_type]
+        return f"exists(array({', '.join(values)}), value -> {test})" if values else "false"
+
+    doubts = [
+        f"{PARSED} IS NULL",
+        any_of("str", f"value RLIKE r'{_RESPELLED_PATTERN}'"),
+        any_of("json", f"NOT ({_IS_BRACKETED})"),
+        f"{any_of('json', 'value IS NOT NULL')} AND {_HAS_BRACKETED_STRING}",
+    ]
+    narrowed = _record_sql(kept, (f"{PARSED}.`{field.name}`" for field in kept))
+    outcome = _outcome_sql(f"'{GOOD}'", "string(NULL)", narrowed if read[len(kept) :] else PARSED)
+    unless_doubtful = f"IF({' OR '.join(doubts)}, NULL, {outcome})"
+    return parsed_sql("line", f"struct<{schema_of(read)}>", then=unless_doubtful)
 
 
 def _close_reading_sql(checked: str, kept: Sequence[Field]) -> str:

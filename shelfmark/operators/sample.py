@@ -1,13 +1,14 @@
 """Samples of raw records for profiling: always the first records of chosen folders."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.ranking import first_per_group
 from shelfmark.operators.records import is_object
-from shelfmark.sources.frames import local_frame
+from shelfmark.sources.frames import lookup_frame
 
 SAMPLE_SIZE = 1000
 _EARLY_FOLDERS = 3
@@ -37,14 +38,12 @@ def sample_lines(lines: DataFrame, budget: Budget, size: int = SAMPLE_SIZE) -> D
     # One date per download and entity: a calendar, which does not grow with the records.
     calendar = lines.select(*folder).distinct().groupBy("entity").agg(F.collect_list("folder_date"))
     quotas = [
-        (entity, date.isoformat(), quota)
+        (entity, day, quota)
         for entity, dates in calendar.collect()
-        for date, quota in budget(sorted(dates), size).items()
+        for day, quota in budget(sorted(dates), size).items()
     ]
-    chosen = lines.where(F.col("folder_date").isin({date for _, date, _ in quotas}))
-    by_folder = F.broadcast(
-        local_frame(lines.sparkSession, quotas, entity=str, folder_date=str, quota=int)
-    ).withColumn("folder_date", F.to_date("folder_date"))
+    chosen = lines.where(F.col("folder_date").isin({day for _, day, _ in quotas}))
+    by_folder = lookup_frame(lines.sparkSession, quotas, entity=str, folder_date=date, quota=int)
     # Tied to the quota, the parse runs after the join and only on lines of the chosen folders.
     records = chosen.join(by_folder, folder).where(F.when(F.col("quota") > 0, is_object()))
     ranked = first_per_group(records, folder, ["file_name", "line_no"], size)

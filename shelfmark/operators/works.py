@@ -33,6 +33,11 @@ def author_ids() -> Column:
     return distinct_items(decode("authorships", [{"author": {"id": str}}])["author"]["id"])
 
 
+def listed_works() -> Column:
+    """The distinct ids in a work's reference list, without its own."""
+    return F.array_remove(distinct_items(decode("referenced_works", [str])), F.col("id"))
+
+
 def field_id() -> Column:
     """The research field of a work's primary topic."""
     return decode("primary_topic", {"field": {"id": str}})["field"]["id"]
@@ -60,14 +65,14 @@ class CitationGraph:
     """
 
     def __init__(self, works: DataFrame, *columns: str, **computed: Column):
-        listed = F.array_remove(distinct_items(decode("referenced_works", [str])), F.col("id"))
-        current = current_works(works, *columns, **computed, listed=listed)
+        current = current_works(works, *columns, **computed, listed=listed_works())
         self._stored = materialize(current, "citation_graph")
         self.works = self._stored.drop("listed")
 
     def mentions(self, *citing_columns: str) -> DataFrame:
         """Like `citations`, but `cited` may be unknown: for callers that join on it anyway."""
-        return self._stored.selectExpr("work_id AS citing", "explode(listed) AS cited", *citing_columns)
+        ends = ("work_id AS citing", "explode(listed) AS cited")
+        return self._stored.selectExpr(*ends, *citing_columns)
 
     def citations(self, *citing_columns: str) -> DataFrame:
         known = self.works.selectExpr("work_id AS cited")
@@ -75,5 +80,5 @@ class CitationGraph:
 
     def received(self, *citing_columns: str) -> DataFrame:
         """`citations` per `work_id` and given columns of the citing work; ids may be unknown."""
-        mentions = self.mentions(*citing_columns).drop("citing").withColumnRenamed("cited", "work_id")
+        mentions = self._stored.selectExpr("explode(listed) AS work_id", *citing_columns)
         return mentions.groupBy(*mentions.columns).agg(F.count("*").alias("citations"))

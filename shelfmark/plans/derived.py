@@ -10,9 +10,10 @@ from shelfmark.operators.ranking import last_per_key
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.scratch import scratch_path
 from shelfmark.sources.snapshot import write_json_lines
-from shelfmark.sources.tables import stored
+from shelfmark.sources.tables import read_table, stored
 
 STUDY_PHRASE = ("velmor", "tansik")
+PREVIEW_YEAR = 2024
 
 
 def work_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +99,14 @@ def abstract_phrase_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(extract, "abstract_phrase_extract")
 
 
+def works_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at a loaded table: the ten rows of `PREVIEW_YEAR` with the least ids."""
+    works = read_table(spark, Catalogue(spark, data_dir).path("works"))
+    of_year = works.where(F.col("publication_year") == PREVIEW_YEAR)
+    shown = of_year.select("id", "updated_date", "doi", "title", "type", "cited_by_count")
+    return shown.orderBy("id", "updated_date").limit(10)
+
+
 def _derive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     source = Catalogue(spark, data_dir).path("works")
     return derive_table(spark, name, source, scratch_path(spark, name)).read(spark)

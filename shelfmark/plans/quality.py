@@ -22,8 +22,8 @@ def contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of any entity that would fail a load, written as a table for repair."""
     catalogue = Catalogue(spark, data_dir)
-    bad = records.parse_mixed_lines(catalogue.lines(), catalogue.contracts()).where(records.is_bad())
-    return stored(bad.selectExpr("entity", *records.quarantine_columns()), "quarantine")
+    parsed = records.parse_mixed_lines(catalogue.lines(), catalogue.contracts())
+    return stored(records.quarantined(parsed, "entity"), "quarantine")
 
 
 def id_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def id_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns are filled in which month, over the stored works and the newer download."""
     catalogue = Catalogue(spark, data_dir)
-    return quality.monthly_fill_rates(catalogue.works().unionByName(catalogue.good_records("works")))
+    both = catalogue.works().unionByName(catalogue.good_records("works"))
+    return quality.monthly_fill_rates(both)
 
 
 def abstract_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,11 @@ def abstract_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.abstract_index_audit(Catalogue(spark, data_dir).works())
 
 
+def abstract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many papers of each year and language have an abstract that can be rebuilt."""
+    return quality.abstract_coverage(Catalogue(spark, data_dir).works())
+
+
 def declared_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared counts that disagree with the paper's own lists."""
     return quality.declared_counts_audit(Catalogue(spark, data_dir).works())
@@ -60,5 +66,6 @@ def link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = Catalogue(spark, data_dir)
     entities = [kind for kind in quality.LINK_KINDS if kind != "works"]
     contracts = [contract for contract in catalogue.contracts() if contract.entity in entities]
-    good = records.parse_mixed_lines(catalogue.lines(*entities), contracts, _ID).where(records.is_good())
-    return quality.link_integrity(catalogue.works(), good.select("entity", "record.id"))
+    parsed = records.parse_mixed_lines(catalogue.lines(*entities), contracts, _ID)
+    existing = parsed.where(records.is_good()).select("entity", "record.id")
+    return quality.link_integrity(catalogue.works(), existing)

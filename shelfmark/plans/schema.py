@@ -17,7 +17,8 @@ def schema_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the fields in each entity's newest records its contract declares."""
     catalogue = Catalogue(spark, data_dir)
     lines = catalogue.lines()
-    coverage = profile.contract_coverage(sample_lines(lines, newest_only), catalogue.declared_fields())
+    sample = sample_lines(lines, newest_only)
+    coverage = profile.contract_coverage(sample, catalogue.declared_fields())
     return lines.select("entity").distinct().join(coverage, "entity", "full").fillna(0)
 
 
@@ -40,7 +41,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the raw values of each declared scalar field fit its type."""
     catalogue = Catalogue(spark, data_dir)
-    return profile.coercion_counts(catalogue.lines(), catalogue.declared_fields())
+    return profile.coercion_counts(catalogue.lines(), catalogue.contracts())
 
 
 def nested_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

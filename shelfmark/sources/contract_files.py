@@ -6,7 +6,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.contracts import Contract, Field
-from shelfmark.sources.files import Files
+from shelfmark.sources.files import Files, literal_path
 from shelfmark.sources.frames import local_frame
 
 
@@ -15,7 +15,7 @@ def read_contract(spark: SparkSession, path: str) -> Contract:
 
 
 def read_contracts(spark: SparkSession, folder: str) -> list[Contract]:
-    paths = [file.path for file in Files(spark).children(folder)[1] if file.path.endswith(".json")]
+    paths = Files(spark).matches(f"{literal_path(folder)}/*.json")
     if not paths:
         raise FileNotFoundError(f"No contract files in {folder}")
     return [read_contract(spark, path) for path in paths]

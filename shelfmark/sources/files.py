@@ -5,6 +5,7 @@ import re
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +14,11 @@ class StoredFile(NamedTuple):
     size: int
 
 
+class Listing(NamedTuple):
+    folders: list[str]
+    files: list[StoredFile]
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark does not read it as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -26,6 +32,7 @@ class Files:
     """The session's Hadoop file systems. Only metadata passes through here, never table rows."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsc.hadoopConfiguration()
 
@@ -47,8 +54,8 @@ class Files:
         found = (status.getPath().toString() for status in system.globStatus(location) or ())
         return sorted(path for path in found if _is_visible(path))
 
-    def children(self, folder: str) -> tuple[list[str], list[StoredFile]]:
-        """A folder's visible subfolders and files, each in name order."""
+    def listing(self, folder: str) -> Listing:
+        """A folder's visible subfolders and files, each in name order; empty if it is missing."""
         system, location = self._locate(folder)
         folders, files = [], []
         for status in system.listStatus(location) if system.exists(location) else ():
@@ -59,7 +66,10 @@ class Files:
                 folders.append(path)
             else:
                 files.append(StoredFile(path, status.getLen()))
-        return sorted(folders), sorted(files)
+        return Listing(sorted(folders), sorted(files))
+
+    def subfolder_names(self, folder: str) -> set[str]:
+        return {name_of(path) for path in self.listing(folder).folders}
 
     def size(self, path: str) -> int:
         """The bytes in or below a path; 0 if it does not exist."""
@@ -67,7 +77,7 @@ class Files:
         return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
     def require_vacant(self, folder: str) -> None:
-        if any(self.children(folder)):
+        if any(self.listing(folder)):
             raise FileExistsError(f"{folder} already holds data")
 
     def make_folder(self, folder: str) -> None:
@@ -96,6 +106,9 @@ class Files:
             raise FileExistsError(path)
         draft = f"{posixpath.dirname(path) or '.'}/_draft-{uuid4().hex}"
         system, location = self._locate(draft)
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # A local checksum file would make the text unreadable once it is edited by hand.
+            system = system.getRawFileSystem()
         stream = system.create(location, False)
         try:
             stream.write(text.encode())

@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, fields
+from datetime import date
 from typing import get_args
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_ARROW_TYPES = {str: pa.string(), int: pa.int64(), float: pa.float64()}
+_ARROW_TYPES = {str: pa.string(), int: pa.int64(), float: pa.float64(), date: pa.date32()}
+_MAX_BROADCAST_ROWS = 100_000
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], /, **columns: type) -> DataFrame:
@@ -17,7 +20,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], /, **columns: typ
     return spark.createDataFrame(table)
 
 
-def frame_of[Report](spark: SparkSession, kind: type[Report], reports: Iterable[Report]) -> DataFrame:
+def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], /, **columns: type) -> DataFrame:
+    """A `local_frame` to join with: broadcast if it has few rows, and shuffled otherwise."""
+    frame = local_frame(spark, rows, **columns)
+    return F.broadcast(frame) if len(rows) <= _MAX_BROADCAST_ROWS else frame
+
+
+def frame_of[T](spark: SparkSession, kind: type[T], reports: Iterable[T]) -> DataFrame:
     """One row per instance of a dataclass."""
     columns = {field.name: (*get_args(field.type), field.type)[0] for field in fields(kind)}
     return local_frame(spark, map(astuple, reports), **columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.sources.files import Files, literal_path, name_of
+from shelfmark.sources.files import Files, literal_path
 from shelfmark.sources.partitioned import swap_in
 
 _BUCKET = "key_bucket"
@@ -17,7 +17,7 @@ class KeyedTable:
 
     New buckets are staged in full and then swapped in. A swap that was interrupted is completed
     when the table is next opened, so a change takes effect wholly or not at all. Old buckets are
-    kept in `_replaced` until they are expired. One writer at a time.
+    kept in `_replaced` until they are expired. One job at a time may have the table open.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,15 +28,15 @@ class KeyedTable:
         self.key: str = layout["key"]
         self.schema = StructType.fromJson(layout["schema"])
         self._bucket = F.pmod(F.xxhash64(self.key), F.lit(layout["buckets"])).alias(_BUCKET)
-        for staging in self._files.children(f"{self.root}/_staging")[0]:
+        for staging in self._files.listing(f"{self.root}/_staging").folders:
             if self._files.exists(f"{staging}/_READY"):
                 self._swap_in(staging)
 
     @classmethod
     def open_or_create(
-        cls, spark: SparkSession, root: str, schema: StructType, key: str, buckets: int | None = None
+        cls, spark: SparkSession, root: str, schema: StructType, key: str, buckets: int = 0
     ) -> "KeyedTable":
-        """Open a table, or start an empty one with a bucket per core of the cluster."""
+        """Open a table, or start an empty one: by default with a bucket per core of the cluster."""
         files = Files(spark)
         if not files.exists(cls._layout_path(root)):
             files.require_vacant(root)
@@ -49,7 +49,7 @@ class KeyedTable:
         return cls(spark, root)
 
     @classmethod
-    def create(cls, rows: DataFrame, root: str, key: str, buckets: int | None = None) -> "KeyedTable":
+    def create(cls, rows: DataFrame, root: str, key: str, buckets: int = 0) -> "KeyedTable":
         Files(rows.sparkSession).require_vacant(root)
         table = cls.open_or_create(rows.sparkSession, root, rows.schema, key, buckets)
         table._rewrite(rows, buckets=[])
@@ -89,5 +89,5 @@ class KeyedTable:
         staging.discard()
 
     def _swap_in(self, staging: str) -> None:
-        names = [name_of(path) for path in self._files.children(staging)[0]]
-        swap_in(self._files, staging, self.root, names)
+        names = self._files.subfolder_names(staging)
+        swap_in(self._files, staging, self.root, names, replacing=names)

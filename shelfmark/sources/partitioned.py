@@ -15,9 +15,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmark.sources.files import Files, FreshFolder, literal_path, name_of
+from shelfmark.sources.files import Files, literal_path, name_of
 from shelfmark.sources.snapshot import PARTITION_COLUMN, UNDATED, Partition
 
+MAX_ROWS_PER_FILE = 10_000_000
+
 _BATCH_BYTES_PER_CORE = 2 << 30
 
 
@@ -37,14 +39,14 @@ def batches(
         yield batch
 
 
-def swap_in(files: Files, staging: str, root: str, names: Iterable[str]) -> None:
-    """Replace the named subfolders of `root` by those of `staging`, keeping the old ones."""
-    current, staged = ({name_of(p) for p in files.children(folder)[0]} for folder in (root, staging))
-    for name in names:
-        if name in current:
-            files.move(f"{root}/{name}", f"{root}/_replaced/{name_of(staging)}/{name}")
-        if name in staged:
-            files.move(f"{staging}/{name}", f"{root}/{name}")
+def swap_in(
+    files: Files, staging: str, root: str, names: Iterable[str], replacing: Iterable[str]
+) -> None:
+    """Set the subfolders `replacing` of `root` aside, then move in those `names` of `staging`."""
+    for name in sorted(files.subfolder_names(root).intersection(replacing)):
+        files.move(f"{root}/{name}", f"{root}/_replaced/{name_of(staging)}/{name}")
+    for name in sorted(files.subfolder_names(staging).intersection(names)):
+        files.move(f"{staging}/{name}", f"{root}/{name}")
 
 
 class PartitionedTable:
@@ -53,35 +55,28 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._ledger = f"{self.root}/_ledger"
         self._files = Files(spark)
 
-    def stage(self, rows: DataFrame, dated: bool = True, **options: object) -> FreshFolder:
-        """Write rows where readers of the table do not see them yet."""
-        staging = self._files.fresh_folder(f"{self.root}/_staging", "run")
-        writer = rows.write.options(**options)
-        if dated:
-            writer.partitionBy(PARTITION_COLUMN).parquet(staging.path)
-        else:
-            writer.parquet(f"{staging.path}/{UNDATED}")
-        return staging
-
-    def publish(self, staging: FreshFolder, names: Iterable[str]) -> None:
-        """Make the named staged partitions visible and throw the other staged ones away."""
-        swap_in(self._files, staging.path, self.root, names)
-        staging.discard()
+    def stage(self, rows: DataFrame, dated: bool = True) -> "StagedPartitions":
+        """Write rows for later publishing. Fails if the folder holds some other kind of data."""
+        if not self._files.exists(self._ledger):
+            self._files.require_vacant(self.root)
+            self._files.make_folder(self._ledger)
+        return StagedPartitions(self.root, rows, dated)
 
     def record(self, entries: dict[str, dict], schema: StructType, **notes: object) -> None:
         """Note published partitions as finished, each with its figures."""
         page = {"schema": schema.jsonValue(), "partitions": entries, **notes}
         number = len(self._page_paths())
-        self._files.write_text(f"{self.root}/_ledger/{number:08d}.json", json.dumps(page))
+        self._files.write_text(f"{self._ledger}/{number:08d}.json", json.dumps(page))
 
     def finished(self) -> dict[str, dict]:
         """The latest ledger entry of every finished partition."""
         pages = (json.loads(self._files.read_text(path)) for path in self._page_paths())
         return {name: entry for page in pages for name, entry in page["partitions"].items()}
 
-    def latest_note(self, key: str) -> object:
+    def latest_note(self, key: str) -> dict | None:
         paths = self._page_paths()
         return json.loads(self._files.read_text(paths[-1])).get(key) if paths else None
 
@@ -91,19 +86,49 @@ class PartitionedTable:
         return StructType.fromJson(stored) if stored else None
 
     def published(self) -> set[str]:
-        return {name_of(path) for path in self._files.children(self.root)[0]}
-
-    def undated_folder(self) -> str | None:
-        folder = f"{self.root}/{UNDATED}"
-        return folder if self._files.exists(folder) else None
+        return self._files.subfolder_names(self.root)
 
     def read(self, schema: StructType | None = None, **options: object) -> DataFrame:
         """All published rows, with the columns in their declared order."""
         schema = schema or self.schema()
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.root}")
+        undated = f"{self.root}/{UNDATED}"
+        folder = undated if self._files.exists(undated) else self.root
         reader = self.spark.read.options(**options).schema(schema)
-        return reader.parquet(literal_path(self.undated_folder() or self.root)).select(*schema.names)
+        return reader.parquet(literal_path(folder)).selectExpr(*map("`{}`".format, schema.names))
+
+    def _page_paths(self) -> list[str]:
+        return [file.path for file in self._files.listing(self._ledger).files]
+
+
+class StagedPartitions:
+    """Rows that have been written beside a table, where its readers do not see them yet."""
+
+    def __init__(self, root: str, rows: DataFrame, dated: bool):
+        self._root = root
+        self._files = Files(rows.sparkSession)
+        self._folder = self._files.fresh_folder(f"{root}/_staging", "run")
+        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        if dated:
+            writer.partitionBy(PARTITION_COLUMN).parquet(self._folder.path)
+        else:
+            writer.parquet(f"{self._folder.path}/{UNDATED}")
+        self.rows = PartitionedTable(rows.sparkSession, self._folder.path).read(rows.schema)
+
+    def row_counts(self) -> dict[str | None, int]:
+        """Rows per date, which Parquet answers from its footers."""
+        if self._files.exists(f"{self._folder.path}/{UNDATED}"):
+            return {None: self.rows.count()}
+        return dict(self.rows.groupBy(PARTITION_COLUMN).count().collect())
+
+    def size(self, name: str) -> int:
+        return self._files.size(f"{self._folder.path}/{name}")
+
+    def publish(self, names: Sequence[str], replacing: Sequence[str] = ()) -> None:
+        """Put the named partitions in place of their old selves and of those `replacing`.
 
-    def _page_paths(self) -> Sequence[str]:
-        return [file.path for file in self._files.children(f"{self.root}/_ledger")[1]]
+        Any other staged partitions are thrown away.
+        """
+        swap_in(self._files, self._folder.path, self._root, names, [*names, *replacing])
+        self._folder.discard()

@@ -6,11 +6,10 @@ from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.operators.ranking import first_per_group
 from shelfmark.sources.files import StoredFile
-from shelfmark.sources.frames import local_frame
+from shelfmark.sources.frames import lookup_frame
 from shelfmark.sources.snapshot import read_lines
 
 _FIRST_READ_BYTES = 16 << 20
@@ -64,6 +63,5 @@ def _read(
     keep: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     owners = [(file.path, i, quotas[i].records) for i, files in enumerate(opened) for file in files]
-    # One short row per opened file: a list that planning the scan has to hold in any case.
-    by_file = F.broadcast(local_frame(spark, owners, file_path=str, _quota=int, _records=int))
+    by_file = lookup_frame(spark, owners, file_path=str, _quota=int, _records=int)
     return keep(read_lines(spark, (path for path, _, _ in owners))).join(by_file, "file_path")

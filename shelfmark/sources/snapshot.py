@@ -29,6 +29,10 @@ class Partition(NamedTuple):
     def size(self) -> int:
         return sum(file.size for file in self.files)
 
+    def is_before(self, date: str | None) -> bool:
+        """Whether the partition falls before a cut-off date, if both have a date."""
+        return not date or not self.date or self.date < date
+
 
 def partition_date(name: str) -> str | None:
     return name.removeprefix(PARTITION_PREFIX) if name.startswith(PARTITION_PREFIX) else None
@@ -43,9 +47,9 @@ def find_raw_files(spark: SparkSession, folder: str) -> list[StoredFile]:
     files = Files(spark)
     by_depth, level = [], [folder]
     while level and (len(by_depth) < 2 or by_depth[1]):
-        listings = [files.children(path) for path in level]
-        by_depth.append([file for _, found in listings for file in _raw(found)])
-        level = [path for subfolders, _ in listings for path in subfolders]
+        listings = [files.listing(path) for path in level]
+        by_depth.append([file for listing in listings for file in _raw(listing.files)])
+        level = [path for listing in listings for path in listing.folders]
     if not any(by_depth):
         raise FileNotFoundError(f"No {RAW_SUFFIX} files in {folder}")
     return sorted(file for found in by_depth for file in found)
@@ -53,13 +57,13 @@ def find_raw_files(spark: SparkSession, folder: str) -> list[StoredFile]:
 
 def dated_folders(spark: SparkSession, folder: str) -> list[str]:
     """The paths of a download's dated folders, oldest first."""
-    subfolders, _ = Files(spark).children(folder)
+    subfolders = Files(spark).listing(folder).folders
     return [path for path in subfolders if name_of(path).startswith(PARTITION_PREFIX)]
 
 
 def open_partition(spark: SparkSession, folder: str) -> Partition:
     name = name_of(folder)
-    _, found = Files(spark).children(folder)
+    found = Files(spark).listing(folder).files
     return Partition(name if name.startswith(PARTITION_PREFIX) else UNDATED, _raw(found))
 
 
@@ -116,8 +120,8 @@ def write_snapshot(lines: DataFrame, root: str, dated: bool = True) -> None:
         .write.partitionBy("target")
         .text(staging.path, compression="gzip")
     )
-    for folder in files.children(staging.path)[0]:
-        (part,) = files.children(folder)[1]
+    for folder in files.listing(staging.path).folders:
+        (part,) = files.listing(folder).files
         files.move(part.path, f"{root}/{unquote(name_of(folder).removeprefix('target='))}")
     staging.discard()
 

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.sources.files import Files, literal_path
-from shelfmark.sources.partitioned import PartitionedTable
+from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE, PartitionedTable
 from shelfmark.sources.scratch import scratch_path
 from shelfmark.sources.snapshot import PARTITION_COLUMN, PARTITION_PREFIX
 
-MAX_ROWS_PER_FILE = 10_000_000
-
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -25,18 +23,28 @@ class WriteReport:
     measured: dict
     schema: StructType = field(repr=False)
 
+    @property
+    def summary(self) -> dict:
+        figures = ("path", "rows", "columns", "bytes", "seconds")
+        return {name: getattr(self, name) for name in figures} | self.measured
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(literal_path(self.path))
 
 
 def read_table(spark: SparkSession, source: str) -> DataFrame:
     """Read a Parquet file, folder or glob pattern. `updated_date` is always text."""
-    if not Files(spark).matches(source):
+    files = Files(spark)
+    if not files.matches(source):
         raise FileNotFoundError(f"Nothing matches {source}")
-    root, dated, _ = source.rpartition(f"/{PARTITION_PREFIX}")
-    reader = spark.read.option("basePath", root) if dated else spark.read
-    if schema := PartitionedTable(spark, root or source).schema():
-        return reader.schema(schema).parquet(*_data_paths(spark, source)).select(*schema.names)
+    root = source.rpartition(f"/{PARTITION_PREFIX}")[0] or source
+    reader, schema = spark.read, None
+    if files.is_folder(root):
+        reader, schema = reader.option("basePath", root), PartitionedTable(spark, root).schema()
+    if schema and root == source:
+        return PartitionedTable(spark, root).read(schema)
+    if schema:
+        return reader.schema(schema).parquet(source).select(*schema.names)
     table = reader.parquet(source)
     if PARTITION_COLUMN in table.columns:
         return table.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("string"))
@@ -69,8 +77,3 @@ def write_table(
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as a new table in the shared folder and return that table."""
     return write_table(rows, scratch_path(rows.sparkSession, name)).read(rows.sparkSession)
-
-
-def _data_paths(spark: SparkSession, source: str) -> list[str]:
-    undated = PartitionedTable(spark, source).undated_folder()
-    return [literal_path(undated)] if undated else [source]

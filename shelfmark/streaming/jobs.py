@@ -15,8 +15,8 @@ from shelfmark.operators import records
 from shelfmark.operators.derived import work_title_abstracts
 from shelfmark.operators.profile import undeclared_fields
 from shelfmark.sources.keyed import KeyedTable
+from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE
 from shelfmark.sources.scratch import Checkpoint
-from shelfmark.sources.tables import MAX_ROWS_PER_FILE
 
 _EARLIEST_UPDATE = "1900-01-01"
 
@@ -27,11 +27,11 @@ def append_records(
     """Append good records and their place to a table by `folder_date`; quarantine bad lines."""
     good = records.parse_lines(lines, contract).where(records.is_good())
     rows = good.selectExpr(*records.table_columns(contract.names), *records.LINE_ORDER)
-    bad = records.parse_lines(lines, contract, fields=[]).where(records.is_bad())
+    bad = records.quarantined(records.parse_lines(lines, contract, fields=[]))
     _drain(
         checkpoint,
         records=_appending(rows, target).partitionBy("folder_date"),
-        quarantine=_appending(bad.selectExpr(*records.quarantine_columns()), quarantine),
+        quarantine=_appending(bad, quarantine),
     )
     return _appended(rows, target)
 
@@ -51,24 +51,24 @@ def keep_latest(lines: DataFrame, contract: Contract, target: str, checkpoint: s
     """
     good = records.parse_lines(lines, contract).where(records.is_good())
     arriving = good.where("record.id IS NOT NULL").selectExpr(
-        "record.*", *records.LINE_ORDER, "1L AS records_seen", "0L AS batch_no"
+        "record.*", *records.LINE_ORDER, "1L AS records_seen", "'' AS merged_by"
     )
     schema = arriving.schema
     row = F.struct(*(name for name in contract.names if name != "id"), *records.LINE_ORDER)
     newest = F.max_by(row, F.struct("updated_date", *records.LINE_ORDER)).alias("newest")
 
-    def combined(rows: DataFrame, batch_no: int) -> DataFrame:
+    def combined(rows: DataFrame, mark: str) -> DataFrame:
         by_id = rows.groupBy("id").agg(newest, F.sum("records_seen").alias("records_seen"))
-        return by_id.selectExpr("id", "newest.*", "records_seen", f"{batch_no}L AS batch_no")
+        return by_id.select("id", "newest.*", "records_seen", F.lit(mark).alias("merged_by"))
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        table = KeyedTable(batch.sparkSession, target)
+        table, mark = KeyedTable(batch.sparkSession, target), f"{checkpoint}#{batch_no}"
         # A batch is replayed if a run stops between merging it and noting its progress.
-        if not table.read().where(F.col("batch_no") == batch_no).isEmpty():
+        if not table.read().where(F.col("merged_by") == mark).isEmpty():
             return
-        fresh = Checkpoint(combined(batch, batch_no), "batch")
+        fresh = Checkpoint(combined(batch, mark), "batch")
         known = table.read().join(fresh.rows, "id", "left_semi")
-        table.replace(fresh.rows, combined(known.unionByName(fresh.rows), batch_no))
+        table.replace(fresh.rows, combined(known.unionByName(fresh.rows), mark))
         fresh.discard()
 
     table = KeyedTable.open_or_create(lines.sparkSession, target, schema, "id")
@@ -119,7 +119,8 @@ def _keep_totals(totals: DataFrame, key: str, target: str, checkpoint: str) -> D
 
 
 def _appending(rows: DataFrame, target: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").options(path=target, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer = rows.writeStream.format("parquet")
+    return writer.options(path=target, maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 
 def _appended(rows: DataFrame, target: str) -> DataFrame:

@@ -144,3 +144,9 @@ def abstract_phrase_extract(tables):
         hits = [list(pairwise(words(t))).count(("velmor", "tansik")) for t in (work["title"], text)]
         if any(hits):
             yield *pick(work, "id doi publication_year title"), text, *hits
+
+
+def works_preview(tables):
+    of_year = (work for work in tables.works if work["publication_year"] == 2024)
+    for work in sorted(of_year, key=lambda work: pick(work, "id updated_date"))[:10]:
+        yield pick(work, "id updated_date doi title type cited_by_count")

@@ -2,8 +2,17 @@
 
 from collections import Counter
 
-from tests.plain.tables import authors, team
-from tests.plain.values import INVALID, Json, coerce, grouped, index_positions, parse, present
+from tests.plain.tables import authors, pick, team
+from tests.plain.values import (
+    INVALID,
+    Json,
+    abstract,
+    coerce,
+    grouped,
+    index_positions,
+    parse,
+    present,
+)
 
 
 def _institutions(work):
@@ -63,6 +72,16 @@ def abstract_index_audit(tables):
             yield work_id, "ok", max(at, default=None), max(at, default=-1) + 1 - len(at), clashes
 
 
+def abstract_coverage(tables):
+    readable = grouped(
+        (pick(work, "publication_year language"), abstract(work["abstract_inverted_index"]))
+        for work in tables.current.values()
+    )
+    for key, texts in readable.items():
+        filled = len(texts) - texts.count(None)
+        yield *key, len(texts), filled, 100 * filled / len(texts)
+
+
 def declared_counts_audit(tables):
     for work_id, work in tables.current.items():
         countries = present(code.text for item in team(work) for code in item["countries"])

@@ -24,6 +24,10 @@ def write_raw(path, *lines):
     Path(path).write_bytes(gzip.compress("".join(f"{text}\n" for text in texts).encode()))
 
 
+def read_raw(path):
+    return gzip.decompress(Path(path).read_bytes()).decode().split("\n")[:-1]
+
+
 def rows_of(frame):
     return sorted_rows(frame.collect())
 
