@@ -41,8 +41,10 @@ def build_abstracts(
     What matches is left alone; what is unreadable, short or altered is built again. `before`
     leaves the partitions from that date on for later.
     """
-    files = Files(spark)
-    inputs = [Partition(name_of(p), files.listing(p).files) for p in dated_folders(spark, source)]
+    inputs = [
+        Partition(Files(spark).listing(folder).files, [folder], name_of(folder))
+        for folder in dated_folders(spark, source)
+    ]
     if not inputs:
         raise FileNotFoundError(f"No dated partitions in {source}")
     inputs = [partition for partition in inputs if partition.is_before(before)]

@@ -6,12 +6,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.concurrency import side_by_side
 from shelfmark.contracts import Contract
-from shelfmark.jobs.concurrency import side_by_side
 from shelfmark.jobs.ingest import load_partitioned
 from shelfmark.operators import derived
 from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE
-from shelfmark.sources.tables import WriteReport, read_table, write_table
+from shelfmark.sources.tables import WriteReport, read_table, spread_if_small, write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def derive_table(
     **options: object,
 ) -> WriteReport:
     """Build one of the `BUILDERS` tables from a base table given as a file, folder or pattern."""
-    rows = BUILDERS[name](read_table(spark, source), **options)
+    rows = BUILDERS[name](spread_if_small(read_table(spark, source), source), **options)
     report = write_table(rows, target, max_rows_per_file, **_coverage_measures(rows))
     log.info("Built %s: %s", name, report)
     return report

@@ -5,8 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.concurrency import side_by_side
 from shelfmark.contracts import Contract
-from shelfmark.jobs.concurrency import side_by_side
 from shelfmark.jobs.ingest import session_for
 from shelfmark.sources.frames import local_frame
 from shelfmark.sources.tables import WriteReport, read_table

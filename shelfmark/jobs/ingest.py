@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.concurrency import side_by_side
 from shelfmark.contracts import Contract, Field, schema_of
-from shelfmark.jobs.concurrency import side_by_side
 from shelfmark.jobs.load_reports import (
     FAILED,
     LOADED,
@@ -25,15 +25,16 @@ from shelfmark.jobs.load_reports import (
 from shelfmark.jobs.scan import Scan, sum_up_rejected
 from shelfmark.operators.records import is_bad, is_good, parse_lines, quarantined, table_columns
 from shelfmark.session import sibling_session
-from shelfmark.sources.files import Files, StoredFile
+from shelfmark.sources.files import Files
 from shelfmark.sources.partitioned import PartitionedTable, batches
 from shelfmark.sources.sampling import Quota, leading_records
 from shelfmark.sources.snapshot import (
     PARTITION_COLUMN,
+    FileSet,
     Partition,
     find_partitions,
     find_raw_files,
-    read_lines,
+    read_evenly,
 )
 from shelfmark.sources.tables import WriteReport, write_table
 
@@ -55,19 +56,19 @@ def load_table(
     and passes over everything else.
     """
     spark = session_for(spark, contract)
-    files = find_raw_files(spark, source)
+    download = find_raw_files(spark, source)
     columns = table_columns(contract.names)
     if limit:
-        trial = _trial_records(spark, [Quota(files, limit)], contract)
+        trial = _trial_records(spark, [Quota(download.files, limit)], contract)
         report = write_table(trial.selectExpr(*columns), target)
     elif quarantine:
         Files(spark).require_vacant(quarantine)
-        scan = Scan(spark, files, contract)
+        scan = Scan(spark, [download], contract)
         report = write_table(scan.good.selectExpr(*columns), target)
         set_aside = write_table(quarantined(scan.rejected()), quarantine)
         report = replace(report, measured={"bad_lines": set_aside.rows})
     else:
-        report = _write_strictly(spark, files, target, contract)
+        report = _write_strictly(spark, download, target, contract)
     log.info("Loaded %s: %s", contract.entity, report)
     return report
 
@@ -152,9 +153,9 @@ def _trial_records(spark: SparkSession, quotas: Sequence[Quota], contract: Contr
 
 
 def _write_strictly(
-    spark: SparkSession, files: Sequence[StoredFile], target: str, contract: Contract
+    spark: SparkSession, download: FileSet, target: str, contract: Contract
 ) -> WriteReport:
-    parsed = parse_lines(read_lines(spark, (file.path for file in files)), contract)
+    parsed = parse_lines(read_evenly(spark, [download]), contract)
     fault = F.concat_ws(" in field ", "verdict", "misfit_field")
     stop = F.raise_error(F.format_string("Bad line (%s) in <%s>", fault, "file_path"))
     good = parsed.where(F.when(is_bad(), stop).otherwise(is_good()))
@@ -193,7 +194,7 @@ class _PartitionedLoad:
             trial = _trial_records(spark, quotas, self.contract)
             staged, rejects = self.table.stage(self._rows(trial, dated), dated), {}
         else:
-            scan = Scan(spark, (file for p in batch for file in p.files), self.contract)
+            scan = Scan(spark, batch, self.contract)
             staged = self.table.stage(self._rows(scan.good, dated), dated)
             rejects = self._set_aside(scan, batch, dated)
 

@@ -4,25 +4,24 @@ Records go from the gzipped files to Parquet in one pass without a shuffle. That
 which files had anything but good records, and only those are read again to locate the lines.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.contracts import Contract
 from shelfmark.operators.records import is_bad, is_good, parse_lines
-from shelfmark.sources.files import StoredFile
-from shelfmark.sources.snapshot import read_lines
+from shelfmark.sources.snapshot import FileSet, read_evenly, read_lines
 
 
 class Scan:
     """The `good` lines of raw files and, once those have been written, all the others."""
 
-    def __init__(self, spark: SparkSession, files: Iterable[StoredFile], contract: Contract):
+    def __init__(self, spark: SparkSession, inputs: Sequence[FileSet], contract: Contract):
         self._spark = spark
         self._contract = contract
         self._seen = Observation()
-        parsed = parse_lines(read_lines(spark, (file.path for file in files)), contract)
+        parsed = parse_lines(read_evenly(spark, inputs), contract)
         untidy = F.collect_set(F.when(~is_good(), F.col("file_path"))).alias("files")
         self.good = parsed.observe(self._seen, untidy).where(is_good())
 
@@ -33,8 +32,16 @@ class Scan:
     def rejected(self) -> DataFrame:
         """The blank and bad lines, with their `line_no`."""
         judged = parse_lines(read_lines(self._spark, self.untidy_files), self._contract, fields=[])
-        # Good lines only help to number the others, so their text stays out of the shuffle.
-        slim = judged.drop("record").withColumn("line", F.when(~is_good(), F.col("line")))
+        # A file's good lines only matter for where it starts, so they shrink to one row unshuffled.
+        slim = judged.groupBy(
+            "file_path",
+            "folder_date",
+            "file_name",
+            "verdict",
+            "misfit_field",
+            F.when(~is_good(), F.col("line")).alias("line"),
+            F.when(~is_good(), F.col("position")).alias("own_position"),
+        ).agg(F.min("position").alias("position"))
         start = F.min("position").over(Window.partitionBy("file_path"))
         return slim.withColumn("line_no", F.col("position") - start + 1).where(~is_good())
 

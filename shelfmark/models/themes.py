@@ -1,73 +1,131 @@
-"""Themes in the abstracts, found without labels by latent Dirichlet allocation."""
+"""Themes in the abstracts, found without labels by non-negative matrix factorisation.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+The abstracts-by-words matrix is factorised by alternating least squares, with negative weights
+cut to zero (Berry and others, "Algorithms and applications for approximate nonnegative matrix
+factorization", 2007). In each pass, tasks fit their abstracts to the themes and hand on sums per
+word. Only those sums are shuffled, and the model has a fixed greatest size of 8 MB.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.abstracts import rebuild_abstract
 from shelfmark.functions.words import words
 from shelfmark.operators.works import current_works
+from shelfmark.shipping import ship_with_tasks
 from shelfmark.sources.scratch import Checkpoint
 
+ship_with_tasks(__name__)
+
+THEMES = 20
+
 _VOCABULARY_SIZE = 50_000
-# Words in a larger share of the abstracts than this are function words in whatever language.
+# Words in a larger share of the abstracts than this are taken for function words.
 _MAX_DOCUMENT_SHARE = 0.1
 _MIN_DOCUMENTS = 3
-_ABSTRACTS_PER_UPDATE = 2_000
-_UPDATES = 20
 _DESCRIBING_WORDS = 8
+_RIDGE = 1e-3 * np.eye(THEMES)
 
 
-def discover_themes(works: DataFrame, themes: int = 12, seed: int = 0) -> DataFrame:
+def discover_themes(works: DataFrame, passes: int = 10, seed: int = 0) -> DataFrame:
     """Per current work with words in its abstract: its `theme_mix`, which adds up to 1.
 
     `main_theme` is the place, from 0, of the largest share, and `main_theme_words` describe it.
-    Both are null, and the mix is even, if none of the abstract's words tells themes apart.
+    Both are null, and the mix is even, if none of the abstract's words points to a theme.
     """
-    spark = works.sparkSession
     texts = current_works(works, abstract=rebuild_abstract("abstract_inverted_index"))
-    worded = texts.select("work_id", words("abstract").alias("words")).where("size(words) > 0")
-    corpus = Checkpoint(worded.repartition("work_id"), "corpus", size=F.count("*"))
-    vocabulary = _telling_words(corpus.rows, corpus.measured["size"])
-    if not vocabulary:
-        mixes = corpus.rows.withColumn("mix", F.array_repeat(F.lit(0.0), themes))
-        return _described(mixes, [""] * themes)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counts = counter.transform(corpus.rows)
-    per_update = _ABSTRACTS_PER_UPDATE * max(spark.sparkContext.defaultParallelism // 8, 1)
-    model = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_UPDATES,
-        subsamplingRate=min(per_update / corpus.measured["size"], 1.0),
-        learningOffset=1.0,
-    ).fit(counts)
-    descriptions = [
-        " ".join(vocabulary[i] for i in theme.termIndices)
-        for theme in sorted(model.describeTopics(_DESCRIBING_WORDS).collect())
-    ]
-    mixes = model.transform(counts).withColumn("mix", vector_to_array("topicDistribution"))
-    return _described(mixes, descriptions)
-
-
-def _telling_words(corpus: DataFrame, size: int) -> list[str]:
-    spread = corpus.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    most = max(size * _MAX_DOCUMENT_SHARE, _MIN_DOCUMENTS)
-    telling = spread.where(F.col("count").between(_MIN_DOCUMENTS, most))
-    commonest = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE)
-    return [row.word for row in commonest.collect()]
+    worded = texts.select("work_id", F.array_distinct(words("abstract")).alias("words"))
+    corpus = Checkpoint(worded, "corpus", size=F.expr("count_if(size(words) > 0)"))
+    abstracts = corpus.rows.where("size(words) > 0")
 
+    model = _Themes(*_telling_words(abstracts, corpus.measured["size"]), seed)
+    for _ in range(passes if len(model.words) else 0):
+        partial_sums = abstracts.select("words").mapInArrow(
+            partial(_sum_by_word, model), "row bigint, sums array<double>"
+        )
+        totals = (F.expr(f"sum(sums[{theme}])") for theme in range(THEMES))
+        by_row = partial_sums.groupBy("row").agg(*totals).toArrow().sort_by("row")
+        model.refit(np.column_stack(by_row.columns[1:]))
 
-def _described(mixes: DataFrame, descriptions: list[str]) -> DataFrame:
-    is_known = F.array_max("mix") > 0
-    main = F.when(is_known, F.expr("int(array_position(mix, array_max(mix))) - 1"))
-    even = F.array_repeat(F.lit(1 / len(descriptions)), len(descriptions))
-    return mixes.select(
+    weights = abstracts.mapInArrow(partial(_weigh, model), "work_id string, weights array<double>")
+    main_theme = F.expr("IF(total > 0, int(array_position(weights, array_max(weights))) - 1, NULL)")
+    return weights.withColumn("total", F.expr("aggregate(weights, 0D, (a, b) -> a + b)")).select(
         "work_id",
-        main.alias("main_theme"),
-        F.lit(descriptions)[main].alias("main_theme_words"),
-        F.when(is_known, F.col("mix")).otherwise(even).alias("theme_mix"),
+        main_theme.alias("main_theme"),
+        F.get(F.lit(model.descriptions()), main_theme).alias("main_theme_words"),
+        F.expr(f"transform(weights, w -> IF(total > 0, w / total, 1 / {THEMES})) AS theme_mix"),
     )
+
+
+def _telling_words(abstracts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The model's words, and the inverse document frequency of each."""
+    spread = abstracts.select(F.explode("words").alias("word")).groupBy("word").count()
+    most = max(size * _MAX_DOCUMENT_SHARE, _MIN_DOCUMENTS)
+    telling = spread.where(F.col("count").between(_MIN_DOCUMENTS, most))
+    chosen = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).toArrow()
+    return chosen["word"].combine_chunks(), np.log(size / chosen["count"].to_numpy())
+
+
+class _Themes:
+    """How strongly each word belongs to each theme."""
+
+    def __init__(self, vocabulary: pa.Array, rarity: np.ndarray, seed: int):
+        self.words = vocabulary
+        self.rarity = rarity
+        self._set(np.random.default_rng(seed).random((THEMES, len(vocabulary))))
+
+    def _set(self, loadings: np.ndarray) -> None:
+        self.loadings = loadings / np.linalg.norm(loadings, axis=1, keepdims=True).clip(1e-12)
+
+    def cells(self, abstracts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The abstract, word and value of each filled cell; every abstract has length 1."""
+        known = pc.index_in(abstracts.flatten(), self.words)
+        abstract = pc.list_parent_indices(abstracts).filter(known.is_valid()).to_numpy()
+        word = known.drop_null().to_numpy()
+        lengths = np.sqrt(np.bincount(abstract, self.rarity[word] ** 2)).clip(1e-12)
+        return abstract, word, self.rarity[word] / lengths[abstract]
+
+    def weights(self, cells: tuple[np.ndarray, ...], size: int) -> np.ndarray:
+        """The themes-by-abstracts weights that best explain the cells."""
+        abstract, word, value = cells
+        matches = [np.bincount(abstract, value * theme[word], size) for theme in self.loadings]
+        return np.linalg.solve(self.loadings @ self.loadings.T + _RIDGE, matches).clip(0)
+
+    def refit(self, sums: np.ndarray) -> None:
+        """Take the loadings that best explain all abstracts, given the sums of `_sum_by_word`."""
+        self._set(np.linalg.solve(sums[:THEMES] + _RIDGE, sums[THEMES:].T).clip(0))
+
+    def descriptions(self) -> list[str]:
+        def describe(theme: np.ndarray) -> str:
+            leading = np.argsort(-theme)[: min(np.count_nonzero(theme), _DESCRIBING_WORDS)]
+            return " ".join(self.words.take(leading).to_pylist())
+
+        return [describe(theme) for theme in self.loadings]
+
+
+def _sum_by_word(model: _Themes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's products of weights with weights (the first rows) and with words (the others)."""
+    sums = np.zeros((THEMES + len(model.words), THEMES))
+    for batch in batches:
+        abstract, word, value = cells = model.cells(batch["words"])
+        weights = model.weights(cells, len(batch))
+        sums[:THEMES] += weights @ weights.T
+        for theme, weight in enumerate(weights):
+            sums[THEMES:, theme] += np.bincount(word, value * weight[abstract], len(model.words))
+    yield pa.record_batch({"row": np.arange(len(sums)), "sums": _as_lists(sums)})
+
+
+def _weigh(model: _Themes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        weights = model.weights(model.cells(batch["words"]), len(batch))
+        yield pa.record_batch({"work_id": batch["work_id"], "weights": _as_lists(weights.T)})
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * THEMES, matrix.ravel())

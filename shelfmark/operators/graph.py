@@ -13,8 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.shipping import ship_with_tasks
 from shelfmark.sources.scratch import Checkpoint, materialize
 
+ship_with_tasks(__name__)
+
 _STEPS_PER_CHECKPOINT = 5
 _LEVELS_PER_UNION = 16
 _EDGES_PER_MERGE = 1_000_000
@@ -139,40 +142,45 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     A task points every node of a bounded run of edges at the node of least hash that the run
     connects it with. That drops most edges before any shuffle and saves whole passes.
     """
-
-    # These are local functions so that they travel with the task and need no install on workers.
-    def stars(run: list[pa.RecordBatch]) -> pa.RecordBatch:
-        def both_ends(prefix: str) -> pa.Array:
-            return pa.concat_arrays([b[prefix + end] for end in ("src", "dst") for b in run])
-
-        ends = both_ends("").dictionary_encode()
-        codes = ends.indices.to_numpy()
-        hashes = np.empty(len(ends.dictionary), np.int64)
-        hashes[codes] = both_ends("hash_").to_numpy()
-        by_hash = np.argsort(hashes)
-        src, dst = np.split(np.argsort(by_hash)[codes], 2)
-        root = np.arange(len(by_hash))
-        while len(src):
-            np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            apart = root[src] != root[dst]
-            src, dst = root[src[apart]], root[dst[apart]]
-        (leaves,) = np.nonzero(root != np.arange(len(root)))
-        names = ends.dictionary.take(by_hash)
-        return pa.record_batch({"src": names.take(leaves), "dst": names.take(root[leaves])})
-
-    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, size = [], 0
-        for batch in batches:
-            run.append(batch)
-            size += len(batch)
-            if size >= _EDGES_PER_MERGE:
-                yield stars(run)
-                run, size = [], 0
-        if size:
-            yield stars(run)
-
     plain = edges.select("src", "dst")
     hashes = {f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in plain.columns}
-    return plain.withColumns(hashes).mapInArrow(merge_runs, plain.schema)
+    return plain.withColumns(hashes).mapInArrow(_merge_runs, plain.schema)
+
+
+def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run, size = [], 0
+    for batch in batches:
+        run.append(batch)
+        size += len(batch)
+        if size >= _EDGES_PER_MERGE:
+            yield _merge_run(run)
+            run, size = [], 0
+    if size:
+        yield _merge_run(run)
+
+
+def _merge_run(run: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def both_ends(prefix: str) -> pa.Array:
+        return pa.concat_arrays([batch[prefix + end] for end in ("src", "dst") for batch in run])
+
+    ends = both_ends("").dictionary_encode()
+    codes = ends.indices.to_numpy()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[codes] = both_ends("hash_").to_numpy()
+    by_hash = np.argsort(hashes)
+    root = _least_connected(*np.split(np.argsort(by_hash)[codes], 2), size=len(by_hash))
+    (leaves,) = np.nonzero(root != np.arange(len(root)))
+    names = ends.dictionary.take(by_hash)
+    return pa.record_batch({"src": names.take(leaves), "dst": names.take(root[leaves])})
+
+
+def _least_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered from 0, the least node that the edges connect each with."""
+    root = np.arange(size)
+    while len(src):
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        apart = root[src] != root[dst]
+        src, dst = root[src[apart]], root[dst[apart]]
+    return root

@@ -1,22 +1,26 @@
 """A catalogue of the paths inside JSON columns, as a guide to writing new derived tables."""
 
 import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KINDS = {
-    type(None): "null",
-    bool: "bool",
-    int: "int",
-    float: "float",
-    str: "str",
-    list: "list",
-    dict: "dict",
-}
+from shelfmark.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+class _Invalid:
+    """Stands in for text that is not JSON."""
+
+
+_KIND_NAMES = {type(None): "null", _Invalid: "invalid"}
+# Few parsed rows are alive at a time, which bounds memory and spares the garbage collector.
+_ROWS_PER_WALK = 64
 
 
 def nested_paths(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,46 +30,59 @@ def nested_paths(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     cannot descend to an unknown depth, so tasks walk the values in Python and hand on one partial
     count per path and Arrow batch.
     """
-
-    # These are local functions so that they travel with the task and need no install on workers.
-    def reject(constant: str) -> None:
-        raise ValueError(constant)
-
-    def kinds_in(column: str, text: str, decoder: json.JSONDecoder) -> list[tuple[str, str]]:
-        try:
-            values = [(column, decoder.decode(text))]
-        except (ValueError, RecursionError):
-            return [(column, "invalid")]
-        for path, value in values:
-            if type(value) is dict:
-                values += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif type(value) is list:
-                values += [(f"{path}[]", item) for item in value]
-        return [(path, _KINDS[type(value)]) for path, value in values]
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_constant=reject)
-        for batch in batches:
-            occurrences, rows = Counter(), Counter()
-            for column, texts in zip(batch.column_names, batch.columns):
-                for text in texts.drop_null().to_pylist():
-                    found = kinds_in(column, text, decoder)
-                    occurrences.update(found)
-                    rows.update(set(found))
-            if rows:
-                yield pa.record_batch(
-                    {
-                        "path": [path.encode(errors="replace").decode() for path, _ in rows],
-                        "kind": [kind for _, kind in rows],
-                        "occurrences": [occurrences[key] for key in rows],
-                        "row_count": list(rows.values()),
-                    }
-                )
-
-    schema = "path string, kind string, occurrences bigint, row_count bigint"
     return (
         table.select(*columns)
-        .mapInArrow(count_paths, schema)
+        .mapInArrow(_count_batches, "path string, kind string, occurrences long, row_count long")
         .groupBy("path", "kind")
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("row_count").alias("row_count"))
     )
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        occurrences, rows = Counter(), Counter()
+        for column in batch.column_names:
+            for texts in batched(batch[column].drop_null().to_pylist(), _ROWS_PER_WALK):
+                for path, kind, owners in _walk(column, texts):
+                    occurrences[path, kind] += len(owners)
+                    rows[path, kind] += len(set(owners))
+        if rows:
+            yield pa.record_batch(
+                {
+                    "path": [path.encode(errors="replace").decode() for path, _ in rows],
+                    "kind": [_KIND_NAMES.get(kind, kind.__name__) for _, kind in rows],
+                    "occurrences": list(occurrences.values()),
+                    "row_count": list(rows.values()),
+                }
+            )
+
+
+def _walk(column: str, texts: Iterable[str]) -> Iterator[tuple[str, type, list[int]]]:
+    """Each path and type, with the row of every such value. Rows descend a path together."""
+    pending = [(column, list(enumerate(_parsed(texts))))]
+    while pending:
+        path, values = pending.pop()
+        owners, members, items = defaultdict(list), defaultdict(list), []
+        for row, value in values:
+            kind = type(value)
+            owners[kind].append(row)
+            if kind is dict:
+                for key, member in value.items():
+                    members[key].append((row, member))
+            elif kind is list:
+                items += [(row, item) for item in value]
+        pending += [(f"{path}.{key}", found) for key, found in members.items()]
+        pending += [(f"{path}[]", items)] if items else []
+        yield from ((path, kind, found) for kind, found in owners.items())
+
+
+def _parsed(texts: Iterable[str]) -> Iterator[object]:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    decoder = json.JSONDecoder(parse_constant=refuse)
+    for text in texts:
+        try:
+            yield decoder.decode(text)
+        except (ValueError, RecursionError):
+            yield _Invalid()

@@ -20,7 +20,7 @@ def approx_country_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The citation counts that mark each year's median, top tenth and top hundredth."""
-    return estimates.citation_quantiles(Catalogue(spark, data_dir).works())
+    return estimates.citation_quantiles(Catalogue(spark, data_dir, spread=False).works())
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,25 +19,20 @@ from shelfmark.plans import (
     updates,
 )
 
-_FAMILIES = (
-    derived,
-    schema,
-    quality,
-    storage,
-    updates,
-    streams,
-    indicators,
-    networks,
-    estimates,
-    models,
-)
+type Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    return queries_of(
+        derived, schema, quality, storage, updates, streams, indicators, networks, estimates, models
+    )
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the query modules."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the given modules define."""
     return {
         name: query
-        for family in _FAMILIES
-        for name, query in inspect.getmembers(family, inspect.isfunction)
-        if query.__module__ == family.__name__ and not name.startswith("_")
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -15,7 +15,7 @@ _SHOWN = ("updated_date", "doi", "title", "publication_year", "cited_by_count")
 
 def works_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the works with one row per id, and show what was dropped for each."""
-    works = Catalogue(spark, data_dir).works()
+    works = Catalogue(spark, data_dir, spread=False).works()
     compacted = stored(versions.compact(works), "works_compact")
     return compacted.select("id", *_SHOWN).join(versions.version_counts(works), "id")
 

@@ -1,4 +1,14 @@
-"""The tables of a catalogue, kept as `<name>.parquet` files or folders in one data folder."""
+"""The tables of a catalogue, kept as `<name>.parquet` files or folders in one data folder.
+
+    works             a base table of works, in which an id may have several versions and repeats
+    work_lines        the raw lines of a newer download of works, as in `LINE_SCHEMA`
+    author_lines      the same for authors
+    award_lines       the same for awards
+    lookup_lines      the same for all small entities, told apart by `entity`
+    field_contracts   the declared fields of all entities
+    contract_drafts   hand-edited contracts that have not been checked, by `draft_id`
+    stored_files      a storage listing of downloads and of what was loaded from them
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfmark.contracts import Contract, ContractError
 from shelfmark.operators import records
 from shelfmark.sources.contract_files import contracts_from_rows
+from shelfmark.sources.tables import spread_if_small
 
 LINE_SCHEMA = "folder_date date, file_name string, line_no bigint, line string"
 
@@ -24,16 +35,20 @@ _SCHEMAS = {
 
 
 class Catalogue:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Turn `spread` off if the rows will not be parsed before their first shuffle."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, spread: bool = True):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._spread = spread
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name))
+        rows = reader.parquet(self.path(name))
+        return spread_if_small(rows, self.path(name)) if self._spread else rows
 
     def works(self) -> DataFrame:
         """The base table of works: typed scalars and JSON text, with versions and repeats."""

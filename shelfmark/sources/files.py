@@ -2,12 +2,16 @@
 
 import posixpath
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 8
+
 
 class StoredFile(NamedTuple):
     path: str
@@ -90,6 +94,11 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"Cannot move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each source to its target, several at a time: a remote store is slow to answer."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         if not system.exists(location):

@@ -43,10 +43,11 @@ def swap_in(
     files: Files, staging: str, root: str, names: Iterable[str], replacing: Iterable[str]
 ) -> None:
     """Set the subfolders `replacing` of `root` aside, then move in those `names` of `staging`."""
-    for name in sorted(files.subfolder_names(root).intersection(replacing)):
-        files.move(f"{root}/{name}", f"{root}/_replaced/{name_of(staging)}/{name}")
-    for name in sorted(files.subfolder_names(staging).intersection(names)):
-        files.move(f"{staging}/{name}", f"{root}/{name}")
+    old = files.subfolder_names(root).intersection(replacing)
+    new = files.subfolder_names(staging).intersection(names)
+    attic = f"{root}/_replaced/{name_of(staging)}"
+    files.move_all({f"{root}/{name}": f"{attic}/{name}" for name in old})
+    files.move_all({f"{staging}/{name}": f"{root}/{name}" for name in new})
 
 
 class PartitionedTable:

@@ -1,7 +1,7 @@
 """Raw snapshots: gzipped JSON lines in `<entity>/updated_date=<date>/<file>.gz`."""
 
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +14,32 @@ PARTITION_PREFIX = f"{PARTITION_COLUMN}="
 RAW_SUFFIX = ".gz"
 UNDATED = "undated"
 
+# A file is worth a shuffle once it has this many bytes and twice a core's share of the input.
+_MIN_SPREAD_BYTES = 16 << 20
 
-class Partition(NamedTuple):
-    """A dated folder, or a whole undated download, with the raw files directly in it."""
 
-    name: str
-    files: list[StoredFile]
+@dataclass(frozen=True)
+class FileSet:
+    """Files, and `paths` that name exactly those. Spark lists a folder faster than its files."""
 
-    @property
-    def date(self) -> str | None:
-        return partition_date(self.name)
+    files: list[StoredFile]
+    paths: list[str]
 
     @property
     def size(self) -> int:
         return sum(file.size for file in self.files)
 
+
+@dataclass(frozen=True)
+class Partition(FileSet):
+    """A dated folder, or a whole undated download, with the files directly in it."""
+
+    name: str
+
+    @property
+    def date(self) -> str | None:
+        return partition_date(self.name)
+
     def is_before(self, date: str | None) -> bool:
         """Whether the partition falls before a cut-off date, if both have a date."""
         return not date or not self.date or self.date < date
@@ -38,7 +49,7 @@ def partition_date(name: str) -> str | None:
     return name.removeprefix(PARTITION_PREFIX) if name.startswith(PARTITION_PREFIX) else None
 
 
-def find_raw_files(spark: SparkSession, folder: str) -> list[StoredFile]:
+def find_raw_files(spark: SparkSession, folder: str) -> FileSet:
     """The files that a single-table load reads.
 
     If any direct subfolder holds a raw file, all raw files at any depth; otherwise only those at
@@ -52,7 +63,8 @@ def find_raw_files(spark: SparkSession, folder: str) -> list[StoredFile]:
         level = [path for listing in listings for path in listing.folders]
     if not any(by_depth):
         raise FileNotFoundError(f"No {RAW_SUFFIX} files in {folder}")
-    return sorted(file for found in by_depth for file in found)
+    found = sorted(file for at_depth in by_depth for file in at_depth)
+    return FileSet(found, [file.path for file in found] if level else [folder])
 
 
 def dated_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -62,9 +74,10 @@ def dated_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def open_partition(spark: SparkSession, folder: str) -> Partition:
-    name = name_of(folder)
-    found = Files(spark).listing(folder).files
-    return Partition(name if name.startswith(PARTITION_PREFIX) else UNDATED, _raw(found))
+    name, listing = name_of(folder), Files(spark).listing(folder)
+    found = _raw(listing.files)
+    paths = [file.path for file in found] if listing.folders else [folder]
+    return Partition(found, paths, name if name.startswith(PARTITION_PREFIX) else UNDATED)
 
 
 def find_partitions(spark: SparkSession, folder: str) -> list[Partition]:
@@ -81,7 +94,7 @@ def place_columns() -> list[str]:
     The first two come from the innermost dated folder and are null outside of one.
     """
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    dated = f"r'.*/([^/]*)/{PARTITION_PREFIX}([^/]*)/'"
+    dated = f"r'^.*/([^/]*+)/{PARTITION_PREFIX}([^/]*+)/'"
     return [
         f"nullif(regexp_extract({path}, {dated}, 1), '') AS entity",
         f"nullif(regexp_extract({path}, {dated}, 2), '') AS folder_date",
@@ -91,17 +104,35 @@ def place_columns() -> list[str]:
 
 
 def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Raw lines with their place.
+    """The lines of the raw files at or below the given paths, with their place.
 
     A gzipped file is read from start to end by one task, so within a file `position` grows by one
     per line.
     """
-    text = spark.read.text([literal_path(path) for path in paths], recursiveFileLookup=True)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{RAW_SUFFIX}")
+    text = reader.text([literal_path(path) for path in paths])
     return text.selectExpr(
         *place_columns(), "monotonically_increasing_id() AS position", "value AS line"
     )
 
 
+def read_evenly(spark: SparkSession, inputs: Sequence[FileSet]) -> DataFrame:
+    """Like `read_lines`, but the lines of an input with an outsized file go to many tasks.
+
+    One task has to unzip such a file. It need not also parse and write it, which takes far longer.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    outsized = max(2 * sum(found.size for found in inputs) // cores, _MIN_SPREAD_BYTES)
+    lopsided, even = [], []
+    for found in inputs:
+        (lopsided if any(file.size > outsized for file in found.files) else even).append(found)
+    lines = read_lines(spark, (path for found in even for path in found.paths))
+    if not lopsided:
+        return lines
+    heavy = read_lines(spark, (path for found in lopsided for path in found.paths))
+    return lines.union(heavy.repartition(cores, "position"))
+
+
 def write_snapshot(lines: DataFrame, root: str, dated: bool = True) -> None:
     """Write (entity, folder_date, file_name, line_no, line) rows as the files they describe.
 
@@ -120,9 +151,9 @@ def write_snapshot(lines: DataFrame, root: str, dated: bool = True) -> None:
         .write.partitionBy("target")
         .text(staging.path, compression="gzip")
     )
-    for folder in files.listing(staging.path).folders:
-        (part,) = files.listing(folder).files
-        files.move(part.path, f"{root}/{unquote(name_of(folder).removeprefix('target='))}")
+    parts = files.matches(f"{literal_path(staging.path)}/*/*")
+    names = (unquote(part.split("/")[-2].removeprefix("target=")) for part in parts)
+    files.move_all({part: f"{root}/{name}" for part, name in zip(parts, names)})
     staging.discard()
 
 

@@ -12,6 +12,10 @@ from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE, PartitionedTable
 from shelfmark.sources.scratch import scratch_path
 from shelfmark.sources.snapshot import PARTITION_COLUMN, PARTITION_PREFIX
 
+# Spark cuts no split smaller than the first; a task with less than the second is all overhead.
+_MIN_SPLIT_BYTES = 4 << 20
+_MIN_TASK_BYTES = 256 << 10
+
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -51,6 +55,18 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
     return table
 
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Share out the rows of the table at `path` if it is too small to give each core a split.
+
+    JSON text compresses tenfold and is slow to parse, so even a few megabytes are worth a shuffle.
+    A large table is left as it is.
+    """
+    spark = rows.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, Files(spark).size(path)
+    tasks = min(size // _MIN_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else rows
+
+
 def write_table(
     rows: DataFrame, target: str, max_rows_per_file: int = MAX_ROWS_PER_FILE, **measures: Column
 ) -> WriteReport:

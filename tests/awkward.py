@@ -18,7 +18,9 @@ _ARROW_TYPES = {
     "float": pa.float64(),
     "bool": pa.bool_(),
 }
-_WORDS = ["velmor", "Tansik", "VELMOR-tansik", "tansiks", "Éa", "ж", "語", "😀", "～", "a b", '"', ":", ""]
+_WORDS = [
+    "velmor", "Tansik", "VELMOR-tansik", "tansiks", "Éa", "ж", "語", "😀", "～", "a b", '"', ":", ""
+]
 _STRAYS = [None, None, 7, 2.5, True, "7", "true", "", [], [None], [3], {}, {"id": 1}, '{"id":"x"}']
 _SPELLINGS = """
     1.0 2.5 3.5 -2.5 1.50 1e3 1E+2 12e-1 -0 0 1 true false "12" "2.5" "1e3" "012" "+1" "1d" "NaN"
@@ -26,9 +28,22 @@ _SPELLINGS = """
     [1,2,3,4,5,"x"] [[[]],{"a":[1]}] 9223372036854775807 9223372036854775808 -9223372036854775808
     123456789012345678901234567890123456789012345 10000000000000000000.0
 """.split() + ['[1, "é" ]', '{"b": 1.50, "a": "\\u00e9\\"}"}', '" 1"']
-_NO_RECORDS = ["", " \t", "null", "12", '"text"', "[{}]", "<html>", "{'id': 1}", '{"fwci": NaN}', "\f"]
-_OWN_DATES = ["2025-03-02T10:00:00", "2026-01-05", "2026-04-01", "2025-02-30", "1899-12-31", "2025-3-1", "soon"]
-_FOLDERS = [date(2025, 3, 4), date(2025, 6, 1), date(2025, 12, 30), date(2026, 1, 6), date(2026, 3, 3)]
+_NO_RECORDS = [
+    "", " \t", "null", "12", '"text"', "[{}]", "<html>", "{'id': 1}", '{"fwci": NaN}', "\f"
+]
+_OWN_DATES = [
+    "2025-03-02T10:00:00",
+    "2026-01-05",
+    "2026-04-01",
+    "2025-02-30",
+    "1899-12-31",
+    "2025-3-1",
+    "soon",
+]
+_FOLDERS = [
+    date(2025, 3, 4), date(2025, 6, 1), date(2025, 12, 30), date(2026, 1, 6), date(2026, 3, 3)
+]
+_COUNTED = "referenced_works authors topics locations institutions_distinct countries_distinct"
 _PATHS = """
     a.gz b.GZ manifest x/a.gz x/y/a.gz updated_date=1.gz updated_date=/a.gz Updated_Date=1/a.gz
     updated_date=1/a.gz updated_date=1/b.gz updated_date=1/c.gz.tmp updated_date=1/x/a.gz
@@ -85,9 +100,13 @@ class _Maker(Random):
         return {**self.named("T", 6), "score": self.choice([0.25, 0.5, 1]), **levels}
 
     def location(self):
-        source = {**self.named("S", 4), "type": "journal", "is_oa": self.flag(), "is_core": self.flag()}
+        source = {
+            **self.named("S", 4), "type": "journal", "is_oa": self.flag(), "is_core": self.flag()
+        }
         links = {key: self.maybe(self.text()) for key in ("pdf_url", "license", "raw_source_name")}
-        return {"is_oa": self.flag(), "is_published": self.flag(), **links, "source": self.maybe(source)}
+        return {
+            "is_oa": self.flag(), "is_published": self.flag(), **links, "source": self.maybe(source)
+        }
 
     def authorship(self):
         def institution():
@@ -111,7 +130,11 @@ class _Maker(Random):
 
     def index(self):
         def position():
-            return self.choice([-1, 1.0, 100_001, 2**70]) if self.random() < 0.03 else self.randrange(5)
+            return (
+                self.choice([-1, 1.0, 100_001, 2**70])
+                if self.random() < 0.03
+                else self.randrange(5)
+            )
 
         return {word: self.some(position, 2) for word in self.some(lambda: self.choice(_WORDS), 5)}
 
@@ -119,7 +142,6 @@ class _Maker(Random):
         return self.choice(["doi/%d", "DOI/%d", " doi/%d ", "%d", "%.0s "]) % self.randrange(90)
 
     def work(self):
-        counts = "referenced_works authors topics locations institutions_distinct countries_distinct"
         return {
             "id": self.id("W", 110),
             "doi": self.doi(),
@@ -130,9 +152,11 @@ class _Maker(Random):
             "fwci": self.random(),
             "is_retracted": self.random() < 0.05,
             "is_paratext": self.flag(),
-            **{f"{name}_count": self.randrange(4) for name in counts.split()},
+            **{f"{name}_count": self.randrange(4) for name in _COUNTED.split()},
             "ids": {"native": self.id("W", 9), "doi": self.doi(), "mag": self.randrange(300)},
-            "open_access": {"is_oa": self.flag(), "oa_status": self.choice(["gold", "unknown", ""])},
+            "open_access": {
+                "is_oa": self.flag(), "oa_status": self.choice(["gold", "unknown", ""])
+            },
             "primary_topic": self.topic(),
             "topics": self.some(self.topic, 3),
             "primary_location": self.location(),
@@ -186,11 +210,12 @@ class _Maker(Random):
                 yield number, name, self.line(entity, dirty)
 
     def stored_work(self, contract):
+        def stored(name, value):
+            is_json = contract[name] == "json"
+            return self.corrupted(self.spelled(self.strayed(value))) if is_json else value
+
         work = self.work()
-        row = {
-            name: self.maybe(self.corrupted(self.spelled(self.strayed(v))) if contract[name] == "json" else v)
-            for name, v in work.items()
-        }
+        row = {name: self.maybe(stored(name, value)) for name, value in work.items()}
         day = self.choice(["2024-01-09", "2025-03-04", "2025-06-01", "2025-11-04"])
         return row | {"id": work["id"], "updated_date": day}
 
@@ -215,7 +240,9 @@ def write_catalogue(folder, contracts, seed=0):
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in contracts["works"].items()})
     write("works", works + works[:20] + works[:1] * 60, schema)
 
-    recordless = [{"folder_date": date(2025, 4, 1), "file_name": "0.gz", "line_no": 1, "line": "null"}]
+    recordless = [
+        {"folder_date": date(2025, 4, 1), "file_name": "0.gz", "line_no": 1, "line": "null"}
+    ]
     write("work_lines", maker.lines("works", _FOLDERS, 50) + recordless)
     write("author_lines", maker.lines("authors", _FOLDERS, 12) + recordless)
     write("award_lines", maker.lines("awards", _FOLDERS, 20))

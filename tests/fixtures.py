@@ -12,7 +12,9 @@ from tests.plain.tables import tables_in
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -30,7 +30,9 @@ def _author(work, item):
 
 def work_base(tables):
     for work in tables.works:
-        topic, access, location = map(Json.of, pick(work, "primary_topic open_access primary_location"))
+        topic, access, location = map(
+            Json.of, pick(work, "primary_topic open_access primary_location")
+        )
         yield (
             *pick(work, "id doi publication_year publication_date language type cited_by_count"),
             *pick(work, "fwci referenced_works_count authors_count institutions_distinct_count"),
@@ -134,7 +136,9 @@ def entity_counts_by_year(tables):
         for entity_id, record in tables.latest(entity).items():
             for item in Json.of(record["counts_by_year"]):
                 if item.is_object:
-                    counts = (item[key].integer for key in ("year", "works_count", "cited_by_count"))
+                    counts = (
+                        item[key].integer for key in ("year", "works_count", "cited_by_count")
+                    )
                     yield entity, entity_id, *counts
 
 

@@ -25,7 +25,9 @@ def _by_author(tables):
 
 def author_metrics(tables):
     for author, works in _by_author(tables).items():
-        roles = [[(i["author"]["id"].text, i["author_position"].text) for i in team(w)] for w in works]
+        roles = [
+            [(i["author"]["id"].text, i["author_position"].text) for i in team(w)] for w in works
+        ]
         years = present(work["publication_year"] for work in works)
         counts = sorted(map(_cited, works), reverse=True)
         yield (
@@ -49,11 +51,18 @@ def author_self_citations(tables):
 
 def author_moves(tables):
     posts = {
-        (item["author"]["id"].text, work["publication_year"], item["institutions"].first["id"].text, work["id"])
+        (
+            item["author"]["id"].text,
+            work["publication_year"],
+            item["institutions"].first["id"].text,
+            work["id"],
+        )
         for work in tables.current.values()
         for item in team(work)
     }
-    for author, career in grouped((post[0], post[1:3]) for post in posts if None not in post).items():
+    for author, career in grouped(
+        (post[0], post[1:3]) for post in posts if None not in post
+    ).items():
         main = {year: max(sorted(set(ids)), key=ids.count) for year, ids in grouped(career).items()}
         for before, year in pairwise(sorted(main)):
             if main[before] != main[year]:
@@ -82,10 +91,14 @@ def institution_lineage_rollup(tables):
         for body in item["institutions"]
     ]
     direct = grouped((body["id"].text, work_id) for work_id, body in bodies)
-    above = grouped((parent.text, work_id) for work_id, body in bodies for parent in body["lineage"])
+    above = grouped(
+        (parent.text, work_id) for work_id, body in bodies for parent in body["lineage"]
+    )
     records = tables.latest("institutions")
     for body in present([*direct, *above]):
-        details = pick(records[body], "display_name country_code") if body in records else (None, None)
+        details = (
+            pick(records[body], "display_name country_code") if body in records else (None, None)
+        )
         works = {*direct[body], *above[body]}
         yield body, *details, len(set(direct[body])), len(works), _citations(tables, works)
 
@@ -108,7 +121,10 @@ def source_location_coverage(tables):
         copies = grouped((item["source"]["id"].text, item) for item in Json.of(work["locations"]))
         open_at = {source for source in copies if any(i["is_oa"].flag for i in copies[source])}
         for source in present(copies):
-            has = [any(i[key].text is not None for i in copies[source]) for key in ("pdf_url", "license")]
+            has = [
+                any(i[key].text is not None for i in copies[source])
+                for key in ("pdf_url", "license")
+            ]
             hosted.append((source, (True, source in open_at, *has, open_at == {source})))
     for source, flags in grouped(hosted).items():
         yield source, *map(sum, zip(*flags))
@@ -116,10 +132,15 @@ def source_location_coverage(tables):
 
 def topic_hierarchy_rollup(tables):
     mentions = grouped(
-        ((level, node["id"].text), (work_id, node["display_name"].text, item["score"].number or 0.0))
+        (
+            (level, node["id"].text),
+            (work_id, node["display_name"].text, item["score"].number or 0.0),
+        )
         for work_id, work in tables.current.items()
         for item in Json.of(work["topics"])
-        for level, node in [("topic", item), *((k, item[k]) for k in ("subfield", "field", "domain"))]
+        for level, node in [
+            ("topic", item), *((k, item[k]) for k in ("subfield", "field", "domain"))
+        ]
     )
     for (level, node_id), found in mentions.items():
         if node_id is not None:
@@ -147,7 +168,9 @@ def top_cited_works(tables):
 
 def field_normalized_citations(tables):
     counted = (work for work in tables.current.values() if work["cited_by_count"] is not None)
-    for key, peers in grouped(((field(w), *pick(w, "publication_year type")), w) for w in counted).items():
+    for key, peers in grouped(
+        ((field(w), *pick(w, "publication_year type")), w) for w in counted
+    ).items():
         counts = list(map(_cited, peers))
         mean = sum(counts) / len(counts)
         for work, count in zip(peers if None not in key else [], counts):
@@ -180,13 +203,21 @@ def field_citation_flows(tables):
 
 def source_two_year_citedness(tables):
     items = grouped(
-        ((Json.of(work["primary_location"])["source"]["id"].text, work["publication_year"] + age), work)
+        (
+            (
+                Json.of(work["primary_location"])["source"]["id"].text,
+                work["publication_year"] + age,
+            ),
+            work,
+        )
         for work in _dated(tables)
         for age in (1, 2)
     )
     years = {work["publication_year"] for work in _dated(tables)}
     for (source, year), works in items.items():
         if source is not None and year in years:
-            citers = (tables.current[citer] for work in works for citer in tables.citers[work["id"]])
+            citers = (
+                tables.current[citer] for work in works for citer in tables.citers[work["id"]]
+            )
             count = sum(citer["publication_year"] == year for citer in citers)
             yield source, year, len(works), count, count / len(works)

@@ -60,8 +60,14 @@ def retraction_reach(tables):
 
 def identifier_clusters(tables):
     def identifiers(work):
-        given = [(kind, Json.of(work["ids"])[kind].text) for kind in ("doi", "mag", "pmid", "pmcid")]
-        return [(kind, (text or "").strip(" ").lower()) for kind, text in [*given, ("doi", work["doi"])]]
-
-    holders = grouped((key, w["id"]) for w in tables.current.values() for key in identifiers(w) if key[1])
+        given = [
+            (kind, Json.of(work["ids"])[kind].text) for kind in ("doi", "mag", "pmid", "pmcid")
+        ]
+        return [
+            (kind, (text or "").strip(" ").lower()) for kind, text in [*given, ("doi", work["doi"])]
+        ]
+
+    holders = grouped(
+        (key, w["id"]) for w in tables.current.values() for key in identifiers(w) if key[1]
+    )
     return components(tables.current, list(holders.values()))

@@ -20,7 +20,9 @@ def _institutions(work):
 
 
 def contract_validation(tables):
-    for draft_id, rows in grouped((r["draft_id"], r) for r in tables.rows("contract_drafts")).items():
+    for draft_id, rows in grouped(
+        (r["draft_id"], r) for r in tables.rows("contract_drafts")
+    ).items():
         faults = []
         for row in rows:
             name = row["field_name"] or ""
@@ -64,7 +66,13 @@ def abstract_index_audit(tables):
         if text is None or parse(text) in (None, {}):
             yield work_id, "absent", None, None, None
         elif at is None:
-            yield work_id, "invalid_json" if parse(text) is INVALID else "wrong_shape", None, None, None
+            yield (
+                work_id,
+                "invalid_json" if parse(text) is INVALID else "wrong_shape",
+                None,
+                None,
+                None,
+            )
         elif at and max(at) > 100_000:
             yield work_id, "too_long", max(at), None, None
         else:
@@ -103,7 +111,9 @@ def declared_counts_audit(tables):
 def citation_count_reconcile(tables):
     for work_id, work in tables.current.items():
         declared, observed = work["cited_by_count"], len(tables.citers[work_id])
-        yearly = sum(item["cited_by_count"].integer or 0 for item in Json.of(work["counts_by_year"]))
+        yearly = sum(
+            item["cited_by_count"].integer or 0 for item in Json.of(work["counts_by_year"])
+        )
         yield work_id, declared, yearly, observed, None if declared is None else declared - observed
 
 

@@ -38,13 +38,17 @@ def schema_type_conflicts(tables):
         for name, declared in contract.items():
             values = [record[name] for record in records if record.get(name) is not None]
             inferred = implied_type(values) if values else "str"
-            yield entity, name, declared, inferred, len(values), bool(values) and declared != inferred
+            yield (
+                entity, name, declared, inferred, len(values), bool(values) and declared != inferred
+            )
 
 
 def schema_drift(tables):
     for entity in entities(tables):
         types = {}
-        for day, lines in grouped((line.folder_date, line) for line in tables.records(entity)).items():
+        for day, lines in grouped(
+            (line.folder_date, line) for line in tables.records(entity)
+        ).items():
             values = grouped(member for line in lines for member in line.record.items())
             types[day] = {name: implied_type(found) for name, found in values.items()}
         for before, day in pairwise(sorted(types)):

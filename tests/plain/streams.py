@@ -32,7 +32,9 @@ def stream_latest_works(tables):
         own = line.typed["updated_date"]
         return own is not None, own or "", line.place
 
-    for work_id, lines in grouped((line.typed["id"], line) for line in tables.good("works")).items():
+    for work_id, lines in grouped(
+        (line.typed["id"], line) for line in tables.good("works")
+    ).items():
         if work_id is not None:
             winner = max(lines, key=recency)
             values = pick(winner.typed, "title cited_by_count is_retracted")
@@ -40,7 +42,9 @@ def stream_latest_works(tables):
 
 
 def stream_undeclared_fields(tables):
-    for name, lines in grouped((k, line) for line in tables.records("works") for k in line.record).items():
+    for name, lines in grouped(
+        (k, line) for line in tables.records("works") for k in line.record
+    ).items():
         if name not in tables.contracts["works"]:
             filled = sum(line.record[name] is not None for line in lines)
             yield name, len(lines), filled, lines[0].folder_date, lines[-1].folder_date

@@ -6,7 +6,16 @@ from functools import cache, cached_property
 
 import pyarrow.parquet as pq
 
-from tests.plain.values import INVALID, MISFIT, Json, coerce, grouped, parse, present, written_members
+from tests.plain.values import (
+    INVALID,
+    MISFIT,
+    Json,
+    coerce,
+    grouped,
+    parse,
+    present,
+    written_members,
+)
 
 _LINE_TABLES = {
     "work_lines": "works",
@@ -27,7 +36,9 @@ class Line:
     def judge(self, contract):
         self.members = written_members(self.line)
         self.record = None if self.members is None else parse(self.line)
-        self.typed = {name: coerce((self.members or {}).get(name), t) for name, t in contract.items()}
+        self.typed = {
+            name: coerce((self.members or {}).get(name), t) for name, t in contract.items()
+        }
         self.misfit = next((name for name in contract if self.typed[name] is MISFIT), None)
         if self.members is not None:
             self.verdict = "misfit" if self.misfit else "good"
@@ -61,7 +72,9 @@ class Tables:
     @cached_property
     def contracts(self):
         declared = sorted(self.rows("field_contracts"), key=lambda row: row["field_no"])
-        fields = grouped((row["entity"], (row["field_name"], row["field_type"])) for row in declared)
+        fields = grouped(
+            (row["entity"], (row["field_name"], row["field_type"])) for row in declared
+        )
         return {entity: dict(pairs) for entity, pairs in fields.items()}
 
     @cached_property
@@ -83,7 +96,9 @@ class Tables:
         return [line for line in self.lines(entity) if line.verdict == "good"]
 
     def latest(self, entity):
-        return {line.typed["id"]: line.row for line in self.good(entity) if line.typed["id"] is not None}
+        return {
+            line.typed["id"]: line.row for line in self.good(entity) if line.typed["id"] is not None
+        }
 
     @cached_property
     def works(self):

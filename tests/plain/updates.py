@@ -42,4 +42,6 @@ def snapshot_changes(tables):
     for action, work in _merged(tables):
         if action == "updated":
             old, new = watched(tables.current[work["id"]]), watched(work)
-            yield from ((work["id"], name, old[name], new[name]) for name in old if old[name] != new[name])
+            yield from (
+                (work["id"], name, old[name], new[name]) for name in old if old[name] != new[name]
+            )

@@ -73,7 +73,13 @@ def label(value):
 
 def implied_type(values):
     kinds = {kind(value) for value in values} - {"null"}
-    exact = {(): "null", ("bool",): "bool", ("int",): "int", ("float",): "float", ("float", "int"): "float"}
+    exact = {
+        (): "null",
+        ("bool",): "bool",
+        ("int",): "int",
+        ("float",): "float",
+        ("float", "int"): "float",
+    }
     return "json" if kinds & {"list", "dict"} else exact.get(tuple(sorted(kinds)), "str")
 
 
@@ -107,7 +113,9 @@ class Json:
 
     @property
     def text(self):
-        return self.value if self.value is None or isinstance(self.value, str) else compact(self.value)
+        return (
+            self.value if self.value is None or isinstance(self.value, str) else compact(self.value)
+        )
 
     @property
     def texts(self):

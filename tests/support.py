@@ -28,6 +28,10 @@ def read_raw(path):
     return gzip.decompress(Path(path).read_bytes()).decode().split("\n")[:-1]
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame):
     return sorted_rows(frame.collect())
 

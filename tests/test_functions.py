@@ -116,7 +116,8 @@ def test_type_labels(spark):
 @in_batches
 @given(st.lists(JSON_VALUES, min_size=25, max_size=25))
 def test_type_labels_of_any_value(spark, batch):
-    assert evaluate(spark, type_label, list(map(json.dumps, batch))) == list(map(values.label, batch))
+    labels = evaluate(spark, type_label, list(map(json.dumps, batch)))
+    assert labels == list(map(values.label, batch))
 
 
 def test_implied_types(spark):

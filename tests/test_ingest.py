@@ -95,7 +95,9 @@ def test_a_load_without_input_fails(spark, tmp_path, target, load):
 
 
 @pytest.mark.parametrize("load", [load_table, load_partitioned])
-def test_records_of_an_undated_folder_keep_their_own_date(spark, tmp_path, target, quarantine, load):
+def test_records_of_an_undated_folder_keep_their_own_date(
+    spark, tmp_path, target, quarantine, load
+):
     write_raw(tmp_path / "works/0.gz", {"id": "a", "updated_date": "own"})
     load(spark, str(tmp_path / "works"), target, CONTRACT, quarantine)
     assert rows_of(read_table(spark, target)) == [("a", "own", None, None)]
@@ -124,11 +126,14 @@ def test_strict_load_keeps_clean_folders_and_resumes_after_a_repair(spark, sourc
 
     write_raw(f"{source}/updated_date={FEBRUARY}/1 +.gz", {"id": "c"}, {"id": "c"})
     write_raw(f"{source}/updated_date={MARCH}/0.gz")
-    assert statuses(load_partitioned(spark, source, target, CONTRACT)) == ["skipped", "loaded", "loaded"]
+    resumed = load_partitioned(spark, source, target, CONTRACT)
+    assert statuses(resumed) == ["skipped", "loaded", "loaded"]
     assert rows_of(read_table(spark, target)) == ALL_ROWS
 
 
-def test_a_restart_redoes_only_what_the_ledger_lacks(spark, source, target, quarantine, monkeypatch):
+def test_a_restart_redoes_only_what_the_ledger_lacks(
+    spark, source, target, quarantine, monkeypatch
+):
     job = (spark, source, target, CONTRACT, quarantine)
     load_partitioned(*job, before=FEBRUARY)
     finished = data_files(target)

@@ -63,9 +63,13 @@ def test_citations_beat_guessing_the_mean(spark, sample_data, scale, error_ratio
 
 
 def test_most_known_authors_are_matched(spark, large):
-    known = {author for work in large.current.values() if is_early(work) for author in authors(work)}
+    known = {
+        author for work in large.current.values() if is_early(work) for author in authors(work)
+    }
     rows = models.match_author_names(spark, large.data_dir).collect()
-    right = [r.actual_author_id == r.predicted_author_id for r in rows if r.actual_author_id in known]
+    right = [
+        r.actual_author_id == r.predicted_author_id for r in rows if r.actual_author_id in known
+    ]
     assert sum(right) / len(right) >= 0.8
 
 

@@ -1,25 +1,41 @@
-"""Every named query with an exact answer, against its brute-force version."""
+"""Every named query with an exact answer, against its brute-force version and its SQL."""
 
-import inspect
-from importlib import import_module
+from functools import cache
+from pathlib import Path
 
+import duckdb
 import pytest
 
-from tests.support import assert_same_rows
+from shelfmark.plans.registry import named_queries, queries_of
+from shelfmark.plans.sql import duckdb_sql, stated_queries
+from tests.plain import derived, indicators, networks, quality, schema, storage, streams, updates
+from tests.support import assert_same_rows, physical_plan
 
-FAMILIES = ["derived", "schema", "quality", "storage", "updates", "streams", "indicators", "networks"]
+BRUTE_FORCE = queries_of(derived, schema, quality, storage, updates, streams, indicators, networks)
 
 
-def _cases():
-    for family in FAMILIES:
-        plain, plans = import_module(f"tests.plain.{family}"), import_module(f"shelfmark.plans.{family}")
-        for name, expected in inspect.getmembers(plain, inspect.isfunction):
-            if expected.__module__ == plain.__name__ and not name.startswith("_"):
-                yield pytest.param(getattr(plans, name), expected, id=name)
+@cache
+def answer(spark, name, data_dir):
+    frame = named_queries()[name](spark, data_dir)
+    return frame, frame.collect()
 
 
-@pytest.mark.parametrize(("query", "expected"), list(_cases()))
-def test_query_matches_brute_force(spark, tables, query, expected):
-    wanted = list(expected(tables))
-    assert wanted
-    assert_same_rows(query(spark, tables.data_dir).collect(), wanted)
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+def test_query_matches_brute_force(spark, tables, name):
+    frame, rows = answer(spark, name, tables.data_dir)
+    assert rows
+    assert_same_rows(rows, BRUTE_FORCE[name](tables))
+    for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in physical_plan(frame)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_sql(spark, sample_data, name):
+    data_dir = str(sample_data / "sf0.01")
+    frame, rows = answer(spark, name, data_dir)
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        stated = connection.sql(duckdb_sql(name))
+        assert frame.columns == stated.columns
+        assert_same_rows(rows, stated.fetchall())

@@ -91,7 +91,8 @@ def test_lines_are_judged_by_fields_that_are_not_kept(spark):
 def test_fields_may_be_named_like_anything_the_parser_uses(spark):
     contract = Contract.of("things", line="int", fault="str", value="json", verdict="bool")
     lines = ['{"line":%s,"fault":"a","value":[],"verdict":true}' % text for text in ("1", '"1"')]
-    assert [tuple(row.record) for row in parse(spark, lines, contract)] == [(1, "a", "[]", True)] * 2
+    records = [tuple(row.record) for row in parse(spark, lines, contract)]
+    assert records == [(1, "a", "[]", True)] * 2
 
 
 def test_mixed_lines_are_judged_by_their_own_contracts(spark):

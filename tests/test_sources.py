@@ -4,13 +4,14 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.operators.records import is_object
 from shelfmark.sources.files import Files
 from shelfmark.sources.keyed import KeyedTable
 from shelfmark.sources.sampling import Quota, leading_records
 from shelfmark.sources.scratch import shared_folder
-from shelfmark.sources.snapshot import find_partitions, find_raw_files, write_snapshot
+from shelfmark.sources.snapshot import find_partitions, find_raw_files, read_evenly, write_snapshot
 from shelfmark.sources.tables import read_table, write_table
 from tests.support import data_files, read_raw, rows_of, write_raw
 
@@ -27,7 +28,9 @@ def test_raw_files_by_layout(spark, tmp_path, present, read):
     for name in present:
         write_raw(tmp_path / name, {})
     found = find_raw_files(spark, str(tmp_path))
-    assert [file.path for file in found] == [f"file:{tmp_path}/{name}" for name in read]
+    expected = [f"file:{tmp_path}/{name}" for name in read]
+    assert [file.path for file in found.files] == expected
+    assert sorted(row.file_path for row in read_evenly(spark, [found]).collect()) == expected
 
 
 def test_files_that_only_lie_deeper_are_no_input(spark, tmp_path):
@@ -42,6 +45,17 @@ def test_partitions_are_the_dated_folders_in_order(spark, tmp_path):
     assert [partition.date for partition in find_partitions(spark, str(tmp_path))] == ["1", "2"]
 
 
+def test_an_outsized_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfmark.sources.snapshot._MIN_SPREAD_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    write_raw(tmp_path / "updated_date=1/0.gz", *range(5000))
+    write_raw(tmp_path / "updated_date=2/0.gz", *range(50))
+    lines = read_evenly(spark, find_partitions(spark, str(tmp_path)))
+    per_task = [row[1] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5050
+    assert max(per_task) < 1000
+
+
 def test_written_snapshots_keep_every_line_in_order(spark, tmp_path):
     texts = ["", ' "é" ', *map(str, range(3000))]
     rows = [("work-types", date(2026, 1, 6), "a b.gz", n, t) for n, t in enumerate(texts, start=1)]
@@ -56,7 +70,7 @@ def test_sampling_opens_more_files_only_while_records_are_short(spark, tmp_path)
         write_raw(tmp_path / f"{number:02}.gz", {"n": number})
     # Made up to be unreadable: the sample must not get this far.
     (tmp_path / "99.gz").write_bytes(b"not gzip")
-    quota = Quota(find_raw_files(spark, str(tmp_path)), 3)
+    quota = Quota(find_raw_files(spark, str(tmp_path)).files, 3)
     sample = leading_records(spark, [quota], lambda raw: raw.where(is_object()), first_read_bytes=1)
     assert sorted(row.line for row in sample.collect()) == ['{"n": 0}', '{"n": 1}', '{"n": 2}']
 
