@@ -33,6 +33,7 @@ _ARGUMENTS = {
     "--against": {"help": "contract file to compare the detected fields with"},
     "--quarantine": {"help": "folder for bad lines; without it, they fail the load"},
     "--limit": {"type": int, "default": 0, "help": "make a trial with this many records"},
+    "--own-dates": {"action": "store_true", "help": "do not take updated_date from the folders"},
     "--before": {"help": "leave the folders from this date on for a later run"},
     "--partition": {"help": "folder to sample, such as updated_date=2026-01-06 (default: newest)"},
     "--sample-size": {"type": int, "default": SAMPLE_SIZE, "help": "records to sample"},
@@ -50,7 +51,7 @@ def _command(*arguments: str):
     return register
 
 
-@_command("source", "target", "--contract", "--quarantine", "--limit")
+@_command("source", "target", "--contract", "--quarantine", "--limit", "--own-dates")
 def load(spark: SparkSession, contract: str, **options) -> object:
     """Load a download into a single table."""
     declared = contract_files.read_contract(spark, contract)

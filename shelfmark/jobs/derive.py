@@ -31,7 +31,7 @@ def derive_table(
     **options: object,
 ) -> WriteReport:
     """Build one of the `BUILDERS` tables from a base table given as a file, folder or pattern."""
-    rows = BUILDERS[name](spread_if_small(read_table(spark, source), source), **options)
+    rows = BUILDERS[name](spread_if_small(read_table(spark, source)), **options)
     report = write_table(rows, target, max_rows_per_file, **_coverage_measures(rows))
     log.info("Built %s: %s", name, report)
     return report

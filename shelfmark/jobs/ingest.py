@@ -30,7 +30,6 @@ from shelfmark.sources.partitioned import PartitionedTable, batches
 from shelfmark.sources.sampling import Quota, leading_records
 from shelfmark.sources.snapshot import (
     PARTITION_COLUMN,
-    FileSet,
     Partition,
     find_partitions,
     find_raw_files,
@@ -48,16 +47,18 @@ def load_table(
     contract: Contract,
     quarantine: str | None = None,
     limit: int = 0,
+    own_dates: bool = False,
 ) -> WriteReport:
     """Load all raw files of a download into one new, unpartitioned table.
 
     Bad lines go to the table `quarantine`. Without one, the first bad line stops the job and
     nothing is published. A `limit` above 0 makes it a trial, which loads that many good records
-    and passes over everything else.
+    and passes over everything else. With `own_dates`, records keep their own `updated_date` even
+    in dated folders.
     """
     spark = session_for(spark, contract)
     download = find_raw_files(spark, source)
-    columns = table_columns(contract.names)
+    columns = ["record.*"] if own_dates else table_columns(contract.names)
     if limit:
         trial = _trial_records(spark, [Quota(download.files, limit)], contract)
         report = write_table(trial.selectExpr(*columns), target)
@@ -68,7 +69,8 @@ def load_table(
         set_aside = write_table(quarantined(scan.rejected()), quarantine)
         report = replace(report, measured={"bad_lines": set_aside.rows})
     else:
-        report = _write_strictly(spark, download, target, contract)
+        parsed = parse_lines(read_evenly(spark, [download]), contract)
+        report = _write_strictly(parsed, columns, target)
     log.info("Loaded %s: %s", contract.entity, report)
     return report
 
@@ -152,15 +154,12 @@ def _trial_records(spark: SparkSession, quotas: Sequence[Quota], contract: Contr
     return leading_records(spark, quotas, lambda raw: parse_lines(raw, contract).where(is_good()))
 
 
-def _write_strictly(
-    spark: SparkSession, download: FileSet, target: str, contract: Contract
-) -> WriteReport:
-    parsed = parse_lines(read_evenly(spark, [download]), contract)
+def _write_strictly(parsed: DataFrame, columns: Sequence[str], target: str) -> WriteReport:
     fault = F.concat_ws(" in field ", "verdict", "misfit_field")
     stop = F.raise_error(F.format_string("Bad line (%s) in <%s>", fault, "file_path"))
     good = parsed.where(F.when(is_bad(), stop).otherwise(is_good()))
     try:
-        return write_table(good.selectExpr(*table_columns(contract.names)), target)
+        return write_table(good.selectExpr(*columns), target)
     except (PySparkException, Py4JJavaError) as error:
         if raised := re.search(r"Bad line \(.*?\) in <.*?>", str(error)):
             raise BadLinesError(raised.group()) from error

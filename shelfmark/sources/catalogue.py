@@ -48,7 +48,7 @@ class Catalogue:
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
         rows = reader.parquet(self.path(name))
-        return spread_if_small(rows, self.path(name)) if self._spread else rows
+        return spread_if_small(rows) if self._spread else rows
 
     def works(self) -> DataFrame:
         """The base table of works: typed scalars and JSON text, with versions and repeats."""

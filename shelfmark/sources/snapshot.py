@@ -1,5 +1,6 @@
 """Raw snapshots: gzipped JSON lines in `<entity>/updated_date=<date>/<file>.gz`."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -16,6 +17,8 @@ UNDATED = "undated"
 
 # A file is worth a shuffle once it has this many bytes and twice a core's share of the input.
 _MIN_SPREAD_BYTES = 16 << 20
+# A file of no more lines than this is always written in one piece.
+_MIN_LINES = 2_000
 
 
 @dataclass(frozen=True)
@@ -133,15 +136,22 @@ def read_evenly(spark: SparkSession, inputs: Sequence[FileSet]) -> DataFrame:
     return lines.union(heavy.repartition(cores, "position"))
 
 
-def write_snapshot(lines: DataFrame, root: str, dated: bool = True) -> None:
+def write_snapshot(
+    lines: DataFrame, root: str, dated: bool = True, lines_per_file: int | None = None
+) -> None:
     """Write (entity, folder_date, file_name, line_no, line) rows as the files they describe.
 
     Without `dated`, an entity's files lie side by side and carry the date in their names.
+
+    One task writes each file, and one reads it. So a file of more than `lines_per_file` lines, by
+    default a core's share of all, continues in files `<file_name>.after-<lines before>.gz`.
     """
-    files = Files(lines.sparkSession)
+    spark, files = lines.sparkSession, Files(lines.sparkSession)
     files.require_vacant(root)
-    layout = f"%s/{PARTITION_PREFIX}%s/%s" if dated else "%s/%s_%s"
-    target = F.format_string(layout, "entity", F.col("folder_date").cast("string"), "file_name")
+    most = lines_per_file or max(lines.count() // spark.sparkContext.defaultParallelism, _MIN_LINES)
+    folder = f"'{PARTITION_PREFIX}' || folder_date || '/'" if dated else "folder_date || '_'"
+    sequel = f"printf('.after-%015d{RAW_SUFFIX}', (line_no - 1) DIV {most} * {most})"
+    target = F.expr(f"entity || '/' || {folder} || file_name || IF(line_no > {most}, {sequel}, '')")
     staging = files.fresh_folder(root, "_staging")
     (
         lines.select(target.alias("target"), "line_no", "line")
@@ -157,6 +167,12 @@ def write_snapshot(lines: DataFrame, root: str, dated: bool = True) -> None:
     staging.discard()
 
 
+def continued_file(name: str) -> tuple[str, int]:
+    """The `file_name` that `write_snapshot` wrote a file for, and the lines that came before it."""
+    sequel = re.fullmatch(rf"(.*)\.after-(\d+){re.escape(RAW_SUFFIX)}", name)
+    return (sequel[1], int(sequel[2])) if sequel else (name, 0)
+
+
 def write_json_lines(records: DataFrame, folder: str) -> None:
     """Export rows as an undated download that the loaders can read."""
     Files(records.sparkSession).require_vacant(folder)

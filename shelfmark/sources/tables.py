@@ -55,16 +55,15 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
     return table
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Share out the rows of the table at `path` if it is too small to give each core a split.
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Share out the rows of a stored table if it is too small to give each core a split.
 
     JSON text compresses tenfold and is slow to parse, so even a few megabytes are worth a shuffle.
     A large table is left as it is.
     """
-    spark = rows.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, Files(spark).size(path)
-    tasks = min(size // _MIN_TASK_BYTES, cores)
-    return rows.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else rows
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // _MIN_TASK_BYTES, table.sparkSession.sparkContext.defaultParallelism)
+    return table.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else table
 
 
 def write_table(

@@ -15,8 +15,10 @@ def follow_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a Parquet folder, or of a single Parquet file."""
-    reader = _reader(spark, files_per_batch).schema(schema)
-    if Files(spark).is_folder(path):
+    files, reader = Files(spark), _reader(spark, files_per_batch).schema(schema)
+    if not files.exists(path):
+        raise FileNotFoundError(path)
+    if files.is_folder(path):
         return reader.parquet(literal_path(path))
     # A stream cannot start from a file, but it can from a pattern that only this file matches.
     folder, name = posixpath.split(literal_path(path))

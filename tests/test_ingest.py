@@ -103,6 +103,11 @@ def test_records_of_an_undated_folder_keep_their_own_date(
     assert rows_of(read_table(spark, target)) == [("a", "own", None, None)]
 
 
+def test_records_can_keep_their_own_date_in_a_dated_folder(spark, source, target):
+    report = load_table(spark, f"{source}/updated_date={JANUARY}", target, CONTRACT, own_dates=True)
+    assert report.read(spark).first().updated_date == "own"
+
+
 def test_partitioned_load(spark, source, target, quarantine):
     write_raw(f"{source}/loose.gz", {"id": "ignored"})
     write_raw(f"{source}/updated_date={JANUARY}/retry/0.gz", {"id": "ignored"})

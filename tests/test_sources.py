@@ -11,7 +11,13 @@ from shelfmark.sources.files import Files
 from shelfmark.sources.keyed import KeyedTable
 from shelfmark.sources.sampling import Quota, leading_records
 from shelfmark.sources.scratch import shared_folder
-from shelfmark.sources.snapshot import find_partitions, find_raw_files, read_evenly, write_snapshot
+from shelfmark.sources.snapshot import (
+    continued_file,
+    find_partitions,
+    find_raw_files,
+    read_evenly,
+    write_snapshot,
+)
 from shelfmark.sources.tables import read_table, write_table
 from tests.support import data_files, read_raw, rows_of, write_raw
 
@@ -60,8 +66,12 @@ def test_written_snapshots_keep_every_line_in_order(spark, tmp_path):
     texts = ["", ' "é" ', *map(str, range(3000))]
     rows = [("work-types", date(2026, 1, 6), "a b.gz", n, t) for n, t in enumerate(texts, start=1)]
     lines = spark.createDataFrame(rows, ["entity", "folder_date", "file_name", "line_no", "line"])
-    write_snapshot(lines.repartition(5), str(tmp_path))
-    assert read_raw(tmp_path / "work-types/updated_date=2026-01-06/a b.gz") == texts
+    write_snapshot(lines.repartition(5), str(tmp_path), lines_per_file=1500)
+    pieces = sorted((tmp_path / "work-types/updated_date=2026-01-06").glob("*.gz"))
+    assert [
+        continued_file(file.name) for file in pieces
+    ] == [("a b.gz", n) for n in (0, 1500, 3000)]
+    assert [line for file in pieces for line in read_raw(file)] == texts
 
 
 def test_sampling_opens_more_files_only_while_records_are_short(spark, tmp_path):

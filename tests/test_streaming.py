@@ -121,3 +121,8 @@ def test_late_raw_files_join_their_old_partition(spark, tmp_path):
         table = jobs.append_records(follow_download(spark, str(raw)), contract, *folders)
     found = rows_of(table.select("id", "updated_date"))
     assert found == [("a", "2026-01-01"), ("b", "2026-02-01"), ("c", "2026-01-01")]
+
+
+def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        follow_lines(spark, str(tmp_path / "absent.parquet"))
