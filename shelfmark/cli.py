@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.contracts import ContractError
@@ -23,6 +24,13 @@ from shelfmark.sources.tables import read_table, write_table
 from shelfmark.streaming.feeds import follow_download
 from shelfmark.streaming.jobs import append_records
 
+
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number of records")
+    return int(text)
+
+
 _ARGUMENTS = {
     "source": {"help": "input folder; a Parquet table can also be a file or a quoted pattern"},
     "target": {"help": "output folder"},
@@ -32,14 +40,16 @@ _ARGUMENTS = {
     "--contracts": {"required": True, "help": "folder of contract files"},
     "--against": {"help": "contract file to compare the detected fields with"},
     "--quarantine": {"help": "folder for bad lines; without it, they fail the load"},
-    "--limit": {"type": int, "default": 0, "help": "make a trial with this many records"},
+    "--limit": {"type": _count, "default": 0, "help": "make a trial with this many records"},
     "--own-dates": {"action": "store_true", "help": "do not take updated_date from the folders"},
     "--before": {"help": "leave the folders from this date on for a later run"},
     "--partition": {"help": "folder to sample, such as updated_date=2026-01-06 (default: newest)"},
-    "--sample-size": {"type": int, "default": SAMPLE_SIZE, "help": "records to sample"},
+    "--sample-size": {"type": _count, "default": SAMPLE_SIZE, "help": "records; 0 for all"},
     "--native-key": {"help": "for work_ids: the member of `ids` that has the catalogue's own id"},
 }
 
+_USER_ERRORS = (ContractError, BadLinesError, FileNotFoundError, FileExistsError, AnalysisException)
+
 _COMMANDS = {}
 
 
@@ -154,8 +164,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfmark").setLevel(logging.INFO)
     try:
         report = given.pop("function")(build_session(), **given)
-    except (ContractError, BadLinesError, FileNotFoundError, FileExistsError) as error:
-        print(f"{type(error).__name__}: {error}", file=sys.stderr)
+    except _USER_ERRORS as error:
+        print(f"{type(error).__name__}: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     print(json.dumps(report, indent=2, ensure_ascii=False))
     return 0

@@ -87,11 +87,6 @@ class Contract:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
-    @property
-    def has_case_twins(self) -> bool:
-        """Whether two names differ only in case, which Spark by default takes for one column."""
-        return len({name.lower() for name in self.names}) < len(self.fields)
-
     def pick(self, names: Iterable[str]) -> list[Field]:
         declared = dict(self.fields)
         try:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.concurrency import side_by_side
 from shelfmark.contracts import Contract
-from shelfmark.jobs.ingest import session_for
 from shelfmark.sources.frames import local_frame
 from shelfmark.sources.tables import WriteReport, read_table
 
@@ -17,7 +16,7 @@ def describe_tables(spark: SparkSession, tables: Mapping[str, Contract]) -> Data
 
     def describe(path: str) -> list[tuple]:
         contract = tables[path]
-        table = read_table(session_for(spark, contract), path).select(*contract.names)
+        table = read_table(spark, path).select(*contract.names)
         counts = (f"count(`{name}`)" for name in table.columns)
         records, *filled = table.selectExpr("count(*)", *counts).first()
         types = dict(table.dtypes)

@@ -24,7 +24,7 @@ from shelfmark.jobs.load_reports import (
 )
 from shelfmark.jobs.scan import Scan, sum_up_rejected
 from shelfmark.operators.records import is_bad, is_good, parse_lines, quarantined, table_columns
-from shelfmark.session import sibling_session
+from shelfmark.session import session_for
 from shelfmark.sources.files import Files
 from shelfmark.sources.partitioned import PartitionedTable, batches
 from shelfmark.sources.sampling import Quota, leading_records
@@ -56,7 +56,7 @@ def load_table(
     and passes over everything else. With `own_dates`, records keep their own `updated_date` even
     in dated folders.
     """
-    spark = session_for(spark, contract)
+    spark = session_for(spark, contract.names)
     download = find_raw_files(spark, source)
     columns = ["record.*"] if own_dates else table_columns(contract.names)
     if limit:
@@ -95,7 +95,7 @@ def load_partitioned(
     makes it a trial with that many good records per folder, which a full load later replaces.
     """
     started = time.monotonic()
-    table = PartitionedTable(session_for(spark, contract), target)
+    table = PartitionedTable(session_for(spark, contract.names), target)
     if earlier := table.latest_note("fields"):
         contract.check_succeeds(Contract.of(contract.entity, **earlier))
     partitions = [p for p in find_partitions(spark, source) if p.is_before(before)]
@@ -143,13 +143,6 @@ def load_snapshot(
     return dict(side_by_side(spark, load, contracts))
 
 
-def session_for(spark: SparkSession, contract: Contract) -> SparkSession:
-    """A session that can write and read a table with this contract's columns."""
-    if contract.has_case_twins:
-        return sibling_session(spark, {"spark.sql.caseSensitive": "true"})
-    return spark
-
-
 def _trial_records(spark: SparkSession, quotas: Sequence[Quota], contract: Contract) -> DataFrame:
     return leading_records(spark, quotas, lambda raw: parse_lines(raw, contract).where(is_good()))
 

@@ -74,7 +74,7 @@ def generate_contracts(
     Keys that cannot be column names are left out, and the contract lists them.
     """
     quotas = {name_of(f): _share_out(spark, f, both_ends, sample_size) for f in _as_list(folders)}
-    sample = _read_sample(spark, dict(ChainMap(*quotas.values())))
+    sample = _read_sample(spark, dict(ChainMap(*quotas.values())), whole=not sample_size)
     fields = materialize(profile.infer_fields(sample), "inferred_fields")
 
     contracts = []
@@ -113,7 +113,7 @@ def _newest_records(
     return _read_sample(spark, quotas, whole=not size)
 
 
-def _read_sample(spark: SparkSession, quotas: dict[str, int], whole: bool = False) -> DataFrame:
+def _read_sample(spark: SparkSession, quotas: dict[str, int], whole: bool) -> DataFrame:
     """The first records of each partition folder, with `line_no` in the order of their lines."""
     wanted = [Quota(open_partition(spark, path).files, records) for path, records in quotas.items()]
     if empty := [path for path, quota in zip(quotas, wanted) if not quota.files]:

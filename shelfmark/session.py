@@ -1,6 +1,6 @@
 """Spark sessions with the settings the jobs work best with."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +31,10 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     for key, value in settings.items():
         sibling.conf.set(key, value)
     return sibling
+
+
+def session_for(spark: SparkSession, columns: Sequence[str]) -> SparkSession:
+    """A session that can hold these columns: by default, names that differ only in case clash."""
+    if len({name.lower() for name in columns}) < len(columns):
+        return sibling_session(spark, {"spark.sql.caseSensitive": "true"})
+    return spark

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfmark.session import session_for
 from shelfmark.sources.files import Files, literal_path, name_of
 from shelfmark.sources.snapshot import PARTITION_COLUMN, UNDATED, Partition
 
@@ -89,15 +90,18 @@ class PartitionedTable:
     def published(self) -> set[str]:
         return self._files.subfolder_names(self.root)
 
-    def read(self, schema: StructType | None = None, **options: object) -> DataFrame:
-        """All published rows, with the columns in their declared order."""
+    def read(
+        self, schema: StructType | None = None, only: str | None = None, **options: object
+    ) -> DataFrame:
+        """The published rows, or `only` those under a path pattern, with the columns in order."""
         schema = schema or self.schema()
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.root}")
         undated = f"{self.root}/{UNDATED}"
         folder = undated if self._files.exists(undated) else self.root
-        reader = self.spark.read.options(**options).schema(schema)
-        return reader.parquet(literal_path(folder)).selectExpr(*map("`{}`".format, schema.names))
+        reader = session_for(self.spark, schema.names).read.options(basePath=folder, **options)
+        rows = reader.schema(schema).parquet(only or literal_path(folder))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _page_paths(self) -> list[str]:
         return [file.path for file in self._files.listing(self._ledger).files]

@@ -1,8 +1,9 @@
 """Reading the first records of raw folders without reading the folders."""
 
-from collections import Counter
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from itertools import accumulate, takewhile
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from shelfmark.sources.files import StoredFile
 from shelfmark.sources.frames import lookup_frame
 from shelfmark.sources.snapshot import read_lines
 
-_FIRST_READ_BYTES = 16 << 20
+_FIRST_READ_BYTES = 2 << 20
 _GROWTH = 8
+# The largest limit that Spark accepts.
+_MAX_LIMIT = 2**31 - 1
 
 
 class Quota(NamedTuple):
@@ -23,6 +26,14 @@ class Quota(NamedTuple):
     records: int
 
 
+class _Opening(NamedTuple):
+    """What is read for a quota: `whole` files, then the first `lines` of at most one `cut` file."""
+
+    whole: Sequence[StoredFile]
+    cut: Sequence[StoredFile]
+    lines: int
+
+
 def leading_records(
     spark: SparkSession,
     quotas: Sequence[Quota],
@@ -31,37 +42,42 @@ def leading_records(
 ) -> DataFrame:
     """Per quota, the first raw lines that `keep` lets through.
 
-    Only the first files are opened. More are added while a quota is still short, so the cost
-    follows the size of the sample and not that of the folder.
+    Only the first files are opened, and of a large one only the start. More is read while a quota
+    is still short, so the cost follows the size of the sample and not that of the folder.
     """
-    budgets = [first_read_bytes] * len(quotas)
+    reach = [1] * len(quotas)
     while True:
-        opened = [_first_files(quota.files, budget) for quota, budget in zip(quotas, budgets)]
-        kept = _read(spark, quotas, opened, keep)
-        unfinished = [i for i, quota in enumerate(quotas) if len(opened[i]) < len(quota.files)]
-        found = Counter(dict(kept.groupBy("_quota").count().collect()) if unfinished else {})
-        short = [i for i in unfinished if found[i] < quotas[i].records]
+        opened = [_open(quota, first_read_bytes, far) for quota, far in zip(quotas, reach)]
+        kept = keep(_read(spark, opened)).join(_owners(spark, quotas, opened), "file_path")
+        unfinished = [i for i, q in enumerate(quotas) if len(opened[i].whole) < len(q.files)]
+        found = dict(kept.groupBy("_quota").count().collect()) if unfinished else {}
+        short = [i for i in unfinished if found.get(i, 0) < quotas[i].records]
         if not short:
             break
         for i in short:
-            budgets[i] = sum(file.size for file in opened[i]) * _GROWTH
+            reach[i] *= _GROWTH
     largest = max(quota.records for quota in quotas)
     ranked = first_per_group(kept, ["_quota"], ["file_path", "position"], largest)
     return ranked.where("place <= _records").drop("_quota", "_records", "place")
 
 
-def _first_files(files: Sequence[StoredFile], budget: int) -> Sequence[StoredFile]:
-    """The fewest leading files that reach `budget` bytes."""
-    below = takewhile(lambda total: total < budget, accumulate(file.size for file in files))
-    return files[: len(list(below)) + 1]
+def _open(quota: Quota, first_read_bytes: int, reach: int) -> _Opening:
+    totals = list(accumulate(file.size for file in quota.files))
+    fitting = bisect_right(totals, first_read_bytes * reach)
+    lines = min(2 * quota.records * reach, _MAX_LIMIT)
+    return _Opening(quota.files[:fitting], quota.files[fitting : fitting + 1], lines)
 
 
-def _read(
-    spark: SparkSession,
-    quotas: Sequence[Quota],
-    opened: Sequence[Sequence[StoredFile]],
-    keep: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    owners = [(file.path, i, quotas[i].records) for i, files in enumerate(opened) for file in files]
-    by_file = lookup_frame(spark, owners, file_path=str, _quota=int, _records=int)
-    return keep(read_lines(spark, (path for path, _, _ in owners))).join(by_file, "file_path")
+def _read(spark: SparkSession, opened: Sequence[_Opening]) -> DataFrame:
+    whole = read_lines(spark, (file.path for opening in opened for file in opening.whole))
+    starts = (read_lines(spark, [file.path]).limit(o.lines) for o in opened for file in o.cut)
+    return reduce(DataFrame.union, starts, whole)
+
+
+def _owners(spark: SparkSession, quotas: Sequence[Quota], opened: Sequence[_Opening]) -> DataFrame:
+    rows = [
+        (file.path, i, quotas[i].records)
+        for i, opening in enumerate(opened)
+        for file in (*opening.whole, *opening.cut)
+    ]
+    return lookup_frame(spark, rows, file_path=str, _quota=int, _records=int)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.session import session_for
 from shelfmark.sources.files import Files, literal_path
 from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE, PartitionedTable
 from shelfmark.sources.scratch import scratch_path
@@ -33,7 +34,8 @@ class WriteReport:
         return {name: getattr(self, name) for name in figures} | self.measured
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(literal_path(self.path))
+        reader = session_for(spark, self.schema.names).read
+        return reader.schema(self.schema).parquet(literal_path(self.path))
 
 
 def read_table(spark: SparkSession, source: str) -> DataFrame:
@@ -42,14 +44,10 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
     if not files.matches(source):
         raise FileNotFoundError(f"Nothing matches {source}")
     root = source.rpartition(f"/{PARTITION_PREFIX}")[0] or source
-    reader, schema = spark.read, None
-    if files.is_folder(root):
-        reader, schema = reader.option("basePath", root), PartitionedTable(spark, root).schema()
-    if schema and root == source:
-        return PartitionedTable(spark, root).read(schema)
-    if schema:
-        return reader.schema(schema).parquet(source).select(*schema.names)
-    table = reader.parquet(source)
+    options = {"basePath": root} if files.is_folder(root) else {}
+    if options and PartitionedTable(spark, root).schema():
+        return PartitionedTable(spark, root).read(only=None if source == root else source)
+    table = spark.read.options(**options).parquet(source)
     if PARTITION_COLUMN in table.columns:
         return table.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("string"))
     return table

@@ -85,6 +85,16 @@ def test_sampling_opens_more_files_only_while_records_are_short(spark, tmp_path)
     assert sorted(row.line for row in sample.collect()) == ['{"n": 0}', '{"n": 1}', '{"n": 2}']
 
 
+def test_sampling_stops_early_in_a_large_file(spark, tmp_path):
+    file = tmp_path / "0.gz"
+    write_raw(file, *["no record"] * 20, *({"n": number} for number in range(300_000)))
+    # Cut off on purpose: reading the file to its end would fail.
+    file.write_bytes(file.read_bytes()[:-1000])
+    quota = Quota(find_raw_files(spark, str(tmp_path)).files, 2)
+    sample = leading_records(spark, [quota], lambda raw: raw.where(is_object()), first_read_bytes=1)
+    assert sorted(row.line for row in sample.collect()) == ['{"n": 0}', '{"n": 1}']
+
+
 def test_tables_are_written_in_bounded_files_and_read_by_pattern(spark, tmp_path):
     report = write_table(spark.range(10).coalesce(1), str(tmp_path), max_rows_per_file=4)
     assert (report.rows, len(data_files(tmp_path))) == (10, 3)
