@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from shelfmark.functions.json_text import is_json_sql, parsed_sql
 from shelfmark.functions.templates import apply_to, let
 
-type Shape = type | dict[str, Shape] | list[Shape]
+Shape = type | dict[str, "Shape"] | list["Shape"]
 
 _SQL_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean"}
 _UNCHECKED_TYPES = {str: "string", int: "variant", float: "variant", bool: "variant"}

@@ -4,6 +4,7 @@ A function named `..._sql` takes SQL for its operands and returns SQL. It may re
 so operands must be cheap: a column or a name bound with `let`.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -21,8 +22,12 @@ def let(name: str, value: str, body: str) -> str:
 
 def apply_to(column: Column | str, template: Callable[[str], str]) -> Column:
     """Apply a SQL template to any column, evaluating the column once."""
-    body = F.expr(f"operand -> {template('operand')}")
-    return F.call_function("transform", F.array(column), body)[0]
+    body = template("operand")
+    # Binding costs a copy of the result. A plain name needs none, unless the template hides it.
+    is_name = isinstance(column, str) and column.isidentifier()
+    if is_name and column.lower() not in re.findall(r"\w+", body):
+        return F.expr(template(f"`{column}`"))
+    return F.call_function("transform", F.array(column), F.expr(f"operand -> {body}"))[0]
 
 
 def string_literal(text: str) -> str:

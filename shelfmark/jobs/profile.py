@@ -23,7 +23,7 @@ from shelfmark.sources.snapshot import RAW_SUFFIX, dated_folders, open_partition
 
 log = logging.getLogger(__name__)
 
-type Folders = str | Sequence[str]
+Folders = str | Sequence[str]
 
 
 class Comparison(NamedTuple):

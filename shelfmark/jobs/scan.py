@@ -23,7 +23,8 @@ class Scan:
         self._seen = Observation()
         parsed = parse_lines(read_evenly(spark, inputs), contract)
         untidy = F.collect_set(F.when(~is_good(), F.col("file_path"))).alias("files")
-        self.good = parsed.observe(self._seen, untidy).where(is_good())
+        # Spark prunes no columns below an observation, so the raw text is dropped by hand.
+        self.good = parsed.drop("line").observe(self._seen, untidy).where(is_good())
 
     @property
     def untidy_files(self) -> list[str]:

@@ -34,6 +34,7 @@ def pagerank(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 5e-
     than that fraction to any of them.
     """
     spark = adjacency.sparkSession
+    # Numbers are cheaper to shuffle than ids. They are stored, so a retry cannot change them.
     nodes = materialize(adjacency.withColumn("number", F.monotonically_increasing_id()), "nodes")
     edges = nodes.selectExpr("number", "explode(targets) AS node").join(
         nodes.selectExpr("node", "number AS target"), "node"

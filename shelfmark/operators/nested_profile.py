@@ -3,7 +3,6 @@
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,8 +41,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         occurrences, rows = Counter(), Counter()
         for column in batch.column_names:
-            for texts in batched(batch[column].drop_null().to_pylist(), _ROWS_PER_WALK):
-                for path, kind, owners in _walk(column, texts):
+            texts = batch[column].drop_null().to_pylist()
+            for start in range(0, len(texts), _ROWS_PER_WALK):
+                for path, kind, owners in _walk(column, texts[start : start + _ROWS_PER_WALK]):
                     occurrences[path, kind] += len(owners)
                     rows[path, kind] += len(set(owners))
         if rows:

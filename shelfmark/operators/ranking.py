@@ -22,7 +22,8 @@ def first_per_group(
     """Keep each group's first `count` rows and number them from 1 as `place`.
 
     A group is first cut down in salted slices, so the task that ranks it sees at most `count`
-    rows per slice.
+    rows per slice. A task's rows share a slice, so each task can drop its surplus before the
+    shuffle, and a task that is run again salts them the same way.
     """
 
     def leading(candidates: DataFrame, *group: str) -> DataFrame:

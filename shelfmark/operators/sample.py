@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from shelfmark.sources.frames import lookup_frame
 SAMPLE_SIZE = 1000
 _EARLY_FOLDERS = 3
 
-type Budget[Folder] = Callable[[Sequence[Folder], int], dict[Folder, int]]
+Folder = TypeVar("Folder")
+Budget = Callable[[Sequence[Folder], int], dict[Folder, int]]
 
 
-def newest_only[Folder](folders: Sequence[Folder], size: int) -> dict[Folder, int]:
+def newest_only(folders: Sequence[Folder], size: int) -> dict[Folder, int]:
     """Spend the whole sample on the last of the ordered folders."""
     return {folders[-1]: size}
 
 
-def both_ends[Folder](folders: Sequence[Folder], size: int) -> dict[Folder, int]:
+def both_ends(folders: Sequence[Folder], size: int) -> dict[Folder, int]:
     """Spend half on the newest folder and split the rest among up to three of the earliest.
 
     Fields that have since been dropped then show up beside the new ones. A share that a folder

@@ -19,7 +19,7 @@ from shelfmark.plans import (
     updates,
 )
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:

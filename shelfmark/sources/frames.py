@@ -26,7 +26,7 @@ def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], /, **columns: ty
     return F.broadcast(frame) if len(rows) <= _MAX_BROADCAST_ROWS else frame
 
 
-def frame_of[T](spark: SparkSession, kind: type[T], reports: Iterable[T]) -> DataFrame:
-    """One row per instance of a dataclass."""
+def frame_of(spark: SparkSession, kind: type, reports: Iterable) -> DataFrame:
+    """One row per instance of the dataclass `kind`."""
     columns = {field.name: (*get_args(field.type), field.type)[0] for field in fields(kind)}
     return local_frame(spark, map(astuple, reports), **columns)

@@ -5,7 +5,7 @@ may be swapped for one of another type, and any JSON text may be deliberately co
 """
 
 import json
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timezone
 from random import Random
 
 import pyarrow as pa
@@ -270,13 +270,14 @@ def write_catalogue(folder, contracts, seed=0):
     ]
     write("contract_drafts", drafts)
 
+    moments = [datetime(2026, 3, day, tzinfo=timezone.utc) for day in (1, 2, 3)]
     files = [
         {
             "root_id": root,
             "side": side,
             "rel_path": path,
             "size_bytes": maker.maybe(maker.randrange(3)),
-            "modified_at": maker.maybe(datetime(2026, 3, maker.randint(1, 3), tzinfo=UTC)),
+            "modified_at": maker.maybe(maker.choice(moments)),
         }
         for root in range(80)
         for side in ("input", "output")

@@ -65,6 +65,12 @@ def test_abstracts_can_be_rebuilt_from_any_expression_and_from_sql(spark):
     assert halves.selectExpr("rebuild_abstract('{' || entries || '}')").first()[0] == "a b"
 
 
+def test_a_column_may_be_named_like_a_variable_of_the_function(spark):
+    for name in ("entries", "Envelope", "key", "operand"):
+        indexes = text_frame(spark, ['{"a":[1],"a":[0]}'], name)
+        assert indexes.select(rebuild_abstract(name)).first()[0] == "a"
+
+
 def test_decode_nulls_only_what_is_wrong(spark):
     expected = {
         '[{"id":"a","years":[1,2],"other":0}]': [{"id": "a", "years": [1, 2]}],

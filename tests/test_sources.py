@@ -112,6 +112,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+
+
 def test_keyed_table_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = KeyedTable.create(spark.range(40).selectExpr("id", "0 AS v"), str(tmp_path), "id", 4)
     before = data_files(tmp_path)
