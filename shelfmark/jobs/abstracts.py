@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.derived import work_title_abstracts
 from shelfmark.sources.files import Files, name_of
 from shelfmark.sources.partitioned import PartitionedTable, batches
-from shelfmark.sources.snapshot import PARTITION_COLUMN, PARTITION_PREFIX, Partition, dated_folders
+from shelfmark.sources.snapshot import PARTITION_COLUMN, Partition, dated_folders
 from shelfmark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,8 @@ def build_abstracts(
     """Build one partition of abstracts per dated partition of the base table `source`.
 
     Output of earlier runs is read back and compared with the counts and checksum in the ledger.
-    What matches is left alone; what is unreadable, short or altered is built again. `before`
-    leaves the partitions from that date on for later.
+    What matches is left alone; what is unreadable or altered, or whose input has changed in size,
+    is built again. `before` leaves the partitions from that date on for later.
     """
     inputs = [
         Partition(Files(spark).listing(folder).files, [folder], name_of(folder))
@@ -50,12 +50,9 @@ def build_abstracts(
     inputs = [partition for partition in inputs if partition.is_before(before)]
 
     table = PartitionedTable(spark, target)
-    figures = table.finished()
-    found = _measure(table.read(ignoreCorruptFiles=True)) if figures else {}
-    actions = {p.name: BUILT for p in inputs} | {
-        name: SKIPPED if found.get(name, _NO_ROWS) == expected else REDONE
-        for name, expected in figures.items()
-    }
+    ledger = table.finished()
+    found = _measure(table.read(ignoreCorruptFiles=True)) if ledger else {}
+    actions = {p.name: _action(ledger.get(p.name), _entry(p, found)) for p in inputs}
 
     works = read_table(spark, source)
     for batch in batches(spark, [p for p in inputs if actions[p.name] != SKIPPED], batch_bytes):
@@ -63,12 +60,12 @@ def build_abstracts(
         rows = work_title_abstracts(chosen, carry=[PARTITION_COLUMN])
         staged = table.stage(rows)
         written = _measure(staged.rows)
-        entries = {partition.name: written.get(partition.name, _NO_ROWS) for partition in batch}
-        staged.publish(list(entries))
+        entries = {partition.name: _entry(partition, written) for partition in batch}
+        staged.publish(entries.keys())
         table.record(entries, rows.schema)
-        figures |= entries
+        ledger |= entries
 
-    reports = [_report(p.date, actions[p.name], figures[p.name]) for p in inputs]
+    reports = [_report(p.date, actions[p.name], ledger[p.name]) for p in inputs]
     log.info(
         "Abstracts in %s: %d of %d rows have one",
         target,
@@ -78,17 +75,27 @@ def build_abstracts(
     return reports
 
 
+def _entry(partition: Partition, measured: dict[str, dict]) -> dict:
+    return {"input_bytes": partition.size, **measured.get(partition.date, _NO_ROWS)}
+
+
+def _action(recorded: dict | None, present: dict) -> str:
+    if recorded is None:
+        return BUILT
+    return SKIPPED if recorded == present else REDONE
+
+
 def _report(date: str, action: str, figures: dict) -> AbstractsReport:
     rows, filled = figures["row_count"], figures["with_abstract"]
     return AbstractsReport(date, action, rows, filled, 100 * filled / max(rows, 1))
 
 
 def _measure(abstracts: DataFrame) -> dict[str, dict]:
-    """Counts and an order-independent checksum per partition, from a read of every column."""
+    """Counts and an order-independent checksum per date, from a read of every column."""
     figures = F.struct(
         F.count("*").alias("row_count"),
         F.count("abstract").alias("with_abstract"),
         F.sum(F.hash(*abstracts.columns)).alias("checksum"),
     )
     by_date = abstracts.groupBy(PARTITION_COLUMN).agg(figures).collect()
-    return {f"{PARTITION_PREFIX}{date}": measured.asDict() for date, measured in by_date}
+    return {date: measured.asDict() for date, measured in by_date}

@@ -87,8 +87,9 @@ def load_partitioned(
 ) -> LoadReport:
     """Load a download into a table with one partition per dated folder, or resume doing so.
 
-    Finished partitions are skipped; `before` leaves the folders from that date on for later. The
-    contract may have gained fields since an earlier run.
+    Finished partitions are skipped, unless their folder's files have changed in number or size.
+    `before` leaves the folders from that date on for later. The contract may have gained fields
+    since an earlier run.
 
     Bad lines go to the table `quarantine`. Without one, a folder with a bad line publishes
     nothing, and `BadLinesError` is raised once all folders have been tried. A `limit` above 0
@@ -101,7 +102,7 @@ def load_partitioned(
     partitions = [p for p in find_partitions(spark, source) if p.is_before(before)]
 
     load = _PartitionedLoad(table, contract, quarantine, limit)
-    reports = load.finished()
+    reports = load.finished(partitions)
     for batch in batches(spark, [p for p in partitions if p.name not in reports], batch_bytes):
         for report in load.run(batch):
             log.info("%s", report)
@@ -166,14 +167,16 @@ class _PartitionedLoad:
     quarantine: str | None = None
     limit: int = 0
 
-    def finished(self) -> dict[str, PartitionReport]:
-        """Partitions that need no work: in the ledger, still there, and no other kind of trial."""
+    def finished(self, partitions: Iterable[Partition]) -> dict[str, PartitionReport]:
+        """Partitions that the ledger has for the same input and whose output is still there."""
         published = self.table.published()
+        inputs = {p.name: (len(p.files), p.size) for p in partitions}
         reports = (PartitionReport(**entry) for entry in self.table.finished().values())
         return {
             report.partition: replace(report, status=SKIPPED)
             for report in reports
-            if report.limit in (0, self.limit)
+            if inputs.get(report.partition) == (report.files, report.input_bytes)
+            and report.limit in (0, self.limit)
             and (report.partition in published or not report.records)
         }
 
@@ -202,6 +205,7 @@ class _PartitionedLoad:
                     updated_date=partition.date,
                     status=LOADED if passed else FAILED,
                     files=len(partition.files),
+                    input_bytes=partition.size,
                     records=row_counts.get(partition.date, 0) if passed else 0,
                     bytes=staged.size(partition.name) if passed else 0,
                     seconds=partition.size * seconds_per_byte,
@@ -210,7 +214,8 @@ class _PartitionedLoad:
                 )
             )
         loaded = [report for report in reports if report.status == LOADED]
-        staged.publish([report.partition for report in loaded], replacing=[p.name for p in batch])
+        self.table.withdraw(report.partition for report in reports if report.status == FAILED)
+        staged.publish([report.partition for report in loaded])
         self.record(loaded, dated)
         return reports
 
@@ -229,15 +234,18 @@ class _PartitionedLoad:
 
     def _set_aside(self, scan: Scan, batch: Sequence[Partition], dated: bool) -> dict:
         """Quarantine the batch's bad lines, if asked to, and sum up its rejected lines by date."""
+        names = [partition.name for partition in batch]
+        aside = PartitionedTable(self.table.spark, self.quarantine) if self.quarantine else None
         if not scan.untidy_files:
+            if aside:
+                aside.withdraw(names)
             return {}
         rejected = scan.rejected().persist()
         try:
-            if self.quarantine:
-                table = PartitionedTable(self.table.spark, self.quarantine)
+            if aside:
                 bad = quarantined(rejected).withColumn(PARTITION_COLUMN, F.col("folder_date"))
-                table.stage(bad, dated).publish([partition.name for partition in batch])
-                table.record({}, bad.schema)
+                aside.stage(bad, dated).publish(names)
+                aside.record({}, bad.schema)
             return sum_up_rejected(rejected)
         finally:
             rejected.unpersist()

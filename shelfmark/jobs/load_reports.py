@@ -17,6 +17,7 @@ class PartitionReport:
     updated_date: str | None
     status: str
     files: int
+    input_bytes: int
     records: int
     bytes: int
     seconds: float

@@ -89,5 +89,4 @@ class KeyedTable:
         staging.discard()
 
     def _swap_in(self, staging: str) -> None:
-        names = self._files.subfolder_names(staging)
-        swap_in(self._files, staging, self.root, names, replacing=names)
+        swap_in(self._files, staging, self.root, self._files.subfolder_names(staging))

@@ -10,13 +10,13 @@ from an earlier run is ever deleted: `_staging` and `_replaced` can be expired b
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfmark.session import session_for
-from shelfmark.sources.files import Files, literal_path, name_of
+from shelfmark.sources.files import Files, literal_path
 from shelfmark.sources.snapshot import PARTITION_COLUMN, UNDATED, Partition
 
 MAX_ROWS_PER_FILE = 10_000_000
@@ -40,15 +40,18 @@ def batches(
         yield batch
 
 
-def swap_in(
-    files: Files, staging: str, root: str, names: Iterable[str], replacing: Iterable[str]
-) -> None:
-    """Set the subfolders `replacing` of `root` aside, then move in those `names` of `staging`."""
-    old = files.subfolder_names(root).intersection(replacing)
-    new = files.subfolder_names(staging).intersection(names)
-    attic = f"{root}/_replaced/{name_of(staging)}"
-    files.move_all({f"{root}/{name}": f"{attic}/{name}" for name in old})
-    files.move_all({f"{staging}/{name}": f"{root}/{name}" for name in new})
+def set_aside(files: Files, root: str, names: Iterable[str]) -> None:
+    """Move those of the named subfolders that a table has out of its readers' sight."""
+    attic = files.fresh_folder(f"{root}/_replaced", "run").path
+    found = files.subfolder_names(root).intersection(names)
+    files.move_all({f"{root}/{name}": f"{attic}/{name}" for name in found})
+
+
+def swap_in(files: Files, staging: str, root: str, names: Collection[str]) -> None:
+    """Replace the named subfolders of a table by their staged versions, or by nothing."""
+    set_aside(files, root, names)
+    staged = files.subfolder_names(staging).intersection(names)
+    files.move_all({f"{staging}/{name}": f"{root}/{name}" for name in staged})
 
 
 class PartitionedTable:
@@ -67,6 +70,9 @@ class PartitionedTable:
             self._files.make_folder(self._ledger)
         return StagedPartitions(self.root, rows, dated)
 
+    def withdraw(self, names: Iterable[str]) -> None:
+        set_aside(self._files, self.root, names)
+
     def record(self, entries: dict[str, dict], schema: StructType, **notes: object) -> None:
         """Note published partitions as finished, each with its figures."""
         page = {"schema": schema.jsonValue(), "partitions": entries, **notes}
@@ -130,10 +136,7 @@ class StagedPartitions:
     def size(self, name: str) -> int:
         return self._files.size(f"{self._folder.path}/{name}")
 
-    def publish(self, names: Sequence[str], replacing: Sequence[str] = ()) -> None:
-        """Put the named partitions in place of their old selves and of those `replacing`.
-
-        Any other staged partitions are thrown away.
-        """
-        swap_in(self._files, self._folder.path, self._root, names, [*names, *replacing])
+    def publish(self, names: Collection[str]) -> None:
+        """Put the named partitions in place of their old selves, and throw any others away."""
+        swap_in(self._files, self._folder.path, self._root, names)
         self._folder.discard()

@@ -13,7 +13,7 @@ from shelfmark.sources.files import StoredFile
 from shelfmark.sources.frames import lookup_frame
 from shelfmark.sources.snapshot import read_lines
 
-_FIRST_READ_BYTES = 2 << 20
+_FIRST_READ_BYTES = 4 << 20
 _GROWTH = 8
 # The largest limit that Spark accepts.
 _MAX_LIMIT = 2**31 - 1

@@ -161,6 +161,17 @@ def test_a_restart_redoes_only_what_the_ledger_lacks(
     assert_quarantined(spark, quarantine)
 
 
+def test_a_folder_that_changed_is_loaded_again(spark, source, target, quarantine):
+    job = (spark, source, target, CONTRACT, quarantine)
+    load_partitioned(*job)
+    write_raw(f"{source}/updated_date={JANUARY}/late.gz", {"id": "late"})
+    write_raw(f"{source}/updated_date={MARCH}/0.gz", {"id": "repaired"})
+    assert statuses(load_partitioned(*job)) == ["loaded", "skipped", "loaded"]
+    added = [("late", JANUARY, None, None), ("repaired", MARCH, None, None)]
+    assert rows_of(read_table(spark, target)) == ALL_ROWS + added
+    assert [row.folder_date for row in read_table(spark, quarantine).collect()] == [FEBRUARY]
+
+
 def test_a_full_load_replaces_a_trial(spark, source, target, quarantine):
     trial = load_partitioned(spark, source, target, CONTRACT, limit=2)
     assert [partition.records for partition in trial.partitions] == [1, 2, 0]
