@@ -43,6 +43,7 @@ _ARGUMENTS = {
     "--limit": {"type": _count, "default": 0, "help": "make a trial with this many records"},
     "--own-dates": {"action": "store_true", "help": "do not take updated_date from the folders"},
     "--before": {"help": "leave the folders from this date on for a later run"},
+    "--verify": {"action": "store_true", "help": "recount finished partitions, redo damaged ones"},
     "--partition": {"help": "folder to sample, such as updated_date=2026-01-06 (default: newest)"},
     "--sample-size": {"type": _count, "default": SAMPLE_SIZE, "help": "records; 0 for all"},
     "--native-key": {"help": "for work_ids: the member of `ids` that has the catalogue's own id"},
@@ -68,7 +69,7 @@ def load(spark: SparkSession, contract: str, **options) -> object:
     return ingest.load_table(spark, contract=declared, **options).summary
 
 
-@_command("source", "target", "--contract", "--quarantine", "--limit", "--before")
+@_command("source", "target", "--contract", "--quarantine", "--limit", "--before", "--verify")
 def load_partitioned(spark: SparkSession, contract: str, **options) -> object:
     """Load a download with one partition per dated folder, or resume doing so."""
     declared = contract_files.read_contract(spark, contract)

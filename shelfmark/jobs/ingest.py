@@ -26,10 +26,11 @@ from shelfmark.jobs.scan import Scan, sum_up_rejected
 from shelfmark.operators.records import is_bad, is_good, parse_lines, quarantined, table_columns
 from shelfmark.session import session_for
 from shelfmark.sources.files import Files
-from shelfmark.sources.partitioned import PartitionedTable, batches
+from shelfmark.sources.partitioned import PartitionedTable, batches, row_counts
 from shelfmark.sources.sampling import Quota, leading_records
 from shelfmark.sources.snapshot import (
     PARTITION_COLUMN,
+    UNDATED,
     Partition,
     find_partitions,
     find_raw_files,
@@ -83,13 +84,14 @@ def load_partitioned(
     quarantine: str | None = None,
     limit: int = 0,
     before: str | None = None,
+    verify: bool = False,
     batch_bytes: int | None = None,
 ) -> LoadReport:
     """Load a download into a table with one partition per dated folder, or resume doing so.
 
-    Finished partitions are skipped, unless their folder's files have changed in number or size.
-    `before` leaves the folders from that date on for later. The contract may have gained fields
-    since an earlier run.
+    Finished partitions are skipped, unless their folder's files have changed in number or size or,
+    with `verify`, some of their rows can no longer be counted. `before` leaves the folders from
+    that date on for later. The contract may have gained fields since an earlier run.
 
     Bad lines go to the table `quarantine`. Without one, a folder with a bad line publishes
     nothing, and `BadLinesError` is raised once all folders have been tried. A `limit` above 0
@@ -103,6 +105,8 @@ def load_partitioned(
 
     load = _PartitionedLoad(table, contract, quarantine, limit)
     reports = load.finished(partitions)
+    if verify and reports:
+        reports = load.intact(reports)
     for batch in batches(spark, [p for p in partitions if p.name not in reports], batch_bytes):
         for report in load.run(batch):
             log.info("%s", report)
@@ -180,6 +184,11 @@ class _PartitionedLoad:
             and (report.partition in published or not report.records)
         }
 
+    def intact(self, reports: dict[str, PartitionReport]) -> dict[str, PartitionReport]:
+        """The finished partitions whose readable files hold as many rows as the ledger says."""
+        found = row_counts(self.table.read(ignoreCorruptFiles=True), dated=UNDATED not in reports)
+        return {name: r for name, r in reports.items() if found.get(r.updated_date, 0) == r.records}
+
     def run(self, batch: Sequence[Partition]) -> list[PartitionReport]:
         """Stage a batch of partitions in one Spark job, then publish those that passed."""
         started = time.monotonic()
@@ -193,7 +202,7 @@ class _PartitionedLoad:
             staged = self.table.stage(self._rows(scan.good, dated), dated)
             rejects = self._set_aside(scan, batch, dated)
 
-        row_counts = staged.row_counts()
+        written = row_counts(staged.rows, dated)
         seconds_per_byte = (time.monotonic() - started) / max(sum(p.size for p in batch), 1)
         reports = []
         for partition in batch:
@@ -206,7 +215,7 @@ class _PartitionedLoad:
                     status=LOADED if passed else FAILED,
                     files=len(partition.files),
                     input_bytes=partition.size,
-                    records=row_counts.get(partition.date, 0) if passed else 0,
+                    records=written.get(partition.date, 0) if passed else 0,
                     bytes=staged.size(partition.name) if passed else 0,
                     seconds=partition.size * seconds_per_byte,
                     limit=self.limit,

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.nested import decode
-from shelfmark.functions.templates import apply_to
 from shelfmark.functions.words import words
 from shelfmark.operators.works import current_works, source_id
 from shelfmark.sources.scratch import materialize
@@ -66,7 +65,8 @@ def match_names(works: DataFrame, from_year: int) -> DataFrame:
     return (
         mentions.where("NOT is_early AND written IS NOT NULL")
         .withColumnRenamed("author_id", "actual_author_id")
-        .selectExpr(*mention, "array_join(written, ' ') AS name", "inline(contexts)")
+        .select(*mention, _lookup_spelling("written").alias("name"), "contexts")
+        .select(*mention, "name", F.inline("contexts"))
         .join(clues, ["name", "context"], "left")
         .groupBy(*mention, "author_id")
         .agg(F.expr("sum(CAST(weight * reliability AS DECIMAL(18, 9))) AS votes"))
@@ -81,13 +81,15 @@ def _name_parts(name: str) -> Column:
 
 
 def _spellings(parts: str) -> Column:
-    """A name in full, and as its first initial and family name."""
-    return apply_to(
-        parts,
-        lambda name: f"""IF(size({name}) > 0,
-            array(array_join({name}, ' '), left({name}[0], 1) || ' ' || element_at({name}, -1)),
-            array())""",
-    )
+    """A name in full, and as its first initial and family name, each with its words sorted."""
+    short = f"array(left({parts}[0], 1), element_at({parts}, -1))"
+    both = f"transform(array({parts}, {short}), name -> array_join(sort_array(name), ' '))"
+    return F.expr(f"IF(size({parts}) > 0, {both}, array())")
+
+
+def _lookup_spelling(parts: str) -> Column:
+    """The short spelling if the name starts with an initial, and otherwise the full one."""
+    return F.get(_spellings(parts), F.expr(f"IF(length(get({parts}, 0)) = 1, 1, 0)"))
 
 
 def _learn_clues(mentions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Iterative graph algorithms over edges of (src, dst).
 
-Every pass is stored in the shared checkpoint folder, so a lost executor costs at most one pass,
+Progress is stored in the shared checkpoint folder, so a lost executor costs a few steps at most,
 and messages to a node are combined in each task before they are shuffled.
 """
 

@@ -40,6 +40,11 @@ def batches(
         yield batch
 
 
+def row_counts(rows: DataFrame, dated: bool) -> dict[str | None, int]:
+    """A stored table's rows per partition date, which Parquet answers from its footers."""
+    return dict(rows.groupBy(PARTITION_COLUMN).count().collect()) if dated else {None: rows.count()}
+
+
 def set_aside(files: Files, root: str, names: Iterable[str]) -> None:
     """Move those of the named subfolders that a table has out of its readers' sight."""
     attic = files.fresh_folder(f"{root}/_replaced", "run").path
@@ -127,12 +132,6 @@ class StagedPartitions:
             writer.parquet(f"{self._folder.path}/{UNDATED}")
         self.rows = PartitionedTable(rows.sparkSession, self._folder.path).read(rows.schema)
 
-    def row_counts(self) -> dict[str | None, int]:
-        """Rows per date, which Parquet answers from its footers."""
-        if self._files.exists(f"{self._folder.path}/{UNDATED}"):
-            return {None: self.rows.count()}
-        return dict(self.rows.groupBy(PARTITION_COLUMN).count().collect())
-
     def size(self, name: str) -> int:
         return self._files.size(f"{self._folder.path}/{name}")
 

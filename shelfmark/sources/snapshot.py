@@ -159,6 +159,7 @@ def write_snapshot(
         .sortWithinPartitions("target", "line_no")
         .drop("line_no")
         .write.partitionBy("target")
+        .option("maxRecordsPerFile", 0)
         .text(staging.path, compression="gzip")
     )
     parts = files.matches(f"{literal_path(staging.path)}/*/*")

@@ -172,6 +172,14 @@ def test_a_folder_that_changed_is_loaded_again(spark, source, target, quarantine
     assert [row.folder_date for row in read_table(spark, quarantine).collect()] == [FEBRUARY]
 
 
+def test_verifying_finds_a_damaged_partition(spark, source, target, quarantine):
+    job = (spark, source, target, CONTRACT, quarantine)
+    load_partitioned(*job)
+    max(data_files(target)).write_bytes(b"made-up damage")
+    assert statuses(load_partitioned(*job, verify=True)) == ["skipped", "loaded", "skipped"]
+    assert rows_of(read_table(spark, target)) == ALL_ROWS
+
+
 def test_a_full_load_replaces_a_trial(spark, source, target, quarantine):
     trial = load_partitioned(spark, source, target, CONTRACT, limit=2)
     assert [partition.records for partition in trial.partitions] == [1, 2, 0]

@@ -73,6 +73,25 @@ def test_most_known_authors_are_matched(spark, large):
     assert sum(right) / len(right) >= 0.8
 
 
+def test_namesakes_are_told_apart_by_their_institutions(spark, awkward, tmp_path):
+    def work(year, *people):
+        items = [
+            {"raw_author_name": name, "author": {"id": author}, "institutions": [{"id": place}]}
+            for name, author, place in people
+        ]
+        dates = {"updated_date": "2026-01-01", "publication_year": year}
+        return {"id": f"W{year}", "authorships": json.dumps(items), **dates}
+
+    # The people are made up for the test.
+    known = [("Tilo Marsh", "first", "north"), ("Tilo Marsh", "second", "south")]
+    spellings = ["MARSH, Tilo", "Marsh Tilo", "T. K. Marsh", "Marsh T."]
+    recent = [(name, author, place) for name in spellings for _, author, place in known]
+    works = [work(2020, *known), work(2024, *recent, ("Tova Marsh", None, "north"))]
+    rows = models.match_author_names(spark, rewritten(awkward, tmp_path, works)).collect()
+    assert [row.predicted_author_id for row in rows] == [row.actual_author_id for row in rows]
+    assert len(rows) == 9
+
+
 def test_themes_follow_research_fields(spark, large):
     rows = models.discover_abstract_themes(spark, large.data_dir).collect()
     pairs = [(row.main_theme, field(large.current[row.work_id])) for row in rows]

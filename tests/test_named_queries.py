@@ -1,5 +1,6 @@
 """Every named query with an exact answer, against its brute-force version and its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -14,15 +15,27 @@ from tests.support import assert_same_rows, physical_plan
 BRUTE_FORCE = queries_of(derived, schema, quality, storage, updates, streams, indicators, networks)
 
 
-@cache
-def answer(spark, name, data_dir):
-    frame = named_queries()[name](spark, data_dir)
-    return frame, frame.collect()
+@pytest.fixture(scope="session")
+def answer(spark, request):
+    """A query's frame and rows. To save time, all selected queries run side by side."""
+    cases = (item for item in request.session.items if item.module.__name__ == __name__)
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+
+    def run(name, data_dir):
+        frame = named_queries()[name](spark, data_dir)
+        return frame, frame.collect()
+
+    @cache
+    def run_all(data_dir):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, data_dir) for name in names}
+
+    return lambda name, data_dir: run_all(data_dir)[name].result()
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_matches_brute_force(spark, tables, name):
-    frame, rows = answer(spark, name, tables.data_dir)
+def test_query_matches_brute_force(answer, tables, name):
+    frame, rows = answer(name, tables.data_dir)
     assert rows
     assert_same_rows(rows, BRUTE_FORCE[name](tables))
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
@@ -30,9 +43,9 @@ def test_query_matches_brute_force(spark, tables, name):
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, sample_data, name):
+def test_query_matches_its_sql(answer, sample_data, name):
     data_dir = str(sample_data / "sf0.01")
-    frame, rows = answer(spark, name, data_dir)
+    frame, rows = answer(name, data_dir)
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)
