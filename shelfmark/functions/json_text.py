@@ -8,6 +8,7 @@ from pyspark.sql import Column
 
 from shelfmark.functions.templates import apply_to, let
 
+# How the `then` of `parsed_sql` refers to the parsed value.
 PARSED = "envelope.content[0]"
 
 _STRICT_OPTIONS = """map(
@@ -18,16 +19,20 @@ _STRICT_OPTIONS = """map(
 # Values nested up to this deep are cut out as written; deeper ones are spelled anew by Spark.
 _VERBATIM_DEPTH = 16
 
-STRING_PATTERN = r'"(?>[^"\\\x00-\x1f]*)(?:\\.(?>[^"\\\x00-\x1f]*))*+"'
+# The patterns find where values start and end, without backtracking. Spark's parser checks the
+# grammar; they only refuse what it would forgive: control characters and single quotes (\x27).
+STRING_PATTERN = r'"(?>[^"\\\x00-\x1f]*)(?:\\[^\x27](?>[^"\\\x00-\x1f]*))*+"'
 LITERAL_PATTERN = r"[\w.+-]++"
 
 
 def _container_pattern(depth: int) -> str:
+    """Brackets around strings, other characters but single quotes, and shallower containers."""
     inner = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
     return rf'[\[{{](?:{STRING_PATTERN}|[^"\x27\[\]{{}}]++{inner})*+[\]}}]'
 
 
 VALUE_PATTERN = f"{STRING_PATTERN}|{LITERAL_PATTERN}|{_container_pattern(_VERBATIM_DEPTH)}"
+# Each match starts where the last one ended, and is followed by a comma or the final brace.
 _MEMBER_PATTERN = rf"\G\s*[{{,]\s*{STRING_PATTERN}\s*:\s*({VALUE_PATTERN})\s*(?=,|\}}[ \t\r\n]*\z)"
 
 
@@ -49,7 +54,11 @@ def is_json_sql(text: str) -> str:
 
 
 def members_sql(text: str) -> str:
-    """SQL for `members`."""
+    """SQL for `members`: keys come from the parser, and their values from the pattern.
+
+    If the two do not pair up, the object is empty, too deep or not strictly valid, and a strict
+    parse decides which.
+    """
     respelled = f"""transform(
         map_entries(from_json({text}, 'map<string, variant>')),
         entry -> struct(entry.key AS key, coalesce(to_json(entry.value), 'null') AS json))"""

@@ -53,7 +53,6 @@ def keep_latest(lines: DataFrame, contract: Contract, target: str, checkpoint: s
     arriving = good.where("record.id IS NOT NULL").selectExpr(
         "record.*", *records.LINE_ORDER, "1L AS records_seen", "'' AS merged_by"
     )
-    schema = arriving.schema
     row = F.struct(*(name for name in contract.names if name != "id"), *records.LINE_ORDER)
     newest = F.max_by(row, F.struct("updated_date", *records.LINE_ORDER)).alias("newest")
 
@@ -71,7 +70,7 @@ def keep_latest(lines: DataFrame, contract: Contract, target: str, checkpoint: s
         table.replace(fresh.rows, combined(known.unionByName(fresh.rows), mark))
         fresh.discard()
 
-    table = KeyedTable.open_or_create(lines.sparkSession, target, schema, "id")
+    table = KeyedTable.open_or_create(lines.sparkSession, target, arriving.schema, "id")
     _drain(checkpoint, latest=arriving.writeStream.foreachBatch(merge))
     return table.read()
 

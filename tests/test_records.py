@@ -70,6 +70,7 @@ def test_every_line_gets_a_verdict(spark):
         **dict.fromkeys(["", " \t"], "blank"),
         **dict.fromkeys(["null", "[{}]", "1", '"{}"'], "not_object"),
         **dict.fromkeys([*invalid, '{"x":"a\tb"}', '{"x":["\\q"]}', "\u00a0"], "invalid_json"),
+        '{"x":"it\\\'s"}': "invalid_json",
         '{"n":1,"n":"x"}': "misfit",
     }
     found = parse(spark, list(expected), Contract.of("things", n="int"))
