@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.nested import decode
 from shelfmark.operators import graph
-from shelfmark.operators.pairs import listed_pairs
+from shelfmark.operators.pairs import listed_pairs, shared_items, with_both_ends
 from shelfmark.operators.works import (
     CitationGraph,
     author_ids,
     current_works,
-    distinct_nested_items,
+    distinct_items,
     listed_works,
+    nested_items,
 )
 from shelfmark.sources.scratch import materialize
 
@@ -37,14 +38,15 @@ def coauthor_edges(works: DataFrame) -> DataFrame:
 
 def country_collaboration(works: DataFrame) -> DataFrame:
     """Pairs of countries that share works, with the cosine strength of their tie."""
-    listed = distinct_nested_items(decode("authorships", [{"countries": [str]}])["countries"])
+    team = decode("authorships", [{"countries": [str]}])
+    listed = distinct_items(nested_items(team["countries"]))
     # Most works repeat a few sets of countries, so pairs are formed once per distinct set.
     sets = current_works(works, countries=F.sort_array(listed)).groupBy("countries").count()
     sets = materialize(sets, "country_sets")
     joint = listed_pairs(sets, "countries").groupBy("a", "b").agg(F.sum("count").alias("joint"))
     each = sets.select(F.explode("countries").alias("node"), "count")
     totals = each.groupBy("node").agg(F.sum("count").alias("total"))
-    return _with_both_ends(joint, totals).selectExpr(
+    return with_both_ends(joint, totals).selectExpr(
         "a AS country_a",
         "b AS country_b",
         "joint AS joint_works",
@@ -73,7 +75,7 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
         .agg(F.collect_list("cited").alias("together"))
     )
     met = listed_pairs(materialize(lists, "lists"), "together").groupBy("a", "b").count()
-    candidates = _with_both_ends(met, cited_works).selectExpr(
+    candidates = with_both_ends(met, cited_works).selectExpr(
         "a",
         "b",
         "count",
@@ -91,22 +93,15 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
 
 
 def work_disruption(works: DataFrame) -> DataFrame:
-    """Per work that cites and is cited: do its citers drop its references (1) or keep them (-1)?
-
-    Whether a citer shares a reference with the work is tested from the shorter of their two
-    lists, so a huge list is never copied to each of its many neighbours.
-    """
+    """Per work that cites and is cited: do its citers drop its references (1) or keep them (-1)?"""
     citations = materialize(CitationGraph(works).citations(), "citations")
-    lists = citations.groupBy("citing").agg(
-        F.collect_list("cited").alias("listed"), F.count("*").alias("length")
-    )
-    lists = materialize(lists.withColumnRenamed("citing", "node"), "lists")
-    ends = _with_both_ends(citations.selectExpr("citing AS a", "cited AS b"), lists.drop("listed"))
-    sides = ends.selectExpr(
-        "a", "b", "IF(length_a < length_b, a, b) AS node", "IF(length_a < length_b, b, a) AS citing"
+    # A group is what is left of one record's reference list.
+    lists = citations.groupBy(F.col("citing").alias("node")).agg(
+        F.collect_list("cited").alias("items")
     )
-    probes = sides.join(lists, "node").selectExpr("a", "b", "citing", "explode(listed) AS cited")
-    sharing = probes.join(citations, ["citing", "cited"], "left_semi").select("a", "b").distinct()
+    lists = materialize(lists, "lists")
+    pairs = citations.selectExpr("citing AS a", "cited AS b")
+    sharing = shared_items(pairs, lists).select("a", "b").distinct()
     tallies = citations.selectExpr("cited AS node", "1 AS cites", "0 AS shares").union(
         sharing.selectExpr("b", "0", "1")
     )
@@ -199,11 +194,3 @@ def identifier_clusters(works: DataFrame) -> DataFrame:
     return graph.connected_components(entries.selectExpr("work_id AS node"), edges).selectExpr(
         "node AS work_id", "component AS cluster_id", "size AS cluster_size"
     )
-
-
-def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join the columns of `nodes` to both `a` and `b`, as `<column>_a` and `<column>_b`."""
-    for end in ("a", "b"):
-        names = [end if name == "node" else f"{name}_{end}" for name in nodes.columns]
-        pairs = pairs.join(nodes.toDF(*names), end)
-    return pairs

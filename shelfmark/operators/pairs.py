@@ -1,4 +1,4 @@
-"""Pairs from the lists of single records, for results that consist of those pairs."""
+"""Pairs of nodes, in columns `a` and `b`, and the lists of single records that link them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ TILE_SIZE = 128
 def listed_pairs(rows: DataFrame, items: str, tile_size: int = TILE_SIZE) -> DataFrame:
     """Replace the list `items`, of distinct values, by one row per pair `a` < `b` from it.
 
-    A short list is expanded where it lies. A long one is cut into square tiles that are spread
-    over the cluster first, so no row and no task has to produce all pairs of a huge list.
+    This is only for results that consist of those pairs. A short list is expanded where it lies. A
+    long one is cut into square tiles that are spread over the cluster first, so no row and no task
+    has to produce all pairs of a huge list.
     """
     others = [name for name in rows.columns if name != items]
     size = F.array_size(items)
@@ -37,3 +38,26 @@ def listed_pairs(rows: DataFrame, items: str, tile_size: int = TILE_SIZE) -> Dat
         .where("a < b")
         .select("a", "b", *others)
     )
+
+
+def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join the columns of each `node` to both `a` and `b`, as `<column>_a` and `<column>_b`."""
+    for end in ("a", "b"):
+        names = [end if name == "node" else f"{name}_{end}" for name in nodes.columns]
+        pairs = pairs.join(nodes.toDF(*names), end)
+    return pairs
+
+
+def shared_items(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row of (a, b, item) per item that both nodes of a pair have in their `items`.
+
+    The shorter of the two lists is looked up in the longer, so a huge list is never copied to each
+    of its node's many pairs.
+    """
+    lengths = lists.selectExpr("node", "size(items) AS length").where("length > 0")
+    sides = with_both_ends(pairs, lengths).selectExpr(
+        "a", "b", "IF(length_a < length_b, a, b) AS node", "IF(length_a < length_b, b, a) AS other"
+    )
+    probes = sides.join(lists, "node").selectExpr("a", "b", "other", "explode(items) AS item")
+    held = lists.selectExpr("node AS other", "explode(items) AS item")
+    return probes.join(held, ["other", "item"], "left_semi").select("a", "b", "item")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.nested import decode
+from shelfmark.operators.pairs import shared_items
 from shelfmark.operators.works import (
     CitationGraph,
     author_ids,
     citation_count,
     current_works,
     distinct_items,
-    distinct_nested_items,
+    nested_items,
 )
 
 
@@ -18,13 +19,16 @@ def author_metrics(works: DataFrame) -> DataFrame:
     """Per author: works, first-author works, career span, citations, h-index and i10-index."""
     authorships = decode("authorships", [{"author_position": str, "author": {"id": str}}])
     papers = current_works(works, "publication_year", cited=citation_count(), team=authorships)
-    credits = papers.withColumn(
-        "leads", F.expr("filter(team, item -> item.author_position = 'first').author.id")
-    ).withColumn("author_id", F.explode(distinct_items("team.author.id")))
+    credits = (
+        papers.selectExpr("work_id", "publication_year", "cited", "inline(team)")
+        .where("author.id IS NOT NULL")
+        .groupBy("work_id", "publication_year", "cited", F.col("author.id").alias("author_id"))
+        .agg(F.expr("bool_or(author_position = 'first') AS leads"))
+    )
     # The h-index needs an order, but only over an author's distinct citation counts.
     levels = credits.groupBy("author_id", "cited").agg(
         F.count("*").alias("works"),
-        F.expr("count_if(array_contains(leads, author_id)) AS led"),
+        F.count_if("leads").alias("led"),
         F.min("publication_year").alias("first_year"),
         F.max("publication_year").alias("last_year"),
     )
@@ -50,12 +54,9 @@ def author_self_citations(works: DataFrame) -> DataFrame:
     received = network.works.join(network.received(), "work_id", "left").selectExpr(
         "explode(authors) AS author_id", "coalesce(citations, 0) AS citations", "0 AS own"
     )
-    cited_teams = network.works.selectExpr("work_id AS cited", "authors AS cited_authors")
-    own = (
-        network.mentions("authors")
-        .join(cited_teams, "cited")
-        .selectExpr("explode(array_intersect(authors, cited_authors))", "0", "1")
-    )
+    pairs = network.mentions().selectExpr("citing AS a", "cited AS b")
+    teams = network.works.selectExpr("work_id AS node", "authors AS items")
+    own = shared_items(pairs, teams).selectExpr("item AS author_id", "0 AS citations", "1 AS own")
     return (
         received.union(own)
         .groupBy("author_id")
@@ -78,9 +79,10 @@ def author_moves(works: DataFrame) -> DataFrame:
         ),
     )
     yearly = (
-        current_works(works, "publication_year", posts=F.array_distinct(posts))
-        .selectExpr("publication_year AS to_year", "inline(posts)")
+        current_works(works, "publication_year", posts=posts)
+        .selectExpr("work_id", "publication_year AS to_year", "inline(posts)")
         .dropna()
+        .distinct()
         .groupBy("author_id", "to_year", "institution_id")
         .count()
         .groupBy("author_id", "to_year")
@@ -127,14 +129,21 @@ def institution_lineage_rollup(works: DataFrame, institutions: DataFrame) -> Dat
     `institutions` has one row of (id, display_name, country_code) per institution.
     """
     authorships = decode("authorships", [{"institutions": [{"id": str, "lineage": [str]}]}])
-    named = distinct_nested_items(authorships["institutions"])
-    credited = distinct_items(F.concat("named.id", F.flatten(F.array_compact("named.lineage"))))
+    bodies = works.withColumn("bodies", nested_items(authorships["institutions"]))
+    papers = current_works(
+        bodies,
+        cited=citation_count(),
+        direct=distinct_items("bodies.id"),
+        above=distinct_items(nested_items("bodies.lineage")),
+    )
+    # The union lists the directly named institutions first.
+    credited = "posexplode(array_union(direct, above)) AS (place, id)"
     totals = (
-        current_works(works, cited=citation_count(), named=named)
-        .select("cited", F.col("named.id").alias("direct"), F.explode(credited).alias("id"))
+        papers.withColumn("direct_count", F.size("direct"))
+        .selectExpr("cited", "direct_count", credited)
         .groupBy("id")
         .agg(
-            F.expr("count_if(array_contains(direct, id)) AS direct_works"),
+            F.expr("count_if(place < direct_count) AS direct_works"),
             F.count("*").alias("total_works"),
             F.sum("cited").alias("total_citations"),
         )

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.contracts import COLUMN_TYPES, FIELD_NAME_PATTERN
 from shelfmark.functions.abstracts import audit_index, rebuild_abstract
 from shelfmark.functions.nested import decode
-from shelfmark.operators.works import (
-    CitationGraph,
-    current_works,
-    distinct_items,
-    distinct_nested_items,
-)
+from shelfmark.operators.works import CitationGraph, current_works, distinct_items, nested_items
 from shelfmark.sources.frames import local_frame
 
 LINK_KINDS = ("works", "authors", "institutions", "sources", "topics")
@@ -110,7 +105,7 @@ def declared_counts_audit(works: DataFrame) -> DataFrame:
     counted = {
         "authors_count": F.col("team"),
         "institutions_distinct_count": _institution_ids("team"),
-        "countries_distinct_count": distinct_nested_items("team.countries"),
+        "countries_distinct_count": distinct_items(nested_items("team.countries")),
         "referenced_works_count": decode("referenced_works", [str]),
         "locations_count": decode("locations", [{}]),
         "topics_count": decode("topics", [{}]),
@@ -179,4 +174,4 @@ def link_integrity(works: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _institution_ids(authorships: str) -> Column:
-    return distinct_items(distinct_nested_items(f"{authorships}.institutions")["id"])
+    return distinct_items(nested_items(f"{authorships}.institutions")["id"])

@@ -22,11 +22,13 @@ def current_works(works: DataFrame, *columns: str, **computed: Column) -> DataFr
 
 
 def distinct_items(items: Column | str) -> Column:
+    """The distinct non-null items of a list of scalars. For structs, Spark takes quadratic time."""
     return F.array_distinct(F.array_compact(items))
 
 
-def distinct_nested_items(lists: Column | str) -> Column:
-    return distinct_items(F.flatten(F.array_compact(lists)))
+def nested_items(lists: Column | str) -> Column:
+    """The items of all lists in a list; null lists have none."""
+    return F.flatten(F.array_compact(lists))
 
 
 def author_ids() -> Column:
