@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.skew import salted_lookup
+from shelfmark.session import shuffle_partitions
 from shelfmark.shipping import ship_with_tasks
 from shelfmark.sources.scratch import Checkpoint, materialize
 
@@ -43,7 +45,7 @@ def pagerank(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 5e-
     links = (
         edges.drop("node")
         .unionByName(nodes.select("number"), allowMissingColumns=True)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "number")
+        .repartition(shuffle_partitions(spark), "number")
         .groupBy("number")
         .agg(F.collect_list("target").alias("targets"))
         .sortWithinPartitions("number")
@@ -104,30 +106,39 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each `node`: the least node of its `component`, and the component's `size`.
+    """For each `node`: the least node of its `component`, and the component's `size`."""
+    own_roots = nodes.selectExpr("node", "node AS root")
+    roots = materialize(_renamed(own_roots, "root", component_roots(edges)), "roots")
+    components = roots.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return salted_lookup(roots, components, "root", spread_by="node").drop("root")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """One `root` for all connected nodes. A `node` that is not listed is its own root.
 
     Each pass merges every node into its neighbour of least hash and rewrites the edges between
     the merged nodes. A new hash per pass shrinks any graph, long chains too, by a constant factor
     in expectation (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The passes end when the edges that are left fit into one bounded run.
     """
     merges = []
-    for seed in count():
-        graph = Checkpoint(_as_stars(edges.where("src <> dst"), seed), "edges", size=F.count("*"))
-        if not graph.measured["size"]:
-            break
+    graph = Checkpoint(_as_stars(edges.where("src <> dst"), 0), "edges", size=F.count("*"))
+    while graph.measured["size"] > _EDGES_PER_MERGE:
+        seed = len(merges)
         ends = graph.rows.selectExpr("explode(array(src, dst)) AS node", "dst AS root")
         least_hash = F.min(F.struct(F.xxhash64("root", F.lit(seed)), "root"))["root"]
-        merges.append(materialize(ends.groupBy("node").agg(least_hash.alias("root")), "merges"))
-        edges = _renamed(_renamed(graph.rows, "src", merges[-1]), "dst", merges[-1]).distinct()
+        merges.append(Checkpoint(ends.groupBy("node").agg(least_hash.alias("root")), "merges"))
+        edges = _renamed(_renamed(graph.rows, "src", merges[-1].rows), "dst", merges[-1].rows)
+        graph = graph.replaced_by(_as_stars(edges.where("src <> dst").distinct(), seed + 1))
 
     # Later passes are smaller, so the chains of merges are followed from the last one back.
-    roots, *earlier = *reversed(merges), nodes.selectExpr("node", "node AS root")
-    for merged in earlier:
-        roots = materialize(_renamed(merged, "root", roots), "roots")
-    components = roots.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return roots.join(materialize(components, "components"), "root").drop("root")
+    roots = graph.replaced_by(_as_stars(graph.rows.coalesce(1), 0).toDF("node", "root"))
+    for merged in reversed(merges):
+        roots = roots.replaced_by(_renamed(merged.rows, "root", roots.rows))
+        merged.discard()
+    return roots.rows
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -169,13 +180,13 @@ def _merge_run(run: list[pa.RecordBatch]) -> pa.RecordBatch:
     hashes = np.empty(len(ends.dictionary), np.int64)
     hashes[codes] = both_ends("hash_").to_numpy()
     by_hash = np.argsort(hashes)
-    root = _least_connected(*np.split(np.argsort(by_hash)[codes], 2), size=len(by_hash))
+    root = least_connected(*np.split(np.argsort(by_hash)[codes], 2), size=len(by_hash))
     (leaves,) = np.nonzero(root != np.arange(len(root)))
     names = ends.dictionary.take(by_hash)
     return pa.record_batch({"src": names.take(leaves), "dst": names.take(root[leaves])})
 
 
-def _least_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+def least_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that the edges connect each with."""
     root = np.arange(size)
     while len(src):

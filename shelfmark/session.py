@@ -2,16 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+# Results depend on these.
+_REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Only plans depend on these, so a caller's own choice stands.
+_PREFERRED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A byte of compressed JSON is a lot of work, so tasks are balanced by bytes and not by files.
     "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Batches for Python lie outside the heap, once in the executor and once in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
+
+SETTINGS = {
+    **_REQUIRED,
+    **_PREFERRED,
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,8 +45,28 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return sibling
 
 
+def tuned_session(spark: SparkSession) -> SparkSession:
+    """`spark` if it has the library's settings, and otherwise a sibling that has them."""
+    missing = {key: value for key, value in _REQUIRED.items() if spark.conf.get(key) != value}
+    missing |= {key: value for key, value in _PREFERRED.items() if not spark.conf.get(key, None)}
+    return sibling_session(spark, missing) if missing else spark
+
+
+def tuned(rows: DataFrame) -> DataFrame:
+    """The same rows in the `tuned_session` of their own."""
+    spark = tuned_session(rows.sparkSession)
+    if spark is rows.sparkSession:
+        return rows
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 def session_for(spark: SparkSession, columns: Sequence[str]) -> SparkSession:
     """A session that can hold these columns: by default, names that differ only in case clash."""
     if len({name.lower() for name in columns}) < len(columns):
         return sibling_session(spark, {"spark.sql.caseSensitive": "true"})
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.contracts import Contract, ContractError
 from shelfmark.operators import records
+from shelfmark.session import tuned_session
 from shelfmark.sources.contract_files import contracts_from_rows
 from shelfmark.sources.tables import spread_if_small
 
@@ -38,7 +39,7 @@ class Catalogue:
     """Turn `spread` off if the rows will not be parsed before their first shuffle."""
 
     def __init__(self, spark: SparkSession, data_dir: str, spread: bool = True):
-        self.spark = spark
+        self.spark = tuned_session(spark)
         self.data_dir = str(data_dir).rstrip("/")
         self._spread = spread
 

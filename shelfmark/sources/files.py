@@ -44,6 +44,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, as every machine of the cluster can read it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)

@@ -22,8 +22,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], /, **columns: typ
 
 def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], /, **columns: type) -> DataFrame:
     """A `local_frame` to join with: broadcast if it has few rows, and shuffled otherwise."""
-    frame = local_frame(spark, rows, **columns)
-    return F.broadcast(frame) if len(rows) <= _MAX_BROADCAST_ROWS else frame
+    return broadcast_if_few(local_frame(spark, rows, **columns), len(rows))
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark `count` narrow rows for a broadcast join, unless they are too many for one."""
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
 
 
 def frame_of(spark: SparkSession, kind: type, reports: Iterable) -> DataFrame:

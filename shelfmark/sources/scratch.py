@@ -36,6 +36,7 @@ class Checkpoint:
     """
 
     def __init__(self, rows: DataFrame, label: str, **measures: Column):
+        self._label, self._measures = label, measures
         self._folder = scratch_folder(rows.sparkSession, label)
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
@@ -43,6 +44,12 @@ class Checkpoint:
         self.measured = observation.get if named else {}
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
 
+    def replaced_by(self, rows: DataFrame) -> "Checkpoint":
+        """The next step of a loop, measured alike. This one is freed once that is written."""
+        successor = Checkpoint(rows, self._label, **self._measures)
+        self.discard()
+        return successor
+
     def discard(self) -> None:
         self._folder.discard()
 
