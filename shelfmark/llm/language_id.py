@@ -5,6 +5,7 @@ it travels with the tasks and prediction needs no shuffle.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from shelfmark.session import tuned
 from shelfmark.sources.frames import lookup_frame
 
 UNDETERMINED = "und"
-MIN_CONFIDENCE = 0.6
+MIN_CONFIDENCE = 0.5
 SAMPLE_ROWS = 8_000
 SAMPLE_BYTES = 8 << 20
 MAX_LANGUAGES = 1_000

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.templates import apply_to, let, string_literal
 
-_LEGAL_WORDS = (
-    r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain|permission|distribut|warrant"
-    r"|misrepresented|advertising|endorse|creative\W+commons|(?:released|available)\W+under"
+# A text needs one of the first words to be read at all. In such a text, the others are legal too.
+_LEGAL_TEXT = (
+    r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain|creative\W+commons|warrant"
+    r"|(?:released|available|distributed|published)\W+under"
 )
+_LEGAL_SENTENCE = f"{_LEGAL_TEXT}|permission|distribut|misrepresented|advertising|endorse"
 
 # The end of a sentence or paragraph, a colon before a list, or a notice on a line of its own.
 _SENTENCE_END = (
@@ -135,7 +137,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 def sentence_identifiers(text: Column | str) -> Column:
     """The identifiers of the legal sentences of a text, in order."""
-    legal = string_literal(_LEGAL_WORDS)
     normalised = reduce(
         lambda so_far, step: f"regexp_replace({so_far}, {string_literal(step[0])}, '{step[1]}')",
         _NORMALISATION,
@@ -145,9 +146,9 @@ def sentence_identifiers(text: Column | str) -> Column:
 
     def template(whole: str) -> str:
         sentences = f"split({whole}, {string_literal(_SENTENCE_END)})"
-        relevant = f"filter({sentences}, written -> written RLIKE {legal})"
+        relevant = f"filter({sentences}, written -> written RLIKE {string_literal(_LEGAL_SENTENCE)})"
         found = f"flatten(transform({relevant}, written -> {identified}))"
-        return f"IF({whole} RLIKE {legal}, {found}, array())"
+        return f"IF({whole} RLIKE {string_literal(_LEGAL_TEXT)}, {found}, array())"
 
     return apply_to(text, template)
 

@@ -25,6 +25,21 @@ from shelfmark.sources.scratch import materialize, scratch_path
 
 SHARDS = 16
 
+# The result of `exact_duplicates` once more, in DuckDB's SQL, as a check on the Spark version.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER equal_texts AS keep_id,
+       count(*) OVER equal_texts AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER equal_texts AS kept,
+       sha256(normalised) AS text_sha256
+FROM (
+    SELECT doc_id,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS normalised
+    FROM documents)
+WINDOW equal_texts AS (PARTITION BY normalised)
+"""
+
 
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with row counts at most one apart, and a checksum."""

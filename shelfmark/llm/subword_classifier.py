@@ -82,7 +82,7 @@ class SubwordClassifier:
 
         # Embeddings start at zero, so a subword that training never met has no say.
         model = cls(
-            tables=np.zeros((DIMENSIONS, 1 << BUCKET_BITS), np.float32),
+            tables=np.zeros((DIMENSIONS, 1 << BUCKET_BITS), np.float32, order="F"),
             softmax_weights=random.normal(size=(DIMENSIONS, labels.max() + 1)).astype(np.float32),
             seen=np.zeros(1 << BUCKET_BITS, np.float32),
         )
@@ -130,10 +130,12 @@ class SubwordClassifier:
         cells = np.repeat(np.arange(len(sizes)) * len(touched), sizes) + column
         tally = np.bincount(cells, minlength=len(sizes) * len(touched)).astype(np.float32)
         shares = tally.reshape(len(sizes), len(touched)) / np.float32(np.maximum(sizes, 1)[:, None])
-        averages = shares @ self.tables[:, touched].T
+        embeddings = self.tables.T.take(touched, axis=0)
+        averages = shares @ embeddings
         errors = _softmax(averages @ self.softmax_weights)
         errors[np.arange(len(labels)), labels] -= 1
-        self.tables[:, touched] -= pace * _EMBEDDING_RATE * self.softmax_weights @ errors.T @ shares
+        slopes = shares.T @ (errors @ self.softmax_weights.T)
+        self.tables.T[touched] = embeddings - pace * _EMBEDDING_RATE * slopes
         self.softmax_weights -= pace * _SOFTMAX_RATE * averages.T @ errors
         self.seen[touched] = 1
 
@@ -143,6 +145,7 @@ class SubwordClassifier:
         if classes < DIMENSIONS:
             self.tables = self.softmax_weights.T @ self.tables
             self.softmax_weights = np.eye(classes, dtype=np.float32)
+        self.tables = np.ascontiguousarray(self.tables)
 
     def _calibrate(
         self, subwords: Subwords, bounds: np.ndarray, labels: np.ndarray, held_back: np.ndarray
