@@ -6,18 +6,21 @@ return the same text for `12` and `"12"`. Validation and profiling must tell all
 
 from pyspark.sql import Column
 
-from shelfmark.functions.templates import apply_to, let
+from shelfmark.functions.templates import apply_to, let, running_sql
 
 # How the `then` of `parsed_sql` refers to the parsed value.
 PARSED = "envelope.content[0]"
 
-_STRICT_OPTIONS = """map(
+_UNLIMITED = 2**31 - 1
+_STRICT_OPTIONS = f"""map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
+    'maxNestingDepth', '{_UNLIMITED}',
+    'maxNumLen', '{_UNLIMITED}',
     'columnNameOfCorruptRecord', 'fault')"""
 
-# Values nested up to this deep are cut out as written; deeper ones are spelled anew by Spark.
-_VERBATIM_DEPTH = 16
+# One pattern cuts out values nested up to this deep. Counting brackets does the same, more slowly.
+_PATTERN_DEPTH = 16
 
 # The patterns find where values start and end, without backtracking. Spark's parser checks the
 # grammar; they only refuse what it would forgive: control characters and single quotes (\x27).
@@ -31,9 +34,12 @@ def _container_pattern(depth: int) -> str:
     return rf'[\[{{](?:{STRING_PATTERN}|[^"\x27\[\]{{}}]++{inner})*+[\]}}]'
 
 
-VALUE_PATTERN = f"{STRING_PATTERN}|{LITERAL_PATTERN}|{_container_pattern(_VERBATIM_DEPTH)}"
+VALUE_PATTERN = f"{STRING_PATTERN}|{LITERAL_PATTERN}|{_container_pattern(_PATTERN_DEPTH)}"
 # Each match starts where the last one ended, and is followed by a comma or the final brace.
 _MEMBER_PATTERN = rf"\G\s*[{{,]\s*{STRING_PATTERN}\s*:\s*({VALUE_PATTERN})\s*(?=,|\}}[ \t\r\n]*\z)"
+# A part that is too deep matches as its opening bracket alone.
+_PART_PATTERN = rf"\G\s*[\[{{,:]\s*({VALUE_PATTERN}|[\[{{])"
+_TOKEN_PATTERN = rf"{STRING_PATTERN}|{LITERAL_PATTERN}|[\[{{]\s*+|\s*+(?:[\]}}]|[,:]\s*+)"
 
 
 def parsed_sql(text: str, value_type: str, then: str = PARSED, otherwise: str = "NULL") -> str:
@@ -49,32 +55,71 @@ def parsed_sql(text: str, value_type: str, then: str = PARSED, otherwise: str =
     return let("envelope", envelope, f"IF({is_whole}, {then}, {otherwise})")
 
 
+def is_object_sql(text: str) -> str:
+    return parsed_sql(text, "struct<>", then=f"{PARSED} IS NOT NULL", otherwise="false")
+
+
 def is_json_sql(text: str) -> str:
-    return parsed_sql(text, "string", then="true", otherwise="false")
+    """Only a single value can stand both as a member and as the items of a list.
+
+    In these places the parser checks the text without building it, so any depth is fine.
+    """
+    places = f"""array('{{"":' || {text} || '}}', '{{"":[' || {text} || ']}}')"""
+    return f"forall({places}, placed -> {is_object_sql('placed')})"
+
+
+def parts_sql(container: str) -> str:
+    """The items of a valid list, or the keys and values of a valid object in turn, as written."""
+    return let(
+        "shallow",
+        f"regexp_extract_all({container}, r'{_PART_PATTERN}', 1)",
+        f"IF(arrays_overlap(shallow, array('[', '{{')), {counted_parts_sql(container)}, shallow)",
+    )
+
+
+def counted_parts_sql(container: str) -> str:
+    """Like `parts_sql`, by the running depth of brackets.
+
+    The container's own separators become NUL, which valid JSON cannot hold, and it is split there.
+    """
+    steps = r"transform(tokens, t -> int(t RLIKE r'^[\[{]') - int(t RLIKE r'^\s*[\]}]'))"
+    marked = rf"""zip_with(tokens, {running_sql(steps, "size(tokens)")},
+        (token, depth) -> IF(depth = 0 AND token RLIKE r'^\s*[,:]', chr(0), token))"""
+    inside = rf"regexp_extract({container}, r'(?s)[\[{{](.*)[\]}}]')"
+    return let(
+        "tokens",
+        f"regexp_extract_all({inside}, r'{_TOKEN_PATTERN}', 0)",
+        f"array_remove(split(array_join({marked}, ''), chr(0)), '')",
+    )
+
+
+def paired_sql(parts: str) -> str:
+    """The members of an object with these `parts`, as for `members`."""
+    key = f"transform(filter({parts}, (part, i) -> i % 2 = 0), part -> {unquoted_sql('part')})"
+    json = f"filter({parts}, (part, i) -> i % 2 = 1)"
+    return let("key", key, let("json", json, _LAST_OF_EACH_KEY))
+
+
+_LAST_OF_EACH_KEY = """IF(size(array_distinct(key)) = size(key), arrays_zip(key, json), filter(
+    arrays_zip(key, json),
+    (member, i) -> NOT array_contains(slice(key, i + 2, size(key)), member.key)))"""
 
 
 def members_sql(text: str) -> str:
     """SQL for `members`: keys come from the parser, and their values from the pattern.
 
-    If the two do not pair up, the object is empty, too deep or not strictly valid, and a strict
-    parse decides which.
+    If the two do not pair up, the text is empty, beyond either of them or not strictly valid. A
+    strict parse then decides, and counting brackets finds the same members.
     """
-    respelled = f"""transform(
-        map_entries(from_json({text}, 'map<string, variant>')),
-        entry -> struct(entry.key AS key, coalesce(to_json(entry.value), 'null') AS json))"""
-    in_order = let(
+    at_once = let(
         "json",
         f"regexp_extract_all({text}, r'{_MEMBER_PATTERN}', 1)",
-        f"""CASE WHEN size(json) = size(key) AND size(key) > 0 THEN arrays_zip(key, json)
-                 WHEN {is_json_sql(text)} THEN {respelled} END""",
-    )
-    last_of_each_key = """IF(size(array_distinct(key)) = size(key), found, filter(
-        found, (member, i) -> NOT array_contains(slice(key, i + 2, size(key)), member.key)))"""
-    return let(
-        "key",
-        f"json_object_keys({text})",
-        f"IF(key IS NULL, NULL, {let('found', in_order, last_of_each_key)})",
+        f"IF(size(json) = size(key) AND size(key) > 0, {_LAST_OF_EACH_KEY}, NULL)",
     )
+    counted = let("parts", counted_parts_sql(text), paired_sql("parts"))
+    return f"""coalesce(
+        {let("key", f"json_object_keys({text})", at_once)},
+        IF({is_object_sql(text)}, {counted}, NULL))"""
 
 
 def members(text: Column | str) -> Column:
@@ -95,4 +140,5 @@ def kind_sql(json: str) -> str:
 
 def unquoted_sql(json: str) -> str:
     """A JSON string as the text it stands for, and any other value as its JSON text."""
-    return f"IF(startswith({json}, '\"'), get_json_object({json}, '$'), {json})"
+    return rf"""CASE WHEN NOT startswith({json}, '"') THEN {json}
+        WHEN contains({json}, '\\') THEN get_json_object({json}, '$') ELSE btrim({json}, '"') END"""

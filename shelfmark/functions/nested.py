@@ -7,14 +7,22 @@ the shape leaves out are skipped by the parser, so a narrow shape is also a fast
 
 from pyspark.sql import Column
 
-from shelfmark.functions.json_text import is_json_sql, parsed_sql
+from shelfmark.functions.json_text import PARSED, STRING_PATTERN, is_json_sql, parsed_sql
 from shelfmark.functions.templates import apply_to, let
 
 Shape = type | dict[str, "Shape"] | list["Shape"]
 
 _SQL_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean"}
-_UNCHECKED_TYPES = {str: "string", int: "variant", float: "variant", bool: "variant"}
-_VARIANT_TYPES = {int: "BIGINT", float: "BIGINT|DOUBLE|DECIMAL", bool: "BOOLEAN"}
+_ALL_TEXT = dict.fromkeys(_SQL_TYPES, "string")
+
+# Text that the typed parser may have produced by spelling a number or a container anew.
+_RESPELLED_PATTERN = r'\A(0|-?\d+\.\d+(E-?\d+)?|"-?Infinity"|[\[{].*[\]}])\z'
+
+# Numbers and booleans keep their spelling and their type as strings that begin with this mark, a
+# code point that Unicode reserves for such internal use.
+_MARK = "\ufdd0"
+_NEXT_LITERAL = rf"\G((?:{STRING_PATTERN}|null|[\s\[\]{{}},:]++)*+)([\w.+-]++)"
+_MARKED_LITERAL = rf'\A{_MARK}|"{_MARK}([\w.+-]++)"'
 
 
 def decode(column: Column | str, shape: Shape) -> Column:
@@ -22,19 +30,16 @@ def decode(column: Column | str, shape: Shape) -> Column:
 
     Invalid JSON, and JSON of another shape, gives null. Inside a readable value, a member or item
     that is missing or of the wrong type is null and costs its neighbours nothing. Where text is
-    due, any other value reads as its JSON text.
+    due, any other value reads as its JSON text, without white space and with numbers as written.
+    Of a repeated key the last counts; beside a list or object in the wrong place, that needs a
+    `tuned_session`, as all jobs and queries use.
     """
 
     def template(text: str) -> str:
-        # The typed parser drops a whole list for one wrong item, so such rows are read again.
-        unchecked_type = _sql_type(shape, _UNCHECKED_TYPES)
-        unchecked = f"try_variant_get(try_parse_json({text}), '$', '{unchecked_type}')"
-        salvaged = let("unchecked", unchecked, _checked_sql("unchecked", shape))
-        return parsed_sql(
-            text,
-            _sql_type(shape, _SQL_TYPES),
-            otherwise=f"IF({is_json_sql(text)}, {salvaged}, NULL)",
-        )
+        trusted = f"IF({_is_respelled_sql(PARSED, shape)}, NULL, {PARSED})"
+        typed = parsed_sql(text, _sql_type(shape, _SQL_TYPES), then=trusted)
+        is_readable = f"{text} <> 'null' AND {is_json_sql(text)}"
+        return f"coalesce({typed}, IF({is_readable}, {_close_reading_sql(text, shape)}, NULL))"
 
     return apply_to(column, template)
 
@@ -48,16 +53,40 @@ def _sql_type(shape: Shape, leaves: dict[type, str]) -> str:
     return leaves[shape]
 
 
-def _checked_sql(value: str, shape: Shape) -> str:
-    """Cast the variant leaves of `value`, but never across JSON types."""
-    if _sql_type(shape, _UNCHECKED_TYPES) == _sql_type(shape, _SQL_TYPES):
-        return value
+def _is_respelled_sql(value: str, shape: Shape) -> str:
+    if isinstance(shape, list):
+        return f"exists({value}, item -> {_is_respelled_sql('item', shape[0])})"
+    if isinstance(shape, dict):
+        members = (_is_respelled_sql(f"{value}.`{key}`", inner) for key, inner in shape.items())
+        return " OR ".join(members) or "false"
+    # Most texts begin with a letter, and are spared the regular expression.
+    may_be = f"({value} < ':' OR startswith({value}, '[') OR {value} > '{{')"
+    return f"({may_be} AND {value} RLIKE r'{_RESPELLED_PATTERN}')" if shape is str else "false"
+
+
+def _close_reading_sql(text: str, shape: Shape) -> str:
+    """Read every leaf as text. The parser drops a whole list for one item of the wrong shape, so
+    such values are read as a variant instead."""
+    as_text = _sql_type(shape, _ALL_TEXT)
+    lenient = f"try_variant_get(try_parse_json(marked), '$', '{as_text}')"
+    leaves = let(
+        "marked",
+        f"""regexp_replace({text}, r'{_NEXT_LITERAL}', '$1"{_MARK}$2"')""",
+        parsed_sql("marked", as_text, otherwise=lenient),
+    )
+    return let("leaves", leaves, _typed_sql("leaves", shape))
+
+
+def _typed_sql(value: str, shape: Shape) -> str:
+    """Cast the leaves of `value`, but never across JSON types."""
     if isinstance(shape, list):
-        return f"transform({value}, item -> {_checked_sql('item', shape[0])})"
+        return f"transform({value}, item -> {_typed_sql('item', shape[0])})"
     if isinstance(shape, dict):
         fields = ", ".join(
-            f"'{key}', {_checked_sql(f'{value}.`{key}`', member)}" for key, member in shape.items()
+            f"'{key}', {_typed_sql(f'{value}.`{key}`', member)}" for key, member in shape.items()
         )
         return f"IF({value} IS NULL, NULL, named_struct({fields}))"
-    has_type = f"schema_of_variant({value}) RLIKE '^({_VARIANT_TYPES[shape]})'"
-    return f"IF({has_type}, try_cast({value} AS {_SQL_TYPES[shape]}), NULL)"
+    if shape is str:
+        return f"regexp_replace({value}, r'{_MARKED_LITERAL}', '$1')"
+    literal = "true|false" if shape is bool else ".*"
+    return rf"try_cast(regexp_extract({value}, r'\A{_MARK}({literal})') AS {_SQL_TYPES[shape]})"

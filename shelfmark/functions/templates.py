@@ -20,6 +20,14 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def running_sql(values: str, count: str, combine: str = "{own} + {earlier}") -> str:
+    """The running totals of an array of `count` values. Appending would take quadratic time, so
+    each step doubles the stretch that a total covers."""
+    wider = combine.format(own="own", earlier="get(totals, place - shiftleft(1, step))")
+    doubled = f"transform(totals, (own, place) -> coalesce({wider}, own))"
+    return f"aggregate(sequence(0, int(log2({count} + 1))), {values}, (totals, step) -> {doubled})"
+
+
 def apply_to(column: Column | str, template: Callable[[str], str]) -> Column:
     """Apply a SQL template to any column, evaluating the column once."""
     body = template("operand")

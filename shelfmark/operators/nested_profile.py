@@ -1,88 +1,56 @@
 """A catalogue of the paths inside JSON columns, as a guide to writing new derived tables."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.shipping import ship_with_tasks
+from shelfmark.functions.json_text import is_json_sql, kind_sql, paired_sql, parts_sql
+from shelfmark.functions.templates import let, string_literal
 
-ship_with_tasks(__name__)
-
-
-class _Invalid:
-    """Stands in for text that is not JSON."""
-
-
-_KIND_NAMES = {type(None): "null", _Invalid: "invalid"}
-# Few parsed rows are alive at a time, which bounds memory and spares the garbage collector.
-_ROWS_PER_WALK = 64
+_NO_VALUES = "CAST(array() AS array<struct<path: string, json: string>>)"
 
 
 def nested_paths(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per path, such as `authorships[].author.id`, and kind: its values and the rows having one.
 
-    Text that is not valid JSON counts as kind `invalid` at the column itself. Spark's expressions
-    cannot descend to an unknown depth, so tasks walk the values in Python and hand on one partial
-    count per path and Arrow batch.
+    Text that is not valid JSON counts as kind `invalid` at the column itself. Each value is walked
+    where it lies, to any depth, so only partial counts per path are shuffled.
     """
+    cells = (f"named_struct('path', {string_literal(name)}, 'json', `{name}`)" for name in columns)
+    invalid = "array(named_struct('path', path, 'kind', 'invalid'))"
+    found = f"IF({is_json_sql('json')}, {_walk_sql()}, {invalid})"
+    # Sorting puts a row's equal finds together, and the first of each run stands for the row.
+    flagged = """transform(finds, (find, i) ->
+        struct(find.path, find.kind, NOT find <=> get(finds, i - 1) AS is_first))"""
     return (
-        table.select(*columns)
-        .mapInArrow(_count_batches, "path string, kind string, occurrences long, row_count long")
+        table.selectExpr(f"inline({_NO_VALUES} || array({', '.join(cells)}))")
+        .where("json IS NOT NULL")
+        .selectExpr(f"inline({let('finds', f'sort_array({found})', flagged)})")
         .groupBy("path", "kind")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("row_count").alias("row_count"))
+        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("row_count"))
     )
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, rows = Counter(), Counter()
-        for column in batch.column_names:
-            texts = batch[column].drop_null().to_pylist()
-            for start in range(0, len(texts), _ROWS_PER_WALK):
-                for path, kind, owners in _walk(column, texts[start : start + _ROWS_PER_WALK]):
-                    occurrences[path, kind] += len(owners)
-                    rows[path, kind] += len(set(owners))
-        if rows:
-            yield pa.record_batch(
-                {
-                    "path": [path.encode(errors="replace").decode() for path, _ in rows],
-                    "kind": [_KIND_NAMES.get(kind, kind.__name__) for _, kind in rows],
-                    "occurrences": list(occurrences.values()),
-                    "row_count": list(rows.values()),
-                }
-            )
-
+def _walk_sql() -> str:
+    """The path and kind of every value in `json`, one level per step.
 
-def _walk(column: str, texts: Iterable[str]) -> Iterator[tuple[str, type, list[int]]]:
-    """Each path and type, with the row of every such value. Rows descend a path together."""
-    pending = [(column, list(enumerate(_parsed(texts))))]
-    while pending:
-        path, values = pending.pop()
-        owners, members, items = defaultdict(list), defaultdict(list), []
-        for row, value in values:
-            kind = type(value)
-            owners[kind].append(row)
-            if kind is dict:
-                for key, member in value.items():
-                    members[key].append((row, member))
-            elif kind is list:
-                items += [(row, item) for item in value]
-        pending += [(f"{path}.{key}", found) for key, found in members.items()]
-        pending += [(f"{path}[]", items)] if items else []
-        yield from ((path, kind, found) for kind, found in owners.items())
-
-
-def _parsed(texts: Iterable[str]) -> Iterator[object]:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    decoder = json.JSONDecoder(parse_constant=refuse)
-    for text in texts:
-        try:
-            yield decoder.decode(text)
-        except (ValueError, RecursionError):
-            yield _Invalid()
+    There cannot be more levels than opening brackets, and steps beyond the last level do nothing.
+    """
+    items = "transform(parts, item -> named_struct('path', node.path || '[]', 'json', item))"
+    members = f"""transform({paired_sql("parts")},
+        member -> named_struct('path', node.path || '.' || member.key, 'json', member.json))"""
+    children = let(
+        "parts", parts_sql("node.json"), f"IF(startswith(node.json, '['), {items}, {members})"
+    )
+    containers = "filter(walk.level, node -> left(node.json, 1) IN ('[', '{'))"
+    described = f"named_struct('path', node.path, 'kind', {kind_sql('node.json')})"
+    return rf"""aggregate(
+        sequence(0, octet_length(json) - octet_length(replace(replace(json, '['), '{{'))),
+        named_struct(
+            'level', array(named_struct('path', path, 'json', btrim(json, ' \t\r\n'))),
+            'finds', CAST(array() AS array<struct<path: string, kind: string>>)),
+        (walk, step) -> IF(size(walk.level) = 0, walk, named_struct(
+            'level', flatten(transform({containers}, node -> {children})),
+            'finds', walk.finds || transform(walk.level, node -> {described}))),
+        walk -> walk.finds)"""

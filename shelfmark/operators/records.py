@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.contracts import Contract, Field, schema_of
 from shelfmark.functions.coercion import coerced_sql
-from shelfmark.functions.json_text import PARSED, is_json_sql, members_sql, parsed_sql
+from shelfmark.functions.json_text import (
+    PARSED,
+    is_json_sql,
+    is_object_sql,
+    members_sql,
+    parsed_sql,
+)
 from shelfmark.functions.templates import let, string_literal
 from shelfmark.operators.ranking import last_per_key
 
@@ -38,6 +44,12 @@ _HAS_BRACKETED_STRING = r"""
 _IS_BRACKETED = """
     startswith(value, '[') AND endswith(value, ']')
     OR startswith(value, '{') AND endswith(value, '}')"""
+# Inside a container, the typed parser passes a fraction through a double. Too many digits or too
+# large an exponent would not survive that.
+_BEYOND_DOUBLE_PATTERN = (
+    r"\d(?<![\d.]\d)(?:(?:(?<=[1-9])|[0.]*+[1-9])(?:\.?\d){17}|[\d.]*+[eE][+-]?\d{3})"
+    r"[\d.eE+-]*+\s*[,\]}]"
+)
 # Text that the typed parser may have produced by spelling a container or a number anew.
 _RESPELLED_PATTERN = r'\A([\[{"]|-?0\z|-?\d+\.\d+(E-?\d+)?\z)'
 
@@ -82,7 +94,7 @@ def is_bad() -> Column:
 
 def is_object() -> Column:
     """Whether `line` is exactly one JSON object, whatever it holds."""
-    return F.expr(parsed_sql("line", "struct<>", then=f"{PARSED} IS NOT NULL", otherwise="false"))
+    return F.expr(is_object_sql("line"))
 
 
 def table_columns(names: Iterable[str]) -> list[str]:
@@ -157,7 +169,8 @@ def _typed_pass_sql(checked: Sequence[Field], kept: Sequence[Field]) -> str:
         f"{PARSED} IS NULL",
         any_of("str", f"value RLIKE r'{_RESPELLED_PATTERN}'"),
         any_of("json", f"NOT ({_IS_BRACKETED})"),
-        f"{any_of('json', 'value IS NOT NULL')} AND {_HAS_BRACKETED_STRING}",
+        f"""{any_of("json", "value IS NOT NULL")}
+            AND ({_HAS_BRACKETED_STRING} OR line RLIKE r'{_BEYOND_DOUBLE_PATTERN}')""",
     ]
     narrowed = _record_sql(kept, (f"{PARSED}.`{field.name}`" for field in kept))
     outcome = _outcome_sql(f"'{GOOD}'", "string(NULL)", narrowed if read[len(kept) :] else PARSED)

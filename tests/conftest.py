@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from shelfmark.session import build_session
+from shelfmark.session import SETTINGS as LIBRARY_SETTINGS
+from shelfmark.session import build_session, sibling_session
 from tests.awkward import write_catalogue
 from tests.plain.tables import tables_in
 
@@ -23,6 +24,16 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def plain_spark(spark):
+    """A session as a caller may bring it, with none of the library's SQL settings."""
+    session = sibling_session(spark, {})
+    for key in LIBRARY_SETTINGS:
+        if key.startswith("spark.sql."):
+            session.conf.unset(key)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample catalogues sf0.001, sf0.01 and sf0.1."""

@@ -2,10 +2,12 @@
 
 import gzip
 import json
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 
 def text_frame(spark, texts, name="text"):
@@ -32,6 +34,35 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(watch):
+    """Call `watch` with every frame that is written as Parquet: most work is done by their plans."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        watch(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
+
+
+@contextmanager
+def crashing_at(owner, method, calls_before):
+    """Make a job fail when it calls a method once more than `calls_before` times."""
+    real, allowed = getattr(owner, method), iter(range(calls_before))
+
+    def until_crash(*arguments, **options):
+        if next(allowed, None) is None:
+            raise InterruptedError("made-up crash")
+        return real(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(owner, method, until_crash)
+        yield
+
+
 def rows_of(frame):
     return sorted_rows(frame.collect())
 

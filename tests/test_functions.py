@@ -11,6 +11,7 @@ from shelfmark.functions.json_text import members
 from shelfmark.functions.nested import decode
 from shelfmark.functions.type_labels import example_text, implied_type, type_label
 from shelfmark.functions.words import phrase_hits, words
+from shelfmark.operators.nested_profile import nested_paths
 from tests.plain import values
 from tests.support import evaluate, text_frame
 
@@ -86,6 +87,36 @@ def test_decode_nulls_only_what_is_wrong(spark):
     check(spark, lambda text: decode(text, [{"id": str, "years": [int]}]), expected)
 
 
+def test_decode_has_one_spelling_and_needs_no_setting_for_a_repeated_key(plain_spark):
+    numbers = ["1e3", "12345678.0", "1.0", "1.50", "-0", "1e400", "7" * 1001, '{"b":1e3,"a":true}']
+    expected = {
+        f'[{{"id":{number},"score":{score}}}]': [{"id": number, "score": read}]
+        for number in numbers
+        for score, read in (("1", 1.0), ('"1"', None))
+    }
+    repeated = '[{"id":"T1","id":"T2","score":"x"},{"id":"T3","score":0.5}]'
+    expected[repeated] = [{"id": "T2", "score": None}, {"id": "T3", "score": 0.5}]
+    check(plain_spark, lambda text: decode(text, [{"id": str, "score": float}]), expected)
+
+
+@in_batches
+@given(st.lists(st.dictionaries(TRICKY_TEXT, JSON_VALUES, max_size=4), min_size=15, max_size=15))
+def test_members_beside_a_deep_one_are_cut_out_as_written(spark, records):
+    deep = {"deep": json.loads("[" * 20 + json.dumps(records[0]) + "]" * 20)}
+    lines = [json.dumps(record | deep, indent=i % 2 or None) for i, record in enumerate(records)]
+    found = [{m["key"]: m["json"] for m in listed} for listed in evaluate(spark, members, lines)]
+    assert found == [values.written_members(line) for line in lines]
+
+
+def test_nested_paths_of_any_depth_keep_the_kinds_of_numbers(plain_spark):
+    texts = [f' {{"a":[1.0,{"9" * 5000},2],"b":"x","b":null}} ', "[" * 150 + "]" * 150, "[", None]
+    found = nested_paths(text_frame(plain_spark, texts, "c"), ["c"]).collect()
+    expected = {("c" + "[]" * depth, "list", 1, 1) for depth in range(150)}
+    expected |= {("c", "dict", 1, 1), ("c", "invalid", 1, 1), ("c.b", "null", 1, 1)}
+    expected |= {("c.a", "list", 1, 1), ("c.a[]", "float", 1, 1), ("c.a[]", "int", 2, 1)}
+    assert set(map(tuple, found)) == expected
+
+
 @in_batches
 @given(st.lists(st.dictionaries(TRICKY_TEXT, JSON_VALUES, max_size=4), min_size=15, max_size=15))
 def test_members_are_cut_out_as_written(spark, records):
@@ -98,6 +129,9 @@ def test_members_of_very_deep_and_very_long_records(spark):
     deep, long = "[" * 200 + "]" * 200, json.dumps(['é"' * 50_000] + [{"a": [1]}] * 50_000)
     found = evaluate(spark, members, [f'{{"a":{deep}}}', f'{{"a":{long}}}'])
     assert found == [[{"key": "a", "json": deep}], [{"key": "a", "json": long}]]
+    line = f'{{"huge":{"1" * 1001},"one":1.0,"deep":{deep}}}'
+    (labels,) = evaluate(spark, lambda text: F.transform(members(text)["json"], type_label), [line])
+    assert labels[:2] == ["int", "float"]
 
 
 def test_type_labels(spark):

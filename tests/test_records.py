@@ -1,5 +1,8 @@
 """Judging and typing raw lines. The malformed lines here are made up for the tests."""
 
+import json
+from decimal import Decimal
+
 import pytest
 
 from shelfmark.contracts import Contract, Field
@@ -77,6 +80,28 @@ def test_every_line_gets_a_verdict(spark):
     assert {row.line: row.verdict for row in found} == expected
 
 
+@pytest.mark.parametrize("depth", [1, 17, 200, 1500])
+def test_a_deep_neighbour_changes_no_value_and_no_verdict(plain_spark, depth):
+    deep = "[ " * depth + '{"k":1.50, "k": "],:"}' + "]" * depth
+    lines = [
+        f'{{"s": 1.50 , "x":{deep}, "j" : {deep} }}',
+        f'{{"x":{deep},"b":1.0}}',
+        deep,
+        f'{{"x":{deep}]}}',
+    ]
+    found = parse(plain_spark, lines, Contract.of("things", s="str", b="bool", j="json"))
+    assert [row.verdict for row in found] == ["good", "misfit", "not_object", "invalid_json"]
+    assert tuple(found[0].record) == ("1.50", None, deep)
+
+
+def test_numbers_beyond_a_double_keep_their_value(plain_spark):
+    numbers = ["1e400", "-2.5E-400", "0.1234567890123456789012", "1" * 30 + ".5", "9" * 1001]
+    lines = [f'{{"j":{{"a":[{number} ]}}}}' for number in numbers] + [f'{{"n":{numbers[-1]}}}']
+    *kept, huge = parse(plain_spark, lines, Contract.of("things", j="json", n="int"))
+    values = [json.loads(row.record.j, parse_float=Decimal)["a"][0] for row in kept]
+    assert (values, huge.verdict) == (list(map(Decimal, numbers)), "misfit")
+
+
 def test_missing_fields_are_null_and_others_are_ignored(spark):
     contract = Contract.of("things", id="str", score="float", tags="json")
     (row,) = parse(spark, ['{"extra":{"id":"inner"},"Score":1,"id":"a"}'], contract)
