@@ -2,8 +2,9 @@
 
 The abstracts-by-words matrix is factorised by alternating least squares, with negative weights
 cut to zero (Berry and others, "Algorithms and applications for approximate nonnegative matrix
-factorization", 2007). In each pass, tasks fit their abstracts to the themes and hand on sums per
-word. Only those sums are shuffled, and the model has a fixed greatest size of 8 MB.
+factorization", 2007). Words are hashed into a fixed number of features, so every word counts
+however many there are, and the model always has 10 MB. In each pass, tasks fit their abstracts to
+the themes and hand on sums for the features they met. Only those sums are shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.abstracts import rebuild_abstract
+from shelfmark.functions.templates import string_literal
 from shelfmark.functions.words import words
 from shelfmark.operators.works import current_works
 from shelfmark.shipping import ship_with_tasks
@@ -25,100 +27,136 @@ ship_with_tasks(__name__)
 
 THEMES = 20
 
-_VOCABULARY_SIZE = 50_000
-# Words in a larger share of the abstracts than this are taken for function words.
-_MAX_DOCUMENT_SHARE = 0.1
-_MIN_DOCUMENTS = 3
+_FEATURES = 1 << 16
+_FEATURE_SQL = f"pmod(hash(word), {_FEATURES})"
 _DESCRIBING_WORDS = 8
 _RIDGE = 1e-3 * np.eye(THEMES)
 
 
-def discover_themes(works: DataFrame, passes: int = 10, seed: int = 0) -> DataFrame:
+def discover_themes(
+    works: DataFrame,
+    max_share: float = 0.1,
+    min_abstracts: int = 3,
+    max_passes: int = 10,
+    tolerance: float = 0.01,
+    seed: int = 0,
+) -> DataFrame:
     """Per current work with words in its abstract: its `theme_mix`, which adds up to 1.
 
     `main_theme` is the place, from 0, of the largest share, and `main_theme_words` describe it.
     Both are null, and the mix is even, if none of the abstract's words points to a theme.
+
+    Words in more than `max_share` of the abstracts are taken for function words, and features in
+    fewer than `min_abstracts` for noise. Passes end early once no theme moves by over `tolerance`.
     """
     texts = current_works(works, abstract=rebuild_abstract("abstract_inverted_index"))
     worded = texts.select("work_id", F.array_distinct(words("abstract")).alias("words"))
     corpus = Checkpoint(worded, "corpus", size=F.expr("count_if(size(words) > 0)"))
-    abstracts = corpus.rows.where("size(words) > 0")
-
-    model = _Themes(*_telling_words(abstracts, corpus.measured["size"]), seed)
-    for _ in range(passes if len(model.words) else 0):
-        partial_sums = abstracts.select("words").mapInArrow(
-            partial(_sum_by_word, model), "row bigint, sums array<double>"
+    size = corpus.measured["size"]
+    counted = corpus.rows.select(F.explode("words").alias("word")).groupBy("word").count()
+    spread = Checkpoint(counted.withColumn("feature", F.expr(_FEATURE_SQL)), "word_counts")
+
+    # There are at most as many of these as an average abstract has words, divided by `max_share`.
+    is_common = F.col("count") > max(size * max_share, min_abstracts)
+    common = ["", *(row.word for row in spread.rows.where(is_common).collect())]
+    telling = f"filter(words, word -> word NOT IN ({', '.join(map(string_literal, common))}))"
+    hashed = f"array_distinct(transform({telling}, word -> {_FEATURE_SQL})) AS words"
+    corpus = corpus.replaced_by(corpus.rows.where("size(words) > 0").selectExpr("work_id", hashed))
+
+    vocabulary = spread.rows.where(~is_common)
+    model = _Themes(_rarity(vocabulary, size, min_abstracts), seed)
+    for _ in range(max_passes):
+        partial_sums = corpus.rows.select("words").mapInArrow(
+            partial(_sum_by_feature, model), "row bigint, sums array<double>"
         )
         totals = (F.expr(f"sum(sums[{theme}])") for theme in range(THEMES))
-        by_row = partial_sums.groupBy("row").agg(*totals).toArrow().sort_by("row")
-        model.refit(np.column_stack(by_row.columns[1:]))
-
-    weights = abstracts.mapInArrow(partial(_weigh, model), "work_id string, weights array<double>")
+        rows, *sums = partial_sums.groupBy("row").agg(*totals).toArrow().columns
+        if model.refit(rows.to_numpy(), np.column_stack(sums)) <= tolerance:
+            break
+    descriptions = _describe(model.leading_features(), vocabulary)
+    spread.discard()
+
+    schema = "work_id string, weights array<double>"
+    weights = corpus.rows.mapInArrow(partial(_weigh, model), schema)
     main_theme = F.expr("IF(total > 0, int(array_position(weights, array_max(weights))) - 1, NULL)")
     return weights.withColumn("total", F.expr("aggregate(weights, 0D, (a, b) -> a + b)")).select(
         "work_id",
         main_theme.alias("main_theme"),
-        F.get(F.lit(model.descriptions()), main_theme).alias("main_theme_words"),
+        F.get(F.lit(descriptions), main_theme).alias("main_theme_words"),
         F.expr(f"transform(weights, w -> IF(total > 0, w / total, 1 / {THEMES})) AS theme_mix"),
     )
 
 
-def _telling_words(abstracts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The model's words, and the inverse document frequency of each."""
-    spread = abstracts.select(F.explode("words").alias("word")).groupBy("word").count()
-    most = max(size * _MAX_DOCUMENT_SHARE, _MIN_DOCUMENTS)
-    telling = spread.where(F.col("count").between(_MIN_DOCUMENTS, most))
-    chosen = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).toArrow()
-    return chosen["word"].combine_chunks(), np.log(size / chosen["count"].to_numpy())
+def _rarity(vocabulary: DataFrame, size: int, min_abstracts: int) -> np.ndarray:
+    """The inverse document frequency of each feature, and 0 for those that are too rare."""
+    totals = vocabulary.groupBy("feature").agg(F.sum("count").alias("count"))
+    found = totals.where(F.col("count") >= min_abstracts).toArrow()
+    rarity = np.zeros(_FEATURES)
+    rarity[found["feature"].to_numpy()] = np.log1p(size / found["count"].to_numpy())
+    return rarity
+
+
+def _describe(themes: list[list[int]], vocabulary: DataFrame) -> list[str]:
+    """Spell out each theme's features, by the commonest word of each."""
+    chosen = vocabulary.where(F.col("feature").isin(sum(themes, [])))
+    commonest = F.max(F.struct("count", "word"))["word"]
+    spelled = dict(chosen.groupBy("feature").agg(commonest).collect())
+    return [" ".join(spelled[feature] for feature in theme) for theme in themes]
 
 
 class _Themes:
-    """How strongly each word belongs to each theme."""
+    """How strongly each of the `features` in use belongs to each theme."""
 
-    def __init__(self, vocabulary: pa.Array, rarity: np.ndarray, seed: int):
-        self.words = vocabulary
-        self.rarity = rarity
-        self._set(np.random.default_rng(seed).random((THEMES, len(vocabulary))))
+    def __init__(self, rarity: np.ndarray, seed: int):
+        self.features = pa.array(np.flatnonzero(rarity), pa.int32())
+        self.rarity = rarity[rarity > 0]
+        self._set(np.random.default_rng(seed).random((THEMES, len(self.features))))
 
     def _set(self, loadings: np.ndarray) -> None:
         self.loadings = loadings / np.linalg.norm(loadings, axis=1, keepdims=True).clip(1e-12)
 
     def cells(self, abstracts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The abstract, word and value of each filled cell; every abstract has length 1."""
-        known = pc.index_in(abstracts.flatten(), self.words)
+        """The abstract, column and value of each filled cell; every abstract has length 1."""
+        known = pc.index_in(abstracts.flatten(), self.features)
         abstract = pc.list_parent_indices(abstracts).filter(known.is_valid()).to_numpy()
-        word = known.drop_null().to_numpy()
-        lengths = np.sqrt(np.bincount(abstract, self.rarity[word] ** 2)).clip(1e-12)
-        return abstract, word, self.rarity[word] / lengths[abstract]
+        column = known.drop_null().to_numpy()
+        lengths = np.sqrt(np.bincount(abstract, self.rarity[column] ** 2)).clip(1e-12)
+        return abstract, column, self.rarity[column] / lengths[abstract]
 
     def weights(self, cells: tuple[np.ndarray, ...], size: int) -> np.ndarray:
         """The themes-by-abstracts weights that best explain the cells."""
-        abstract, word, value = cells
-        matches = [np.bincount(abstract, value * theme[word], size) for theme in self.loadings]
+        abstract, column, value = cells
+        matches = [np.bincount(abstract, value * theme[column], size) for theme in self.loadings]
         return np.linalg.solve(self.loadings @ self.loadings.T + _RIDGE, matches).clip(0)
 
-    def refit(self, sums: np.ndarray) -> None:
-        """Take the loadings that best explain all abstracts, given the sums of `_sum_by_word`."""
+    def refit(self, rows: np.ndarray, totals: np.ndarray) -> float:
+        """Take the loadings that best explain all abstracts, given the totals of `_sum_by_feature`.
+
+        Returns how far a theme has moved at most.
+        """
+        sums, earlier = np.zeros((THEMES + len(self.features), THEMES)), self.loadings
+        sums[rows] = totals
         self._set(np.linalg.solve(sums[:THEMES] + _RIDGE, sums[THEMES:].T).clip(0))
+        return np.linalg.norm(self.loadings - earlier, axis=1).max()
 
-    def descriptions(self) -> list[str]:
-        def describe(theme: np.ndarray) -> str:
-            leading = np.argsort(-theme)[: min(np.count_nonzero(theme), _DESCRIBING_WORDS)]
-            return " ".join(self.words.take(leading).to_pylist())
+    def leading_features(self) -> list[list[int]]:
+        def leading(theme: np.ndarray) -> np.ndarray:
+            return np.argsort(-theme)[: min(np.count_nonzero(theme), _DESCRIBING_WORDS)]
 
-        return [describe(theme) for theme in self.loadings]
+        return [self.features.take(leading(theme)).to_pylist() for theme in self.loadings]
 
 
-def _sum_by_word(model: _Themes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's products of weights with weights (the first rows) and with words (the others)."""
-    sums = np.zeros((THEMES + len(model.words), THEMES))
+def _sum_by_feature(model: _Themes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's products of weights with weights (the first rows) and with the features it met."""
+    sums = np.zeros((THEMES + len(model.features), THEMES))
     for batch in batches:
-        abstract, word, value = cells = model.cells(batch["words"])
+        abstract, column, value = cells = model.cells(batch["words"])
         weights = model.weights(cells, len(batch))
         sums[:THEMES] += weights @ weights.T
         for theme, weight in enumerate(weights):
-            sums[THEMES:, theme] += np.bincount(word, value * weight[abstract], len(model.words))
-    yield pa.record_batch({"row": np.arange(len(sums)), "sums": _as_lists(sums)})
+            sums[THEMES:, theme] += np.bincount(column, value * weight[abstract], len(model.rarity))
+    touched = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch({"row": touched, "sums": _as_lists(sums[touched])})
 
 
 def _weigh(model: _Themes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

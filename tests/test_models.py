@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfmark.models.themes import discover_themes
 from shelfmark.plans import models
 from tests.plain.tables import authors, field, tables_in, team
 from tests.plain.values import abstract, grouped, words
@@ -100,6 +101,16 @@ def test_themes_follow_research_fields(spark, large):
     assert purity >= 2 * by_chance
 
 
+def test_every_word_counts_in_a_vocabulary_larger_than_the_model(spark):
+    # Each of 250 groups of three abstracts has 300 words of its own.
+    entries = "transform(sequence(0, 299), n -> struct('w' || (id DIV 3 * 300 + n), array(n)))"
+    index = f"to_json(map_from_entries({entries})) AS abstract_inverted_index"
+    works = spark.range(750).selectExpr("string(id) AS id", "'' AS updated_date", index)
+    rows = discover_themes(works, max_passes=3).collect()
+    assert len(rows) == 750 and all(row.main_theme_words for row in rows)
+    assert len({(int(row.work_id) // 3, row.main_theme) for row in rows}) == 250
+
+
 def test_every_odd_work_gets_a_field(spark, awkward):
     works = awkward.current
     taught = {i: field(w) for i, w in works.items() if is_early(w) and field(w) is not None}
