@@ -5,8 +5,6 @@ and messages to a node are combined in each task before they are shuffled.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,6 @@ from shelfmark.sources.scratch import Checkpoint, materialize
 ship_with_tasks(__name__)
 
 _STEPS_PER_CHECKPOINT = 5
-_LEVELS_PER_UNION = 16
 _EDGES_PER_MERGE = 1_000_000
 
 
@@ -85,24 +82,49 @@ def _passed_on(masses: DataFrame, links: DataFrame, damping: float) -> DataFrame
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each `node` that the `sources` reach: its `distance` and the least nearest `source`."""
-    edges = materialize(edges, "edges")
-    frontier = sources.selectExpr("node", "node AS source")
-    levels = []
-    for distance in count():
-        level = Checkpoint(frontier, "frontier", size=F.count("*"))
-        levels.append(level.rows.withColumn("distance", F.lit(distance)))
-        reached = reduce(DataFrame.union, levels)
-        if not level.measured["size"]:
-            return reached
-        if len(levels) == _LEVELS_PER_UNION:
-            levels = [materialize(reached.hint("rebalance"), "reached")]
-        frontier = (
-            edges.join(level.rows.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(reached, "node", "left_anti")
-        )
+    """For each `node` that the `sources` reach: the least nearest `source` and its `distance`.
+
+    The edges are shuffled once and then stay where they are, with those of hubs salted over all
+    partitions. Each node's edges are followed once, in the hop after the node was reached.
+    """
+    partitions = shuffle_partitions(edges.sparkSession)
+    stored = Checkpoint(edges.select("src", "dst"), "edges", size=F.count("*"))
+    # A hub has more than a partition's share of the edges, so there are fewer hubs than partitions.
+    degrees = stored.rows.groupBy(F.col("src").alias("node")).count()
+    hubs = degrees.where(F.col("count") * partitions > stored.measured["size"])
+    hubs = F.broadcast(materialize(hubs.select("node", F.lit(partitions).alias("salts")), "hubs"))
+    links = (
+        stored.rows.join(hubs, F.col("src") == F.col("node"), "left")
+        .selectExpr("src", "int(pmod(xxhash64(dst), coalesce(salts, 1))) AS salt", "dst")
+        .repartition(partitions, "src", "salt")
+        .sortWithinPartitions("src", "salt")
+        .persist()
+    )
+    try:
+        starts = sources.selectExpr("node", "node AS source", "0 AS distance")
+        reached, hops = Checkpoint(starts, "reached", farthest=F.max("distance")), 0
+        while reached.measured["farthest"] == hops:
+            known = reached.rows
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                known, hops = _one_hop_further(known, hops, links, hubs), hops + 1
+            reached = reached.replaced_by(known)
+    finally:
+        links.unpersist()
+    stored.discard()
+    return reached.rows
+
+
+def _one_hop_further(known: DataFrame, hops: int, links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add the nodes that those at distance `hops` lead to. Known nodes keep what they have."""
+    salts = f"IF(distance = {hops}, sequence(0, coalesce(salts, 1) - 1), array(-1))"
+    askers = known.join(hubs, "node", "left").selectExpr(
+        "node AS src", "source", "distance", f"explode({salts}) AS salt"
+    )
+    offers = askers.join(links.hint("merge"), ["src", "salt"], "left").selectExpr(
+        "source", "distance", "posexplode(array_compact(array(src, dst))) AS (step, node)"
+    )
+    best = F.expr("min(struct(distance + step AS distance, source)) AS best")
+    return offers.groupBy("node").agg(best).select("node", "best.source", "best.distance")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -61,34 +61,36 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
     each work is withheld from the longest list that cites it. Two works with two common citers
     still meet in the shorter list. The only common citer that is then uncounted is the shorter of
     their two withheld lists, and one lookup settles it, so the result is exact.
+
+    List items are numbers that carry all the lookup needs, so it is the only join of the candidate
+    pairs. Ids come back only for the pairs that pass.
     """
-    citations = materialize(CitationGraph(works).citations("size(listed) AS length"), "citations")
-    cited_works = citations.groupBy(F.col("cited").alias("node")).agg(
-        F.count("*").alias("total"), F.max(F.struct("length", "citing")).alias("withheld")
-    )
-    cited_works = materialize(cited_works.where("total >= 2"), "cited_works")
-    # A group is what is left of one record's reference list.
-    lists = (
-        citations.join(cited_works, F.col("cited") == F.col("node"))
-        .where("citing <> withheld.citing")
-        .groupBy("citing")
-        .agg(F.collect_list("cited").alias("together"))
-    )
-    met = listed_pairs(materialize(lists, "lists"), "together").groupBy("a", "b").count()
-    candidates = with_both_ends(met, cited_works).selectExpr(
-        "a",
-        "b",
-        "count",
-        "sqrt(double(total_a) * total_b) AS scale",
-        "least(withheld_a, withheld_b).citing AS citing",
-        "IF(withheld_a < withheld_b, b, a) AS cited",
-    )
-    return (
-        candidates.join(citations, ["citing", "cited"], "left")
-        .withColumn("cocitations", F.expr("count + IF(length IS NULL, 0, 1)"))
+    listed = CitationGraph(works).citations("number AS list", "size(listed) AS length")
+    citations = materialize(listed.drop("citing"), "citations")
+    totals = citations.groupBy("cited").agg(
+        F.count("*").alias("total"), F.max(F.struct("length", "list")).alias("withheld")
+    )
+    numbered = totals.where("total >= 2").withColumn("node", F.monotonically_increasing_id())
+    cited_works = materialize(numbered, "cited_works")
+    items = citations.join(cited_works, "cited").select("list", "node", "withheld")
+    items = materialize(items, "items")
+    # A group is what is left of one record's reference list. Of a pair, `a` has the shorter
+    # withheld list, because items are ordered by it first.
+    item = F.struct("withheld.length", "withheld.list", "node")
+    lists = items.where("list <> withheld.list").groupBy("list").agg(F.collect_list(item))
+    lists = materialize(lists.toDF("list", "together").select("together"), "lists")
+    met = listed_pairs(lists, "together").groupBy("a.list", F.expr("a.node AS other"), "b.node")
+    cocited = (
+        met.count()
+        .join(items.selectExpr("list", "node", "1 AS uncounted"), ["list", "node"], "left")
+        .selectExpr("other AS a", "node AS b", "count + coalesce(uncounted, 0) AS cocitations")
         .where("cocitations >= 2")
-        .withColumn("similarity", F.expr("cocitations / scale"))
-        .selectExpr("a AS work_a", "b AS work_b", "cocitations", "similarity")
+    )
+    return with_both_ends(cocited, cited_works.select("node", "cited", "total")).selectExpr(
+        "least(cited_a, cited_b) AS work_a",
+        "greatest(cited_a, cited_b) AS work_b",
+        "cocitations",
+        "cocitations / sqrt(double(total_a) * total_b) AS similarity",
     )
 
 

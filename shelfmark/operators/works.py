@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.nested import decode
 from shelfmark.operators.ranking import last_per_key
+from shelfmark.session import tuned
 from shelfmark.sources.scratch import materialize
 
 
@@ -12,10 +13,11 @@ def current_works(works: DataFrame, *columns: str, **computed: Column) -> DataFr
     """Per id, as `work_id`, the given columns of the row with the greatest `updated_date`.
 
     Columns are computed before versions are compared, so only what was decoded from the wide JSON
-    columns goes through the shuffle.
+    columns goes through the shuffle. The result has the library's settings whatever the caller's
+    session has, so later joins on a popular work, author or source are split over tasks.
     """
     named = (column.alias(name) for name, column in computed.items())
-    versions = works.select(
+    versions = tuned(works).select(
         F.col("id").alias("work_id"), F.col("updated_date").alias("_version"), *columns, *named
     )
     return last_per_key(versions, ["work_id"], ["_version"]).drop("_version")
@@ -63,13 +65,15 @@ class CitationGraph:
     """Current `works`, with chosen columns, and their `citations` as (citing, cited).
 
     A citation is a distinct pair of different works that are both in the table. The works are
-    decoded and stored once, which also lets Spark split a much-cited work over many tasks.
+    decoded and stored once, which also lets Spark split a much-cited work over many tasks. Each is
+    stored with a `number`, a citing column that is cheaper to shuffle than its id.
     """
 
     def __init__(self, works: DataFrame, *columns: str, **computed: Column):
         current = current_works(works, *columns, **computed, listed=listed_works())
-        self._stored = materialize(current, "citation_graph")
-        self.works = self._stored.drop("listed")
+        numbered = current.withColumn("number", F.monotonically_increasing_id())
+        self._stored = materialize(numbered, "citation_graph")
+        self.works = self._stored.drop("listed", "number")
 
     def mentions(self, *citing_columns: str) -> DataFrame:
         """Like `citations`, but `cited` may be unknown: for callers that join on it anyway."""

@@ -1,5 +1,6 @@
 """Graph algorithms on the shapes that are hard for them: chains, cycles and hubs."""
 
+import re
 from itertools import combinations, pairwise
 from random import Random
 
@@ -10,7 +11,7 @@ from shelfmark.operators.pairs import listed_pairs
 from shelfmark.plans.networks import citation_pagerank
 from shelfmark.session import sibling_session
 from tests.plain import graphs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, watching_writes
 
 
 def frames(spark, nodes, edges):
@@ -49,14 +50,24 @@ def test_components_without_edges(spark):
     assert_same_rows(found.collect(), [(1, 1, 1), (2, 2, 1)])
 
 
-def test_nearest_sources_along_a_long_cycle_with_a_tie(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_LEVELS_PER_UNION", 3)
+def test_nearest_sources_along_a_long_cycle_with_a_tie(spark):
     edges = [(21, 1), (20, 1), *pairwise(range(1, 9)), (8, 1), (8, 21), (30, 1)]
     found = graph.nearest_sources(*frames(spark, [20, 21], edges))
     expected = [(20, 20, 0), (21, 21, 0), *((node, 20, node) for node in range(1, 9))]
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_chain_takes_several_hops_per_checkpoint_and_leaves_its_edges_in_place(spark):
+    hub, plans = [(18, leaf) for leaf in range(100, 200)], []
+    with watching_writes(lambda written: plans.append(physical_plan(written))):
+        found = graph.nearest_sources(*frames(spark, [0], [*pairwise(range(19)), *hub]))
+    expected = {node: min(node, 19) for node in (*range(19), *range(100, 200))}
+    assert dict(found.select("node", "distance").collect()) == expected
+    assert len(plans) == 3 + 20 // 5
+    assert "InMemoryTableScan" in plans[-1]
+    assert not re.search(r"Exchange.*\n(.*Filter.*\n)?.*InMemoryTableScan", plans[-1])
+
+
 def test_tiles_give_every_pair_exactly_once(spark):
     lists = [(size, Random(size).sample(range(size), size)) for size in (0, 1, 2, 4, 5, 8, 23)]
     rows = spark.createDataFrame([*lists, (-1, None)], "tag bigint, items array<bigint>")
