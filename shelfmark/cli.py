@@ -14,12 +14,14 @@ from shelfmark.contracts import ContractError
 from shelfmark.jobs import derive, ingest, profile
 from shelfmark.jobs.abstracts import build_abstracts
 from shelfmark.jobs.load_reports import BadLinesError
+from shelfmark.jobs.merge import merge_download
 from shelfmark.jobs.onboard import onboard_entity
 from shelfmark.operators.sample import SAMPLE_SIZE
 from shelfmark.plans.registry import named_queries
 from shelfmark.session import build_session
 from shelfmark.sources import contract_files
 from shelfmark.sources.files import name_of
+from shelfmark.sources.snapshot import HiddenFilesError
 from shelfmark.sources.tables import read_table, write_table
 from shelfmark.streaming.feeds import follow_download
 from shelfmark.streaming.jobs import append_records
@@ -40,6 +42,8 @@ _ARGUMENTS = {
     "--contracts": {"required": True, "help": "folder of contract files"},
     "--against": {"help": "contract file to compare the detected fields with"},
     "--quarantine": {"help": "folder for bad lines; without it, they fail the load"},
+    "--base": {"required": True, "help": "base table that the merged table starts from"},
+    "--rejects": {"required": True, "help": "folder for bad lines and records without an id"},
     "--limit": {"type": _count, "default": 0, "help": "make a trial with this many records"},
     "--own-dates": {"action": "store_true", "help": "do not take updated_date from the folders"},
     "--before": {"help": "leave the folders from this date on for a later run"},
@@ -49,7 +53,14 @@ _ARGUMENTS = {
     "--native-key": {"help": "for work_ids: the member of `ids` that has the catalogue's own id"},
 }
 
-_USER_ERRORS = (ContractError, BadLinesError, FileNotFoundError, FileExistsError, AnalysisException)
+_USER_ERRORS = (
+    ContractError,
+    BadLinesError,
+    HiddenFilesError,
+    FileNotFoundError,
+    FileExistsError,
+    AnalysisException,
+)
 
 _COMMANDS = {}
 
@@ -92,6 +103,12 @@ def follow(spark: SparkSession, source: str, target: str, contract: str) -> obje
     return {"records": append_records(follow_download(spark, source), declared, *folders).count()}
 
 
+@_command("source", "target", "--contract", "--base", "--rejects")
+def merge(spark: SparkSession, contract: str, **options) -> object:
+    """Merge a newer download into a table with one current row per id."""
+    return merge_download(spark, contract=contract_files.read_contract(spark, contract), **options)
+
+
 @_command("source", "target", "--contracts", "--quarantine")
 def onboard(spark: SparkSession, **options) -> object:
     """Generate a contract for a new entity and load the entity under it."""
@@ -105,7 +122,7 @@ def derive_table(spark: SparkSession, table: str, **options) -> object:
     return derive.derive_table(spark, table, **options).summary
 
 
-@_command("source", "target")
+@_command("source", "target", "--native-key")
 def derive_all(spark: SparkSession, **options) -> object:
     """Build all eight analysis tables from a base table of works."""
     return {name: report.summary for name, report in derive.derive_tables(spark, **options).items()}
@@ -113,18 +130,21 @@ def derive_all(spark: SparkSession, **options) -> object:
 
 @_command("source", "target", "--before")
 def abstracts(spark: SparkSession, **options) -> object:
-    """Build the abstracts of a partitioned base table, or resume doing so."""
+    """Build the abstracts of a base table by dated folder or by file, or resume doing so."""
     return [asdict(report) for report in build_abstracts(spark, **options)]
 
 
 @_command("source", "--against", "--partition", "--sample-size")
 def detect(spark: SparkSession, source: str, against: str | None = None, **options) -> object:
     """Show the fields of a download's records, alone or against a contract."""
+    if "partition" not in options:
+        options["partition"] = profile.newest_partition(spark, source)
+    report = {"sampled": options["partition"]}
     if not against:
-        return _by_field(profile.detect_schema(spark, source, **options))
+        return report | {"fields": _by_field(profile.detect_schema(spark, source, **options))}
     contract = replace(contract_files.read_contract(spark, against), entity=name_of(source))
     comparison = profile.compare_schema(spark, source, [contract], **options)
-    return {"fields": _by_field(comparison.fields), **comparison.coverage.first().asDict()}
+    return report | {"fields": _by_field(comparison.fields)} | comparison.coverage.first().asDict()
 
 
 @_command("source", "target", "--sample-size")
@@ -143,11 +163,13 @@ def export_contracts(spark: SparkSession, source: str, target: str) -> object:
 @_command("query", "source", "target")
 def run(spark: SparkSession, query: str, source: str, target: str) -> object:
     """Run a named query on a folder of catalogue tables and write its result."""
-    return write_table(named_queries()[query](spark, source), target).summary
+    result = named_queries()[query](spark, source)
+    return write_table(result, target, owner=f"result of {query}").summary
 
 
 def _by_field(report: DataFrame) -> list[dict]:
-    return [row.asDict() for row in report.drop("entity").orderBy("field_name").collect()]
+    rows = profile.collect_fields(report.drop("entity").orderBy("field_name"))
+    return [row.asDict() for row in rows]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -1,27 +1,34 @@
 """A resumable build of the title and abstract table, the slowest of the derived tables."""
 
 import logging
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.derived import work_title_abstracts
-from shelfmark.sources.files import Files, name_of
+from shelfmark.sources.files import Files, StoredFile, literal_path, name_of
+from shelfmark.sources.frames import lookup_frame
 from shelfmark.sources.partitioned import PartitionedTable, batches
-from shelfmark.sources.snapshot import PARTITION_COLUMN, Partition, dated_folders
+from shelfmark.sources.snapshot import FILE_PATH_SQL, PARTITION_COLUMN, Partition, dated_folders
 from shelfmark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 BUILT, SKIPPED, REDONE = "built", "skipped", "redone"
+FILE_COLUMN = "input_file"
 
 _NO_ROWS = {"row_count": 0, "with_abstract": 0, "checksum": 0}
 
 
 @dataclass(frozen=True)
 class AbstractsReport:
-    updated_date: str
+    """What one input gave. `partition` is its date, or the label of its file."""
+
+    partition: str
     action: str
     row_count: int
     with_abstract: int
@@ -35,37 +42,36 @@ def build_abstracts(
     before: str | None = None,
     batch_bytes: int | None = None,
 ) -> list[AbstractsReport]:
-    """Build one partition of abstracts per dated partition of the base table `source`.
+    """Build one partition of abstracts per input of the base table `source`.
+
+    The inputs are its dated partitions. If it has none, they are the files that `source` names as
+    a file, folder or pattern, and the output is partitioned by `input_file`.
 
     Output of earlier runs is read back and compared with the counts and checksum in the ledger.
     What matches is left alone; what is unreadable or altered, or whose input has changed in size,
-    is built again. `before` leaves the partitions from that date on for later.
+    is built again; and what has no input any more is set aside. `before` leaves the partitions
+    from that date on for later.
     """
-    inputs = [
-        Partition(Files(spark).listing(folder).files, [folder], name_of(folder))
-        for folder in dated_folders(spark, source)
-    ]
-    if not inputs:
-        raise FileNotFoundError(f"No dated partitions in {source}")
-    inputs = [partition for partition in inputs if partition.is_before(before)]
-
+    by, inputs = _find_inputs(spark, source)
     table = PartitionedTable(spark, target)
     ledger = table.finished()
-    found = _measure(table.read(ignoreCorruptFiles=True)) if ledger else {}
+    if ledger and table.schema().names != ["work_id", by, "doi", "title", "abstract"]:
+        raise FileExistsError(f"{target} already holds another table")
+    table.withdraw(ledger.keys() - {partition.name for partition in inputs})
+    inputs = [partition for partition in inputs if partition.is_before(before)]
+    found = _measure(table.read(ignoreCorruptFiles=True), by) if ledger else {}
     actions = {p.name: _action(ledger.get(p.name), _entry(p, found)) for p in inputs}
 
-    works = read_table(spark, source)
     for batch in batches(spark, [p for p in inputs if actions[p.name] != SKIPPED], batch_bytes):
-        chosen = works.where(F.col(PARTITION_COLUMN).isin([partition.date for partition in batch]))
-        rows = work_title_abstracts(chosen, carry=[PARTITION_COLUMN])
-        staged = table.stage(rows)
-        written = _measure(staged.rows)
+        rows = work_title_abstracts(_read_inputs(spark, source, by, batch), carry=[by])
+        staged = table.stage(rows, by)
+        written = _measure(staged.rows, by)
         entries = {partition.name: _entry(partition, written) for partition in batch}
         staged.publish(entries.keys())
         table.record(entries, rows.schema)
         ledger |= entries
 
-    reports = [_report(p.date, actions[p.name], ledger[p.name]) for p in inputs]
+    reports = [_report(_value(p), actions[p.name], ledger[p.name]) for p in inputs]
     log.info(
         "Abstracts in %s: %d of %d rows have one",
         target,
@@ -75,8 +81,39 @@ def build_abstracts(
     return reports
 
 
+def _find_inputs(spark: SparkSession, source: str) -> tuple[str, list[Partition]]:
+    """The column that the output is partitioned by, and the input of each partition."""
+    files = Files(spark)
+    if folders := dated_folders(spark, source):
+        listed = zip(folders, files.listings(folders))
+        return PARTITION_COLUMN, [Partition(held.files, [at], name_of(at)) for at, held in listed]
+    if not (found := files.files_in(source)):
+        raise FileNotFoundError(f"No files in {source}")
+    return FILE_COLUMN, [Partition([file], [file.path], _file_partition(file)) for file in found]
+
+
+def _file_partition(file: StoredFile) -> str:
+    readable = re.sub(r"[^A-Za-z0-9-]", "_", name_of(file.path).partition(".")[0])[:100]
+    return f"{FILE_COLUMN}={readable}-{sha1(file.path.encode()).hexdigest()[:16]}"
+
+
+def _read_inputs(
+    spark: SparkSession, source: str, by: str, batch: Sequence[Partition]
+) -> DataFrame:
+    if by == PARTITION_COLUMN:
+        return read_table(spark, source).where(F.col(by).isin(list(map(_value, batch))))
+    labels = [(partition.paths[0], _value(partition)) for partition in batch]
+    works = spark.read.parquet(*(literal_path(path) for path, _ in labels))
+    placed = works.withColumn("_path", F.expr(FILE_PATH_SQL))
+    return placed.join(lookup_frame(spark, labels, _path=str, **{by: str}), "_path")
+
+
+def _value(partition: Partition) -> str:
+    return partition.name.partition("=")[2]
+
+
 def _entry(partition: Partition, measured: dict[str, dict]) -> dict:
-    return {"input_bytes": partition.size, **measured.get(partition.date, _NO_ROWS)}
+    return {"input_bytes": partition.size, **measured.get(_value(partition), _NO_ROWS)}
 
 
 def _action(recorded: dict | None, present: dict) -> str:
@@ -85,17 +122,16 @@ def _action(recorded: dict | None, present: dict) -> str:
     return SKIPPED if recorded == present else REDONE
 
 
-def _report(date: str, action: str, figures: dict) -> AbstractsReport:
+def _report(partition: str, action: str, figures: dict) -> AbstractsReport:
     rows, filled = figures["row_count"], figures["with_abstract"]
-    return AbstractsReport(date, action, rows, filled, 100 * filled / max(rows, 1))
+    return AbstractsReport(partition, action, rows, filled, 100 * filled / max(rows, 1))
 
 
-def _measure(abstracts: DataFrame) -> dict[str, dict]:
-    """Counts and an order-independent checksum per date, from a read of every column."""
+def _measure(abstracts: DataFrame, by: str) -> dict[str, dict]:
+    """Counts and an order-independent checksum per partition, from a read of every column."""
     figures = F.struct(
         F.count("*").alias("row_count"),
         F.count("abstract").alias("with_abstract"),
         F.sum(F.hash(*abstracts.columns)).alias("checksum"),
     )
-    by_date = abstracts.groupBy(PARTITION_COLUMN).agg(figures).collect()
-    return {date: measured.asDict() for date, measured in by_date}
+    return {value: found.asDict() for value, found in abstracts.groupBy(by).agg(figures).collect()}

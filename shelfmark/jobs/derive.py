@@ -30,30 +30,49 @@ def derive_table(
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
     **options: object,
 ) -> WriteReport:
-    """Build one of the `BUILDERS` tables from a base table given as a file, folder or pattern."""
+    """Build one of the `BUILDERS` tables from a base table given as a file, folder or pattern.
+
+    An earlier build of the same table in `target` is replaced, whether or not it was finished.
+    """
     rows = BUILDERS[name](spread_if_small(read_table(spark, source)), **options)
-    report = write_table(rows, target, max_rows_per_file, **_coverage_measures(rows))
+    report = write_table(rows, target, max_rows_per_file, f"table {name}", **_coverage_measures(rows))
     log.info("Built %s: %s", name, report)
     return report
 
 
 def derive_tables(
-    spark: SparkSession, source: str, target: str, names: Iterable[str] = derived.WORK_TABLES
+    spark: SparkSession,
+    source: str,
+    target: str,
+    names: Iterable[str] = derived.WORK_TABLES,
+    native_key: str = derived.NATIVE_KEY,
 ) -> dict[str, WriteReport]:
-    """Build `<target>/<name>` for each name. Each table reads only its own columns."""
+    """Build `<target>/<name>` for each name. Each table reads only its own columns.
+
+    `native_key` names the member of `ids` that has the catalogue's own id.
+    """
 
     def build(name: str) -> tuple[str, WriteReport]:
-        return name, derive_table(spark, name, source, f"{target}/{name}")
+        options = {"native_key": native_key} if name == "work_ids" else {}
+        return name, derive_table(spark, name, source, f"{target}/{name}", **options)
 
     return dict(side_by_side(spark, build, names))
 
 
 def load_and_derive(
-    spark: SparkSession, source: str, target: str, contract: Contract, quarantine: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    contract: Contract,
+    quarantine: str | None = None,
+    **options: object,
 ) -> dict[str, WriteReport]:
-    """Load raw works into `<target>/works`, then build all analysis tables beside it."""
+    """Load raw works into `<target>/works`, then build the analysis tables beside it.
+
+    Running it again resumes the load and rebuilds the tables. `options` are for `derive_tables`.
+    """
     base = load_partitioned(spark, source, f"{target}/works", contract, quarantine)
-    return derive_tables(spark, base.path, target)
+    return derive_tables(spark, base.path, target, **options)
 
 
 def _coverage_measures(rows: DataFrame) -> dict[str, Column]:

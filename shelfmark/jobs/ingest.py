@@ -3,7 +3,7 @@
 import logging
 import re
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from py4j.protocol import Py4JJavaError
@@ -22,9 +22,9 @@ from shelfmark.jobs.load_reports import (
     LoadReport,
     PartitionReport,
 )
-from shelfmark.jobs.scan import Scan, sum_up_rejected
+from shelfmark.jobs.scan import Scan, sum_up_bad_lines
 from shelfmark.operators.records import is_bad, is_good, parse_lines, quarantined, table_columns
-from shelfmark.session import session_for
+from shelfmark.session import session_for, tuned_session
 from shelfmark.sources.files import Files
 from shelfmark.sources.partitioned import PartitionedTable, batches, row_counts
 from shelfmark.sources.sampling import Quota, leading_records
@@ -36,7 +36,7 @@ from shelfmark.sources.snapshot import (
     find_raw_files,
     read_evenly,
 )
-from shelfmark.sources.tables import WriteReport, write_table
+from shelfmark.sources.tables import WriteReport, require_own_or_vacant, write_table
 
 log = logging.getLogger(__name__)
 
@@ -50,28 +50,32 @@ def load_table(
     limit: int = 0,
     own_dates: bool = False,
 ) -> WriteReport:
-    """Load all raw files of a download into one new, unpartitioned table.
+    """Load all raw files of a download into one unpartitioned table.
 
     Bad lines go to the table `quarantine`. Without one, the first bad line stops the job and
     nothing is published. A `limit` above 0 makes it a trial, which loads that many good records
     and passes over everything else. With `own_dates`, records keep their own `updated_date` even
-    in dated folders.
+    in dated folders. A load replaces an earlier load of its entity, and a trial an earlier trial.
     """
-    spark = session_for(spark, contract.names)
+    spark = session_for(tuned_session(spark), contract.names)
     download = find_raw_files(spark, source)
     columns = ["record.*"] if own_dates else table_columns(contract.names)
+    owner = f"{'trial' if limit else 'base'} table of {contract.entity}"
+
+    def write(good: DataFrame) -> WriteReport:
+        return write_table(good.selectExpr(*columns), target, owner=owner)
+
     if limit:
-        trial = _trial_records(spark, [Quota(download.files, limit)], contract)
-        report = write_table(trial.selectExpr(*columns), target)
+        report = write(_trial_records(spark, [Quota(download.files, limit)], contract))
     elif quarantine:
-        Files(spark).require_vacant(quarantine)
-        scan = Scan(spark, [download], contract)
-        report = write_table(scan.good.selectExpr(*columns), target)
-        set_aside = write_table(quarantined(scan.rejected()), quarantine)
-        report = replace(report, measured={"bad_lines": set_aside.rows})
+        aside = f"quarantine of {contract.entity}"
+        require_own_or_vacant(Files(spark), quarantine, aside)
+        scan = Scan(read_evenly(spark, [download]), contract)
+        report = write(scan.good)
+        bad = write_table(quarantined(scan.bad_lines()), quarantine, owner=aside)
+        report = replace(report, measured={"bad_lines": bad.rows})
     else:
-        parsed = parse_lines(read_evenly(spark, [download]), contract)
-        report = _write_strictly(parsed, columns, target)
+        report = _write_strictly(parse_lines(read_evenly(spark, [download]), contract), write)
     log.info("Loaded %s: %s", contract.entity, report)
     return report
 
@@ -98,7 +102,7 @@ def load_partitioned(
     makes it a trial with that many good records per folder, which a full load later replaces.
     """
     started = time.monotonic()
-    table = PartitionedTable(session_for(spark, contract.names), target)
+    table = PartitionedTable(session_for(tuned_session(spark), contract.names), target)
     if earlier := table.latest_note("fields"):
         contract.check_succeeds(Contract.of(contract.entity, **earlier))
     partitions = [p for p in find_partitions(spark, source) if p.is_before(before)]
@@ -108,9 +112,12 @@ def load_partitioned(
     if verify and reports:
         reports = load.intact(reports)
     for batch in batches(spark, [p for p in partitions if p.name not in reports], batch_bytes):
+        log.info("Loading %d folders from %s on", len(batch), batch[0].name)
         for report in load.run(batch):
-            log.info("%s", report)
             reports[report.partition] = report
+            log.info("%d of %d: %s", len(reports), len(partitions), report)
+        so_far = LoadReport(target, list(reports.values()), time.monotonic() - started).totals
+        log.info("%(records)d records so far, at %(records_per_second).0f per second", so_far)
 
     outcome = LoadReport(target, [reports[p.name] for p in partitions], time.monotonic() - started)
     log.info("Loaded %s: %s", contract.entity, outcome.totals)
@@ -152,12 +159,12 @@ def _trial_records(spark: SparkSession, quotas: Sequence[Quota], contract: Contr
     return leading_records(spark, quotas, lambda raw: parse_lines(raw, contract).where(is_good()))
 
 
-def _write_strictly(parsed: DataFrame, columns: Sequence[str], target: str) -> WriteReport:
+def _write_strictly(parsed: DataFrame, write: Callable[[DataFrame], WriteReport]) -> WriteReport:
     fault = F.concat_ws(" in field ", "verdict", "misfit_field")
     stop = F.raise_error(F.format_string("Bad line (%s) in <%s>", fault, "file_path"))
     good = parsed.where(F.when(is_bad(), stop).otherwise(is_good()))
     try:
-        return write_table(good.selectExpr(*columns), target)
+        return write(good)
     except (PySparkException, Py4JJavaError) as error:
         if raised := re.search(r"Bad line \(.*?\) in <.*?>", str(error)):
             raise BadLinesError(raised.group()) from error
@@ -174,7 +181,7 @@ class _PartitionedLoad:
     def finished(self, partitions: Iterable[Partition]) -> dict[str, PartitionReport]:
         """Partitions that the ledger has for the same input and whose output is still there."""
         published = self.table.published()
-        inputs = {p.name: (len(p.files), p.size) for p in partitions}
+        inputs = {p.name: (len(p.names), p.size) for p in partitions}
         reports = (PartitionReport(**entry) for entry in self.table.finished().values())
         return {
             report.partition: replace(report, status=SKIPPED)
@@ -193,14 +200,15 @@ class _PartitionedLoad:
         """Stage a batch of partitions in one Spark job, then publish those that passed."""
         started = time.monotonic()
         spark, dated = self.table.spark, batch[0].date is not None
+        by, blank, rejects = PARTITION_COLUMN if dated else None, {}, {}
         if self.limit:
             quotas = [Quota(partition.files, self.limit) for partition in batch]
             trial = _trial_records(spark, quotas, self.contract)
-            staged, rejects = self.table.stage(self._rows(trial, dated), dated), {}
+            staged = self.table.stage(self._rows(trial, dated), by)
         else:
-            scan = Scan(spark, batch, self.contract)
-            staged = self.table.stage(self._rows(scan.good, dated), dated)
-            rejects = self._set_aside(scan, batch, dated)
+            scan = Scan(read_evenly(spark, batch), self.contract, [p.date for p in batch])
+            staged = self.table.stage(self._rows(scan.good, dated), by)
+            blank, rejects = scan.blank_lines, self._set_aside(scan, batch, by)
 
         written = row_counts(staged.rows, dated)
         seconds_per_byte = (time.monotonic() - started) / max(sum(p.size for p in batch), 1)
@@ -213,12 +221,13 @@ class _PartitionedLoad:
                     partition=partition.name,
                     updated_date=partition.date,
                     status=LOADED if passed else FAILED,
-                    files=len(partition.files),
+                    files=len(partition.names),
                     input_bytes=partition.size,
                     records=written.get(partition.date, 0) if passed else 0,
                     bytes=staged.size(partition.name) if passed else 0,
                     seconds=partition.size * seconds_per_byte,
                     limit=self.limit,
+                    blank_lines=blank.get(partition.date, 0),
                     **rejected,
                 )
             )
@@ -241,20 +250,17 @@ class _PartitionedLoad:
             columns.append(f"folder_date AS {PARTITION_COLUMN}")
         return good.selectExpr(*columns)
 
-    def _set_aside(self, scan: Scan, batch: Sequence[Partition], dated: bool) -> dict:
-        """Quarantine the batch's bad lines, if asked to, and sum up its rejected lines by date."""
-        names = [partition.name for partition in batch]
-        aside = PartitionedTable(self.table.spark, self.quarantine) if self.quarantine else None
-        if not scan.untidy_files:
-            if aside:
-                aside.withdraw(names)
+    def _set_aside(self, scan: Scan, batch: Sequence[Partition], by: str | None) -> dict:
+        """Quarantine the batch's bad lines, if asked to, and sum them up by date."""
+        if not self.quarantine:
+            return sum_up_bad_lines(scan.bad_lines()) if scan.has_bad_lines else {}
+        aside, names = PartitionedTable(self.table.spark, self.quarantine), [p.name for p in batch]
+        if not scan.has_bad_lines:
+            aside.withdraw(names)
             return {}
-        rejected = scan.rejected().persist()
-        try:
-            if aside:
-                bad = quarantined(rejected).withColumn(PARTITION_COLUMN, F.col("folder_date"))
-                aside.stage(bad, dated).publish(names)
-                aside.record({}, bad.schema)
-            return sum_up_rejected(rejected)
-        finally:
-            rejected.unpersist()
+        bad = quarantined(scan.bad_lines()).withColumn(PARTITION_COLUMN, F.col("folder_date"))
+        staged = aside.stage(bad, by)
+        by_date = sum_up_bad_lines(staged.rows)
+        staged.publish(names)
+        aside.record({}, bad.schema)
+        return by_date

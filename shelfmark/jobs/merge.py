@@ -1,16 +1,35 @@
-"""Bringing stored tables up to date with a newer download."""
+"""Bringing stored tables up to date with a newer download.
+
+Every step here can be run again with the same arguments, after it finished or was interrupted, and
+leaves the same tables.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.contracts import Contract
 from shelfmark.operators import records
-from shelfmark.operators.versions import merge_actions
+from shelfmark.operators.ranking import last_per_key
+from shelfmark.operators.versions import compact, merge_actions
 from shelfmark.sources.keyed import KeyedTable
-from shelfmark.sources.scratch import materialize
-from shelfmark.sources.tables import write_table
+from shelfmark.sources.scratch import Checkpoint, materialize
+from shelfmark.sources.snapshot import find_raw_files, read_numbered_lines
+from shelfmark.sources.tables import read_table, write_table
+
+
+def merge_download(
+    spark: SparkSession, source: str, target: str, contract: Contract, base: str, rejects: str
+) -> dict[str, int]:
+    """Merge the raw download `source` into the keyed table `target`, and count ids by action.
+
+    If `target` does not exist yet, it starts as the current rows of the base table `base`.
+    """
+    lines = read_numbered_lines(spark, find_raw_files(spark, source).paths)
+    table = KeyedTable.open_or_create(compact(read_table(spark, base)), target, "id")
+    actions = upsert_records(table, receive_download(lines, contract, rejects))
+    return dict(actions.groupBy("action").count().collect())
 
 
 def receive_download(
@@ -18,24 +37,29 @@ def receive_download(
 ) -> DataFrame:
     """The last good record of each id in a download, parsed once and stored.
 
-    Bad lines, and records that cannot be merged for want of an id, go to the table `rejects`.
+    Bad lines, and records that cannot be merged for want of an id, replace the table `rejects`.
     """
     no_id = records.is_good() & F.col("record.id").isNull()
-    judged = records.parse_lines(lines, contract, ["id"])
-    judged = judged.withColumn("verdict", F.when(no_id, "missing_id").otherwise(F.col("verdict")))
-    write_table(records.quarantined(judged), rejects)
-    return materialize(records.latest_records(lines, contract, fields), "incoming")
+    judged = Checkpoint(
+        records.parse_lines(lines, contract, fields)
+        .withColumn("verdict", F.when(no_id, "missing_id").otherwise(F.col("verdict")))
+        .withColumn("line", F.when(records.is_bad(), F.col("line"))),
+        "download",
+    )
+    write_table(records.quarantined(judged.rows), rejects, owner=f"rejects of {contract.entity}")
+    columns = records.table_columns(fields or contract.names)
+    good = judged.rows.where(records.is_good()).selectExpr(*columns, *records.LINE_ORDER)
+    latest = last_per_key(good, ["id"], records.LINE_ORDER).drop(*records.LINE_ORDER)
+    return judged.replaced_by(latest).rows
 
 
 def upsert_records(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     """Insert new ids and replace stored ones, unless the incoming row is older.
 
-    Returns the `action` taken for each incoming `id`. Doing the same merge again, after it
-    finished or was interrupted, gives the same table.
+    Returns the `action` taken for each incoming `id`.
     """
     actions = materialize(merge_actions(table.read(), incoming), "merge_actions")
-    accepted = _accepted(actions)
-    table.replace(accepted, incoming.join(accepted, "id", "left_semi"))
+    table.upsert(incoming.join(_accepted(actions), "id", "left_semi"))
     return actions
 
 

@@ -6,7 +6,7 @@ from shelfmark.contracts import Contract, ContractError
 from shelfmark.jobs.ingest import LoadReport, load_partitioned
 from shelfmark.jobs.profile import generate_contracts
 from shelfmark.sources.contract_files import read_contract
-from shelfmark.sources.files import name_of
+from shelfmark.sources.files import Files, name_of
 
 
 def onboard_entity(
@@ -14,10 +14,11 @@ def onboard_entity(
 ) -> tuple[Contract, LoadReport]:
     """Generate a contract file in the folder `contracts`, then load the download under it.
 
-    The contract is read back from its file, so this load runs exactly as later ones will.
+    The contract is read back from its file, so this load runs exactly as later ones will. If that
+    file exists already, it is used as it is and the load resumes.
     """
-    path = generate_contracts(spark, source, contracts).paths.get(name_of(source))
-    if path is None:
+    path = f"{contracts}/{name_of(source)}.json"
+    if not Files(spark).exists(path) and not generate_contracts(spark, source, contracts).paths:
         raise ContractError(f"The sampled records of {source} have no usable field")
     contract = read_contract(spark, path)
     return contract, load_partitioned(spark, source, target, contract, quarantine)

@@ -9,9 +9,9 @@ from collections.abc import Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from shelfmark.contracts import Contract, Field, is_valid_name
+from shelfmark.contracts import Contract, ContractError, Field, is_valid_name
 from shelfmark.operators import profile
 from shelfmark.operators.records import is_object
 from shelfmark.operators.sample import SAMPLE_SIZE, Budget, both_ends, newest_only
@@ -19,12 +19,19 @@ from shelfmark.sources.contract_files import contracts_to_rows, write_contracts
 from shelfmark.sources.files import name_of
 from shelfmark.sources.sampling import Quota, leading_records
 from shelfmark.sources.scratch import materialize
-from shelfmark.sources.snapshot import RAW_SUFFIX, dated_folders, open_partition, read_lines
+from shelfmark.sources.snapshot import (
+    RAW_SUFFIX,
+    dated_folders,
+    open_partition,
+    read_numbered_lines,
+)
 
 log = logging.getLogger(__name__)
 
 Folders = str | Sequence[str]
 
+MAX_FIELDS = 100_000
+
 
 class Comparison(NamedTuple):
     """`fields` has each field's status, types and example; `coverage` sums up each entity."""
@@ -78,7 +85,7 @@ def generate_contracts(
     fields = materialize(profile.infer_fields(sample), "inferred_fields")
 
     contracts = []
-    in_order = sorted(fields.collect(), key=lambda row: (row.entity, row.field_no))
+    in_order = sorted(collect_fields(fields), key=lambda row: (row.entity, row.field_no))
     for entity, rows in groupby(in_order, key=lambda row: row.entity):
         found = [Field(row.field_name, row.field_type) for row in rows]
         usable = tuple(field for field in found if is_valid_name(field.name))
@@ -92,6 +99,20 @@ def generate_contracts(
     return Generated(fields, {contract.entity: path for contract, path in zip(contracts, paths)})
 
 
+def newest_partition(spark: SparkSession, folder: str) -> str:
+    """The name of the dated folder that is sampled by default."""
+    (newest,) = _share_out(spark, folder, newest_only, 0)
+    return name_of(newest)
+
+
+def collect_fields(report: DataFrame) -> list[Row]:
+    """The rows of a report on fields. Fails if there are too many for any contract or screen."""
+    rows = report.take(MAX_FIELDS + 1)
+    if len(rows) > MAX_FIELDS:
+        raise ContractError(f"The records have over {MAX_FIELDS} keys, which must be data")
+    return rows
+
+
 def _as_list(folders: Folders) -> list[str]:
     return [folders] if isinstance(folders, str) else list(folders)
 
@@ -114,12 +135,10 @@ def _newest_records(
 
 
 def _read_sample(spark: SparkSession, quotas: dict[str, int], whole: bool) -> DataFrame:
-    """The first records of each partition folder, with `line_no` in the order of their lines."""
+    """The first records of each partition folder."""
     wanted = [Quota(open_partition(spark, path).files, records) for path, records in quotas.items()]
     if empty := [path for path, quota in zip(quotas, wanted) if not quota.files]:
         raise FileNotFoundError(f"No {RAW_SUFFIX} files in {', '.join(empty)}")
     if whole:
-        lines = read_lines(spark, (file.path for quota in wanted for file in quota.files))
-    else:
-        lines = leading_records(spark, wanted, lambda lines: lines.where(is_object()))
-    return lines.withColumnRenamed("position", "line_no")
+        return read_numbered_lines(spark, (file.path for quota in wanted for file in quota.files))
+    return leading_records(spark, wanted, lambda lines: lines.where(is_object()))

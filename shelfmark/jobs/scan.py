@@ -1,59 +1,77 @@
-"""Splitting raw files into good records and rejected lines.
+"""Splitting raw lines into good records and bad lines, with one parse of each good one.
 
-Records go from the gzipped files to Parquet in one pass without a shuffle. That pass also notes
-which files had anything but good records, and only those are read again to locate the lines.
+Records go from their source to Parquet in one pass without a shuffle. On the way, that pass counts
+the blank lines and notes a short hash of each bad one. Only if there were bad lines are their files
+read again, and only the lines with such a hash are parsed again.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmark.contracts import Contract
-from shelfmark.operators.records import is_bad, is_good, parse_lines
-from shelfmark.sources.snapshot import FileSet, read_evenly, read_lines
+from shelfmark.functions.templates import string_literal
+from shelfmark.operators.records import BLANK, is_bad, is_good, parse_lines
+from shelfmark.sources.snapshot import read_numbered_lines
+
+# The bound on the hashes that are collected, however many lines are bad.
+_HASHES = 1 << 16
 
 
 class Scan:
-    """The `good` lines of raw files and, once those have been written, all the others."""
+    """The `good` ones of some raw lines and, once those have been written, the others.
+
+    Lines have either their `line_no` or, straight from raw files, the `file_path` to find it in.
+    Blank lines are counted for each of `dates`, where None stands for all lines.
+    """
 
-    def __init__(self, spark: SparkSession, inputs: Sequence[FileSet], contract: Contract):
-        self._spark = spark
-        self._contract = contract
+    def __init__(self, lines: DataFrame, contract: Contract, dates: Sequence[str | None] = ()):
+        self._lines, self._contract, self._dates = lines, contract, dates
         self._seen = Observation()
-        parsed = parse_lines(read_evenly(spark, inputs), contract)
-        untidy = F.collect_set(F.when(~is_good(), F.col("file_path"))).alias("files")
+        measures = [F.collect_set("bad_hash").alias("hashes")]
+        if dates:
+            measures.append(F.expr(f"array({', '.join(map(_blank_count_sql, dates))}) AS blanks"))
+        if "line_no" not in lines.columns:
+            measures.append(F.collect_set(F.when(is_bad(), F.col("file_path"))).alias("files"))
+        parsed = parse_lines(lines, contract).withColumn("bad_hash", F.when(is_bad(), _line_hash()))
         # Spark prunes no columns below an observation, so the raw text is dropped by hand.
-        self.good = parsed.drop("line").observe(self._seen, untidy).where(is_good())
+        self.good = parsed.drop("line").observe(self._seen, *measures).where(is_good())
+
+    @property
+    def blank_lines(self) -> dict[str | None, int]:
+        return dict(zip(self._dates, self._seen.get.get("blanks", ())))
 
     @property
-    def untidy_files(self) -> list[str]:
-        return self._seen.get["files"]
-
-    def rejected(self) -> DataFrame:
-        """The blank and bad lines, with their `line_no`."""
-        judged = parse_lines(read_lines(self._spark, self.untidy_files), self._contract, fields=[])
-        # A file's good lines only matter for where it starts, so they shrink to one row unshuffled.
-        slim = judged.groupBy(
-            "file_path",
-            "folder_date",
-            "file_name",
-            "verdict",
-            "misfit_field",
-            F.when(~is_good(), F.col("line")).alias("line"),
-            F.when(~is_good(), F.col("position")).alias("own_position"),
-        ).agg(F.min("position").alias("position"))
-        start = F.min("position").over(Window.partitionBy("file_path"))
-        return slim.withColumn("line_no", F.col("position") - start + 1).where(~is_good())
-
-
-def sum_up_rejected(rejected: DataFrame) -> dict[str | None, dict]:
-    """Per folder date: its blank and bad lines, and the place of the first bad one."""
+    def has_bad_lines(self) -> bool:
+        return bool(self._seen.get["hashes"])
+
+    def bad_lines(self) -> DataFrame:
+        """The bad lines, each with its `line_no` and verdict."""
+        seen, lines = self._seen.get, self._lines
+        if "files" in seen:
+            date = F.col("folder_date").cast(lines.schema["folder_date"].dataType)
+            lines = read_numbered_lines(lines.sparkSession, seen["files"])
+            lines = lines.withColumn("folder_date", date)
+        hashes = ", ".join(map(str, seen["hashes"])) or "NULL"
+        suspects = lines.withColumn("hash", _line_hash()).where(f"hash IN ({hashes})")
+        return parse_lines(suspects, self._contract, fields=[]).where(is_bad())
+
+
+def sum_up_bad_lines(bad: DataFrame) -> dict[str | None, dict]:
+    """Per folder date: its bad lines, and the place of the first."""
     place = F.expr("struct(file_name AS bad_file_name, line_no AS bad_line_no)")
-    by_date = rejected.groupBy("folder_date").agg(
-        F.count_if(~is_bad()).alias("blank_lines"),
-        F.count_if(is_bad()).alias("bad_lines"),
-        F.min(F.when(is_bad(), place)).alias("first_bad"),
+    by_date = bad.groupBy("folder_date").agg(
+        F.count("*").alias("bad_lines"), F.min(place).alias("first_bad")
     )
-    summary = by_date.select("folder_date", F.struct("blank_lines", "bad_lines", "first_bad.*"))
+    summary = by_date.select("folder_date", F.struct("bad_lines", "first_bad.*"))
     return {date: figures.asDict() for date, figures in summary.collect()}
+
+
+def _line_hash() -> Column:
+    return F.pmod(F.xxhash64("line"), F.lit(_HASHES))
+
+
+def _blank_count_sql(date: str | None) -> str:
+    in_folder = "true" if date is None else f"folder_date = {string_literal(date)}"
+    return f"count(IF(verdict = '{BLANK}' AND {in_folder}, 1, NULL))"

@@ -25,6 +25,7 @@ def _flags(*names: str) -> dict[str, Shape]:
     return dict.fromkeys(names, bool)
 
 
+NATIVE_KEY = "native"
 TOPIC_LEVELS = ("subfield", "field", "domain")
 TOPIC = {
     **_texts("id", "display_name"),
@@ -110,7 +111,7 @@ def work_title_abstracts(works: DataFrame, carry: Sequence[str] = ()) -> DataFra
     return works.select(F.col("id").alias("work_id"), *carry, "doi", "title", abstract)
 
 
-def work_ids(works: DataFrame, native_key: str = "native") -> DataFrame:
+def work_ids(works: DataFrame, native_key: str = NATIVE_KEY) -> DataFrame:
     """One row per work with each kind of id. `native_key` names the catalogue's own in `ids`."""
     ids = decode("ids", _texts(native_key, "doi", "mag", "pmid", "pmcid"))
     return works.withColumn("ids", ids).selectExpr(

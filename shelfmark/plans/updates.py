@@ -23,7 +23,7 @@ def works_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def works_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the download into a table of the current works, and show what happened to each."""
     catalogue, folder = Catalogue(spark, data_dir), scratch_path(spark, "works_upsert")
-    table = KeyedTable.create(versions.compact(catalogue.works()), f"{folder}/works", "id")
+    table = KeyedTable.open_or_create(versions.compact(catalogue.works()), f"{folder}/works", "id")
     lines, contract = catalogue.lines("works"), catalogue.contract("works")
     actions = upsert_records(table, receive_download(lines, contract, f"{folder}/rejects"))
     return table.read().join(actions, "id", "left").selectExpr(
@@ -35,7 +35,8 @@ def references_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The citation table of the current works, after the download's works were derived anew."""
     catalogue, folder = Catalogue(spark, data_dir), scratch_path(spark, "references_refresh")
     current = versions.compact(catalogue.works())
-    table = KeyedTable.create(work_referenced_works(current), f"{folder}/citations", "work_id")
+    citations = work_referenced_works(current)
+    table = KeyedTable.open_or_create(citations, f"{folder}/citations", "work_id")
     lines, contract = catalogue.lines("works"), catalogue.contract("works")
     fields = ["id", "updated_date", "publication_year", "referenced_works"]
     incoming = receive_download(lines, contract, f"{folder}/rejects", fields)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on these.
@@ -55,10 +56,12 @@ def tuned_session(spark: SparkSession) -> SparkSession:
 def tuned(rows: DataFrame) -> DataFrame:
     """The same rows in the `tuned_session` of their own."""
     spark = tuned_session(rows.sparkSession)
-    if spark is rows.sparkSession:
-        return rows
-    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(dataset.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+    return rows if spark is rows.sparkSession else _of_plan(spark, rows._jdf.logicalPlan())
+
+
+def limit_per_task(rows: DataFrame, count: int) -> DataFrame:
+    """Stop each task after `count` rows: the first half of a limit, without gathering them."""
+    return _of_plan(rows.sparkSession, rows.limit(count)._jdf.logicalPlan().child())
 
 
 def session_for(spark: SparkSession, columns: Sequence[str]) -> SparkSession:
@@ -70,3 +73,8 @@ def session_for(spark: SparkSession, columns: Sequence[str]) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _of_plan(spark: SparkSession, plan: JavaObject) -> DataFrame:
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, plan), spark)

@@ -22,11 +22,15 @@ def read_contracts(spark: SparkSession, folder: str) -> list[Contract]:
 
 
 def write_contracts(spark: SparkSession, contracts: Iterable[Contract], folder: str) -> list[str]:
-    """Write `<folder>/<entity>.json` for each contract and return the paths."""
+    """Write `<folder>/<entity>.json` for each contract and return the paths.
+
+    An earlier file, which may have been edited by hand, is kept in `_replaced`.
+    """
     files = Files(spark)
     paths = []
     for contract in contracts:
         paths.append(f"{folder}/{contract.entity}.json")
+        files.set_aside(paths[-1])
         files.write_text(paths[-1], contract.to_json())
     return paths
 

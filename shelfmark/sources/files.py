@@ -2,15 +2,16 @@
 
 import posixpath
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
-_MOVES_AT_ONCE = 8
+_CALLS_AT_ONCE = 8
 
 
 class StoredFile(NamedTuple):
@@ -61,15 +62,18 @@ class Files:
         """The visible files and folders that a path or glob pattern names, in order."""
         system, location = self._locate(pattern)
         found = (status.getPath().toString() for status in system.globStatus(location) or ())
-        return sorted(path for path in found if _is_visible(path))
+        return sorted(path for path in found if is_visible(path))
 
-    def listing(self, folder: str) -> Listing:
-        """A folder's visible subfolders and files, each in name order; empty if it is missing."""
+    def listing(self, folder: str, hidden: bool = False) -> Listing:
+        """A folder's subfolders and files, each in name order; empty if it is missing.
+
+        Names that Spark's readers pass over are included only with `hidden`.
+        """
         system, location = self._locate(folder)
         folders, files = [], []
         for status in system.listStatus(location) if system.exists(location) else ():
             path = status.getPath().toString()
-            if not _is_visible(path):
+            if not (hidden or is_visible(path)):
                 continue
             if status.isDirectory():
                 folders.append(path)
@@ -77,6 +81,18 @@ class Files:
                 files.append(StoredFile(path, status.getLen()))
         return Listing(sorted(folders), sorted(files))
 
+    def listings(self, folders: Iterable[str], hidden: bool = False) -> list[Listing]:
+        """List several folders at a time: a remote store is slow to answer."""
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            return list(pool.map(partial(self.listing, hidden=hidden), folders))
+
+    def files_in(self, pattern: str) -> list[StoredFile]:
+        """The visible files that a path or glob pattern names, or that lie in folders it names."""
+        found = []
+        for path in self.matches(pattern):
+            found += self.listing(path).files
+        return found
+
     def subfolder_names(self, folder: str) -> set[str]:
         return {name_of(path) for path in self.listing(folder).folders}
 
@@ -100,10 +116,27 @@ class Files:
             raise OSError(f"Cannot move {source} to {target}")
 
     def move_all(self, targets: Mapping[str, str]) -> None:
-        """Move each source to its target, several at a time: a remote store is slow to answer."""
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        """Move each source to its target, several at a time."""
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
             list(pool.map(self.move, targets, targets.values()))
 
+    def set_aside(self, path: str) -> None:
+        """If a path exists, move it to `_replaced` beside it, where readers do not look."""
+        if self.exists(path):
+            parent = posixpath.dirname(self.qualified(path))
+            self.move(path, f"{parent}/_replaced/{uuid4().hex}/{name_of(path)}")
+
+    def swap_in(self, targets: Mapping[str, str]) -> None:
+        """Set each target aside and put its source, if there is one, in its place straight away."""
+
+        def swap(source: str, target: str) -> None:
+            self.set_aside(target)
+            if self.exists(source):
+                self.move(source, target)
+
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            list(pool.map(swap, targets, targets.values()))
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         if not system.exists(location):
@@ -146,5 +179,5 @@ class FreshFolder:
         system.delete(location, True)
 
 
-def _is_visible(path: str) -> bool:
+def is_visible(path: str) -> bool:
     return not name_of(path).startswith(("_", "."))

@@ -1,92 +1,160 @@
-"""Parquet tables whose rows are replaced by key."""
+"""Parquet tables whose rows are changed by key.
+
+    <root>/_versions/   one small file per change: the schema, the key and the segments in use
+    <root>/_segments/   a base of whole rows, and a delta for each change since
+
+A change writes its own rows and leaves all other files alone. It takes effect when its version file
+appears, so a reader sees all of it or nothing. Reading resolves the deltas against the base, and
+they are folded together from time to time. One writer at a time.
+"""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.sources.files import Files, literal_path
-from shelfmark.sources.partitioned import swap_in
+from shelfmark.sources.files import Files, literal_path, name_of
+from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE
 
-_BUCKET = "key_bucket"
+# Deltas are folded into one beyond this number, and into the base beyond this share of its bytes.
+_MAX_DELTAS = 16
+_MAX_DELTA_SHARE = 0.5
 
 
 class KeyedTable:
-    """A table in hash buckets of its key, so that a change rewrites only the buckets it touches.
-
-    New buckets are staged in full and then swapped in. A swap that was interrupted is completed
-    when the table is next opened, so a change takes effect wholly or not at all. Old buckets are
-    kept in `_replaced` until they are expired. One job at a time may have the table open.
-    """
+    """A table with a `key` that is never null. Each read sees the latest version."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
-        layout = json.loads(self._files.read_text(self._layout_path(self.root)))
-        self.key: str = layout["key"]
-        self.schema = StructType.fromJson(layout["schema"])
-        self._bucket = F.pmod(F.xxhash64(self.key), F.lit(layout["buckets"])).alias(_BUCKET)
-        for staging in self._files.listing(f"{self.root}/_staging").folders:
-            if self._files.exists(f"{staging}/_READY"):
-                self._swap_in(staging)
+        version = self._latest()
+        self.key: str = version["key"]
+        self.schema = StructType.fromJson(version["schema"])
+
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return bool(Files(spark).listing(f"{root}/_versions").files)
 
     @classmethod
     def open_or_create(
-        cls, spark: SparkSession, root: str, schema: StructType, key: str, buckets: int = 0
+        cls,
+        rows: DataFrame,
+        root: str,
+        key: str,
+        newest_by: Sequence[str] = (),
+        summed: Sequence[str] = (),
     ) -> "KeyedTable":
-        """Open a table, or start an empty one: by default with a bucket per core of the cluster."""
-        files = Files(spark)
-        if not files.exists(cls._layout_path(root)):
+        """Open a table, or start it with `rows`; of a stream, only the schema is taken.
+
+        With `newest_by`, the table is changed by `add`: each key has the row that is greatest in
+        those columns, with the `summed` columns totalled over all rows that were ever added.
+        """
+        spark, files = rows.sparkSession, Files(rows.sparkSession)
+        if not cls.exists(spark, root):
             files.require_vacant(root)
-            layout = {
-                "key": key,
-                "buckets": buckets or spark.sparkContext.defaultParallelism,
-                "schema": schema.jsonValue(),
-            }
-            files.write_text(cls._layout_path(root), json.dumps(layout))
+            layout = {"key": key, "newest_by": newest_by, "summed": summed}
+            base = [] if rows.isStreaming else [_write_segment(rows, root)]
+            state = {"number": 0, "base": base, "deltas": [], "batches": {}}
+            _write_version(files, root, {"schema": rows.schema.jsonValue(), **layout, **state})
         return cls(spark, root)
 
-    @classmethod
-    def create(cls, rows: DataFrame, root: str, key: str, buckets: int = 0) -> "KeyedTable":
-        Files(rows.sparkSession).require_vacant(root)
-        table = cls.open_or_create(rows.sparkSession, root, rows.schema, key, buckets)
-        table._rewrite(rows, buckets=[])
-        return table
-
     def read(self) -> DataFrame:
-        return self._scan().drop(_BUCKET)
+        version = self._latest()
+        base = self._scan(version["base"], self.schema)
+        if not version["deltas"]:
+            return base
+        changes = self._changes(version)
+        keys = changes.select(self.key)
+        changed = changes.where("NOT _is_marker").select(*self.schema.names)
+        if version["newest_by"]:
+            changed = self._combined(base.join(keys, self.key, "left_semi").unionByName(changed))
+        return base.join(keys, self.key, "left_anti").unionByName(changed).select(self.schema.names)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop all rows of the given keys and add `rows`, whose keys must be among them."""
-        touched = [row[_BUCKET] for row in keys.select(self._bucket).distinct().collect()]
-        if touched:
-            stored = self._scan().where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
-            others = stored.join(keys.select(self.key), self.key, "left_anti")
-            self._rewrite(others.unionByName(rows), touched)
+        markers = keys.select(self.key, F.lit(True).alias("_is_marker"))
+        self._commit(self._unmarked(rows).unionByName(markers, allowMissingColumns=True), {})
 
     def upsert(self, rows: DataFrame) -> None:
-        self.replace(rows, rows)
-
-    @staticmethod
-    def _layout_path(root: str) -> str:
-        return f"{root}/_layout.json"
-
-    def _scan(self) -> DataFrame:
-        schema = StructType(list(self.schema.fields)).add(_BUCKET, "long")
-        return self.spark.read.schema(schema).parquet(literal_path(self.root))
-
-    def _rewrite(self, rows: DataFrame, buckets: list[int]) -> None:
-        staging = self._files.fresh_folder(f"{self.root}/_staging", "run")
-        bucketed = rows.select(*self.schema.names, self._bucket).hint("rebalance", _BUCKET)
-        bucketed.write.partitionBy(_BUCKET).parquet(staging.path)
-        # A bucket that lost all its rows is replaced by an empty folder.
-        for bucket in buckets:
-            self._files.make_folder(f"{staging.path}/{_BUCKET}={bucket}")
-        self._files.write_text(f"{staging.path}/_READY", "")
-        self._swap_in(staging.path)
-        staging.discard()
-
-    def _swap_in(self, staging: str) -> None:
-        swap_in(self._files, staging, self.root, self._files.subfolder_names(staging))
+        """Put `rows` in place of all stored rows with their keys."""
+        self._commit(self._unmarked(rows), {})
+
+    def add(self, rows: DataFrame, stream: str, batch_no: int) -> None:
+        """Combine a batch with the stored rows, without reading them. A replay does nothing."""
+        if batch_no > self._latest()["batches"].get(stream, -1):
+            self._commit(self._unmarked(self._combined(rows)), {stream: batch_no})
+
+    def compact(self) -> None:
+        """Fold all deltas into the base."""
+        self._advance(base=[_write_segment(self.read(), self.root)], deltas=[])
+
+    def unused_segments(self) -> list[str]:
+        """The folders that can be expired once no reader of an earlier version is running."""
+        version = self._latest()
+        used = {segment["name"] for segment in version["base"] + version["deltas"]}
+        stored = self._files.listing(f"{self.root}/_segments").folders
+        return [folder for folder in stored if name_of(folder) not in used]
+
+    def _commit(self, change: DataFrame, batches: dict[str, int]) -> None:
+        version = self._latest()
+        base_bytes, delta_bytes = (sum(s["bytes"] for s in version[p]) for p in ("base", "deltas"))
+        if delta_bytes > _MAX_DELTA_SHARE * base_bytes:
+            self.compact()
+        elif len(version["deltas"]) >= _MAX_DELTAS:
+            self._advance(deltas=[_write_segment(self._changes(version), self.root)])
+
+        version = self._latest()
+        if version["base"]:
+            delta = _write_segment(change.withColumn("_number", F.lit(version["number"])), self.root)
+            segments = {"deltas": [*version["deltas"], delta]}
+        else:
+            rows = change.where("NOT _is_marker").drop("_is_marker")
+            segments = {"base": [_write_segment(rows, self.root)]}
+        self._advance(batches=version["batches"] | batches, **segments)
+
+    def _changes(self, version: dict) -> DataFrame:
+        """The rows of the deltas that still count. A marker stands for a key that may have none."""
+        schema = StructType(list(self.schema)).add("_is_marker", "boolean").add("_number", "integer")
+        changes = self._scan(version["deltas"], schema)
+        if version["newest_by"] or len(version["deltas"]) == 1:
+            return changes
+        last = changes.groupBy(self.key).agg(F.max("_number").alias("_number"))
+        return changes.join(last, [self.key, "_number"], "left_semi")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        version = self._latest()
+        others = [name for name in self.schema.names if name not in (self.key, *version["summed"])]
+        newest = F.max_by(F.struct(*others), F.struct(*version["newest_by"])).alias("_newest")
+        totals = (F.sum(name).alias(name) for name in version["summed"])
+        return rows.groupBy(self.key).agg(newest, *totals).select("*", "_newest.*").drop("_newest")
+
+    def _unmarked(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(False).alias("_is_marker"))
+
+    def _scan(self, segments: list[dict], schema: StructType) -> DataFrame:
+        folders = (literal_path(f"{self.root}/_segments/{segment['name']}") for segment in segments)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _latest(self) -> dict:
+        versions = self._files.listing(f"{self.root}/_versions").files
+        if not versions:
+            raise FileNotFoundError(f"No keyed table has been written to {self.root}")
+        return json.loads(self._files.read_text(versions[-1].path))
+
+    def _advance(self, **changed: object) -> None:
+        version = self._latest()
+        _write_version(self._files, self.root, version | changed | {"number": version["number"] + 1})
+
+
+def _write_segment(rows: DataFrame, root: str) -> dict:
+    files = Files(rows.sparkSession)
+    folder = files.fresh_folder(f"{root}/_segments", "rows").path
+    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(folder)
+    return {"name": name_of(folder), "bytes": files.size(folder)}
+
+
+def _write_version(files: Files, root: str, version: dict) -> None:
+    files.write_text(f"{root}/_versions/{version['number']:010d}.json", json.dumps(version))

@@ -45,20 +45,6 @@ def row_counts(rows: DataFrame, dated: bool) -> dict[str | None, int]:
     return dict(rows.groupBy(PARTITION_COLUMN).count().collect()) if dated else {None: rows.count()}
 
 
-def set_aside(files: Files, root: str, names: Iterable[str]) -> None:
-    """Move those of the named subfolders that a table has out of its readers' sight."""
-    attic = files.fresh_folder(f"{root}/_replaced", "run").path
-    found = files.subfolder_names(root).intersection(names)
-    files.move_all({f"{root}/{name}": f"{attic}/{name}" for name in found})
-
-
-def swap_in(files: Files, staging: str, root: str, names: Collection[str]) -> None:
-    """Replace the named subfolders of a table by their staged versions, or by nothing."""
-    set_aside(files, root, names)
-    staged = files.subfolder_names(staging).intersection(names)
-    files.move_all({f"{staging}/{name}": f"{root}/{name}" for name in staged})
-
-
 class PartitionedTable:
     """A partition counts as finished only once the ledger says so. One writer at a time."""
 
@@ -68,15 +54,19 @@ class PartitionedTable:
         self._ledger = f"{self.root}/_ledger"
         self._files = Files(spark)
 
-    def stage(self, rows: DataFrame, dated: bool = True) -> "StagedPartitions":
-        """Write rows for later publishing. Fails if the folder holds some other kind of data."""
+    def stage(self, rows: DataFrame, by: str | None) -> "StagedPartitions":
+        """Write rows for later publishing, partitioned `by` a column or else as `undated`.
+
+        Fails if the folder holds some other kind of data.
+        """
         if not self._files.exists(self._ledger):
             self._files.require_vacant(self.root)
             self._files.make_folder(self._ledger)
-        return StagedPartitions(self.root, rows, dated)
+        return StagedPartitions(self.root, rows, by)
 
     def withdraw(self, names: Iterable[str]) -> None:
-        set_aside(self._files, self.root, names)
+        for name in self.published().intersection(names):
+            self._files.set_aside(f"{self.root}/{name}")
 
     def record(self, entries: dict[str, dict], schema: StructType, **notes: object) -> None:
         """Note published partitions as finished, each with its figures."""
@@ -121,13 +111,13 @@ class PartitionedTable:
 class StagedPartitions:
     """Rows that have been written beside a table, where its readers do not see them yet."""
 
-    def __init__(self, root: str, rows: DataFrame, dated: bool):
+    def __init__(self, root: str, rows: DataFrame, by: str | None):
         self._root = root
         self._files = Files(rows.sparkSession)
         self._folder = self._files.fresh_folder(f"{root}/_staging", "run")
         writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        if dated:
-            writer.partitionBy(PARTITION_COLUMN).parquet(self._folder.path)
+        if by:
+            writer.partitionBy(by).parquet(self._folder.path)
         else:
             writer.parquet(f"{self._folder.path}/{UNDATED}")
         self.rows = PartitionedTable(rows.sparkSession, self._folder.path).read(rows.schema)
@@ -137,5 +127,9 @@ class StagedPartitions:
 
     def publish(self, names: Collection[str]) -> None:
         """Put the named partitions in place of their old selves, and throw any others away."""
-        swap_in(self._files, self._folder.path, self._root, names)
+        files, staging = self._files, self._folder.path
+        stored = files.subfolder_names(self._root).intersection(names)
+        new = files.subfolder_names(staging).intersection(names) - stored
+        files.move_all({f"{staging}/{name}": f"{self._root}/{name}" for name in new})
+        files.swap_in({f"{staging}/{name}": f"{self._root}/{name}" for name in stored})
         self._folder.discard()

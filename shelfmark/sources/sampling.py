@@ -2,18 +2,19 @@
 
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from shelfmark.operators.ranking import first_per_group
+from shelfmark.session import limit_per_task
 from shelfmark.sources.files import StoredFile
 from shelfmark.sources.frames import lookup_frame
-from shelfmark.sources.snapshot import read_lines
+from shelfmark.sources.snapshot import read_numbered_lines
 
-_FIRST_READ_BYTES = 4 << 20
+# A first guess at the size of a gzipped record.
+_RECORD_BYTES = 1 << 10
 _GROWTH = 8
 # The largest limit that Spark accepts.
 _MAX_LIMIT = 2**31 - 1
@@ -26,58 +27,74 @@ class Quota(NamedTuple):
     records: int
 
 
-class _Opening(NamedTuple):
-    """What is read for a quota: `whole` files, then the first `lines` of at most one `cut` file."""
-
-    whole: Sequence[StoredFile]
-    cut: Sequence[StoredFile]
-    lines: int
-
-
 def leading_records(
-    spark: SparkSession,
-    quotas: Sequence[Quota],
-    keep: Callable[[DataFrame], DataFrame],
-    first_read_bytes: int = _FIRST_READ_BYTES,
+    spark: SparkSession, quotas: Sequence[Quota], keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Per quota, the first raw lines that `keep` lets through.
 
-    Only the first files are opened, and of a large one only the start. More is read while a quota
-    is still short, so the cost follows the size of the sample and not that of the folder.
+    Only the first files are opened, and of the last one only the start. More is read while a quota
+    is still short, so the cost follows the size of the sample and not that of the folder. That
+    survey shuffles line numbers alone. It gives each file a last line, and the records up to there
+    are then read where they lie.
     """
-    reach = [1] * len(quotas)
-    while True:
-        opened = [_open(quota, first_read_bytes, far) for quota, far in zip(quotas, reach)]
-        kept = keep(_read(spark, opened)).join(_owners(spark, quotas, opened), "file_path")
-        unfinished = [i for i, q in enumerate(quotas) if len(opened[i].whole) < len(q.files)]
-        found = dict(kept.groupBy("_quota").count().collect()) if unfinished else {}
-        short = [i for i in unfinished if found.get(i, 0) < quotas[i].records]
-        if not short:
-            break
-        for i in short:
-            reach[i] *= _GROWTH
-    largest = max(quota.records for quota in quotas)
-    ranked = first_per_group(kept, ["_quota"], ["file_path", "position"], largest)
-    return ranked.where("place <= _records").drop("_quota", "_records", "place")
-
-
-def _open(quota: Quota, first_read_bytes: int, reach: int) -> _Opening:
+    last_lines, pending, reach = {}, list(quotas), 1
+    while pending:
+        heads = [_heads(quota, reach) for quota in pending]
+        found, ends = _survey(spark, pending, heads, keep)
+        last_lines |= ends
+        pending = [
+            quota
+            for index, (quota, opened) in enumerate(zip(pending, heads))
+            if found.get(index, 0) < quota.records and any(opened.values())
+        ]
+        reach *= _GROWTH
+    return keep(_read_heads(spark, last_lines))
+
+
+def _heads(quota: Quota, reach: int) -> dict[StoredFile, int | None]:
+    """The files to open, each with the number of lines to read, or None for all."""
     totals = list(accumulate(file.size for file in quota.files))
-    fitting = bisect_right(totals, first_read_bytes * reach)
-    lines = min(2 * quota.records * reach, _MAX_LIMIT)
-    return _Opening(quota.files[:fitting], quota.files[fitting : fitting + 1], lines)
+    whole = bisect_right(totals, quota.records * _RECORD_BYTES * reach)
+    cut = dict.fromkeys(quota.files[whole : whole + 1], 2 * quota.records * reach)
+    return dict.fromkeys(quota.files[:whole]) | cut
 
 
-def _read(spark: SparkSession, opened: Sequence[_Opening]) -> DataFrame:
-    whole = read_lines(spark, (file.path for opening in opened for file in opening.whole))
-    starts = (read_lines(spark, [file.path]).limit(o.lines) for o in opened for file in o.cut)
-    return reduce(DataFrame.union, starts, whole)
-
-
-def _owners(spark: SparkSession, quotas: Sequence[Quota], opened: Sequence[_Opening]) -> DataFrame:
-    rows = [
-        (file.path, i, quotas[i].records)
-        for i, opening in enumerate(opened)
-        for file in (*opening.whole, *opening.cut)
+def _survey(
+    spark: SparkSession,
+    quotas: Sequence[Quota],
+    heads: Sequence[dict[StoredFile, int | None]],
+    keep: Callable[[DataFrame], DataFrame],
+) -> tuple[dict[int, int], dict[StoredFile, int]]:
+    """The records found for each quota, by its index, and the last line needed of each file."""
+    opened = {file: lines for of_quota in heads for file, lines in of_quota.items()}
+    places = [
+        (file.path, index, turn, quota.records)
+        for index, (quota, of_quota) in enumerate(zip(quotas, heads))
+        for turn, file in enumerate(of_quota)
     ]
-    return lookup_frame(spark, rows, file_path=str, _quota=int, _records=int)
+    owners = lookup_frame(spark, places, file_path=str, quota=int, turn=int, wanted=int)
+    running = F.sum(F.size("kept")).over(Window.partitionBy("quota").orderBy("turn"))
+    needed = (
+        keep(_read_heads(spark, opened))
+        .groupBy("file_path")
+        .agg(F.sort_array(F.collect_list("position")).alias("kept"))
+        .join(owners, "file_path")
+        .withColumn("taken", F.size("kept") - F.greatest(running - F.col("wanted"), F.lit(0)))
+        .where("taken > 0")
+        .selectExpr("quota", "turn", "taken", "element_at(kept, int(taken))")
+    )
+    found, last_lines = {}, {}
+    for index, turn, taken, last_line in needed.collect():
+        found[index] = found.get(index, 0) + taken
+        last_lines[quotas[index].files[turn]] = last_line
+    return found, last_lines
+
+
+def _read_heads(spark: SparkSession, heads: dict[StoredFile, int | None]) -> DataFrame:
+    lines = read_numbered_lines(spark, (file.path for file, count in heads.items() if not count))
+    if cut := {file.path: count for file, count in heads.items() if count}:
+        longest = min(max(cut.values()), _MAX_LIMIT)
+        lines = lines.union(limit_per_task(read_numbered_lines(spark, cut), longest))
+    limits = [(file.path, count) for file, count in heads.items()]
+    limited = lines.join(lookup_frame(spark, limits, file_path=str, head=int), "file_path")
+    return limited.where("head IS NULL OR position <= head").drop("head")

@@ -1,5 +1,6 @@
 """Raw snapshots: gzipped JSON lines in `<entity>/updated_date=<date>/<file>.gz`."""
 
+import posixpath
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -8,17 +9,33 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.sources.files import Files, StoredFile, literal_path, name_of
+from shelfmark.session import sibling_session
+from shelfmark.sources.files import Files, Listing, StoredFile, is_visible, literal_path, name_of
 
 PARTITION_COLUMN = "updated_date"
 PARTITION_PREFIX = f"{PARTITION_COLUMN}="
 RAW_SUFFIX = ".gz"
 UNDATED = "undated"
+# The file that a row was read from, spelled as listings spell it.
+FILE_PATH_SQL = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 # A file is worth a shuffle once it has this many bytes and twice a core's share of the input.
 _MIN_SPREAD_BYTES = 16 << 20
 # A file of no more lines than this is always written in one piece.
 _MIN_LINES = 2_000
+# A piece of a file is named by the number of lines before it and by the name of the whole.
+_PIECE_PATTERN = r"^after-(\d{15})-of-(.*)$"
+
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+# The bits of `monotonically_increasing_id` that count the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
+
+
+class HiddenFilesError(ValueError):
+    """A download has raw files that Spark would pass over in silence."""
 
 
 @dataclass(frozen=True)
@@ -32,6 +49,11 @@ class FileSet:
     def size(self) -> int:
         return sum(file.size for file in self.files)
 
+    @property
+    def names(self) -> set[str]:
+        """The names of the files, where all pieces of one count as that one."""
+        return {whole_file(file.path)[0] for file in self.files}
+
 
 @dataclass(frozen=True)
 class Partition(FileSet):
@@ -61,12 +83,13 @@ def find_raw_files(spark: SparkSession, folder: str) -> FileSet:
     files = Files(spark)
     by_depth, level = [], [folder]
     while level and (len(by_depth) < 2 or by_depth[1]):
-        listings = [files.listing(path) for path in level]
+        listings = files.listings(level, hidden=True)
         by_depth.append([file for listing in listings for file in _raw(listing.files)])
         level = [path for listing in listings for path in listing.folders]
     if not any(by_depth):
         raise FileNotFoundError(f"No {RAW_SUFFIX} files in {folder}")
-    found = sorted(file for at_depth in by_depth for file in at_depth)
+    found = _in_line_order(file for at_depth in by_depth for file in at_depth)
+    require_visible((file.path for file in found), files.qualified(folder))
     return FileSet(found, [file.path for file in found] if level else [folder])
 
 
@@ -77,31 +100,42 @@ def dated_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def open_partition(spark: SparkSession, folder: str) -> Partition:
-    name, listing = name_of(folder), Files(spark).listing(folder)
-    found = _raw(listing.files)
-    paths = [file.path for file in found] if listing.folders else [folder]
-    return Partition(found, paths, name if name.startswith(PARTITION_PREFIX) else UNDATED)
+    return _partition(folder, Files(spark).listing(folder, hidden=True))
 
 
 def find_partitions(spark: SparkSession, folder: str) -> list[Partition]:
     """A download's dated folders, or else the folder itself. Fails if there is no raw file."""
-    partitions = [open_partition(spark, path) for path in dated_folders(spark, folder) or [folder]]
+    folders = dated_folders(spark, folder) or [folder]
+    partitions = list(map(_partition, folders, Files(spark).listings(folders, hidden=True)))
     if not any(partition.files for partition in partitions):
         raise FileNotFoundError(f"No {RAW_SUFFIX} files in {folder}")
     return partitions
 
 
+def require_visible(paths: Iterable[str], below: str) -> None:
+    """Fail if a file, or a folder between it and `below`, starts with an underscore or a dot."""
+    hidden = [p for p in paths if not all(map(is_visible, p.removeprefix(below).split("/")))]
+    if hidden:
+        raise HiddenFilesError(f"Spark cannot read names that start with _ or . such as {hidden}")
+
+
+def whole_file(path: str) -> tuple[str, int]:
+    """The name of the file that this one is, or is a piece of, and the lines that come before."""
+    piece = re.match(_PIECE_PATTERN, name_of(path))
+    return (piece[2], int(piece[1])) if piece else (name_of(path), 0)
+
+
 def place_columns() -> list[str]:
-    """Select expressions for the `entity`, `folder_date` and `file_name` of a row read from a file.
+    """Select expressions for the `entity`, `folder_date`, `file_name` and `file_path` of a row.
 
-    The first two come from the innermost dated folder and are null outside of one.
+    The first two come from the innermost dated folder and are null outside of one. The name is
+    that of the `whole_file`.
     """
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    dated = f"r'^.*/([^/]*+)/{PARTITION_PREFIX}([^/]*+)/'"
+    path, dated = FILE_PATH_SQL, f"r'^.*/([^/]*+)/{PARTITION_PREFIX}([^/]*+)/'"
     return [
         f"nullif(regexp_extract({path}, {dated}, 1), '') AS entity",
         f"nullif(regexp_extract({path}, {dated}, 2), '') AS folder_date",
-        f"substring_index({path}, '/', -1) AS file_name",
+        f"regexp_replace(substring_index({path}, '/', -1), r'{_PIECE_PATTERN}', '$2') AS file_name",
         f"{path} AS file_path",
     ]
 
@@ -109,14 +143,24 @@ def place_columns() -> list[str]:
 def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The lines of the raw files at or below the given paths, with their place.
 
-    A gzipped file is read from start to end by one task, so within a file `position` grows by one
-    per line.
+    A gzipped file is read from start to end by one task, and `position` counts a task's lines.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{RAW_SUFFIX}")
     text = reader.text([literal_path(path) for path in paths])
-    return text.selectExpr(
-        *place_columns(), "monotonically_increasing_id() AS position", "value AS line"
-    )
+    position = f"(monotonically_increasing_id() & {_ROW_IN_TASK}) + 1 AS position"
+    return text.selectExpr(*place_columns(), position, "value AS line")
+
+
+def read_numbered_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Like `read_lines`, with the `line_no` of each line in its `whole_file`.
+
+    The rows belong to a session that gives every file a task of its own, so numbering them takes
+    no shuffle. Keep them on the left of joins and unions, which take the session from there.
+    """
+    name = "substring_index(file_path, '/', -1)"
+    before = f"coalesce(try_cast(regexp_extract({name}, r'{_PIECE_PATTERN}') AS bigint), 0)"
+    lines = read_lines(sibling_session(spark, _ONE_FILE_PER_TASK), paths)
+    return lines.selectExpr("*", f"{before} + position AS line_no")
 
 
 def read_evenly(spark: SparkSession, inputs: Sequence[FileSet]) -> DataFrame:
@@ -144,14 +188,17 @@ def write_snapshot(
     Without `dated`, an entity's files lie side by side and carry the date in their names.
 
     One task writes each file, and one reads it. So a file of more than `lines_per_file` lines, by
-    default a core's share of all, continues in files `<file_name>.after-<lines before>.gz`.
+    default a core's share of all, continues in pieces `after-<lines before>-of-<file_name>`. A file
+    whose name Spark would pass over is written as a piece too. Readers restore names and numbers.
     """
     spark, files = lines.sparkSession, Files(lines.sparkSession)
     files.require_vacant(root)
     most = lines_per_file or max(lines.count() // spark.sparkContext.defaultParallelism, _MIN_LINES)
-    folder = f"'{PARTITION_PREFIX}' || folder_date || '/'" if dated else "folder_date || '_'"
-    sequel = f"printf('.after-%015d{RAW_SUFFIX}', (line_no - 1) DIV {most} * {most})"
-    target = F.expr(f"entity || '/' || {folder} || file_name || IF(line_no > {most}, {sequel}, '')")
+    folder = f"'{PARTITION_PREFIX}' || folder_date || '/'" if dated else "''"
+    name = "file_name" if dated else "folder_date || '_' || file_name"
+    piece = f"printf('after-%015d-of-', (line_no - 1) DIV {most} * {most})"
+    is_piece = f"line_no > {most} OR file_name RLIKE r'^[_.]|{_PIECE_PATTERN}'"
+    target = F.expr(f"entity || '/' || {folder} || IF({is_piece}, {piece}, '') || {name}")
     staging = files.fresh_folder(root, "_staging")
     (
         lines.select(target.alias("target"), "line_no", "line")
@@ -168,12 +215,6 @@ def write_snapshot(
     staging.discard()
 
 
-def continued_file(name: str) -> tuple[str, int]:
-    """The `file_name` that `write_snapshot` wrote a file for, and the lines that came before it."""
-    sequel = re.fullmatch(rf"(.*)\.after-(\d+){re.escape(RAW_SUFFIX)}", name)
-    return (sequel[1], int(sequel[2])) if sequel else (name, 0)
-
-
 def write_json_lines(records: DataFrame, folder: str) -> None:
     """Export rows as an undated download that the loaders can read."""
     Files(records.sparkSession).require_vacant(folder)
@@ -182,3 +223,15 @@ def write_json_lines(records: DataFrame, folder: str) -> None:
 
 def _raw(files: Iterable[StoredFile]) -> list[StoredFile]:
     return [file for file in files if file.path.endswith(RAW_SUFFIX)]
+
+
+def _in_line_order(files: Iterable[StoredFile]) -> list[StoredFile]:
+    return sorted(files, key=lambda file: (posixpath.dirname(file.path), whole_file(file.path)))
+
+
+def _partition(folder: str, listing: Listing) -> Partition:
+    name, found = name_of(folder), _in_line_order(_raw(listing.files))
+    paths = [file.path for file in found]
+    require_visible(paths, below=posixpath.dirname(paths[0]) if paths else folder)
+    dated = name.startswith(PARTITION_PREFIX)
+    return Partition(found, paths if listing.folders else [folder], name if dated else UNDATED)

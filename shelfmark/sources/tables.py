@@ -1,5 +1,6 @@
 """Plain Parquet tables."""
 
+import posixpath
 import time
 from dataclasses import dataclass, field
 
@@ -7,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.session import session_for
+from shelfmark.session import session_for, tuned_session
 from shelfmark.sources.files import Files, literal_path
+from shelfmark.sources.keyed import KeyedTable
 from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE, PartitionedTable
 from shelfmark.sources.scratch import scratch_path
 from shelfmark.sources.snapshot import PARTITION_COLUMN, PARTITION_PREFIX
@@ -17,6 +19,8 @@ from shelfmark.sources.snapshot import PARTITION_COLUMN, PARTITION_PREFIX
 _MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 256 << 10
 
+_OWNER_NOTE = "_OWNER"
+
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -39,12 +43,14 @@ class WriteReport:
 
 
 def read_table(spark: SparkSession, source: str) -> DataFrame:
-    """Read a Parquet file, folder or glob pattern. `updated_date` is always text."""
-    files = Files(spark)
+    """Read a Parquet file, folder or glob pattern, or a keyed table. `updated_date` is text."""
+    spark, files = tuned_session(spark), Files(spark)
     if not files.matches(source):
         raise FileNotFoundError(f"Nothing matches {source}")
     root = source.rpartition(f"/{PARTITION_PREFIX}")[0] or source
     options = {"basePath": root} if files.is_folder(root) else {}
+    if options and KeyedTable.exists(spark, root):
+        return KeyedTable(spark, root).read()
     if options and PartitionedTable(spark, root).schema():
         return PartitionedTable(spark, root).read(only=None if source == root else source)
     table = spark.read.options(**options).parquet(source)
@@ -64,17 +70,39 @@ def spread_if_small(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else table
 
 
+def require_own_or_vacant(files: Files, folder: str, owner: str | None) -> None:
+    """Fail if a folder holds anything but a table that `write_table` began for the same `owner`."""
+    if not files.exists(f"{folder}/{_OWNER_NOTE}"):
+        files.require_vacant(folder)
+    elif (found := files.read_text(f"{folder}/{_OWNER_NOTE}")) != owner:
+        raise FileExistsError(f"{folder} already holds the {found}")
+
+
 def write_table(
-    rows: DataFrame, target: str, max_rows_per_file: int = MAX_ROWS_PER_FILE, **measures: Column
+    rows: DataFrame,
+    target: str,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    owner: str | None = None,
+    **measures: Column,
 ) -> WriteReport:
-    """Write a new table. Its rows and any further `measures` are counted while it is written."""
-    files = Files(rows.sparkSession)
-    files.require_vacant(target)
-    started = time.monotonic()
+    """Write a table. Its rows and any further `measures` are counted while it is written.
+
+    The folder must be vacant, unless an earlier run of the same `owner` wrote it or began to. The
+    new table is then finished beside it, and the old one moves to `_replaced` to make way.
+    """
+    files, started = Files(rows.sparkSession), time.monotonic()
+    require_own_or_vacant(files, target, owner)
+    folder = target
+    if owner:
+        if files.exists(f"{target}/{_OWNER_NOTE}"):
+            folder = files.fresh_folder(posixpath.dirname(files.qualified(target)), "_staging").path
+        files.write_text(f"{folder}/{_OWNER_NOTE}", owner)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     observed = rows.observe(observation, F.count("*").alias("rows"), *named)
-    observed.write.option("maxRecordsPerFile", max_rows_per_file).parquet(target, mode="append")
+    observed.write.option("maxRecordsPerFile", max_rows_per_file).parquet(folder, mode="append")
+    if folder != target:
+        files.swap_in({folder: target})
     measured = observation.get
     return WriteReport(
         path=target,

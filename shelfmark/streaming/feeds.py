@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from shelfmark.session import tuned_session
 from shelfmark.sources.catalogue import LINE_SCHEMA
 from shelfmark.sources.files import Files, literal_path
-from shelfmark.sources.snapshot import RAW_SUFFIX, place_columns
+from shelfmark.sources.snapshot import RAW_SUFFIX, place_columns, require_visible
 
 
 def follow_table(
@@ -33,16 +34,21 @@ def follow_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 def follow_download(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raw lines from the gzipped files in dated folders. A stream cannot number them."""
+    """Raw lines from the gzipped files in dated folders, with their file but not yet numbered."""
+    files, level = Files(spark), [folder]
+    while level:
+        listings = files.listings(level, hidden=True)
+        paths = (file.path for listing in listings for file in listing.files)
+        require_visible((p for p in paths if p.endswith(RAW_SUFFIX)), files.qualified(folder))
+        level = [path for listing in listings for path in listing.folders]
     text = _reader(spark, files_per_batch).text(
         literal_path(folder), recursiveFileLookup=True, pathGlobFilter=f"*{RAW_SUFFIX}"
     )
     return text.selectExpr(*place_columns(), "value").selectExpr(
-        "date(folder_date) AS folder_date", "file_name", "bigint(NULL) AS line_no", "value AS line"
+        "date(folder_date) AS folder_date", "file_name", "file_path", "value AS line"
     )
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream
+    reader = tuned_session(spark).readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -11,12 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmark.contracts import Contract
 from shelfmark.functions.nested import decode
+from shelfmark.jobs.scan import Scan
 from shelfmark.operators import records
 from shelfmark.operators.derived import work_title_abstracts
 from shelfmark.operators.profile import undeclared_fields
+from shelfmark.sources.files import Files, literal_path
 from shelfmark.sources.keyed import KeyedTable
 from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE
-from shelfmark.sources.scratch import Checkpoint
 
 _EARLIEST_UPDATE = "1900-01-01"
 
@@ -25,21 +26,33 @@ def append_records(
     lines: DataFrame, contract: Contract, target: str, quarantine: str, checkpoint: str
 ) -> DataFrame:
     """Append good records and their place to a table by `folder_date`; quarantine bad lines."""
-    good = records.parse_lines(lines, contract).where(records.is_good())
-    rows = good.selectExpr(*records.table_columns(contract.names), *records.LINE_ORDER)
-    bad = records.quarantined(records.parse_lines(lines, contract, fields=[]))
-    _drain(
-        checkpoint,
-        records=_appending(rows, target).partitionBy("folder_date"),
-        quarantine=_appending(bad, quarantine),
-    )
-    return _appended(rows, target)
+    columns = [*records.table_columns(contract.names), "folder_date", "file_name"]
+    columns += ["line_no"] if "line_no" in lines.columns else []
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        files = Files(batch.sparkSession)
+        staged = f"{target}/_batches/{_stream_id(batch)}/{batch_no}"
+        # A batch is staged whole before any file is published, so a replay just goes on with that.
+        if not files.exists(staged):
+            draft = files.fresh_folder(f"{target}/_staging", "run").path
+            scan = Scan(batch, contract)
+            scan.good.selectExpr(*columns).write.parquet(f"{draft}/good", partitionBy="folder_date")
+            if scan.has_bad_lines or not files.exists(quarantine):
+                records.quarantined(scan.bad_lines()).write.parquet(f"{draft}/bad")
+            files.move(draft, staged)
+        _publish(files, f"{staged}/good", "*/*", target)
+        _publish(files, f"{staged}/bad", "*", quarantine)
+
+    _drain(lines.writeStream.foreachBatch(append), f"{checkpoint}/records")
+    Files(lines.sparkSession).make_folder(target)
+    return _appended(records.parse_lines(lines, contract).selectExpr(*columns), target)
 
 
 def append_abstracts(works: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Append the title and abstract of every arriving base table row."""
     abstracts = work_title_abstracts(works, carry=["updated_date"])
-    _drain(checkpoint, abstracts=_appending(abstracts, target))
+    writer = abstracts.writeStream.format("parquet").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    _drain(writer.option("path", target), f"{checkpoint}/abstracts")
     return _appended(abstracts, target)
 
 
@@ -47,31 +60,19 @@ def keep_latest(lines: DataFrame, contract: Contract, target: str, checkpoint: s
     """Keep one row per id, with all declared fields and the number of `records_seen`.
 
     The record with the greatest `updated_date` of its own wins, and then the last line. The table
-    itself is the state, so nothing per id has to be held by the executors.
+    itself is the state: a batch adds its own rows to it, and neither reads nor rewrites the rest.
     """
     good = records.parse_lines(lines, contract).where(records.is_good())
     arriving = good.where("record.id IS NOT NULL").selectExpr(
-        "record.*", *records.LINE_ORDER, "1L AS records_seen", "'' AS merged_by"
+        "record.*", *records.LINE_ORDER, "1L AS records_seen"
     )
-    row = F.struct(*(name for name in contract.names if name != "id"), *records.LINE_ORDER)
-    newest = F.max_by(row, F.struct("updated_date", *records.LINE_ORDER)).alias("newest")
-
-    def combined(rows: DataFrame, mark: str) -> DataFrame:
-        by_id = rows.groupBy("id").agg(newest, F.sum("records_seen").alias("records_seen"))
-        return by_id.select("id", "newest.*", "records_seen", F.lit(mark).alias("merged_by"))
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        table, mark = KeyedTable(batch.sparkSession, target), f"{checkpoint}#{batch_no}"
-        # A batch is replayed if a run stops between merging it and noting its progress.
-        if not table.read().where(F.col("merged_by") == mark).isEmpty():
-            return
-        fresh = Checkpoint(combined(batch, mark), "batch")
-        known = table.read().join(fresh.rows, "id", "left_semi")
-        table.replace(fresh.rows, combined(known.unionByName(fresh.rows), mark))
-        fresh.discard()
-
-    table = KeyedTable.open_or_create(lines.sparkSession, target, arriving.schema, "id")
-    _drain(checkpoint, latest=arriving.writeStream.foreachBatch(merge))
+        KeyedTable(batch.sparkSession, target).add(batch, _stream_id(batch), batch_no)
+
+    newest_by = ["updated_date", *records.LINE_ORDER]
+    table = KeyedTable.open_or_create(arriving, target, "id", newest_by, summed=["records_seen"])
+    _drain(arriving.writeStream.foreachBatch(merge), f"{checkpoint}/latest")
     return table.read()
 
 
@@ -108,32 +109,31 @@ def _keep_totals(totals: DataFrame, key: str, target: str, checkpoint: str) -> D
     """Mirror a streaming aggregate in a table. Batches carry whole totals, so replays are safe."""
 
     def upsert(batch: DataFrame, _batch_no: int) -> None:
-        changed = Checkpoint(batch, "batch")
-        KeyedTable(batch.sparkSession, target).upsert(changed.rows)
-        changed.discard()
+        KeyedTable(batch.sparkSession, target).upsert(batch)
 
-    table = KeyedTable.open_or_create(totals.sparkSession, target, totals.schema, key, buckets=1)
-    _drain(checkpoint, totals=totals.writeStream.outputMode("update").foreachBatch(upsert))
+    table = KeyedTable.open_or_create(totals, target, key)
+    _drain(totals.writeStream.outputMode("update").foreachBatch(upsert), f"{checkpoint}/totals")
     return table.read()
 
 
-def _appending(rows: DataFrame, target: str) -> DataStreamWriter:
-    writer = rows.writeStream.format("parquet")
-    return writer.options(path=target, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+def _stream_id(batch: DataFrame) -> str:
+    """The id of the running stream, which lasts as long as its checkpoint and batch numbers do."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _publish(files: Files, staged: str, pattern: str, table: str) -> None:
+    """Move the files that match below `staged` to the same places below `table`."""
+    root, found = files.qualified(staged), files.matches(f"{literal_path(staged)}/{pattern}")
+    files.move_all({path: table + path.removeprefix(root) for path in found})
 
 
 def _appended(rows: DataFrame, target: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
-def _drain(checkpoint: str, **writers: DataStreamWriter) -> None:
-    running = []
+def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        for name, writer in writers.items():
-            resumable = writer.option("checkpointLocation", f"{checkpoint}/{name}")
-            running.append(resumable.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()

@@ -23,6 +23,7 @@ def test_from_raw_files_to_a_derived_table(spark, shelfmark, tmp_path):
     write_raw(raw / "updated_date=2026-01-06/0.gz", work)
 
     contract = shelfmark("generate", raw, tmp_path / "contracts")["works"]
+    assert shelfmark("detect", raw)["sampled"] == "updated_date=2026-01-06"
     assert shelfmark("detect", raw, "--against", contract)["coverage_pct"] == 100
     assert shelfmark("load-partitioned", raw, base, "--contract", contract)["records"] == 1
     assert shelfmark("load-partitioned", raw, base, "--contract", contract)["skipped"] == 1

@@ -6,14 +6,15 @@ import pytest
 
 from shelfmark.contracts import Contract
 from shelfmark.jobs.abstracts import build_abstracts
-from shelfmark.jobs.derive import derive_table
+from shelfmark.jobs.derive import derive_table, load_and_derive
 from shelfmark.jobs.ingest import load_table
 from shelfmark.operators import derived
 from shelfmark.operators.networks import cited_by_records
 from shelfmark.sources.catalogue import Catalogue
+from shelfmark.sources.files import Files
 from shelfmark.sources.snapshot import write_json_lines
 from shelfmark.sources.tables import read_table
-from tests.support import data_files, rows_of
+from tests.support import crashing_at, data_files, rows_of, write_raw
 
 
 @pytest.fixture
@@ -65,6 +66,39 @@ def test_abstracts_restart_redoes_damaged_output_only(spark, base, tmp_path):
     assert rows_of(read_table(spark, str(target))) == rows_of(undisturbed)
 
 
+def test_abstracts_restart_file_by_file_for_a_pattern(spark, base, tmp_path):
+    inputs, target = sorted(data_files(base)), tmp_path / "abstracts"
+
+    def actions(source):
+        return sorted(report.action for report in build_abstracts(spark, source, str(target)))
+
+    assert actions(str(inputs[0])) == ["built"]
+    assert actions(f"{base}/*/*.parquet") == ["built"] * (len(inputs) - 1) + ["skipped"]
+    max(data_files(target)).write_bytes(b"made-up damage")
+    assert actions(f"{base}/*") == ["redone"] + ["skipped"] * (len(inputs) - 1)
+    undisturbed = derived.work_title_abstracts(read_table(spark, base))
+    assert rows_of(read_table(spark, str(target)).drop("input_file")) == rows_of(undisturbed)
+
+
+def test_both_layers_can_stop_run_again_and_take_in_a_new_folder(spark, tmp_path):
+    raw, target = f"{tmp_path}/raw", f"{tmp_path}/tables"
+    contract = Contract.of("works", id="str", doi="str", ids="json", topics="json")
+
+    def run():
+        names = ["work_ids", "work_topics"]
+        load_and_derive(spark, raw, target, contract, names=names, native_key="own")
+        return [rows_of(read_table(spark, f"{target}/{name}")) for name in names]
+
+    write_raw(f"{raw}/updated_date=1/0.gz", {"id": "a", "ids": {"own": "A"}, "topics": []})
+    for moves_before_crash in (1, 4, 3):
+        with crashing_at(Files, "move", moves_before_crash):
+            run()
+    write_raw(f"{raw}/updated_date=2/0.gz", {"id": "b", "ids": {"own": "B"}})
+    ids, topics = run()
+    assert ([row[2] for row in ids], [row[0] for row in topics]) == (["A", "B"], ["a"])
+    assert run() == [ids, topics]
+
+
 def test_exported_cited_by_records_can_be_loaded(spark, awkward, tmp_path):
     export, target = str(tmp_path / "export"), str(tmp_path / "table")
     write_json_lines(cited_by_records(Catalogue(spark, awkward.data_dir).works()), export)

@@ -11,8 +11,9 @@ from shelfmark.jobs.ingest import load_partitioned, load_snapshot, load_table
 from shelfmark.jobs.load_reports import BadLinesError
 from shelfmark.jobs.onboard import onboard_entity
 from shelfmark.sources.partitioned import PartitionedTable
+from shelfmark.sources.snapshot import write_snapshot
 from shelfmark.sources.tables import read_table
-from tests.support import data_files, rows_of, write_raw
+from tests.support import crashing_at, data_files, rows_of, write_raw
 
 CONTRACT = Contract.of("works", id="str", updated_date="str", year="int", tags="json")
 JANUARY, FEBRUARY, MARCH = "2026-01-01", "2026-02-01", "2026-03-01"
@@ -73,12 +74,34 @@ def test_strict_single_table_load_publishes_nothing_and_can_be_retried(spark, so
     assert rows_of(spark.read.parquet(target)) == ALL_ROWS[:1]
 
 
-def test_an_existing_table_is_never_overwritten(spark, source, target):
+def test_a_table_of_another_job_is_never_replaced(spark, source, target):
     load_table(spark, source, target, CONTRACT, limit=1)
     with pytest.raises(FileExistsError):
-        load_table(spark, source, target, CONTRACT, limit=1)
+        load_table(spark, source, target, Contract.of("authors", id="str"), limit=1)
     with pytest.raises(FileExistsError):
         load_partitioned(spark, source, target, CONTRACT)
+    with pytest.raises(FileExistsError):
+        load_table(spark, source, source, CONTRACT, limit=1)
+
+
+def test_a_load_replaces_its_earlier_run_only_when_it_succeeds(spark, source, target, quarantine):
+    load_table(spark, f"{source}/updated_date={JANUARY}", target, CONTRACT, quarantine)
+    with pytest.raises(BadLinesError):
+        load_table(spark, source, target, CONTRACT)
+    assert rows_of(spark.read.parquet(target)) == ALL_ROWS[:1]
+    load_table(spark, source, target, CONTRACT, quarantine)
+    assert rows_of(spark.read.parquet(target)) == ALL_ROWS
+    assert_quarantined(spark, quarantine)
+
+
+def test_a_bad_line_in_a_piece_is_quarantined_under_its_whole_file(spark, tmp_path, quarantine):
+    lines = spark.range(1, 2501).selectExpr(
+        "'works' AS entity", f"'{MARCH}' AS folder_date", "'a.gz' AS file_name", "id AS line_no"
+    )
+    write_snapshot(lines.selectExpr("*", "IF(line_no = 2400, '[', '{}') AS line"), f"{tmp_path}/raw")
+    load = load_partitioned(spark, f"{tmp_path}/raw/works", f"{tmp_path}/to", CONTRACT, quarantine)
+    assert [(p.files, p.bad_file_name, p.bad_line_no) for p in load.partitions] == [(1, "a.gz", 2400)]
+    assert [row[1:3] for row in rows_of(read_table(spark, quarantine))] == [("a.gz", 2400)]
 
 
 @pytest.mark.parametrize("limit", [2, 5000])
@@ -221,3 +244,14 @@ def test_onboarding_keeps_keys_that_differ_in_case_apart(spark, tmp_path, target
     assert found == [("ID", "bigint", 1), ("id", "string", 2)]
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
     assert type(spark).getActiveSession().conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_onboarding_resumes_and_logs_its_progress(spark, source, target, quarantine, tmp_path, caplog):
+    job = (spark, source, target, str(tmp_path / "contracts"), quarantine)
+    with crashing_at(PartitionedTable, "record", 1):
+        onboard_entity(*job)
+    with caplog.at_level("INFO", "shelfmark"):
+        assert statuses(onboard_entity(*job)[1]) == ["loaded"] * 3
+    assert "3 of 3" in caplog.text and "5 records so far" in caplog.text
+    assert statuses(onboard_entity(*job)[1]) == ["skipped"] * 3
+    assert (read_table(spark, target).count(), read_table(spark, quarantine).count()) == (5, 1)

@@ -4,11 +4,14 @@ from collections import Counter
 
 import pytest
 
-from shelfmark.jobs.merge import receive_download, refresh_derived, upsert_records
+from shelfmark.contracts import Contract
+from shelfmark.jobs.merge import merge_download, receive_download, refresh_derived, upsert_records
 from shelfmark.operators.derived import work_referenced_works
 from shelfmark.sources.catalogue import Catalogue
+from shelfmark.sources.files import Files
 from shelfmark.sources.keyed import KeyedTable
-from tests.support import rows_of
+from shelfmark.sources.tables import read_table
+from tests.support import crashing_at, rows_of, write_raw
 
 SCHEMA = "id string, updated_date string, publication_year bigint, referenced_works string"
 STORED = [("kept", "2", 1, '["a"]'), ("newer", "2", 1, '["a"]'), ("same", "2", 1, '["a","b"]')]
@@ -22,7 +25,7 @@ def sides(spark):
 
 def test_upserting_twice_is_upserting_once(sides, tmp_path):
     stored, incoming = sides
-    table = KeyedTable.create(stored, str(tmp_path), "id", buckets=2)
+    table = KeyedTable.open_or_create(stored, str(tmp_path), "id")
     actions = upsert_records(table, incoming)
     assert rows_of(actions) == [("new", "inserted"), ("newer", "stale"), ("same", "updated")]
     merged = rows_of(table.read())
@@ -33,7 +36,7 @@ def test_upserting_twice_is_upserting_once(sides, tmp_path):
 
 def test_refreshing_twice_is_refreshing_once(sides, tmp_path):
     stored, incoming = sides
-    table = KeyedTable.create(work_referenced_works(stored), str(tmp_path), "work_id", buckets=2)
+    table = KeyedTable.open_or_create(work_referenced_works(stored), str(tmp_path), "work_id")
     for _ in range(2):
         refresh_derived(table, work_referenced_works, stored, incoming)
         assert rows_of(table.read()) == [("kept", 1, "a"), ("new", 2, None), ("newer", 1, "a")]
@@ -45,3 +48,20 @@ def test_lines_that_cannot_be_merged_are_set_aside(spark, awkward, tmp_path):
     expected = Counter(line.verdict for line in awkward.lines("works") if line.is_bad)
     expected["missing_id"] = sum(line.typed["id"] is None for line in awkward.good("works"))
     assert dict(spark.read.parquet(str(tmp_path)).groupBy("reason").count().collect()) == expected
+
+
+def test_a_whole_merge_can_stop_after_any_step_and_run_again(spark, sides, tmp_path):
+    raw, base, target, rejects = (f"{tmp_path}/{name}" for name in ("raw", "base", "to", "rejects"))
+    sides[0].select("id", "updated_date").write.parquet(base)
+    write_raw(f"{raw}/updated_date=3/0.gz", {"id": "same"}, {"id": "new"}, {"id": None})
+    job = (spark, raw, target, Contract.of("works", id="str", updated_date="str"), base, rejects)
+    for moves_before_crash in (0, 1, 1, 2, 1):
+        with crashing_at(Files, "move", moves_before_crash):
+            merge_download(*job)
+    for actions in ({"inserted": 1, "updated": 1}, {"updated": 2}):
+        assert merge_download(*job) == actions
+        merged = dict(read_table(spark, target).collect())
+        assert merged == {"kept": "2", "newer": "2", "same": "3", "new": "3"}
+        assert [row[:4] for row in rows_of(read_table(spark, rejects))] == [
+            ("3", "0.gz", 3, "missing_id")
+        ]

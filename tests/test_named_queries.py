@@ -1,5 +1,7 @@
 """Every named query with an exact answer, against its brute-force version and its SQL."""
 
+import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
@@ -10,42 +12,50 @@ import pytest
 from shelfmark.plans.registry import named_queries, queries_of
 from shelfmark.plans.sql import duckdb_sql, stated_queries
 from tests.plain import derived, indicators, networks, quality, schema, storage, streams, updates
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, watching_writes
 
 BRUTE_FORCE = queries_of(derived, schema, quality, storage, updates, streams, indicators, networks)
+MERGING_EDGES_IN_TASKS = ("coauthor_components", "identifier_clusters")
 
 
 @pytest.fixture(scope="session")
-def answer(spark, request):
-    """A query's frame and rows. To save time, all selected queries run side by side."""
+def answer(plain_spark, request):
+    """A query's frame and rows, and the plans it ran. To save time, queries run side by side."""
     cases = (item for item in request.session.items if item.module.__name__ == __name__)
     names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+    context, plans = plain_spark.sparkContext, defaultdict(list)
 
     def run(name, data_dir):
-        frame = named_queries()[name](spark, data_dir)
-        return frame, frame.collect()
+        context.setLocalProperty("query.name", name)
+        frame = named_queries()[name](plain_spark, data_dir)
+        return frame, frame.collect(), [*plans[name], physical_plan(frame)]
+
+    def note_plan(written):
+        plans[context.getLocalProperty("query.name")].append(physical_plan(written))
 
     @cache
     def run_all(data_dir):
-        with ThreadPoolExecutor(4) as pool:
+        with watching_writes(note_plan), ThreadPoolExecutor(4) as pool:
             return {name: pool.submit(run, name, data_dir) for name in names}
 
-    return lambda name, data_dir: run_all(data_dir)[name].result()
+    yield lambda name, data_dir: run_all(data_dir)[name].result()
+    assert None not in plans
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_query_matches_brute_force(answer, tables, name):
-    frame, rows = answer(name, tables.data_dir)
+    _, rows, plans = answer(name, tables.data_dir)
     assert rows
     assert_same_rows(rows, BRUTE_FORCE[name](tables))
-    for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in physical_plan(frame)
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert "MapInArrow" not in plan or name in MERGING_EDGES_IN_TASKS
 
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_sql(answer, sample_data, name):
     data_dir = str(sample_data / "sf0.01")
-    frame, rows = answer(name, data_dir)
+    frame, rows, _ = answer(name, data_dir)
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)

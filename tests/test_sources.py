@@ -1,6 +1,6 @@
 """Discovery, sampling, scratch space and keyed tables."""
 
-from datetime import date
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -12,14 +12,16 @@ from shelfmark.sources.keyed import KeyedTable
 from shelfmark.sources.sampling import Quota, leading_records
 from shelfmark.sources.scratch import shared_folder
 from shelfmark.sources.snapshot import (
-    continued_file,
+    HiddenFilesError,
     find_partitions,
     find_raw_files,
     read_evenly,
+    read_numbered_lines,
     write_snapshot,
 )
 from shelfmark.sources.tables import read_table, write_table
-from tests.support import data_files, read_raw, rows_of, write_raw
+from shelfmark.streaming.feeds import follow_download
+from tests.support import crashing_at, data_files, physical_plan, read_raw, rows_of, write_raw
 
 
 @pytest.mark.parametrize(
@@ -62,26 +64,46 @@ def test_an_outsized_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     assert max(per_task) < 1000
 
 
-def test_written_snapshots_keep_every_line_in_order(spark, tmp_path):
+@pytest.mark.parametrize("name", ["_b.gz", ".b.gz", "_more/b.gz"])
+def test_raw_files_that_spark_would_skip_are_refused_by_name(spark, tmp_path, name):
+    folder = tmp_path / "_hidden above does not matter"
+    write_raw(folder / "a.gz", {})
+    write_raw(folder / name, {})
+    for find in (find_raw_files, follow_download, *[find_partitions] * ("/" not in name)):
+        with pytest.raises(HiddenFilesError, match=name):
+            find(spark, str(folder))
+
+
+def test_written_snapshots_read_back_with_every_name_and_number(spark, tmp_path):
     texts = ["", ' "é" ', *map(str, range(3000))]
-    rows = [("work-types", date(2026, 1, 6), "a b.gz", n, t) for n, t in enumerate(texts, start=1)]
+    names = ["a b.gz", "_b.gz", ".c.gz", "after-000000000000007-of-d.gz"]
+    rows = [("a-b", "2026-01-06", name, *line) for name in names for line in enumerate(texts, 1)]
     lines = spark.createDataFrame(rows, ["entity", "folder_date", "file_name", "line_no", "line"])
     write_snapshot(lines.repartition(5), str(tmp_path), lines_per_file=1500)
-    pieces = sorted((tmp_path / "work-types/updated_date=2026-01-06").glob("*.gz"))
-    assert [
-        continued_file(file.name) for file in pieces
-    ] == [("a b.gz", n) for n in (0, 1500, 3000)]
-    assert [line for file in pieces for line in read_raw(file)] == texts
+    (partition,) = find_partitions(spark, f"{tmp_path}/a-b")
+    assert (len(partition.files), partition.names) == (12, set(names))
+    pieces = (read_raw(file.path.removeprefix("file:")) for file in partition.files)
+    assert [line for piece in pieces for line in piece] == texts * 4
+    assert rows_of(read_numbered_lines(spark, partition.paths).select(lines.columns)) == rows_of(lines)
+
+
+@pytest.fixture
+def tiny_first_read(monkeypatch):
+    monkeypatch.setattr("shelfmark.sources.sampling._RECORD_BYTES", 1)
+
 
+def objects(lines):
+    return lines.where(is_object())
 
-def test_sampling_opens_more_files_only_while_records_are_short(spark, tmp_path):
+
+def test_sampling_opens_more_files_only_while_records_are_short(spark, tmp_path, tiny_first_read):
     write_raw(tmp_path / "00.gz", "no record", {"n": 0})
     for number in range(1, 30):
         write_raw(tmp_path / f"{number:02}.gz", {"n": number})
     # Made up to be unreadable: the sample must not get this far.
     (tmp_path / "99.gz").write_bytes(b"not gzip")
     quota = Quota(find_raw_files(spark, str(tmp_path)).files, 3)
-    sample = leading_records(spark, [quota], lambda raw: raw.where(is_object()), first_read_bytes=1)
+    sample = leading_records(spark, [quota], objects)
     assert sorted(row.line for row in sample.collect()) == ['{"n": 0}', '{"n": 1}', '{"n": 2}']
 
 
@@ -91,10 +113,20 @@ def test_sampling_stops_early_in_a_large_file(spark, tmp_path):
     # Cut off on purpose: reading the file to its end would fail.
     file.write_bytes(file.read_bytes()[:-1000])
     quota = Quota(find_raw_files(spark, str(tmp_path)).files, 2)
-    sample = leading_records(spark, [quota], lambda raw: raw.where(is_object()), first_read_bytes=1)
+    sample = leading_records(spark, [quota], objects)
     assert sorted(row.line for row in sample.collect()) == ['{"n": 0}', '{"n": 1}']
 
 
+def test_a_sample_of_many_folders_is_read_where_it_lies(spark, tmp_path):
+    for day in range(12):
+        write_raw(tmp_path / f"updated_date={day}/0.gz", *[{}, "no record"] * 1500)
+    quotas = [Quota(partition.files, 1200) for partition in find_partitions(spark, str(tmp_path))]
+    sample = leading_records(spark, quotas, objects)
+    assert physical_plan(sample).count("FileScan text") <= 2
+    assert not re.search(r"\bExchange|Sort|GlobalLimit", physical_plan(sample))
+    assert {row["count"] for row in sample.groupBy("folder_date").count().collect()} == {1200}
+
+
 def test_tables_are_written_in_bounded_files_and_read_by_pattern(spark, tmp_path):
     report = write_table(spark.range(10).coalesce(1), str(tmp_path), max_rows_per_file=4)
     assert (report.rows, len(data_files(tmp_path))) == (10, 3)
@@ -121,28 +153,42 @@ def test_a_local_session_gets_a_folder_of_its_own():
     assert shared_folder(session) == shared_folder(session) == chosen[1]
 
 
-def test_keyed_table_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = KeyedTable.create(spark.range(40).selectExpr("id", "0 AS v"), str(tmp_path), "id", 4)
-    before = data_files(tmp_path)
-    table.upsert(spark.range(7, 8).selectExpr("id", "explode(array(1, 2)) AS v"))
-    assert len(before.items() & data_files(tmp_path).items()) == 3
-    assert rows_of(table.read().where("id IN (7, 8)")) == [(7, 1), (7, 2), (8, 0)]
-    table.replace(spark.range(1, 40), table.read().limit(0))
-    assert rows_of(table.read()) == [(0, 0)]
+def versioned(spark, start, end, version):
+    return spark.range(start, end, numPartitions=1).selectExpr("id", f"{version} AS v")
 
 
-@pytest.mark.parametrize("moves_before_crash", [0, 1, 2, 4])
-def test_an_interrupted_change_is_whole_or_absent(spark, tmp_path, monkeypatch, moves_before_crash):
-    table = KeyedTable.create(spark.range(20).selectExpr("id", "0 AS v"), str(tmp_path), "id", 2)
-    move, allowed = Files.move, iter(range(moves_before_crash))
+def test_a_small_change_leaves_the_stored_files_alone(spark, tmp_path):
+    table = KeyedTable.open_or_create(versioned(spark, 0, 100_000, 0), str(tmp_path), "id")
+    before = set(tmp_path.rglob("*.parquet"))
+    table.upsert(versioned(spark, 7, 27, "explode(array(1, 2))"))
+    added = set(tmp_path.rglob("*.parquet")) ^ before
+    assert sum(file.stat().st_size for file in added) < min(before).stat().st_size / 100
+    assert not table.unused_segments()
+    found = read_table(spark, str(tmp_path)).where("id IN (6, 7)")
+    assert rows_of(found) == [(6, 0), (7, 1), (7, 2)]
+    table.replace(spark.range(1, 100_000), table.read().limit(0))
+    assert rows_of(table.read()) == [(0, 0)]
 
-    def move_until_crash(files, source, target):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        move(files, source, target)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Files, "move", move_until_crash)
-        table.upsert(spark.range(20).selectExpr("id", "1 AS v"))
-    reopened = KeyedTable(spark, str(tmp_path)).read()
-    assert rows_of(reopened.groupBy("v").count()) == [(int(moves_before_crash > 0), 20)]
+@pytest.mark.parametrize("size", [10, 100_000])
+def test_folding_deltas_changes_no_row_for_any_reader(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr("shelfmark.sources.keyed._MAX_DELTAS", 2)
+    table = KeyedTable.open_or_create(versioned(spark, 0, size, 0), str(tmp_path), "id")
+    early_reader = table.read().where("id < 5")
+    table.replace(spark.range(4), versioned(spark, 1, 4, 1))
+    for version in (2, 3):
+        table.upsert(versioned(spark, version, 4, version))
+    assert table.unused_segments()
+    assert rows_of(table.read().where("id < 5")) == [(1, 1), (2, 2), (3, 3), (4, 0)]
+    assert rows_of(early_reader) == [(key, 0) for key in range(5)]
+
+
+@pytest.mark.parametrize("moves_before_crash", [0, 1])
+def test_an_interrupted_change_is_absent(spark, tmp_path, moves_before_crash):
+    table = KeyedTable.open_or_create(versioned(spark, 0, 20, 0), str(tmp_path), "id")
+    table.upsert(versioned(spark, 0, 20, 1))
+    with crashing_at(Files, "move", moves_before_crash):
+        table.upsert(versioned(spark, 0, 20, 2))
+    assert rows_of(read_table(spark, str(tmp_path)).groupBy("v").count()) == [(1, 20)]
+    KeyedTable(spark, str(tmp_path)).upsert(versioned(spark, 0, 20, 2))
+    assert rows_of(table.read().groupBy("v").count()) == [(2, 20)]

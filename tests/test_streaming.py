@@ -4,11 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.contracts import Contract
+from shelfmark.sources.files import Files
 from shelfmark.sources.keyed import KeyedTable
 from shelfmark.streaming import jobs
 from shelfmark.streaming.feeds import follow_download, follow_lines, follow_table
 from tests.plain import streams
-from tests.support import assert_same_rows, data_files, rows_of, write_raw
+from tests.support import assert_same_rows, crashing_at, rows_of, write_raw
 
 
 @pytest.fixture
@@ -20,12 +21,12 @@ def in_instalments(awkward, tmp_path):
         inbox, target, progress = (tmp_path / folder for folder in ("inbox", "target", "progress"))
         inbox.mkdir()
         for parts in ([2], [0, 1], []):
-            written = data_files(target)
+            written = set(target.rglob("*.parquet"))
             for part in parts:
                 rows = table.take(list(range(part, len(table), 3)))
                 pq.write_table(rows, inbox / f"{part}.parquet")
             result = job(str(inbox), str(target), str(progress))
-        assert data_files(target) == written
+        assert set(target.rglob("*.parquet")) == written
         return result
 
     return deliver
@@ -39,13 +40,16 @@ def contract(awkward):
 @pytest.fixture
 def with_a_crash(monkeypatch):
     """Make a job's second batch fail after its table was changed, and then run the job again."""
-    replace, calls = KeyedTable.replace, []
+    calls = []
 
-    def replace_then_crash(table, keys, rows):
-        replace(table, keys, rows)
-        calls.append(table)
-        if len(calls) == 2:
-            raise InterruptedError("made-up crash")
+    def then_crash(change):
+        def crashing(table, *arguments):
+            change(table, *arguments)
+            calls.append(table)
+            if len(calls) == 2:
+                raise InterruptedError("made-up crash")
+
+        return crashing
 
     def retrying(job):
         def run(*paths):
@@ -57,7 +61,8 @@ def with_a_crash(monkeypatch):
 
         return run
 
-    monkeypatch.setattr(KeyedTable, "replace", replace_then_crash)
+    for method in ("add", "upsert"):
+        monkeypatch.setattr(KeyedTable, method, then_crash(getattr(KeyedTable, method)))
     yield retrying
     assert len(calls) > 2
 
@@ -123,6 +128,21 @@ def test_late_raw_files_join_their_old_partition(spark, tmp_path):
     assert found == [("a", "2026-01-01"), ("b", "2026-02-01"), ("c", "2026-01-01")]
 
 
+@pytest.mark.parametrize("moves_before_crash", [0, 2])
+def test_a_replayed_batch_of_files_counts_once_and_has_line_numbers(
+    spark, tmp_path, moves_before_crash
+):
+    folders = [str(tmp_path / name) for name in ("target", "quarantine", "progress")]
+    for month in (1, 2):
+        write_raw(tmp_path / f"raw/updated_date=2026-0{month}-01/0.gz", *[{"id": "a"}] * month, "[")
+    job = (follow_download(spark, f"{tmp_path}/raw"), Contract.of("works", id="str"), *folders)
+    with crashing_at(Files, "move", moves_before_crash):
+        jobs.append_records(*job)
+    assert jobs.append_records(*job).count() == 3
+    bad = spark.read.parquet(folders[1]).selectExpr("month(folder_date)", "line_no")
+    assert rows_of(bad) == [(1, 2), (2, 3)]
+
+
 def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         follow_lines(spark, str(tmp_path / "absent.parquet"))
