@@ -121,8 +121,8 @@ def _named(units: DataFrame, level: int) -> tuple[DataFrame, int]:
     numbered = ordered.mapInArrow(partial(_number_runs, level), schema)
     runs = Checkpoint(numbered, "block-names", longest=F.max("length"))
 
-    ends = runs.rows.where("end_value IS NOT NULL")
-    unified = ends.select("name", F.min("name").over(Window.partitionBy("end_value")).alias("first"))
+    first = F.min("name").over(Window.partitionBy("end_value")).alias("first")
+    unified = runs.rows.where("end_value IS NOT NULL").select("name", first)
     aliases = Checkpoint(unified.where("name <> first"), "aliases", count=F.count("*"))
     named = (
         runs.rows.join(broadcast_if_few(aliases.rows, aliases.measured["count"]), "name", "left")

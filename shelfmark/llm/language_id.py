@@ -70,12 +70,12 @@ class LanguageIdentifier:
         unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), ~_has_letter()).cast(_VERDICT)
         if self.classifier is None:
             return unknown
-        judge = partial(_judge, self.classifier, self.languages, min_confidence)
-        predicted = text_function(judge, _VERDICT)(text_column())
+        classify = partial(_classify, self.classifier, self.languages, min_confidence)
+        predicted = text_function(classify, _VERDICT)(text_column())
         return F.when(_has_letter(), predicted).otherwise(unknown)
 
 
-def _judge(
+def _classify(
     classifier: SubwordClassifier, languages: list[str], min_confidence: float, texts: pa.Array
 ) -> pa.StructArray:
     label, probability, familiarity = classifier.predict(texts)

@@ -1,4 +1,4 @@
-"""Recognising licences by their sentences (German, Manabe and Inoue, 2010), in SQL expressions only.
+"""Recognising licences by their sentences (German, Manabe and Inoue, 2010), in plain SQL.
 
 A text is cut into sentences, and those with a legal word are normalised and mapped to identifiers
 of known licence sentences. Ordered rules then match runs of identifiers, each using up what it
@@ -146,8 +146,8 @@ def sentence_identifiers(text: Column | str) -> Column:
 
     def template(whole: str) -> str:
         sentences = f"split({whole}, {string_literal(_SENTENCE_END)})"
-        relevant = f"filter({sentences}, written -> written RLIKE {string_literal(_LEGAL_SENTENCE)})"
-        found = f"flatten(transform({relevant}, written -> {identified}))"
+        legal = f"filter({sentences}, written -> written RLIKE {string_literal(_LEGAL_SENTENCE)})"
+        found = f"flatten(transform({legal}, written -> {identified}))"
         return f"IF({whole} RLIKE {string_literal(_LEGAL_TEXT)}, {found}, array())"
 
     return apply_to(text, template)

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.templates import apply_to, let, string_literal
+from shelfmark.functions.templates import apply_to, let, running_sql, string_literal
 
 MIN_SCORE = 0.35
-CONTEXT_CHARACTERS = 40
+CONTEXT_LENGTH = 40
 _SUPPORT_BONUS = 0.3
 _DOUBT_PENALTY = 0.2
 
@@ -175,7 +175,7 @@ def _spans_sql(text: str, recognizer: Recognizer, min_score: float) -> str:
     spans = f"filter({confirmed}, span -> span.score >= {min_score})"
     for name, measure in (("ends", "length"), ("byte_ends", "octet_length")):
         steps = f"transform(matches, (found, n) -> {measure}(gaps[n]) + {measure}(found))"
-        spans = let(name, _running_sql(steps, "size(matches)", "own + earlier"), spans)
+        spans = let(name, running_sql(steps, "size(matches)"), spans)
     spans = let("gaps", f"split({text}, {pattern})", spans)
     spans = f"IF(size(matches) > 0, {spans}, {_NO_SPANS})"
     spans = let("matches", f"regexp_extract_all({text}, {pattern}, 0)", spans)
@@ -193,27 +193,17 @@ def _score_sql(recognizer: Recognizer, before: str, after: str) -> str:
 
     bonus = change(recognizer.support, _SUPPORT_BONUS)
     penalty = change(recognizer.doubt, _DOUBT_PENALTY)
-    context = f"substr({before}, -{CONTEXT_CHARACTERS}) || ' ' || left({after}, {CONTEXT_CHARACTERS})"
+    context = f"substr({before}, -{CONTEXT_LENGTH}) || ' ' || left({after}, {CONTEXT_LENGTH})"
     return let("context", context, f"double(least({recognizer.score} + {bonus} - {penalty}, 1))")
 
 
-def _running_sql(values: str, count: str, combine: str) -> str:
-    """A running total of `own` and `earlier` values, by doubling: appending would be quadratic."""
-    earlier = let("earlier", "get(totals, place - shiftleft(1, step))", combine)
-    doubled = f"transform(totals, (own, place) -> coalesce({earlier}, own))"
-    return f"aggregate(sequence(0, int(log2({count}))), {values}, (totals, step) -> {doubled})"
-
-
 def _redacted_sql(text: str, spans: str) -> str:
     """Pieces are cut from the bytes, where an offset costs nothing to reach."""
-    piece = let(
-        "done",
-        "coalesce(get(covered, n - 1), 0)",
-        """IF(cut.start_byte < done, '',
-            string(substr(utf8, done + 1, cut.start_byte - done)) || '[' || upper(cut.kind) || ']')""",
-    )
+    before = "string(substr(utf8, done + 1, cut.start_byte - done))"
+    tagged = f"IF(cut.start_byte < done, '', {before} || '[' || upper(cut.kind) || ']')"
+    piece = let("done", "coalesce(get(covered, n - 1), 0)", tagged)
     tail = "string(substr(utf8, element_at(covered, -1) + 1))"
     redacted = f"array_join(transform(cuts, (cut, n) -> {piece}), '') || {tail}"
-    covered = _running_sql("cuts.end_byte", "size(cuts)", "greatest(own, earlier)")
-    cuts = f"sort_array(transform({spans}, span -> struct(span.start_byte, span.end_byte, span.kind)))"
+    covered = running_sql("cuts.end_byte", "size(cuts)", "greatest({own}, {earlier})")
+    cuts = f"sort_array(transform({spans}, s -> struct(s.start_byte, s.end_byte, s.kind)))"
     return let("utf8", f"binary({text})", let("cuts", cuts, let("covered", covered, redacted)))

@@ -6,7 +6,7 @@ case. The commonest have a class each, and all others share classes by their end
 
     P(token | neighbours) = P(class | neighbours) * count(token) / count(class)
 
-A window network gives the first factor. It is trained on every token of the corpus: in each round,
+A window network gives the first factor. It is trained on every token of the corpus: in each phase,
 all tasks train a copy on their share of the documents, and the copies are averaged (McDonald, Hall
 and Mann, 2010). The second factor comes from exact counts of all tokens, which stay a table. Tasks
 get only the frequent ones, and those are just the keys that would be hot in a join.
@@ -47,9 +47,9 @@ _ENDINGS = CLASSES - _OWN_CLASSES
 _ENDING_BYTES = 3
 _LEARNING_RATE = 0.01
 
-# The share of the documents that is used up after each round. Copies that have drifted far from an
-# untrained start do not average well, so the early rounds are short.
-_ROUND_ENDS = (0, 1 / 16, 1 / 4, 1)
+# The share of the documents that is used up after each phase. Copies that have drifted far from an
+# untrained start do not average well, so the early phases are short.
+_PHASE_ENDS = (0, 1 / 16, 1 / 4, 1)
 
 
 @dataclass(frozen=True)
@@ -83,9 +83,9 @@ class MaskedModel:
         weights = WindowNetwork.untrained(vocabulary.class_counts, seed).weights
         for epoch in range(epochs):
             draw = F.pmod(F.xxhash64(document_key(), F.lit(seed + epoch)), F.lit(1024)) / 1024
-            for start, end in pairwise(_ROUND_ENDS):
+            for start, end in pairwise(_PHASE_ENDS):
                 share = tuned(docs).where((draw >= start) & (draw < end)).select(text_column())
-                weights = _averaged_round(share, vocabulary, weights, seed + epoch)
+                weights = _averaged_phase(share, vocabulary, weights, seed + epoch)
         return cls(counts, vocabulary, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -96,9 +96,9 @@ class MaskedModel:
         """
         in_chunk = partial(_score_chunk, self.vocabulary, self.weights)
         schema = "doc_id bigint, n_tokens bigint, known double, rare array<bigint>"
+        scored = map_texts(docs, in_chunk, schema)
         # The numbers are stored with the rows, so a task that is run again cannot mix them up.
-        numbered = map_texts(docs, in_chunk, schema).withColumn("row", F.monotonically_increasing_id())
-        scored = materialize(numbered, "partial-scores")
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
         rare_terms = (
             scored.select("row", F.explode("rare").alias("token"))
             .join(self.token_counts.where("count > 1"), "token")
@@ -132,7 +132,7 @@ def _vocabulary_of(counts: DataFrame) -> _Vocabulary:
     return _Vocabulary(tokens, token_counts, class_counts)
 
 
-def _averaged_round(
+def _averaged_phase(
     texts: DataFrame, vocabulary: _Vocabulary, weights: np.ndarray, seed: int
 ) -> np.ndarray:
     """The mean of the tasks' trained copies, by their tokens. It is summed up in two levels."""

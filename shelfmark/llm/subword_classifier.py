@@ -49,7 +49,7 @@ class Subwords:
 
 
 class Prediction(NamedTuple):
-    """Per text: the likeliest class, its probability, and the share of subwords seen in training."""
+    """Per text: the likeliest class, its probability, and its share of known subwords."""
 
     label: np.ndarray
     probability: np.ndarray

@@ -3,7 +3,7 @@
 A task that starts in the middle of a file cannot tell a record from a payload that quotes one. So
 each task only reports candidates and the offset at which each says the next record begins. The true
 records are those on the chain from offset 0. Pointer jumping finds them: first within each split,
-then by joins across the splits of a file, in a number of rounds logarithmic in those splits. Only
+then by joins across the splits of a file, in a number of steps logarithmic in those splits. Only
 offsets are shuffled.
 
 Tasks read byte ranges through Arrow, so the files must be on a system that Arrow reaches as well.
@@ -69,7 +69,7 @@ def read_archives(
     )
     found = splits.repartition(tasks).mapInArrow(_propose, from_arrow_schema(_CANDIDATES))
     candidates = materialize(found, "candidates")
-    entries = _entries(candidates, split_bytes, rounds=((longest - 1) // split_bytes).bit_length())
+    entries = _entries(candidates, split_bytes, jumps=((longest - 1) // split_bytes).bit_length())
     entered = candidates.drop("exits").join(entries, ["file", "start"]).repartition(tasks)
     return entered.mapInArrow(partial(_extract, strict), from_arrow_schema(_RECORDS)).withColumns(
         {
@@ -85,14 +85,14 @@ def header_field(header: Column | str, name: str) -> Column:
     return F.nullif(F.regexp_extract(header, rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
-def _entries(candidates: DataFrame, split_bytes: int, rounds: int) -> DataFrame:
+def _entries(candidates: DataFrame, split_bytes: int, jumps: int) -> DataFrame:
     """The offset of the first true record, as `entry`, for each split in which one begins."""
     reached = candidates.where("start = 0").selectExpr("file", "start AS offset")
     links = candidates.selectExpr("file", "inline(arrays_zip(offsets, exits)) AS (offset, target)")
     # A chain can enter a split only where one has left another, which few candidates are.
     arrivals = links.select("file", "target").distinct().union(reached).toDF("file", "offset")
     links = links.join(arrivals, ["file", "offset"], "left_semi")
-    for _ in range(rounds):
+    for _ in range(jumps):
         links = materialize(links, "links")
         further = reached.join(links, ["file", "offset"]).select("file", "target")
         reached = materialize(reached.union(further), "reached")

@@ -46,7 +46,7 @@ def write_archives(
     staging = files.fresh_folder(files.qualified(target), "_staging")
     files.make_folder(staging.path)
     captures = _with_originals(tuned(pages), min_revisit_bytes)
-    records = captures.select(_record(captured_at or datetime.now(timezone.utc)))
+    records = captures.select(_record(captured_at or datetime.now(timezone.utc)).alias("bytes"))
     write = partial(_write_files, staging.path, gzip_level, max_file_bytes)
     written = materialize(records.mapInArrow(write, "name string"), "archive-names")
     files.move_all({f"{staging.path}/{name}": f"{target}/{name}" for (name,) in written.collect()})
@@ -111,13 +111,14 @@ def _record(captured_at: datetime) -> Column:
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.length(http_header) + F.length(body),
     }
-    return F.concat(_header("WARC/1.1", fields), http_header, body, F.lit(BLANK_LINE)).alias("bytes")
+    return F.concat(_header("WARC/1.1", fields), http_header, body, F.lit(BLANK_LINE))
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
     """A header as bytes, with its closing blank line. Null fields are left out."""
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
-    return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines).cast("binary"), F.lit(BLANK_LINE))
+    text = F.concat_ws("\r\n", F.lit(first_line), *lines)
+    return F.concat(text.cast("binary"), F.lit(BLANK_LINE))
 
 
 def _write_files(

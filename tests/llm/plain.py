@@ -19,6 +19,10 @@ def spaced_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", folded(text))
 
 
+def word_counts(documents):
+    return [(document.doc_id, len(spaced_words(document.text))) for document in documents]
+
+
 def alphanumeric_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded(text))
 
@@ -35,9 +39,9 @@ def duplicate_groups(documents):
 def contamination(documents, items, window=10):
     windows = defaultdict(set)
     for item_id, text in items:
-        words = alphanumeric_words(text)
+        words, name = alphanumeric_words(text), "" if item_id is None else str(item_id)
         for start in range(max(len(words) - window, 0) + bool(words)):
-            windows[tuple(words[start : start + window])].add("" if item_id is None else str(item_id))
+            windows[tuple(words[start : start + window])].add(name)
     widths = set(map(len, windows))
     for document in documents:
         words, hit, found = alphanumeric_words(document.text), set(), set()

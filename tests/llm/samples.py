@@ -11,7 +11,9 @@ CLASHING_COLUMNS = """
     fingerprint root verdict score rejected spans found matches licenses sentence operand
 """.split()
 
-_SCHEMA = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string())})
+_SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+)
 
 
 class Document(NamedTuple):

@@ -26,8 +26,8 @@ def test_names_stay_exact_when_hashes_collide_and_common_blocks_span_tasks(spark
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxBytesPerBatch": "2k",
     }
-    blocks = (product(["ab", "AB", "ba", "é"], repeat=length) for length in range(4))
-    texts = ["".join(parts) + tail for sequences in blocks for parts in sequences for tail in ("", "a")]
+    blocks = ["ab", "AB", "ba", "é"]
+    texts = ["".join(parts) for n in range(4) for parts in product(*[blocks] * n, ["", "a"])]
     documents = numbered(texts + ["abababab"] * 150)
     documents += documents[100:120]
     groups = duplicate_groups(frame(sibling_session(spark, settings), documents), block_bytes=2)

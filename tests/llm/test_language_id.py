@@ -32,13 +32,14 @@ def test_held_out_documents_are_identified(spark, data_dir, corpus, realistic):
 def test_scores_of_single_words_are_calibrated(spark, identifier, realistic):
     words = [Document(0, word, d.lang) for d in realistic[600:] for word in d.text.split()[:8]]
     rows = identifier.identify(frame(spark, words)).collect()
-    assert np.mean([row.score - (row.lang_pred == row.lang) for row in rows]) == pytest.approx(0, abs=0.05)
+    assert abs(np.mean([row.score - (row.lang_pred == row.lang) for row in rows])) <= 0.05
     doubtful = [row.lang_pred == row.lang for row in rows if row.rejected]
-    assert np.mean(doubtful) < 0.8 < np.mean([r.lang_pred == r.lang for r in rows if not r.rejected])
+    accepted = [row.lang_pred == row.lang for row in rows if not row.rejected]
+    assert np.mean(doubtful) < 0.8 < np.mean(accepted)
 
 
 def test_foreign_and_empty_texts_go_and_a_very_long_one_counts_whole(spark, identifier, realistic):
-    german, french = (" ".join(d.text for d in realistic if d.lang == lang) for lang in ("de", "fr"))
+    german, french = (" ".join(d.text for d in realistic if d.lang == of) for of in ("de", "fr"))
     foreign = ["Это обычное русское предложение о погоде.", "これは日本語の文です。", "", None, "1 + 2"]
     docs = frame(spark, numbered([german[:20_000] + french * 3, *foreign]))
     assert [document.doc_id for document in documents_of(identifier.drop_rejected(docs))] == [0]

@@ -53,7 +53,7 @@ CASES = {
     "Licensed under terms of our own.": ("", "unknown"),
     "They studied at MIT and saw an Apache helicopter.": ("", "none"),
     "The normal distribution needs no permission or advertising.": ("", "none"),
-    "Plain words. " * 100_000 + "This work is in the public domain.": ("public-domain", "permissive"),
+    "Words. " * 200_000 + "This work is in the public domain.": ("public-domain", "permissive"),
     "": ("", "none"),
     None: ("", "none"),
 }
@@ -75,7 +75,7 @@ def test_sentences_and_their_order_decide_the_licence(spark):
 
 def test_the_corpus_has_just_the_licences_of_its_notices(spark, data_dir, corpus):
     expected = [
-        (doc_id, ",".join(name for notice, name in CORPUS_NOTICES.items() if notice in (text or "")))
+        (doc_id, ",".join(name for line, name in CORPUS_NOTICES.items() if line in (text or "")))
         for doc_id, text, *_ in corpus
     ]
     assert {names for _, names in expected} >= set(CORPUS_NOTICES.values())

@@ -25,12 +25,13 @@ def plain_targets(sizes):
 
 def test_every_source_comes_within_one_document_of_its_target(spark, data_dir, corpus):
     rows, sizes = source_mix(spark, data_dir).collect(), Counter()
-    assert bag(row[:2] for row in rows) == bag((d[0], len(plain.spaced_words(d[1]))) for d in corpus)
+    assert bag(row[:2] for row in rows) == bag(plain.word_counts(corpus))
     for row in rows:
         sizes[row.source] += row.size
     for source, target in plain_targets(sizes).items():
         own, rate = [row for row in rows if row.source == source], target / sizes[source]
-        assert all((row.source_size, row.target) == pytest.approx((sizes[source], target)) for row in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert all(floor(rate) <= row.copies <= min(ceil(rate), 3) for row in own)
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 1
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)

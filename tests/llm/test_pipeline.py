@@ -1,5 +1,6 @@
 """The stages from raw documents to shards, each on what the one before kept."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -51,7 +52,7 @@ def test_the_mix_repeats_and_omits_and_all_of_it_is_sharded(results):
 
 def test_a_run_over_no_documents(spark, data_dir, tmp_path):
     frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.read.parquet(f"{data_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    shutil.copy(f"{data_dir}/benchmark.parquet", tmp_path)
     shards = corpus_pipeline.run(spark, str(tmp_path))
     assert shards.columns[-2:] == ["shard", "slot"]
     assert shards.collect() == []

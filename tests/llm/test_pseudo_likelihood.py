@@ -40,7 +40,8 @@ def test_the_gradient_matches_finite_differences():
     windows = windows_of(random.integers(CLASSES, size=(20, 6)))
     ((batch, neighbours),) = windows.batches(np.arange(120))
     step = 1e-6 * random.normal(size=len(network.weights))
-    ahead, behind = (WindowNetwork(network.weights + s).log_probabilities(windows) for s in (step, -step))
+    ahead = WindowNetwork(network.weights + step).log_probabilities(windows)
+    behind = WindowNetwork(network.weights - step).log_probabilities(windows)
     slope = network.gradient(neighbours, windows.classes[batch])
     assert slope @ step == pytest.approx((behind - ahead).mean() / 2, rel=1e-4)
 
@@ -75,7 +76,7 @@ def test_rare_tokens_get_their_exact_counts_from_the_table(spark, monkeypatch):
 
 def test_every_row_of_the_corpus_is_scored_whole(spark, data_dir, corpus):
     rows = pseudo_likelihood_scores(spark, data_dir).collect()
-    assert bag(row[:2] for row in rows) == bag((d[0], len(plain.spaced_words(d[1]))) for d in corpus)
+    assert bag(row[:2] for row in rows) == bag(plain.word_counts(corpus))
     for _, tokens, score, perplexity in rows:
         assert isfinite(score) and (score < 0) == (tokens > 0)
         assert perplexity == (pytest.approx(exp(-score / tokens)) if tokens else None)

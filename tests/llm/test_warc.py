@@ -72,7 +72,8 @@ def test_a_cut_off_file_is_reported(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(record(b"quoted") * 3)[:-30])
     with pytest.raises(PythonException, match=f"cut.warc .* at byte {len(record(b'whole'))}"):
         read_archives(spark, str(tmp_path)).collect()
-    assert bag(read_archives(spark, str(tmp_path), strict=False).select("payload")) == bag([[b"whole"]])
+    salvaged = read_archives(spark, str(tmp_path), strict=False)
+    assert [row.payload for row in salvaged.collect()] == [b"whole"]
 
 
 def test_no_pages(spark, tmp_path):
