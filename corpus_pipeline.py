@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored, and frees the one before."""
+    """Apply all stages to the folder's documents. Each stored result frees the one before."""
     docs, stored = Catalogue(spark, sf_dir).table("documents"), None
     for _, stage in STAGES:
         result = stage(docs.sparkSession, docs, sf_dir)
