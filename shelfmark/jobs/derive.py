@@ -35,7 +35,8 @@ def derive_table(
     An earlier build of the same table in `target` is replaced, whether or not it was finished.
     """
     rows = BUILDERS[name](spread_if_small(read_table(spark, source)), **options)
-    report = write_table(rows, target, max_rows_per_file, f"table {name}", **_coverage_measures(rows))
+    measures = _coverage_measures(rows)
+    report = write_table(rows, target, max_rows_per_file, owner=f"table {name}", **measures)
     log.info("Built %s: %s", name, report)
     return report
 

@@ -95,7 +95,7 @@ def generate_contracts(
         if usable:
             sampled = tuple(map(name_of, quotas[entity]))
             contracts.append(Contract(entity, usable, sampled, left_out))
-    paths = write_contracts(spark, contracts, target)
+    paths = write_contracts(spark, contracts, target, replace=True)
     return Generated(fields, {contract.entity: path for contract, path in zip(contracts, paths)})
 
 

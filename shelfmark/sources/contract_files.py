@@ -21,18 +21,22 @@ def read_contracts(spark: SparkSession, folder: str) -> list[Contract]:
     return [read_contract(spark, path) for path in paths]
 
 
-def write_contracts(spark: SparkSession, contracts: Iterable[Contract], folder: str) -> list[str]:
+def write_contracts(
+    spark: SparkSession, contracts: Iterable[Contract], folder: str, replace: bool = False
+) -> list[str]:
     """Write `<folder>/<entity>.json` for each contract and return the paths.
 
-    An earlier file, which may have been edited by hand, is kept in `_replaced`.
+    A file with other content may have been edited by hand, so it is an error. With `replace`, it
+    is kept in `_replaced` instead.
     """
     files = Files(spark)
-    paths = []
-    for contract in contracts:
-        paths.append(f"{folder}/{contract.entity}.json")
-        files.set_aside(paths[-1])
-        files.write_text(paths[-1], contract.to_json())
-    return paths
+    texts = {f"{folder}/{contract.entity}.json": contract.to_json() for contract in contracts}
+    for path, text in texts.items():
+        if not (files.exists(path) and files.read_text(path) == text):
+            if replace:
+                files.set_aside(path)
+            files.write_text(path, text)
+    return list(texts)
 
 
 def contracts_from_rows(declared: DataFrame) -> list[Contract]:

@@ -108,8 +108,8 @@ class KeyedTable:
 
         version = self._latest()
         if version["base"]:
-            delta = _write_segment(change.withColumn("_number", F.lit(version["number"])), self.root)
-            segments = {"deltas": [*version["deltas"], delta]}
+            delta = change.withColumn("_number", F.lit(version["number"]))
+            segments = {"deltas": [*version["deltas"], _write_segment(delta, self.root)]}
         else:
             rows = change.where("NOT _is_marker").drop("_is_marker")
             segments = {"base": [_write_segment(rows, self.root)]}
@@ -117,8 +117,8 @@ class KeyedTable:
 
     def _changes(self, version: dict) -> DataFrame:
         """The rows of the deltas that still count. A marker stands for a key that may have none."""
-        schema = StructType(list(self.schema)).add("_is_marker", "boolean").add("_number", "integer")
-        changes = self._scan(version["deltas"], schema)
+        schema = StructType(list(self.schema)).add("_is_marker", "boolean")
+        changes = self._scan(version["deltas"], schema.add("_number", "integer"))
         if version["newest_by"] or len(version["deltas"]) == 1:
             return changes
         last = changes.groupBy(self.key).agg(F.max("_number").alias("_number"))
@@ -145,8 +145,8 @@ class KeyedTable:
         return json.loads(self._files.read_text(versions[-1].path))
 
     def _advance(self, **changed: object) -> None:
-        version = self._latest()
-        _write_version(self._files, self.root, version | changed | {"number": version["number"] + 1})
+        version = self._latest() | changed
+        _write_version(self._files, self.root, version | {"number": version["number"] + 1})
 
 
 def _write_segment(rows: DataFrame, root: str) -> dict:

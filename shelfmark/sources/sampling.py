@@ -34,13 +34,13 @@ def leading_records(
 
     Only the first files are opened, and of the last one only the start. More is read while a quota
     is still short, so the cost follows the size of the sample and not that of the folder. That
-    survey shuffles line numbers alone. It gives each file a last line, and the records up to there
+    search shuffles line numbers alone. It gives each file a last line, and the records up to there
     are then read where they lie.
     """
     last_lines, pending, reach = {}, list(quotas), 1
     while pending:
         heads = [_heads(quota, reach) for quota in pending]
-        found, ends = _survey(spark, pending, heads, keep)
+        found, ends = _search(spark, pending, heads, keep)
         last_lines |= ends
         pending = [
             quota
@@ -59,7 +59,7 @@ def _heads(quota: Quota, reach: int) -> dict[StoredFile, int | None]:
     return dict.fromkeys(quota.files[:whole]) | cut
 
 
-def _survey(
+def _search(
     spark: SparkSession,
     quotas: Sequence[Quota],
     heads: Sequence[dict[StoredFile, int | None]],

@@ -36,7 +36,7 @@ def physical_plan(frame):
 
 @contextmanager
 def watching_writes(watch):
-    """Call `watch` with every frame that is written as Parquet: most work is done by their plans."""
+    """Call `watch` with every frame that is written as Parquet: their plans do most of the work."""
     write = DataFrameWriter.parquet
 
     def watched(writer, *arguments, **options):

@@ -96,11 +96,16 @@ def test_a_load_replaces_its_earlier_run_only_when_it_succeeds(spark, source, ta
 
 def test_a_bad_line_in_a_piece_is_quarantined_under_its_whole_file(spark, tmp_path, quarantine):
     lines = spark.range(1, 2501).selectExpr(
-        "'works' AS entity", f"'{MARCH}' AS folder_date", "'a.gz' AS file_name", "id AS line_no"
+        "'works' AS entity",
+        f"'{MARCH}' AS folder_date",
+        "'a.gz' AS file_name",
+        "id AS line_no",
+        "IF(id = 2400, '[', '{}') AS line",
     )
-    write_snapshot(lines.selectExpr("*", "IF(line_no = 2400, '[', '{}') AS line"), f"{tmp_path}/raw")
+    write_snapshot(lines, f"{tmp_path}/raw", lines_per_file=1000)
     load = load_partitioned(spark, f"{tmp_path}/raw/works", f"{tmp_path}/to", CONTRACT, quarantine)
-    assert [(p.files, p.bad_file_name, p.bad_line_no) for p in load.partitions] == [(1, "a.gz", 2400)]
+    (report,) = load.partitions
+    assert (report.files, report.bad_file_name, report.bad_line_no) == (1, "a.gz", 2400)
     assert [row[1:3] for row in rows_of(read_table(spark, quarantine))] == [("a.gz", 2400)]
 
 
@@ -246,7 +251,7 @@ def test_onboarding_keeps_keys_that_differ_in_case_apart(spark, tmp_path, target
     assert type(spark).getActiveSession().conf.get("spark.sql.caseSensitive") == "false"
 
 
-def test_onboarding_resumes_and_logs_its_progress(spark, source, target, quarantine, tmp_path, caplog):
+def test_onboarding_resumes_with_progress(spark, source, target, quarantine, tmp_path, caplog):
     job = (spark, source, target, str(tmp_path / "contracts"), quarantine)
     with crashing_at(PartitionedTable, "record", 1):
         onboard_entity(*job)

@@ -83,7 +83,7 @@ def test_components_and_reach_around_a_hub(plain_spark, monkeypatch):
 
 def test_lookups_and_ranks_are_balanced_without_adaptive_execution(plain_spark):
     spark = sibling_session(plain_spark, SCALED_DOWN | {"spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(WORKS).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS draw")
+    rows = spark.range(WORKS).selectExpr("id", "id % 2 * id AS key", "xxhash64(id) AS draw")
     joined = salted_lookup(rows, spark.range(2).selectExpr("id AS key", "1 AS found"), "key", "id")
     assert rows_of(joined.groupBy("found").count()) == [(1, WORKS / 2 + 1), (None, WORKS / 2 - 1)]
     ranked = Ranking(rows, "key", "draw").rows
