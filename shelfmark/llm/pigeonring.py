@@ -27,7 +27,7 @@ from shelfmark.sources.scratch import Checkpoint, materialize
 
 BITS = 64
 MAX_DISTANCE = 8
-MAX_BUCKET = 512
+MAX_BUCKET = 4096
 _USUAL_BUCKET = 32
 _BUCKET = ["mask", "bits"]
 
