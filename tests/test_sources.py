@@ -84,7 +84,8 @@ def test_written_snapshots_read_back_with_every_name_and_number(spark, tmp_path)
     assert (len(partition.files), partition.names) == (12, set(names))
     pieces = (read_raw(file.path.removeprefix("file:")) for file in partition.files)
     assert [line for piece in pieces for line in piece] == texts * 4
-    assert rows_of(read_numbered_lines(spark, partition.paths).select(lines.columns)) == rows_of(lines)
+    read_back = read_numbered_lines(spark, partition.paths)
+    assert rows_of(read_back.select(lines.columns)) == rows_of(lines)
 
 
 @pytest.fixture
