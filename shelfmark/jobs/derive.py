@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.concurrency import side_by_side
 from shelfmark.contracts import Contract
 from shelfmark.jobs.ingest import load_partitioned
-from shelfmark.operators import derived
+from shelfmark.operators import derived, networks
 from shelfmark.sources.partitioned import MAX_ROWS_PER_FILE
 from shelfmark.sources.tables import WriteReport, read_table, spread_if_small, write_table
 
@@ -19,6 +19,7 @@ BUILDERS = {
     **derived.WORK_TABLES,
     "work_author_first_institution": derived.work_author_first_institution,
     "author_affiliation_years": derived.author_affiliation_years,
+    "work_cited_by_pages": networks.cited_by_pages,
 }
 
 

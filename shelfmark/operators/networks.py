@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.nested import decode
 from shelfmark.operators import graph
 from shelfmark.operators.pairs import listed_pairs, shared_items, with_both_ends
+from shelfmark.operators.skew import Ranking
 from shelfmark.operators.works import (
     CitationGraph,
     author_ids,
@@ -124,7 +125,8 @@ def cited_by_records(works: DataFrame) -> DataFrame:
     """Per work: the sorted ids of all works that cite it, and their number per year, newest first.
 
     The record of a work has to hold all its citers, so it grows with them. They are gathered year
-    by year, in different tasks, and only the finished runs of ids meet in one.
+    by year, in different tasks, and only the finished runs of ids meet in one. Where one work may
+    have millions of citers, use `cited_by_pages`.
     """
     network = CitationGraph(works, "publication_year")
     yearly = (
@@ -145,6 +147,18 @@ def cited_by_records(works: DataFrame) -> DataFrame:
     )
 
 
+def cited_by_pages(works: DataFrame, page_size: int = 10_000) -> DataFrame:
+    """The citers of each cited work, in rows of at most `page_size` ids, by `page` from 0.
+
+    Ids are sorted within a page. No task ever holds all citers of a work.
+    """
+    citations = materialize(CitationGraph(works).citations(), "citations")
+    ranked = Ranking(citations.withColumn("draw", F.xxhash64("citing")), "cited", "draw").rows
+    return ranked.groupBy(F.expr("cited AS work_id"), F.expr(f"rank DIV {page_size} AS page")).agg(
+        F.sort_array(F.collect_list("citing")).alias("citing_works")
+    )
+
+
 def citation_pagerank(works: DataFrame) -> DataFrame:
     """Each work's PageRank in the citation network. The scores add up to 1."""
     adjacency = current_works(works, targets=listed_works()).withColumnRenamed("work_id", "node")

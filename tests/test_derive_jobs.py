@@ -105,3 +105,12 @@ def test_exported_cited_by_records_can_be_loaded(spark, awkward, tmp_path):
     contract = Contract.of("cited_by", work_id="str", citing_works="json")
     loaded = load_table(spark, export, target, contract).read(spark).collect()
     assert {work_id: set(json.loads(citing)) for work_id, citing in loaded} == awkward.citers
+
+
+def test_cited_by_pages_hold_every_citer_in_bounded_rows(spark, awkward, tmp_path):
+    source = f"{awkward.data_dir}/works.parquet"
+    report = derive_table(spark, "work_cited_by_pages", source, str(tmp_path), page_size=2)
+    pages = report.read(spark).collect()
+    assert len(pages) == sum((len(citers) + 1) // 2 for citers in awkward.citers.values())
+    found = sorted((page.work_id, citer) for page in pages for citer in page.citing_works)
+    assert found == sorted((work, citer) for work, its in awkward.citers.items() for citer in its)
