@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from shelfmark.llm.text import CHUNK_BYTES, chunks
 from shelfmark.session import tuned
 
-KEY = "key struct<doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+KEY = f"key {_KEY_TYPE}"
 
 
 def document_key() -> Column:
-    """A join key that is never null and tells apart different texts under one id."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A join key that is never null and tells apart different texts under one id.
+
+    It has exactly the type of a stored key. A join would otherwise cast it, and the next step on
+    the same key would shuffle the rows again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE)
 
 
 def map_texts(
@@ -31,7 +35,8 @@ def map_texts(
             for part in chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch(function(batch["key"][part], batch["text"][part]))
 
-    return tuned(docs).select(document_key().alias("key"), text_column()).mapInArrow(in_task, schema)
+    keyed = tuned(docs).select(document_key().alias("key"), text_column())
+    return keyed.mapInArrow(in_task, schema)
 
 
 def text_column() -> Column:
