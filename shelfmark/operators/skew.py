@@ -37,7 +37,9 @@ class Ranking:
 
     def __init__(self, rows: DataFrame, group: str, draw: str, strata: Sequence[str] = ()):
         slice_bits = shuffle_partitions(rows.sparkSession).bit_length()
-        cell = {"_stratum": F.struct(group, *strata), "_slice": F.shiftright(draw, 64 - slice_bits)}
+        # Typed as it is once stored, so the join below and the window share one shuffle.
+        stratum = F.struct(group, *strata).cast(rows.select(group, *strata).schema.toNullable())
+        cell = {"_stratum": stratum, "_slice": F.shiftright(draw, 64 - slice_bits)}
         sliced = rows.withColumns(cell)
         slices = materialize(sliced.groupBy(*cell).count(), "slices")
         totals = slices.groupBy("_stratum").agg(F.sum("count").alias("count"))
