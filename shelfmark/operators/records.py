@@ -45,11 +45,10 @@ _IS_BRACKETED = """
     startswith(value, '[') AND endswith(value, ']')
     OR startswith(value, '{') AND endswith(value, '}')"""
 # Inside a container, the typed parser passes a fraction through a double. Too many digits or too
-# large an exponent would not survive that.
-_BEYOND_DOUBLE_PATTERN = (
-    r"\d(?<![\d.]\d)(?:(?:(?<=[1-9])|[0.]*+[1-9])(?:\.?\d){17}|[\d.]*+[eE][+-]?\d{3})"
-    r"[\d.eE+-]*+\s*[,\]}]"
-)
+# large an exponent would not survive that. Digits are common, so the search starts after them.
+_LONG_FRACTION = r"(?<=\d\..)\d*+(?<=[\d.]{19})(?<!\D0\.0{0,9}\d{1,17})"
+_LONG_EXPONENT = r"(?<=\d[eE].)\d\d(?:(?<=\d{3})|\d)"
+_BEYOND_DOUBLE_PATTERN = rf"[.eE][-+0-9](?:{_LONG_FRACTION}|{_LONG_EXPONENT})[\deE+-]*+\s*[,\]}}]"
 # Text that the typed parser may have produced by spelling a container or a number anew.
 _RESPELLED_PATTERN = r'\A([\[{"]|-?0\z|-?\d+\.\d+(E-?\d+)?\z)'
 
