@@ -91,7 +91,8 @@ def _search(
 
 
 def _read_heads(spark: SparkSession, heads: dict[StoredFile, int | None]) -> DataFrame:
-    lines = read_numbered_lines(spark, (file.path for file, count in heads.items() if not count))
+    whole = [file.path for file, count in heads.items() if count is None]
+    lines = read_numbered_lines(spark, whole)
     if cut := {file.path: count for file, count in heads.items() if count}:
         longest = min(max(cut.values()), _MAX_LIMIT)
         lines = lines.union(limit_per_task(read_numbered_lines(spark, cut), longest))
