@@ -6,6 +6,8 @@ as 64 outputs for 1,024 classes.
 """
 
 from collections.abc import Iterator
+from math import e, log2
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,7 +21,9 @@ _BEYOND_TEXT = CLASSES
 _EMBEDDING = 16
 _HIDDEN = 32
 _BATCH_TOKENS = 4096
+_TILE_TOKENS = 456
 _MAX_LOGIT = 60
+_PAIR_PLACES = np.arange((CLASSES + 1) * _EMBEDDING // 2).reshape(CLASSES + 1, -1)
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
 
 # Each group has its own output layer, and the last one chooses the group.
@@ -38,16 +42,30 @@ class Windows:
 
     def __init__(self, classes: np.ndarray, owners: np.ndarray):
         self.classes = classes
-        self._places = np.arange(len(classes)) + REACH * (owners + 1)
-        self._padded = np.full(self._places.max(initial=0) + REACH + 1, _BEYOND_TEXT, np.int16)
-        self._padded[self._places] = classes
+        places = np.arange(len(classes)) + REACH * (owners + 1)
+        padded = np.full(places.max(initial=0) + REACH + 1, _BEYOND_TEXT, np.int16)
+        padded[places] = classes
+        self._neighbours = np.stack([padded[places + step] for step in _NEIGHBOURS], axis=1)
 
     def batches(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of these tokens, each sorted by class, with the classes of their neighbours."""
         for start in range(0, len(tokens), _BATCH_TOKENS):
             batch = tokens[start : start + _BATCH_TOKENS]
             batch = batch[np.argsort(self.classes[batch], kind="stable")]
-            yield batch, self._padded[self._places[batch, None] + _NEIGHBOURS].astype(np.intp)
+            yield batch, self._neighbours.take(batch, axis=0).astype(np.intp)
+
+
+class _Tile(NamedTuple):
+    """Tokens in order of class, few enough for their activations to stay in the processor's cache.
+
+    For both output steps, `layers` has each token's layer and `chosen` the place of its own branch
+    among all odds. `segments` has the step, layer and rows of each run that shares a layer.
+    """
+
+    neighbours: np.ndarray
+    layers: np.ndarray
+    chosen: np.ndarray
+    segments: list[tuple[int, int, slice]]
 
 
 class WindowNetwork:
@@ -77,47 +95,73 @@ class WindowNetwork:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The log probability of each token's class, given its neighbours."""
-        result = np.empty(len(windows.classes))
-        for batch, neighbours in windows.batches(np.arange(len(result))):
-            targets = windows.classes[batch]
-            *_, odds = self._forward(neighbours, targets)
-            result[batch] = np.log(odds[_chosen(targets)] / _row_sums(odds).astype(float)).sum(0)
+        layers, result = _Layers(self), np.empty(len(windows.classes))
+        for batch, neighbours in windows.batches(np.argsort(windows.classes, kind="stable")):
+            tiles = _tiles(neighbours, windows.classes[batch])
+            shares = np.hstack([layers.chosen_shares(tile) for tile in tiles], dtype=float)
+            result[batch] = np.log(shares[0] * shares[1])
         return result
 
     def gradient(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of sorted `targets`."""
-        inputs, hidden, errors = self._forward(neighbours, targets)
-        errors *= 1 / _row_sums(errors)[..., None]
-        errors[_chosen(targets)] -= 1
-
-        slope, ones = WindowNetwork(np.zeros_like(self.weights)), np.ones_like(hidden[:, 0])
-        hidden_errors = np.zeros_like(hidden)
-        for step, layer, rows in _output_layers(targets):
-            slope.output_weights[layer] = hidden[rows].T @ errors[step, rows]
-            slope.output_biases[layer] = ones[rows] @ errors[step, rows]
-            hidden_errors[rows] += errors[step, rows] @ self.output_weights[layer].T
-        hidden_errors *= 1 - hidden * hidden
-        slope.hidden_weights[:] = inputs.T @ hidden_errors
-        slope.hidden_biases[:] = ones @ hidden_errors
-
-        by_dimension = self.hidden_weights.reshape(-1, _EMBEDDING, _HIDDEN).swapaxes(0, 1)
-        input_errors = (by_dimension.reshape(-1, _HIDDEN) @ hidden_errors.T).reshape(_EMBEDDING, -1)
-        sources = neighbours.T.ravel()
-        for dimension, values in enumerate(input_errors):
-            slope.embeddings[:, dimension] = np.bincount(sources, values, CLASSES + 1)
-        return slope.weights / len(targets)
-
-    def _forward(self, neighbours: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs, the hidden layer, and the odds of the branches at both output steps."""
-        inputs = self.embeddings.take(neighbours, axis=0).reshape(len(targets), -1)
-        hidden = inputs @ self.hidden_weights
-        hidden += self.hidden_biases
+        layers, slope = _Layers(self), WindowNetwork(np.zeros_like(self.weights))
+        for tile in _tiles(neighbours, targets):
+            layers.add_gradient(tile, slope)
+        return slope.weights * (1 / len(targets))
+
+
+class _Layers:
+    """The passes through a network, with its weights laid out as they multiply fastest."""
+
+    def __init__(self, network: WindowNetwork):
+        self._embeddings, self._hidden_weights = network.embeddings, network.hidden_weights
+        self._hidden_biases = np.tile(network.hidden_biases, (_TILE_TOKENS, 1))
+        # Powers of two are cheaper than powers of e.
+        self._output_weights = list(network.output_weights * log2(e))
+        self._output_biases = network.output_biases * log2(e)
+        self._hidden_transposed = network.hidden_weights.T.copy()
+        self._output_transposed = list(network.output_weights.swapaxes(1, 2).copy())
+        self._ones = np.ones(_TILE_TOKENS, network.weights.dtype)
+
+    def chosen_shares(self, tile: _Tile) -> np.ndarray:
+        """The probability of each token's own branch at both output steps."""
+        _, _, odds, totals = self._forward(tile)
+        return odds.take(tile.chosen) / totals
+
+    def add_gradient(self, tile: _Tile, slope: WindowNetwork) -> None:
+        inputs, hidden, errors, totals = self._forward(tile)
+        errors *= (1 / totals)[..., None]
+        errors.ravel()[tile.chosen] -= 1
+
+        ones, passed_back = self._ones[: len(hidden)], np.empty((2, *hidden.shape), hidden.dtype)
+        for step, layer, rows in tile.segments:
+            own = errors[step, rows]
+            slope.output_weights[layer] += hidden[rows].T.dot(own)
+            slope.output_biases[layer] += ones[rows].dot(own)
+            own.dot(self._output_transposed[layer], passed_back[step, rows])
+        hidden_errors = passed_back[0] + passed_back[1]
+        hidden_errors *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        slope.hidden_weights += hidden_errors.T.dot(inputs).T
+        slope.hidden_biases += ones.dot(hidden_errors)
+
+        # Seen as complex numbers, two values are scattered for the price of one.
+        pairs = np.result_type(hidden, np.complex64)
+        input_errors = hidden_errors.dot(self._hidden_transposed, inputs).view(pairs)
+        places = _PAIR_PLACES.take(tile.neighbours, axis=0)
+        np.add.at(slope.embeddings.view(pairs).ravel(), places.ravel(), input_errors.ravel())
+
+    def _forward(self, tile: _Tile) -> tuple[np.ndarray, ...]:
+        """The inputs, the hidden layer, and the odds of the branches with their totals."""
+        inputs = self._embeddings.take(tile.neighbours, axis=0).reshape(len(tile.neighbours), -1)
+        hidden = inputs.dot(self._hidden_weights)
+        hidden += self._hidden_biases[: len(hidden)]
         np.tanh(hidden, out=hidden)
-        logits = np.empty((2, len(targets), BRANCHES), hidden.dtype)
-        for step, layer, rows in _output_layers(targets):
-            np.matmul(hidden[rows], self.output_weights[layer], out=logits[step, rows])
-            logits[step, rows] += self.output_biases[layer]
-        return inputs, hidden, np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        logits = np.empty((2, len(hidden), BRANCHES), hidden.dtype)
+        for step, layer, rows in tile.segments:
+            hidden[rows].dot(self._output_weights[layer], logits[step, rows])
+        logits += self._output_biases.take(tile.layers, axis=0)
+        odds = np.exp2(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        return inputs, hidden, odds, odds @ self._ones[:BRANCHES]
 
 
 class Trainer:
@@ -140,18 +184,17 @@ class Trainer:
         self.tokens += len(windows.classes)
 
 
-def _output_layers(targets: np.ndarray) -> Iterator[tuple[int, int, slice]]:
-    """Each output step and layer with the rows it applies to: a group's are consecutive."""
-    yield 0, BRANCHES, slice(None)
-    bounds = np.searchsorted(targets, np.arange(BRANCHES + 1) * BRANCHES).tolist()
-    for group in range(BRANCHES):
-        yield 1, group, slice(bounds[group], bounds[group + 1])
-
-
-def _chosen(targets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The index of each target's branch at both output steps."""
-    return np.arange(2)[:, None], np.arange(len(targets)), np.stack(np.divmod(targets, BRANCHES))
-
-
-def _row_sums(odds: np.ndarray) -> np.ndarray:
-    return odds @ np.ones(BRANCHES, odds.dtype)
+def _tiles(neighbours: np.ndarray, targets: np.ndarray) -> Iterator[_Tile]:
+    groups = (targets // BRANCHES).astype(np.intp)
+    layers = np.stack([np.full_like(groups, BRANCHES), groups])
+    branches = np.stack([groups, targets - groups * BRANCHES])
+    bounds = np.searchsorted(groups, np.arange(BRANCHES + 1)).tolist()
+    for start in range(0, len(targets), _TILE_TOKENS):
+        end = min(start + _TILE_TOKENS, len(targets))
+        segments = [(0, BRANCHES, slice(None))] + [
+            (1, group, slice(max(bounds[group] - start, 0), bounds[group + 1] - start))
+            for group in range(groups[start], groups[end - 1] + 1)
+        ]
+        chosen = np.arange(0, 2 * (end - start) * BRANCHES, BRANCHES).reshape(2, -1)
+        chosen += branches[:, start:end]
+        yield _Tile(neighbours[start:end], layers[:, start:end], chosen, segments)
