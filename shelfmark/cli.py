@@ -11,11 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.contracts import ContractError
-from shelfmark.jobs import derive, ingest, profile
+from shelfmark.jobs import derive, ingest, profile, refresh
 from shelfmark.jobs.abstracts import build_abstracts
 from shelfmark.jobs.load_reports import BadLinesError
 from shelfmark.jobs.merge import merge_download
 from shelfmark.jobs.onboard import onboard_entity
+from shelfmark.jobs.study import ENTITIES, export_study
+from shelfmark.jobs.sync import sync_snapshot
 from shelfmark.operators.sample import SAMPLE_SIZE
 from shelfmark.plans.registry import named_queries
 from shelfmark.session import build_session
@@ -50,6 +52,7 @@ _ARGUMENTS = {
     "--verify": {"action": "store_true", "help": "recount finished partitions, redo damaged ones"},
     "--partition": {"help": "folder to sample, such as updated_date=2026-01-06 (default: newest)"},
     "--sample-size": {"type": _count, "default": SAMPLE_SIZE, "help": "records; 0 for all"},
+    "--field": {"required": True, "help": "id of the research field to study"},
     "--native-key": {"help": "for work_ids: the member of `ids` that has the catalogue's own id"},
 }
 
@@ -95,6 +98,36 @@ def load_snapshot(spark: SparkSession, contracts: str, **options) -> object:
     return {entity: report.totals for entity, report in loads.items()}
 
 
+@_command("source", "target", "--contracts", "--quarantine")
+def sync(spark: SparkSession, source: str, target: str, contracts: str, **options) -> object:
+    """Make the loaded tables mirror a new release: add, reload and drop partitions."""
+    declared = contract_files.read_contracts(spark, contracts)
+    return list(map(asdict, sync_snapshot(spark, source, target, declared, **options)))
+
+
+@_command("source", "target", "--contract", "--quarantine", "--native-key")
+def refresh_tables(spark: SparkSession, contract: str, **options) -> object:
+    """Load the new folders of works, and update the eight analysis tables in place."""
+    declared = contract_files.read_contract(spark, contract)
+    tables = refresh.refresh_tables(spark, contract=declared, **options)
+    return {name: table.count() for name, table in tables.items()}
+
+
+@_command("source", "--contracts")
+def refresh_contracts(spark: SparkSession, source: str, contracts: str) -> object:
+    """Add the new fields of a whole snapshot to its contract files, and show them."""
+    added = refresh.refresh_contracts(spark, source, contracts).where("origin = 'added'")
+    return [row.asDict() for row in profile.collect_fields(added.drop("origin", "last_folder"))]
+
+
+@_command("source", "target", "--contracts", "--field")
+def study(spark: SparkSession, source: str, target: str, contracts: str, field: str) -> object:
+    """Export a field's papers, their neighbours and what they name from the loaded tables."""
+    declared = [contract_files.read_contract(spark, f"{contracts}/{e}.json") for e in ENTITIES]
+    tables = {entity: read_table(spark, f"{source}/{entity}") for entity in ENTITIES}
+    return dict(export_study(tables, declared, field, target).groupBy("role").count().collect())
+
+
 @_command("source", "target", "--contract")
 def follow(spark: SparkSession, source: str, target: str, contract: str) -> object:
     """Append the raw files that have arrived since the last run, in whichever folder."""

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -98,6 +98,20 @@ class Contract:
         """This contract with more fields at its end."""
         return replace(self, fields=self.fields + tuple(Field(*item) for item in types.items()))
 
+    def with_keys(self, types: Mapping[str, str]) -> "Contract":
+        """This contract with the undeclared keys of `types` at its end, in code point order.
+
+        A key is left out if it is no valid name, or differs only in case from an earlier field.
+        """
+        taken, added, left_out = {name.lower() for name in self.names}, {}, []
+        for key in sorted(types.keys() - set(self.names)):
+            if is_valid_name(key) and key.lower() not in taken:
+                taken.add(key.lower())
+                added[key] = types[key]
+            else:
+                left_out.append(key)
+        return replace(self.extended(**added), left_out_keys=tuple(left_out))
+
     def check_succeeds(self, earlier: "Contract") -> None:
         """Fail unless files written under `earlier` can be read under this contract."""
         changed = [field.name for field in earlier.fields if field not in self.fields]

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.concurrency import side_by_side
 from shelfmark.contracts import Contract
@@ -49,3 +50,15 @@ def count_works(spark: SparkSession, tables: Mapping[str, WriteReport]) -> DataF
         for name, report in tables.items()
     )
     return reduce(DataFrame.union, counts)
+
+
+def count_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `table_name` and `column_name`: the `row_count` and the `non_null_values`."""
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        filled = F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.count, rows.columns)))
+        totals = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        per_column = F.explode("filled").alias("column_name", "non_null_values")
+        return totals.select(F.lit(name).alias("table_name"), "row_count", per_column)
+
+    return reduce(DataFrame.union, map(counted, tables, tables.values()))

@@ -4,7 +4,7 @@ import logging
 import re
 import time
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -32,6 +32,7 @@ from shelfmark.sources.snapshot import (
     PARTITION_COLUMN,
     UNDATED,
     Partition,
+    checksum_of,
     find_partitions,
     find_raw_files,
     read_evenly,
@@ -90,12 +91,14 @@ def load_partitioned(
     before: str | None = None,
     verify: bool = False,
     batch_bytes: int | None = None,
+    checksums: bool = False,
 ) -> LoadReport:
     """Load a download into a table with one partition per dated folder, or resume doing so.
 
     Finished partitions are skipped, unless their folder's files have changed in number or size or,
     with `verify`, some of their rows can no longer be counted. `before` leaves the folders from
-    that date on for later. The contract may have gained fields since an earlier run.
+    that date on for later. The contract may have gained fields since an earlier run. With
+    `checksums`, files that changed but kept their size are noticed too, for one small read each.
 
     Bad lines go to the table `quarantine`. Without one, a folder with a bad line publishes
     nothing, and `BadLinesError` is raised once all folders have been tried. A `limit` above 0
@@ -107,7 +110,8 @@ def load_partitioned(
         contract.check_succeeds(Contract.of(contract.entity, **earlier))
     partitions = [p for p in find_partitions(spark, source) if p.is_before(before)]
 
-    load = _PartitionedLoad(table, contract, quarantine, limit)
+    digests = {p.name: checksum_of(spark, p) for p in partitions} if checksums else {}
+    load = _PartitionedLoad(table, contract, quarantine, limit, digests)
     reports = load.finished(partitions)
     if verify and reports:
         reports = load.intact(reports)
@@ -133,10 +137,11 @@ def load_snapshot(
     target: str,
     contracts: Iterable[Contract],
     quarantine: str | None = None,
+    **options: object,
 ) -> dict[str, LoadReport]:
     """Load `<source>/<entity>` into the partitioned table `<target>/<entity>` for each contract.
 
-    An entity that the snapshot lacks gets an empty table.
+    An entity that the snapshot lacks gets an empty table. `options` are for `load_partitioned`.
     """
     files = Files(spark)
     if not files.exists(source):
@@ -147,7 +152,7 @@ def load_snapshot(
         folder, table = f"{source}/{entity}", f"{target}/{entity}"
         if files.exists(folder):
             aside = quarantine and f"{quarantine}/{entity}"
-            return entity, load_partitioned(spark, folder, table, contract, aside)
+            return entity, load_partitioned(spark, folder, table, contract, aside, **options)
         if not files.exists(table):
             _PartitionedLoad(PartitionedTable(spark, table), contract).record([], dated=True)
         return entity, LoadReport(table, [], 0.0)
@@ -177,6 +182,7 @@ class _PartitionedLoad:
     contract: Contract
     quarantine: str | None = None
     limit: int = 0
+    checksums: dict[str, str] = field(default_factory=dict)
 
     def finished(self, partitions: Iterable[Partition]) -> dict[str, PartitionReport]:
         """Partitions that the ledger has for the same input and whose output is still there."""
@@ -187,6 +193,7 @@ class _PartitionedLoad:
             report.partition: replace(report, status=SKIPPED)
             for report in reports
             if inputs.get(report.partition) == (report.files, report.input_bytes)
+            and self.checksums.get(report.partition) in (None, report.input_checksum)
             and report.limit in (0, self.limit)
             and (report.partition in published or not report.records)
         }
@@ -228,6 +235,7 @@ class _PartitionedLoad:
                     seconds=partition.size * seconds_per_byte,
                     limit=self.limit,
                     blank_lines=blank.get(partition.date, 0),
+                    input_checksum=self.checksums.get(partition.name),
                     **rejected,
                 )
             )

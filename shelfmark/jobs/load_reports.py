@@ -26,6 +26,7 @@ class PartitionReport:
     bad_lines: int = 0
     bad_file_name: str | None = None
     bad_line_no: int | None = None
+    input_checksum: str | None = None
 
 
 @dataclass(frozen=True)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.contracts import Contract
 from shelfmark.operators import records
+from shelfmark.operators.history import SOURCE_COLUMNS, validity_periods
 from shelfmark.operators.ranking import last_per_key
 from shelfmark.operators.versions import compact, merge_actions
 from shelfmark.sources.keyed import KeyedTable
 from shelfmark.sources.scratch import Checkpoint, materialize
 from shelfmark.sources.snapshot import find_raw_files, read_numbered_lines
-from shelfmark.sources.tables import read_table, write_table
+from shelfmark.sources.tables import WriteReport, read_table, write_table
 
 
 def merge_download(
@@ -32,10 +33,22 @@ def merge_download(
     return dict(actions.groupBy("action").count().collect())
 
 
+def build_history(
+    works: DataFrame, lines: DataFrame, contract: Contract, target: str, rejects: str
+) -> WriteReport:
+    """Write the validity periods of the stored `works` and a download's raw `lines` together."""
+    incoming = receive_download(lines, contract, rejects, SOURCE_COLUMNS, ["id", "updated_date"])
+    return write_table(validity_periods(works, incoming), target, owner="history of works")
+
+
 def receive_download(
-    lines: DataFrame, contract: Contract, rejects: str, fields: Sequence[str] | None = None
+    lines: DataFrame,
+    contract: Contract,
+    rejects: str,
+    fields: Sequence[str] | None = None,
+    key: Sequence[str] = ("id",),
 ) -> DataFrame:
-    """The last good record of each id in a download, parsed once and stored.
+    """The last good record of each `key` in a download, parsed once and stored.
 
     Bad lines, and records that cannot be merged for want of an id, replace the table `rejects`.
     """
@@ -49,7 +62,7 @@ def receive_download(
     write_table(records.quarantined(judged.rows), rejects, owner=f"rejects of {contract.entity}")
     columns = records.table_columns(fields or contract.names)
     good = judged.rows.where(records.is_good()).selectExpr(*columns, *records.LINE_ORDER)
-    latest = last_per_key(good, ["id"], records.LINE_ORDER).drop(*records.LINE_ORDER)
+    latest = last_per_key(good, key, records.LINE_ORDER).drop(*records.LINE_ORDER)
     return judged.replaced_by(latest).rows
 
 

@@ -94,9 +94,13 @@ def contract_coverage(lines: DataFrame, declared: DataFrame) -> DataFrame:
     )
 
 
-def infer_fields(lines: DataFrame) -> DataFrame:
-    """The contract that each entity's records imply: type, section and number of every field."""
-    observed = _with_kind(field_values(lines)).groupBy(*_FIELD).agg(_kinds())
+def infer_fields(lines: DataFrame, **measures: Column) -> DataFrame:
+    """The contract that each entity's records imply: type, section and number of every field.
+
+    Further `measures` are aggregated over the records that have the field.
+    """
+    named = (measure.alias(name) for name, measure in measures.items())
+    observed = _with_kind(field_values(lines)).groupBy(*_FIELD).agg(_kinds(), *named)
     section_no = F.expr(
         f"""CASE WHEN field_name = '{INVERTED_INDEX_FIELD}' THEN 3
                  WHEN array_contains(kinds, 'list') THEN 2
@@ -108,6 +112,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         F.when(section_no > 0, "json").otherwise(_field_type()).alias("field_type"),
         F.lit(list(SECTIONS))[section_no].alias("section"),
         F.row_number().over(in_order).cast("long").alias("field_no"),
+        *measures,
     )
 
 

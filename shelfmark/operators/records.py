@@ -126,6 +126,26 @@ def quarantined(parsed: DataFrame, *leading: str) -> DataFrame:
     )
 
 
+def record_line(contract: Contract) -> Column:
+    """A base table row as a good line with every declared field. Invalid JSON and NaN are null."""
+
+    def json_sql(field: Field) -> str:
+        name = f"`{field.name}`"
+        if field.type == "str":
+            return let("item", f"to_json(array({name}))", "substr(item, 2, length(item) - 2)")
+        if field.type == "float":
+            return f"replace(nullif(string({name}), 'NaN'), 'Infinity', '1e999')"
+        return f"string({name})"
+
+    # Valid JSON has line breaks only between its tokens.
+    value = rf"""IF(json IS NOT NULL AND (field.value <> 'json' OR {is_json_sql("json")}),
+        replace(replace(json, '\n', ' '), '\r', ' '), 'null')"""
+    members = f"""zip_with(
+        {_fields_sql(contract.fields)}, array({", ".join(map(json_sql, contract.fields))}),
+        (field, json) -> '"' || field.key || '":' || {value})"""
+    return F.expr(f"'{{' || array_join({members}, ',') || '}}'")
+
+
 def _checked_fields(contract: Contract) -> list[Field]:
     return [field for field in contract.fields if field.can_misfit]
 

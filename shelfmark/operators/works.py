@@ -37,6 +37,11 @@ def author_ids() -> Column:
     return distinct_items(decode("authorships", [{"author": {"id": str}}])["author"]["id"])
 
 
+def institution_ids() -> Column:
+    authorships = decode("authorships", [{"institutions": [{"id": str}]}])
+    return distinct_items(nested_items(authorships["institutions"])["id"])
+
+
 def listed_works() -> Column:
     """The distinct ids in a work's reference list, without its own."""
     return F.array_remove(distinct_items(decode("referenced_works", [str])), F.col("id"))

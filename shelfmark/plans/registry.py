@@ -16,6 +16,7 @@ from shelfmark.plans import (
     schema,
     storage,
     streams,
+    studies,
     updates,
 )
 
@@ -23,9 +24,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    return queries_of(
-        derived, schema, quality, storage, updates, streams, indicators, networks, estimates, models
-    )
+    upkeep = queries_of(derived, schema, quality, storage, updates, streams)
+    return upkeep | queries_of(indicators, networks, studies, estimates, models)
 
 
 def queries_of(*modules: ModuleType) -> dict[str, Query]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.jobs.merge import receive_download, refresh_derived, upsert_records
+from shelfmark.jobs.merge import build_history, receive_download, refresh_derived, upsert_records
 from shelfmark.operators import versions
 from shelfmark.operators.derived import work_referenced_works
 from shelfmark.sources.catalogue import Catalogue
@@ -49,3 +49,10 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = Catalogue(spark, data_dir)
     fields = ["id", "updated_date", "open_access", *versions.WATCHED_COLUMNS]
     return versions.field_changes(catalogue.works(), catalogue.latest_records("works", fields))
+
+
+def works_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the periods in which each work stayed the same, over the table and the download."""
+    catalogue, folder = Catalogue(spark, data_dir), scratch_path(spark, "works_history")
+    inputs = catalogue.works(), catalogue.lines("works"), catalogue.contract("works")
+    return build_history(*inputs, f"{folder}/history", f"{folder}/rejects").read(spark)

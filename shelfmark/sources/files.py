@@ -4,6 +4,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -147,6 +148,18 @@ class Files:
         finally:
             stream.close()
 
+    def tails(self, files: Iterable[StoredFile], count: int) -> list[bytes]:
+        """The last `count` bytes of each file, read several at a time."""
+
+        def tail(file: StoredFile) -> bytes:
+            system, location = self._locate(file.path)
+            with closing(system.open(location)) as stream:
+                stream.seek(max(file.size - count, 0))
+                return bytes(stream.readNBytes(count))
+
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            return list(pool.map(tail, files))
+
     def write_text(self, path: str, text: str) -> None:
         """Create a new file, which appears whole or not at all."""
         if self.exists(path):

@@ -68,16 +68,24 @@ class PartitionedTable:
         for name in self.published().intersection(names):
             self._files.set_aside(f"{self.root}/{name}")
 
+    def keep_only(self, names: Collection[str]) -> None:
+        """Withdraw all other partitions and strike them from the ledger, if there is a table."""
+        if not self._files.exists(self._ledger):
+            return
+        self.withdraw(self.published().difference(names))
+        if struck := sorted(self.finished().keys() - names):
+            latest = json.loads(self._files.read_text(self._page_paths()[-1]))
+            self._add_page(latest | {"partitions": dict.fromkeys(struck)})
+
     def record(self, entries: dict[str, dict], schema: StructType, **notes: object) -> None:
         """Note published partitions as finished, each with its figures."""
-        page = {"schema": schema.jsonValue(), "partitions": entries, **notes}
-        number = len(self._page_paths())
-        self._files.write_text(f"{self._ledger}/{number:08d}.json", json.dumps(page))
+        self._add_page({"schema": schema.jsonValue(), "partitions": entries, **notes})
 
     def finished(self) -> dict[str, dict]:
         """The latest ledger entry of every finished partition."""
         pages = (json.loads(self._files.read_text(path)) for path in self._page_paths())
-        return {name: entry for page in pages for name, entry in page["partitions"].items()}
+        entries = {name: entry for page in pages for name, entry in page["partitions"].items()}
+        return {name: entry for name, entry in entries.items() if entry is not None}
 
     def latest_note(self, key: str) -> dict | None:
         paths = self._page_paths()
@@ -104,6 +112,10 @@ class PartitionedTable:
         rows = reader.schema(schema).parquet(only or literal_path(folder))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def _add_page(self, page: dict) -> None:
+        number = len(self._page_paths())
+        self._files.write_text(f"{self._ledger}/{number:08d}.json", json.dumps(page))
+
     def _page_paths(self) -> list[str]:
         return [file.path for file in self._files.listing(self._ledger).files]
 

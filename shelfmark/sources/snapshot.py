@@ -4,6 +4,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ _MIN_LINES = 2_000
 # A piece of a file is named by the number of lines before it and by the name of the whole.
 _PIECE_PATTERN = r"^after-(\d{15})-of-(.*)$"
 
+_GZIP_TRAILER_BYTES = 8
+
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.openCostInBytes": "1t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
@@ -112,6 +115,16 @@ def find_partitions(spark: SparkSession, folder: str) -> list[Partition]:
     return partitions
 
 
+def checksum_of(spark: SparkSession, found: FileSet) -> str:
+    """A digest of the files' names, sizes and gzip trailers, which hold a CRC of the content.
+
+    Of a file that strings several gzip members together, only the last one's CRC is seen.
+    """
+    trailers = Files(spark).tails(found.files, _GZIP_TRAILER_BYTES)
+    parts = (f"{name_of(f.path)}/{f.size}/{end.hex()}" for f, end in zip(found.files, trailers))
+    return sha256("/".join(parts).encode()).hexdigest()
+
+
 def require_visible(paths: Iterable[str], below: str) -> None:
     """Fail if a file, or a folder between it and `below`, starts with an underscore or a dot."""
     hidden = [p for p in paths if not all(map(is_visible, p.removeprefix(below).split("/")))]

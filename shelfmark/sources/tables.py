@@ -78,6 +78,13 @@ def require_own_or_vacant(files: Files, folder: str, owner: str | None) -> None:
         raise FileExistsError(f"{folder} already holds the {found}")
 
 
+def claim_folder(files: Files, folder: str, owner: str) -> None:
+    """Mark a vacant folder as the `owner`'s, so that only the same job writes there again."""
+    require_own_or_vacant(files, folder, owner)
+    if not files.exists(f"{folder}/{_OWNER_NOTE}"):
+        files.write_text(f"{folder}/{_OWNER_NOTE}", owner)
+
+
 def write_table(
     rows: DataFrame,
     target: str,

@@ -5,6 +5,7 @@ may be swapped for one of another type, and any JSON text may be deliberately co
 """
 
 import json
+import re
 from datetime import date, datetime, timezone
 from random import Random
 
@@ -96,7 +97,7 @@ class _Maker(Random):
         return self.choice([text + ending for ending in endings] + others)
 
     def topic(self):
-        levels = {level: self.named(f"{level}s/", 2) for level in ("subfield", "field", "domain")}
+        levels = {level: self.named(f"{level}s/1", 2) for level in ("subfield", "field", "domain")}
         return {**self.named("T", 6), "score": self.choice([0.25, 0.5, 1]), **levels}
 
     def location(self):
@@ -219,10 +220,36 @@ class _Maker(Random):
         day = self.choice(["2024-01-09", "2025-03-04", "2025-06-01", "2025-11-04"])
         return row | {"id": work["id"], "updated_date": day}
 
+    def with_money(self, row):
+        """A stored work with funding and fees, and a publisher for its source."""
+
+        def fee():
+            return {"value": self.maybe(self.randrange(900)), "currency": self.maybe(self.text())}
+
+        def link(**ids):
+            return self.some(lambda: {key: self.id(*of) for key, of in ids.items()}, 2)
+
+        stated = {
+            "apc_paid": fee(),
+            "apc_list": fee(),
+            "grants": link(funder=("F", 4), award_id=("N", 3)),
+            "funders": link(id=("F", 4)),
+            "awards": link(id=("A", 14), funder_id=("F", 4)),
+        }
+        texts = {key: self.corrupted(self.spelled(self.strayed(v))) for key, v in stated.items()}
+        place, host = row["primary_location"], rf'\g<0>host_organization":"{self.id("P", 9)}","'
+        return row | texts | {"primary_location": place and re.sub(r'"source": ?\{"', host, place)}
+
+    def publisher_lines(self):
+        for number in range(1, 13):
+            parent = self.strayed(self.maybe(self.named("P", 9)))
+            line = self.spelled(self.named("P", 8) | {"parent_publisher": parent})
+            yield {"folder_date": _FOLDERS[0], "file_name": "0.gz", "line_no": number, "line": line}
+
 
 def write_catalogue(folder, contracts, seed=0):
     """Write all tables of a catalogue with the given {entity: {field: type}} contracts."""
-    maker = _Maker(seed)
+    maker, treasurer = _Maker(seed), _Maker(seed + 1)
 
     def write(name, rows, schema=None):
         maker.shuffle(rows)
@@ -235,7 +262,7 @@ def write_catalogue(folder, contracts, seed=0):
     ]
     write("field_contracts", declared)
 
-    versions = (maker.stored_work(contracts["works"]) for _ in range(170))
+    versions = (treasurer.with_money(maker.stored_work(contracts["works"])) for _ in range(170))
     works = list({(row["id"], row["updated_date"]): row for row in versions}.values())
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in contracts["works"].items()})
     write("works", works + works[:20] + works[:1] * 60, schema)
@@ -251,6 +278,7 @@ def write_catalogue(folder, contracts, seed=0):
         "sources": maker.lines("sources", _FOLDERS[:1], 6),
         "topics": maker.lines("topics", _FOLDERS[:1], 6) + recordless,
         "funders": recordless,
+        "publishers": treasurer.publisher_lines(),
         "uncontracted": maker.lines("uncontracted", _FOLDERS[3:], 4),
     }
     write("lookup_lines", [{"entity": e, **line} for e, lines in small.items() for line in lines])

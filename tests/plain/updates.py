@@ -1,5 +1,6 @@
 """Expected rows after compacting works and merging a download into them."""
 
+from itertools import groupby
 from types import SimpleNamespace
 
 from tests.plain import derived
@@ -45,3 +46,18 @@ def snapshot_changes(tables):
             yield from (
                 (work["id"], name, old[name], new[name]) for name in old if old[name] != new[name]
             )
+
+
+def works_history(tables):
+    def tracked(work):
+        values = pick(work, "doi title publication_year type cited_by_count is_retracted")
+        return *values, Json.of(work["open_access"])["oa_status"].text
+
+    rows = [*tables.works, *(line.row for line in tables.good("works"))]
+    by_work = grouped((w["id"], (w["updated_date"], tracked(w))) for w in rows)
+    by_work.pop(None, None)
+    for work_id, versions in by_work.items():
+        states = dict(versions)
+        starts = [next(days) for _, days in groupby(sorted(states), key=states.get)]
+        for number, (start, end) in enumerate(zip(starts, [*starts[1:], None]), start=1):
+            yield work_id, start, end, number, *states[start]

@@ -11,10 +11,22 @@ import pytest
 
 from shelfmark.plans.registry import named_queries, queries_of
 from shelfmark.plans.sql import duckdb_sql, stated_queries
-from tests.plain import derived, indicators, networks, quality, schema, storage, streams, updates
+from tests.plain import (
+    derived,
+    indicators,
+    networks,
+    quality,
+    schema,
+    storage,
+    streams,
+    studies,
+    updates,
+)
 from tests.support import assert_same_rows, physical_plan, watching_writes
 
-BRUTE_FORCE = queries_of(derived, schema, quality, storage, updates, streams, indicators, networks)
+BRUTE_FORCE = queries_of(
+    derived, schema, quality, storage, updates, streams, indicators, networks, studies
+)
 MERGING_EDGES_IN_TASKS = ("coauthor_components", "identifier_clusters")
 
 
