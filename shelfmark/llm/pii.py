@@ -21,6 +21,15 @@ CONTEXT_LENGTH = 40
 _SUPPORT_BONUS = 0.3
 _DOUBT_PENALTY = 0.2
 
+# The countries whose IBAN ends with a full group of four characters, by its length (ISO 13616).
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
 _NO_SPANS = (
     "CAST(array() AS array<struct<kind: string, start: int, end: int, score: double,"
     " start_byte: int, end_byte: int>>)"
@@ -52,6 +61,17 @@ def _digits_check(shortest: int, longest: int, condition: str = "true") -> str:
     return let("bare", "regexp_replace(found, '[^0-9]', '')", body)
 
 
+def _iban_pattern() -> str:
+    """A short group ends a number. Without one, only its length tells it from a word like BIC."""
+    group = "(?: ?[A-Z0-9]{4})"
+    bodies = [
+        f"(?<=(?:{countries})..){group}{{{length // 4 - 1}}}"
+        for length, countries in _FULL_GROUP_IBANS.items()
+    ]
+    bodies.append(group + "{2,7}(?: ?[A-Z0-9]{1,3})?")
+    return rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?:{'|'.join(bodies)})\b"
+
+
 def _total(values: str) -> str:
     return f"aggregate({values}, 0, (total, value) -> total + value)"
 
@@ -106,7 +126,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         check=_MOD_97,
         score=0.8,
         support="iban|account|bank|transfer",

@@ -78,3 +78,14 @@ def test_very_long_runs_and_very_many_spans(spark):
     assert base_spans(spark, runs) == [[], [], [], [("email", 0, 400_003)]]
     many = scan_personal_data(frame(spark, numbered(["é a@b.example " * 20_000]))).first()
     assert many.redacted_text == "é [EMAIL] " * 20_000
+
+
+def test_an_account_number_ends_before_the_capitals_that_follow_it(spark):
+    # The texts are made up for the test, around the specimen numbers of the IBAN standard.
+    numbers = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332"]
+    numbers += ["PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00"]
+    endings = ["", " BIC ABCDBEBB", " EUR", " 2024"]
+    rows = [(f"Pay {number}{end}", f"Pay [IBAN]{end}") for number in numbers for end in endings]
+    for row in scan_personal_data(spark.createDataFrame(rows, ["text", "expected"])).collect():
+        (span,) = (span for span in row.pii_spans if span.kind == "iban")
+        assert f"{row.text[: span.start]}[IBAN]{row.text[span.end :]}" == row.expected
