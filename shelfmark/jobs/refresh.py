@@ -36,10 +36,8 @@ def refresh_contracts(spark: SparkSession, snapshot: str, folder: str) -> DataFr
     with its `origin`, declared or added, and the `last_folder` that has it.
     """
     spark, declared = tuned_session(spark), read_contracts(spark, folder)
-    inputs = {
-        c.entity: [open_partition(spark, at) for at in dated_folders(spark, f"{snapshot}/{c.entity}")]
-        for c in declared
-    }
+    dated = {c.entity: dated_folders(spark, f"{snapshot}/{c.entity}") for c in declared}
+    inputs = {entity: [open_partition(spark, path) for path in dated[entity]] for entity in dated}
     lines = read_evenly(spark, [partition for found in inputs.values() for partition in found])
     seen = infer_fields(lines, last_folder=F.max("folder_date").try_cast("date"))
     seen = materialize(seen, "seen_fields")

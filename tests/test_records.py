@@ -95,7 +95,10 @@ def test_a_deep_neighbour_changes_no_value_and_no_verdict(plain_spark, depth):
 
 
 def test_numbers_beyond_a_double_keep_their_value(plain_spark):
-    numbers = ["1e400", "-2.5E-400", "0.1234567890123456789012", "1" * 30 + ".5", "9" * 1001]
+    digits = "123456789012345678"
+    numbers = [f"{digits[:point]}.{digits[point:]}" for point in range(1, len(digits))]
+    numbers += [f"{digits}1e{exponent}" for exponent in ("100", "+200", "285", "-100", "-340")]
+    numbers += ["1e400", "-2.5E-400", "0.1234567890123456789012", "1" * 30 + ".5", "9" * 1001]
     lines = [f'{{"j":{{"a":[{number} ]}}}}' for number in numbers] + [f'{{"n":{numbers[-1]}}}']
     *kept, huge = parse(plain_spark, lines, Contract.of("things", j="json", n="int"))
     values = [json.loads(row.record.j, parse_float=Decimal)["a"][0] for row in kept]

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from shelfmark.contracts import Contract
+from shelfmark.contracts import Contract, schema_of
 from shelfmark.jobs.refresh import refresh_contracts, refresh_tables
 from shelfmark.jobs.sync import sync_snapshot
 from shelfmark.operators.history import state_as_of
@@ -104,7 +104,7 @@ def test_exported_lines_load_as_the_rows_they_came_from(spark):
         ("null", 1, math.nan, None, "[1,"): ("null", 1, None, None, None),
         ("[1]", 2, 0.5, None, "[1,\r\n2]"): ("[1]", 2, 0.5, None, "[1,  2]"),
     }
-    rows = spark.createDataFrame([*exact, *mended], "s string, i long, f double, b boolean, j string")
+    rows = spark.createDataFrame([*exact, *mended], schema_of(contract.fields))
     parsed = parse_lines(rows.select(record_line(contract).alias("line")), contract)
     loaded = parsed.where("verdict = 'good'").select("record.*")
     assert set(rows_of(loaded)) == {*exact, *mended.values()}
