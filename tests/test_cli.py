@@ -39,3 +39,22 @@ def test_named_queries_are_written_as_tables(shelfmark, sample_data, tmp_path):
 def test_expected_failures_are_one_line_and_a_status(spark, capsys, tmp_path):
     assert main(["detect", str(tmp_path)]) == 1
     assert capsys.readouterr().err == f"FileNotFoundError: No dated folders in {tmp_path}\n"
+
+
+def test_from_a_release_to_a_study_that_loads_again(spark, shelfmark, sample_data, tmp_path):
+    raw, tables, study, loaded = (tmp_path / name for name in ("raw", "tables", "study", "loaded"))
+    contracts = ("--contracts", tmp_path / "contracts")
+    core = {"id": "core", "primary_topic": {"field": {"id": "f"}}, "topics": [{"id": "t"}]}
+    others = {"id": "citing", "referenced_works": ["core"]}, {"id": "apart", "brand_new": 1}
+    write_raw(raw / "works/updated_date=2026-01-06/0.gz", core, *others)
+    write_raw(raw / "topics/updated_date=2026-01-06/0.gz", {"id": "t"}, {"id": "unnamed"})
+
+    shelfmark("export-contracts", sample_data / "sf0.001/field_contracts.parquet", contracts[1])
+    (added,) = shelfmark("refresh-contracts", raw, *contracts)
+    assert (added["field_name"], added["field_type"]) == ("brand_new", "int")
+    assert [r["action"] for r in shelfmark("sync", raw, tables, *contracts)] == ["added", "added"]
+    for _ in range(2):
+        roles = shelfmark("study", tables, study, *contracts, "--field", "f")
+        assert roles == {"core": 1, "neighbour": 1, "linked": 1}
+    totals = shelfmark("load-snapshot", study, loaded, "--contracts", study)
+    assert [totals[entity]["records"] for entity in ("works", "topics", "authors")] == [2, 1, 0]
