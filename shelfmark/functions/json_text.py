@@ -41,6 +41,16 @@ _MEMBER_PATTERN = rf"\G\s*[{{,]\s*{STRING_PATTERN}\s*:\s*({VALUE_PATTERN})\s*(?=
 _PART_PATTERN = rf"\G\s*[\[{{,:]\s*({VALUE_PATTERN}|[\[{{])"
 _TOKEN_PATTERN = rf"{STRING_PATTERN}|{LITERAL_PATTERN}|[\[{{]\s*+|\s*+(?:[\]}}]|[,:]\s*+)"
 
+# What these match never reaches the parser, so they follow the grammar to the letter. Their groups
+# hold what tells the kind: the quote of a string, and the point or the `e` of a float.
+_UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
+_VALID_STRING_PATTERN = rf'("){_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_VALID_NUMBER_PATTERN = r"-?(?>0|[1-9]\d*)(?=([.eE]?))(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\w.+-])"
+# Each match starts where the last one ended, and passes over keys, brackets, booleans and nulls.
+_KEY_PATTERN = r'(?<!:)"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"\s*:'
+_UP_TO_VALUE_PATTERN = rf'\G((?>[^"\d-]*)(?:{_KEY_PATTERN}(?>[^"\d-]*))*+)'
+_NEXT_VALUE_PATTERN = f"{_UP_TO_VALUE_PATTERN}(?:{_VALID_STRING_PATTERN}|{_VALID_NUMBER_PATTERN})"
+
 
 def parsed_sql(text: str, value_type: str, then: str = PARSED, otherwise: str = "NULL") -> str:
     """`then` if `text` is exactly one JSON value of `value_type`, which `then` sees as `PARSED`.
@@ -68,6 +78,17 @@ def is_json_sql(text: str) -> str:
     return f"forall({places}, placed -> {is_object_sql('placed')})"
 
 
+def shape_sql(text: str) -> str:
+    """`text` with each string value as `"11"`, each integer as `11` and each float like `1.1`.
+
+    Keys and all else stay as written, and so does everything from a malformed string or number on.
+    So the shape has the same paths and kinds as the text, and is valid only if the text is.
+    """
+    passed, quote, point, digit = "$1", "$2", "$3", r"\1"
+    stand_in = f"{quote}{digit}{point}{digit}{quote}"
+    return f"regexp_replace({text}, r'{_NEXT_VALUE_PATTERN}', r'{passed}{stand_in}')"
+
+
 def parts_sql(container: str) -> str:
     """The items of a valid list, or the keys and values of a valid object in turn, as written."""
     return let(

@@ -5,52 +5,82 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.json_text import is_json_sql, kind_sql, paired_sql, parts_sql
+from shelfmark.functions.json_text import is_json_sql, kind_sql, paired_sql, parts_sql, shape_sql
 from shelfmark.functions.templates import let, string_literal
 
 _NO_VALUES = "CAST(array() AS array<struct<path: string, json: string>>)"
+_TASKS_PER_CORE = 2
 
 
 def nested_paths(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per path, such as `authorships[].author.id`, and kind: its values and the rows having one.
 
-    Text that is not valid JSON counts as kind `invalid` at the column itself. Each value is walked
-    where it lies, to any depth, so only partial counts per path are shuffled.
+    Text that is not valid JSON counts as kind `invalid` at the column itself. Values are walked to
+    any depth. That is slow, so those that differ only in their strings and numbers share one walk.
     """
+    invalid = "array(named_struct('path', path, 'kind', 'invalid', 'times', 1L))"
+    found = f"IF({is_json_sql('shape')}, {_merged_sql(_walk_sql(), 'kind')}, {invalid})"
+    # Shapes compress so well that, going by their bytes, Spark would leave most cores idle.
+    tasks = _TASKS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
+    return (
+        _shape_counts(table, columns)
+        .repartition(tasks)
+        .selectExpr("row_count", f"inline({found})")
+        .groupBy("path", "kind")
+        .agg(
+            F.sum(F.col("times") * F.col("row_count")).alias("occurrences"),
+            F.sum("row_count").alias("row_count"),
+        )
+    )
+
+
+def _shape_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `row_count` of each `shape` in each column, whose name is the `path`."""
     cells = (f"named_struct('path', {string_literal(name)}, 'json', `{name}`)" for name in columns)
-    invalid = "array(named_struct('path', path, 'kind', 'invalid'))"
-    found = f"IF({is_json_sql('json')}, {_walk_sql()}, {invalid})"
-    # Sorting puts a row's equal finds together, and the first of each run stands for the row.
-    flagged = """transform(finds, (find, i) ->
-        struct(find.path, find.kind, NOT find <=> get(finds, i - 1) AS is_first))"""
     return (
         table.selectExpr(f"inline({_NO_VALUES} || array({', '.join(cells)}))")
         .where("json IS NOT NULL")
-        .selectExpr(f"inline({let('finds', f'sort_array({found})', flagged)})")
-        .groupBy("path", "kind")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("row_count"))
+        .groupBy("path", F.expr(shape_sql("json")).alias("shape"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
 def _walk_sql() -> str:
-    """The path and kind of every value in `json`, one level per step.
+    """The paths and kinds of the values in `shape`, and the `times` they occur, a level per step.
 
-    There cannot be more levels than opening brackets, and steps beyond the last level do nothing.
+    Equal containers at one path, such as most items of a long list, are opened only once. The
+    brackets bound the depth, but Spark copies all finds even in a step that has nothing to do. So
+    steps come in stretches that double in length, and none begins after the last level.
     """
-    items = "transform(parts, item -> named_struct('path', node.path || '[]', 'json', item))"
-    members = f"""transform({paired_sql("parts")},
-        member -> named_struct('path', node.path || '.' || member.key, 'json', member.json))"""
+    items = """transform(parts, item ->
+        struct(node.path || '[]' AS path, item AS json, node.times))"""
+    members = f"""transform({paired_sql("parts")}, member ->
+        struct(node.path || '.' || member.key AS path, member.json, node.times))"""
     children = let(
         "parts", parts_sql("node.json"), f"IF(startswith(node.json, '['), {items}, {members})"
     )
-    containers = "filter(walk.level, node -> left(node.json, 1) IN ('[', '{'))"
-    described = f"named_struct('path', node.path, 'kind', {kind_sql('node.json')})"
+    containers = _merged_sql("filter(walk.level, node -> left(node.json, 1) IN ('[', '{'))", "json")
+    described = f"struct(node.path, {kind_sql('node.json')} AS kind, node.times)"
+    descend = f"""(walk, step) -> IF(size(walk.level) = 0, walk, named_struct(
+        'level', flatten(transform({containers}, node -> {children})),
+        'finds', walk.finds || transform(walk.level, node -> {described})))"""
+    brackets = "octet_length(shape) - octet_length(replace(replace(shape, '['), '{'))"
     return rf"""aggregate(
-        sequence(0, octet_length(json) - octet_length(replace(replace(json, '['), '{{'))),
+        sequence(1, int(ceil(log2({brackets} + 2)))),
         named_struct(
-            'level', array(named_struct('path', path, 'json', btrim(json, ' \t\r\n'))),
-            'finds', CAST(array() AS array<struct<path: string, kind: string>>)),
-        (walk, step) -> IF(size(walk.level) = 0, walk, named_struct(
-            'level', flatten(transform({containers}, node -> {children})),
-            'finds', walk.finds || transform(walk.level, node -> {described}))),
-        walk -> walk.finds)"""
+            'level', array(struct(path, btrim(shape, ' \t\r\n') AS json, 1L AS times)),
+            'finds', CAST(array() AS array<struct<path: string, kind: string, times: bigint>>)),
+        (so_far, stretch) -> IF(size(so_far.level) = 0, so_far,
+            aggregate(sequence(1, shiftleft(1, stretch)), so_far, {descend})),
+        whole -> whole.finds)"""
+
+
+def _merged_sql(entries: str, field: str) -> str:
+    """One entry for all `entries` that agree in `path` and `field`, with their `times` added up."""
+    repeats = f"i > 0 AND own.path <=> sorted[i - 1].path AND own.{field} = sorted[i - 1].{field}"
+    starts = f"array_compact(transform(sorted, (own, i) -> IF({repeats}, NULL, i)))"
+    run = "sequence(start, coalesce(get(starts, i + 1), size(sorted)) - 1)"
+    times = f"aggregate({run}, 0L, (total, place) -> total + sorted[place].times)"
+    merged = f"""transform(starts, (start, i) ->
+        struct(sorted[start].path, sorted[start].{field}, {times} AS times))"""
+    return let("sorted", f"sort_array({entries})", let("starts", starts, merged))

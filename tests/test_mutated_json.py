@@ -3,14 +3,17 @@
 import json
 from datetime import date
 from random import Random
+from types import SimpleNamespace
 
 from shelfmark.contracts import Contract
 from shelfmark.functions.abstracts import rebuild_abstract
 from shelfmark.functions.nested import decode
+from shelfmark.operators.nested_profile import nested_paths
 from shelfmark.operators.records import is_object, parse_lines
+from tests.plain.schema import nested_key_profile
 from tests.plain.tables import Line
 from tests.plain.values import Json, abstract
-from tests.support import evaluate, text_frame
+from tests.support import assert_same_rows, evaluate, text_frame
 
 MUTANTS = 4000
 
@@ -61,3 +64,15 @@ def test_inverted_indexes(spark):
     texts = list(mutants('{"a":[0,12],"n":[1],"e":[2,1],"":[]}'))
     for text, found in zip(texts, evaluate(spark, rebuild_abstract, texts)):
         assert found == abstract(text), text
+
+
+def test_nested_paths(spark):
+    texts = list(mutants(r'[{"k1":-10,"\"2:":"é\\"},{"k1" : 0.5e-3},["x",1E2],["",2E0],true]'))
+    texts += mutants('{"a":[[1,2],[3,4],[5]],"n":{"b":"7"},"n":[{"b":null},{"b":null}]}')
+    texts += [*mutants("-10.5"), *mutants('"a:1"')]
+    tables = SimpleNamespace(
+        contracts={"works": {"c": "json", "abstract_inverted_index": "json"}},
+        works=[{"c": text} for text in texts],
+    )
+    found = nested_paths(text_frame(spark, texts, "c"), ["c"])
+    assert_same_rows(found.collect(), nested_key_profile(tables))
