work_disruption: compare references as whole lists of numbers

Symptom: work_disruption shuffled more than twice the size of the works table.
Evidence: On 0.056 GB, 53 of the 120 MB written were 2.36 million lookup rows, one per citation and reference, each with four URL ids.
Fix: A reference list of up to 128 works now travels as numbers in the citation's own row and is intersected on arrival; longer lists are still looked up item by item, so they are never copied per citation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 643 -> 358 s, shuffle 1.47 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 587 -> 120 MB; at 6 GB of input CPU 1752 -> 776 s, shuffle 8.79 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.96 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 545 -> 319 MB; with hot keys, at 1 GB of input CPU 567 -> 342 s, shuffle 1.47 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 587 -> 120 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.nested import decode
 from shelfmark.operators import graph
-from shelfmark.operators.pairs import listed_pairs, shared_items, with_both_ends
+from shelfmark.operators.pairs import TILE_SIZE, listed_pairs, shared_items, with_both_ends
 from shelfmark.operators.skew import Ranking
 from shelfmark.operators.works import (
     CitationGraph,
@@ -96,24 +96,28 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
 
 
 def work_disruption(works: DataFrame) -> DataFrame:
-    """Per work that cites and is cited: do its citers drop its references (1) or keep them (-1)?"""
-    citations = materialize(CitationGraph(works).citations(), "citations")
-    # A group is what is left of one record's reference list.
-    lists = citations.groupBy(F.col("citing").alias("node")).agg(
-        F.collect_list("cited").alias("items")
+    """Per work that cites and is cited: do its citers drop its references (1) or keep them (-1)?
+
+    Reference lists are compared as lists of numbers. Ids come back only with the totals.
+    """
+    numbered = CitationGraph(works).citations(
+        "number AS a", cited_columns=["number AS b", "size(listed) > 0 AS lists_any"]
     )
+    citations = materialize(numbered.drop("citing"), "citations")
+    # A group is what is left of one record's reference list.
+    lists = citations.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("items"))
     lists = materialize(lists, "lists")
-    pairs = citations.selectExpr("citing AS a", "cited AS b")
-    sharing = shared_items(pairs, lists).select("a", "b").distinct()
-    tallies = citations.selectExpr("cited AS node", "1 AS cites", "0 AS shares").union(
-        sharing.selectExpr("b", "0", "1")
-    )
+    scored = citations.where("lists_any")
+    shared = shared_items(scored.select("a", "b"), lists, carry_up_to=TILE_SIZE)
+    sharing = shared.groupBy("b").agg(F.count_distinct("a").alias("sharing"))
     return (
-        tallies.groupBy("node")
-        .agg(F.sum("cites").alias("citers"), F.sum("shares").alias("sharing"))
-        .join(lists, "node", "left_semi")
+        scored.groupBy("b", "cited")
+        .agg(F.count("*").alias("citers"))
+        .join(lists.selectExpr("node AS b"), "b", "left_semi")
+        .join(sharing, "b", "left")
+        .fillna(0, "sharing")
         .selectExpr(
-            "node AS work_id",
+            "cited AS work_id",
             "citers - sharing AS citers_alone",
             "sharing AS citers_with_references",
             "(citers - 2 * sharing) / citers AS disruption",

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.sources.scratch import materialize
+
 TILE_SIZE = 128
 
 
@@ -40,24 +42,51 @@ def listed_pairs(rows: DataFrame, items: str, tile_size: int = TILE_SIZE) -> Dat
     )
 
 
-def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join the columns of each `node` to both `a` and `b`, as `<column>_a` and `<column>_b`."""
-    for end in ("a", "b"):
+def with_both_ends(pairs: DataFrame, nodes: DataFrame, b_first: bool = False) -> DataFrame:
+    """Join the columns of each `node` to both `a` and `b`, as `<column>_a` and `<column>_b`.
+
+    The columns of the end that is joined first are shuffled with every pair to the other end.
+    """
+    for end in ("b", "a") if b_first else ("a", "b"):
         names = [end if name == "node" else f"{name}_{end}" for name in nodes.columns]
         pairs = pairs.join(nodes.toDF(*names), end)
     return pairs
 
 
-def shared_items(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """One row of (a, b, item) per item that both nodes of a pair have in their `items`.
+def shared_items(pairs: DataFrame, lists: DataFrame, carry_up_to: int = 0) -> DataFrame:
+    """One row of (a, b, item) per item that both nodes of a pair have in their distinct `items`.
 
     The shorter of the two lists is looked up in the longer, so a huge list is never copied to each
     of its node's many pairs.
+
+    That shuffles a row for each pair and item. Where both lists have at most `carry_up_to` items,
+    the list of `b` instead goes to `a` in the pair's own row. This pays for narrow items, such as
+    numbers.
     """
-    lengths = lists.selectExpr("node", "size(items) AS length").where("length > 0")
-    sides = with_both_ends(pairs, lengths).selectExpr(
-        "a", "b", "IF(length_a < length_b, a, b) AS node", "IF(length_a < length_b, b, a) AS other"
+    carried = f"IF(size(items) <= {carry_up_to}, items, NULL) AS items"
+    nodes = lists.selectExpr("node", "size(items) AS length", carried).where("length > 0")
+    sides = with_both_ends(pairs, nodes, b_first=carry_up_to > 0).selectExpr(
+        "a",
+        "b",
+        "IF(length_a < length_b, a, b) AS node",
+        "IF(length_a < length_b, b, a) AS other",
+        "items_a IS NOT NULL AND items_b IS NOT NULL AS settled",
+        "coalesce(array_intersect(items_a, items_b), items_a, items_b) AS items",
     )
-    probes = sides.join(lists, "node").selectExpr("a", "b", "other", "explode(items) AS item")
+    if not carry_up_to:
+        return _held_by_other(sides.drop("items").join(lists, "node"), lists)
+
+    # `items` is what two short lists share, or the one short list, or null if both are long.
+    sides = materialize(sides.where("array_size(items) IS DISTINCT FROM 0"), "sides")
+    long_lists = lists.select("node", "items").where(F.size("items") > carry_up_to)
+    one_long = sides.where("NOT settled AND items IS NOT NULL")
+    both_long = sides.where("items IS NULL").drop("items").join(long_lists, "node")
+    settled = sides.where("settled").selectExpr("a", "b", "explode(array_compact(items)) AS item")
+    return settled.union(_held_by_other(one_long.unionByName(both_long), long_lists))
+
+
+def _held_by_other(sides: DataFrame, lists: DataFrame) -> DataFrame:
+    """Those of a pair's `items` that are in the list of its `other` node, as (a, b, item)."""
+    probes = sides.selectExpr("a", "b", "other", "explode(items) AS item")
     held = lists.selectExpr("node AS other", "explode(items) AS item")
     return probes.join(held, ["other", "item"], "left_semi").select("a", "b", "item")

@@ -1,5 +1,7 @@
 """The current state of each work, and what links it to authors, fields and other works."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ class CitationGraph:
 
     A citation is a distinct pair of different works that are both in the table. The works are
     decoded and stored once, which also lets Spark split a much-cited work over many tasks. Each is
-    stored with a `number`, a citing column that is cheaper to shuffle than its id.
+    stored with a `number`, a citing or cited column that is cheaper to shuffle than its id.
     """
 
     def __init__(self, works: DataFrame, *columns: str, **computed: Column):
@@ -85,9 +87,10 @@ class CitationGraph:
         ends = ("work_id AS citing", "explode(listed) AS cited")
         return self._stored.selectExpr(*ends, *citing_columns)
 
-    def citations(self, *citing_columns: str) -> DataFrame:
-        known = self.works.selectExpr("work_id AS cited")
-        return self.mentions(*citing_columns).join(known, "cited", "left_semi")
+    def citations(self, *citing_columns: str, cited_columns: Sequence[str] = ()) -> DataFrame:
+        known = self._stored.selectExpr("work_id AS cited", *cited_columns)
+        how = "inner" if cited_columns else "left_semi"
+        return self.mentions(*citing_columns).join(known, "cited", how)
 
     def received(self, *citing_columns: str) -> DataFrame:
         """`citations` per `work_id` and given columns of the citing work; ids may be unknown."""
