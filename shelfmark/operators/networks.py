cocitation_pairs: shuffle candidate pairs once, not twice

Symptom: cocitation_pairs shuffled more than twice the size of the works table.
Evidence: On 0.056 GB, the candidate pairs made up 82 of the 130 MB written: 38 MB to count them, which merged few, and 44 MB more to look them up in the longest reference lists.
Fix: One window now counts the pairs and looks them up after a single shuffle; pairs of much-cited works are still counted beforehand, so they cannot crowd one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 579 -> 564 s, shuffle 1.37 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 406 -> 222 MB; at 6 GB of input CPU 1964 -> 1492 s, shuffle 9.46 -> 4.52 GB, spill 1.41 -> 0.00 GB, read 1.95 -> 2.46 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 839 -> 411 MB; with hot keys, at 1 GB of input CPU 556 -> 554 s, shuffle 1.37 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 406 -> 222 MB.

@@ -1,6 +1,6 @@
 """Networks of papers, authors and countries. Each function takes the base table of works."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.nested import decode
@@ -20,6 +20,11 @@ from shelfmark.sources.scratch import materialize
 # The kinds of external identifier that show two catalogue entries to be the same paper.
 _IDENTIFIER_KINDS = ("doi", "mag", "pmid", "pmcid")
 
+# The citations of a work, and the length of a reference list, beyond which repeated pairs could
+# crowd one task.
+_POPULAR_WORK = 100
+_HUGE_LIST = 1000
+
 
 def coauthor_edges(works: DataFrame) -> DataFrame:
     """Pairs of authors who share works. A work with n authors adds 1/(n-1) to a pair's weight."""
@@ -63,8 +68,8 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
     still meet in the shorter list. The only common citer that is then uncounted is the shorter of
     their two withheld lists, and one lookup settles it, so the result is exact.
 
-    List items are numbers that carry all the lookup needs, so it is the only join of the candidate
-    pairs. Ids come back only for the pairs that pass.
+    List items are numbers that carry all the lookup needs, so one shuffle of the candidate pairs
+    serves both the count and the lookup. Ids come back only for the pairs that pass.
     """
     listed = CitationGraph(works).citations("number AS list", "size(listed) AS length")
     citations = materialize(listed.drop("citing"), "citations")
@@ -72,21 +77,22 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
         F.count("*").alias("total"), F.max(F.struct("length", "list")).alias("withheld")
     )
     numbered = totals.where("total >= 2").withColumn("node", F.monotonically_increasing_id())
-    cited_works = materialize(numbered, "cited_works")
-    items = citations.join(cited_works, "cited").select("list", "node", "withheld")
+    flagged = numbered.withColumn("popular", F.col("total") > _POPULAR_WORK)
+    cited_works = materialize(flagged, "cited_works")
+    items = citations.join(cited_works, "cited").select("list", "node", "withheld", "popular")
     items = materialize(items, "items")
     # A group is what is left of one record's reference list. Of a pair, `a` has the shorter
     # withheld list, because items are ordered by it first.
-    item = F.struct("withheld.length", "withheld.list", "node")
+    item = F.struct("withheld.length", "withheld.list", "node", "popular")
     lists = items.where("list <> withheld.list").groupBy("list").agg(F.collect_list(item))
     lists = materialize(lists.toDF("list", "together").select("together"), "lists")
-    met = listed_pairs(lists, "together").groupBy("a.list", F.expr("a.node AS other"), "b.node")
-    cocited = (
-        met.count()
-        .join(items.selectExpr("list", "node", "1 AS uncounted"), ["list", "node"], "left")
-        .selectExpr("other AS a", "node AS b", "count + coalesce(uncounted, 0) AS cocitations")
-        .where("cocitations >= 2")
+    met = listed_pairs(lists, "together").selectExpr(
+        "a.list",
+        "a.node AS a",
+        "b.node AS b",
+        f"b.popular AND (a.popular OR a.length > {_HUGE_LIST}) AS hot",
     )
+    cocited = _cocitations(met, items.selectExpr("list", "node AS b")).where("cocitations >= 2")
     return with_both_ends(cocited, cited_works.select("node", "cited", "total")).selectExpr(
         "least(cited_a, cited_b) AS work_a",
         "greatest(cited_a, cited_b) AS work_b",
@@ -95,6 +101,29 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
     )
 
 
+def _cocitations(met: DataFrame, held: DataFrame) -> DataFrame:
+    """Per pair (a, b): its rows in `met`, plus one if `held` has `b` in the pair's `list`.
+
+    An aggregate and a join would each shuffle every pair. Instead both tables are sorted together,
+    and a row of `held`, which has no `a`, comes just before the pairs that it adds to. Only `hot`
+    pairs are counted beforehand, so that no group grows with the citations of a popular work.
+    """
+    pair = ("list", "a", "b")
+    counted = met.where("hot").groupBy(*pair).count()
+    single = met.where("NOT hot").select(*pair, F.lit(1).alias("count"))
+    rows = counted.union(single).unionByName(held, allowMissingColumns=True)
+    group = Window.partitionBy("b", "list").orderBy(F.asc_nulls_first("a"))
+    same_pair = group.rangeBetween(Window.currentRow, Window.currentRow)
+    is_held = F.first("a").over(group).isNull()
+    tallied = rows.select(
+        "a",
+        "b",
+        (F.sum("count").over(same_pair) + is_held.cast("long")).alias("cocitations"),
+        F.lag("a").over(group).alias("previous"),
+    )
+    return tallied.where("a IS DISTINCT FROM previous").drop("previous")
+
+
 def work_disruption(works: DataFrame) -> DataFrame:
     """Per work that cites and is cited: do its citers drop its references (1) or keep them (-1)?
 

@@ -5,11 +5,14 @@ All works and their damaged reference lists are made up for these tests.
 
 import json
 import random
+from math import comb
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
-from shelfmark.operators.networks import work_disruption
+from shelfmark.operators import networks
+from shelfmark.operators.networks import cocitation_pairs, work_disruption
 from shelfmark.operators.pairs import TILE_SIZE, shared_items
 from shelfmark.session import sibling_session
 from shelfmark.sources.frames import local_frame
@@ -111,3 +114,37 @@ def test_shared_items_do_not_depend_on_which_lists_are_carried(spark, carry_up_t
     )
     held = {end: set(known.get(end) or ()) - {None} for end in ends}
     assert_same_rows(found.collect(), [(a, b, x) for a, b in pairs for x in held[a] & held[b]])
+
+
+def test_cocitations_of_odd_rows(spark):
+    assert rows_of(cocitation_pairs(works_of(spark, ODD_WORKS))) == [("", "c", 2, 1.0)]
+    assert rows_of(cocitation_pairs(works_of(spark, []))) == []
+
+
+def test_cocitations_of_rare_and_popular_works_in_short_and_long_lists(spark):
+    references = drawn_references([0, 1, 2, 5, 20] * 80 + [TILE_SIZE, 2 * TILE_SIZE] * 2)
+    for work in range(10, len(references)):
+        references[work] += [cited for cited in range(1, 7) if work % cited == 0]
+    works, tables = network_of(spark, references)
+    assert_same_rows(cocitation_pairs(works).collect(), plain.cocitation_pairs(tables))
+
+
+def test_candidates_for_cocitation_are_shuffled_once(shuffling_spark):
+    references = drawn_references([100] * 100 + [0] * 1900)
+    works, _ = network_of(shuffling_spark, references)
+    pairs = sum(comb(len(listed), 2) for listed in references)
+    assert shuffled_rows(cocitation_pairs, works) < pairs
+
+
+def test_pairs_of_popular_works_are_counted_before_their_shuffle(shuffling_spark):
+    works, _ = network_of(shuffling_spark, [[]] * 60 + [range(60)] * 500)
+    assert shuffled_rows(cocitation_pairs, works) < 500 * comb(60, 2) / 4
+
+
+def test_a_popular_work_in_a_huge_list_makes_no_large_group(spark):
+    references = [[*listed, *range(2000, 2004)] for listed in drawn_references([5] * 2000)]
+    works, tables = network_of(spark, [*references, [], [], [], [], range(2004)])
+    with patch.object(networks, "_cocitations", wraps=networks._cocitations) as counting:
+        assert_same_rows(cocitation_pairs(works).collect(), plain.cocitation_pairs(tables))
+    uncounted = counting.call_args.args[0].where("NOT hot")
+    assert uncounted.groupBy("list", "b").count().where("count > 500").isEmpty()
