cocitation_pairs: send each work its partners as lists

Symptom: cocitation_pairs still shuffled 1.5 times the size of the works table.
Evidence: On 0.056 GB, 43 of the 86 MB written were 3.8 million rows, one per candidate pair and one per list item to look it up in.
Fix: A reference list now sends each work the numbers that follow it in one row, and the work counts its partners; much-cited works and those in huge lists still go pair by pair, so the new rows and groups stay bounded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 579 -> 564 s, shuffle 1.37 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 406 -> 222 MB; at 6 GB of input CPU 1964 -> 1492 s, shuffle 9.46 -> 4.52 GB, spill 1.41 -> 0.00 GB, read 1.95 -> 2.46 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 839 -> 411 MB; with hot keys, at 1 GB of input CPU 556 -> 554 s, shuffle 1.37 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 406 -> 222 MB.

@@ -15,6 +15,7 @@ from shelfmark.operators.works import (
     listed_works,
     nested_items,
 )
+from shelfmark.session import shuffle_partitions
 from shelfmark.sources.scratch import materialize
 
 # The kinds of external identifier that show two catalogue entries to be the same paper.
@@ -25,6 +26,9 @@ _IDENTIFIER_KINDS = ("doi", "mag", "pmid", "pmcid")
 _POPULAR_WORK = 100
 _HUGE_LIST = 1000
 
+# About so many works that are withheld from a list share one copy of it for their lookups.
+_WORKS_PER_BATCH = 32
+
 
 def coauthor_edges(works: DataFrame) -> DataFrame:
     """Pairs of authors who share works. A work with n authors adds 1/(n-1) to a pair's weight."""
@@ -80,19 +84,15 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
     flagged = numbered.withColumn("popular", F.col("total") > _POPULAR_WORK)
     cited_works = materialize(flagged, "cited_works")
     items = citations.join(cited_works, "cited").select("list", "node", "withheld", "popular")
-    items = materialize(items, "items")
-    # A group is what is left of one record's reference list. Of a pair, `a` has the shorter
-    # withheld list, because items are ordered by it first.
-    item = F.struct("withheld.length", "withheld.list", "node", "popular")
-    lists = items.where("list <> withheld.list").groupBy("list").agg(F.collect_list(item))
-    lists = materialize(lists.toDF("list", "together").select("together"), "lists")
-    met = listed_pairs(lists, "together").selectExpr(
-        "a.list",
-        "a.node AS a",
-        "b.node AS b",
-        f"b.popular AND (a.popular OR a.length > {_HUGE_LIST}) AS hot",
-    )
-    cocited = _cocitations(met, items.selectExpr("list", "node AS b")).where("cocitations >= 2")
+    lists = materialize(_reference_lists(items), "lists")
+    # A work outside the batches may have any number of partners, so its pairs travel one by one.
+    met = (
+        listed_pairs(lists.select("together"), "together")
+        .where("a.batch IS NULL")
+        .selectExpr("a.list", "a.node AS a", "b.node AS b", "b.popular AS hot")
+    )
+    held = lists.where("unbatched").selectExpr("list", "explode(held) AS b")
+    cocited = _cocitations(met, held).where("cocitations >= 2").union(_batched_cocitations(lists))
     return with_both_ends(cocited, cited_works.select("node", "cited", "total")).selectExpr(
         "least(cited_a, cited_b) AS work_a",
         "greatest(cited_a, cited_b) AS work_b",
@@ -101,6 +101,57 @@ def cocitation_pairs(works: DataFrame) -> DataFrame:
     )
 
 
+def _reference_lists(items: DataFrame) -> DataFrame:
+    """Per `list`: all works `held`, those that stay `together`, and the `batches` of the withheld.
+
+    `together` is sorted so that of any two works the first, `a`, has the shorter withheld list.
+    Popular works and those of a huge list are in no batch; `unbatched` says if any are withheld.
+    """
+    stays = F.col("list") != F.col("withheld.list")
+    batched = ~F.col("popular") & (F.col("withheld.length") <= _HUGE_LIST)
+    batch = F.when(batched, F.col("node") % F.ceil(F.col("withheld.length") / _WORKS_PER_BATCH))
+    item = F.struct("withheld.length", "withheld.list", "node", "popular", batch.alias("batch"))
+    # A group is what is left of one record's reference list. Its rows come from many tasks, so
+    # collecting them before the shuffle would only make them larger.
+    return items.repartition("list").groupBy("list").agg(
+        F.collect_list("node").alias("held"),
+        F.sort_array(F.collect_list(F.when(stays, item))).alias("together"),
+        F.collect_set(F.when(~stays, batch)).alias("batches"),
+        F.bool_or(~stays & ~batched).alias("unbatched"),
+    )
+
+
+def _batched_cocitations(lists: DataFrame) -> DataFrame:
+    """The pairs (a, b) with at least two `cocitations`, for each `a` that is in a batch.
+
+    Such a work is in few lists and none is huge, so its partners fit in one row. Each list sends
+    it the works that follow it, which takes a number per pair instead of a row.
+    """
+    tails = (
+        lists.withColumn("nodes", F.col("together.node"))
+        .selectExpr("nodes", "posexplode(together) AS (place, a)")
+        .where("a.batch IS NOT NULL AND place + 1 < size(nodes)")
+        .selectExpr("a.list", "a.batch", "a.node", "slice(nodes, place + 2, size(nodes)) AS tail")
+    )
+    # Similar tails compress very well, so partitions must not be merged by their shuffled size.
+    gathered = (
+        tails.repartition(shuffle_partitions(lists.sparkSession), "list", "batch")
+        .groupBy("list", "batch", "node")
+        .agg(F.flatten(F.collect_list("tail")).alias("met"))
+        .join(lists.selectExpr("list", "explode(batches) AS batch", "held"), ["list", "batch"])
+    )
+    # Each partner once per common citer. Spark sorts faster where it knows there are no nulls.
+    partners = F.sort_array(F.array_compact(F.concat("met", F.array_intersect("met", "held"))))
+    # Of each run of two or more, the last is kept, with the length of the run. No row is empty,
+    # and the outer form spares the test for that, which would compute `partners` again.
+    return (
+        gathered.withColumn("partners", partners)
+        .selectExpr("node AS a", "partners", "posexplode_outer(partners) AS (place, b)")
+        .where("b = get(partners, place - 1) AND b IS DISTINCT FROM get(partners, place + 1)")
+        .selectExpr("a", "b", "place + 2 - array_position(partners, b) AS cocitations")
+    )
+
+
 def _cocitations(met: DataFrame, held: DataFrame) -> DataFrame:
     """Per pair (a, b): its rows in `met`, plus one if `held` has `b` in the pair's `list`.
 

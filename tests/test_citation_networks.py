@@ -148,3 +148,21 @@ def test_a_popular_work_in_a_huge_list_makes_no_large_group(spark):
         assert_same_rows(cocitation_pairs(works).collect(), plain.cocitation_pairs(tables))
     uncounted = counting.call_args.args[0].where("NOT hot")
     assert uncounted.groupBy("list", "b").count().where("count > 500").isEmpty()
+
+
+def test_cocitation_shuffles_a_few_rows_per_citation(shuffling_spark):
+    # The rows and columns of a grid: each work is in two lists, and no pair is.
+    grid = range(60 * 60)
+    references = [*(grid[i * 60 :][:60] for i in range(60)), *(grid[i::60] for i in range(60))]
+    works, _ = network_of(shuffling_spark, [[]] * len(grid) + references)
+    assert shuffled_rows(cocitation_pairs, works) < 10 * sum(map(len, references))
+
+
+def test_cocitations_on_both_sides_of_the_limits_of_a_batch(spark):
+    # Works 0 and 1 are cited only by short lists, but their partners are in longer ones too.
+    popular, huge = networks._POPULAR_WORK, networks._HUGE_LIST
+    cited = 2 * huge
+    short = [[0, 1, 2 + i % 7, huge - i % 9, cited - 1 - i % 60] for i in range(popular)]
+    long = [range(2, huge + 2), range(huge - 40, cited - 39), range(cited - 70, cited)]
+    works, tables = network_of(spark, [[]] * cited + [*short, [0, 2], *long])
+    assert_same_rows(cocitation_pairs(works).collect(), plain.cocitation_pairs(tables))
